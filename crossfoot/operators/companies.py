@@ -9,7 +9,7 @@ from crossfoot.operators.gaps import toward_dashboard
 from crossfoot.operators.graphs import connected_components, descendant_totals
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import is_export
-from crossfoot.session import task_count
+from crossfoot.session import spread
 from crossfoot.sources.feeds import LEDGER, is_feed
 
 
@@ -73,8 +73,7 @@ def duplicate_clusters(companies: DataFrame, min_length: int) -> DataFrame:
     )
     names = named.groupBy("name").agg(F.min("company_code").alias("first_code"))
     same_name = lookup(named, names, ["name"]).drop("name")
-    # Listing the variants multiplies the rows, so the names are spread over all tasks first.
-    near_name = _one_edit_links(names.repartition(task_count(companies.sparkSession), "first_code"))
+    near_name = _one_edit_links(spread(names, "first_code"))
     members = connected_components(same_name.unionByName(near_name))
     sizes = members.groupBy("component").count()
     return lookup(members, sizes, ["component"]).selectExpr(

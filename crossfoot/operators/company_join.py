@@ -87,7 +87,7 @@ def dollar_totals(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: i
     shown = {
         "target_total": F.col("target_total").cast("double"),
         "difference": F.coalesce((F.round("shifted", -8) / shift).cast("double"), "difference"),
-        "flagged": F.coalesce(F.col("shifted") > F.lit(threshold).cast(TOTAL) * shift, exceeds(threshold)),
+        "flagged": F.coalesce(F.col("shifted") > round(threshold * shift), exceeds(threshold)),
     }
     totals = _multiplied(months, DOLLAR_FEEDS, "double").withColumns(shown)
     return totals.select(*PAIR, *monthly.total_columns(DOLLAR_FEEDS), "flagged")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from crossfoot.functions.parsing import clean_number
 from crossfoot.operators.joins import lookup
 from crossfoot.sources import share as files
-from crossfoot.sources.delimited import text_records
 from crossfoot.sources.xlsx import UNREADABLE
 
 
@@ -51,7 +50,7 @@ def audit(share: DataFrame) -> DataFrame:
 
 def scrubbed_amounts(share: DataFrame) -> DataFrame:
     """The net amount of every complete ledger record as typed and as scrubbed, 0 where nothing is left."""
-    records = files.valid(text_records(share.where(files.is_ledger_file()), ["net_amount"]))
+    records = files.valid(files.ledger_texts(share, ["net_amount"]))
     return records.withColumn("number", clean_number(F.col("net_amount"))).selectExpr(
         "file_path",
         "record_no",

@@ -12,7 +12,7 @@ from crossfoot.sources.tables import Tables
 
 def _load(records: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     clean, _ = screen(records, F.isnull("problem"), job_folder(records.sparkSession, output_dir), name)
-    return clean.drop("problem")
+    return share.valid(clean)
 
 
 def scan_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

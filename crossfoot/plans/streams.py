@@ -30,7 +30,7 @@ def stream_reconcile_net(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep the net check current, with one row per company, as feed and dashboard rows arrive."""
-    job = NetCheck(job_folder(spark, output_dir), year, threshold)
+    job = NetCheck(job_folder(spark, output_dir) / "net_check", year, threshold)
     return job.catch_up(row_stream(Tables(spark, data_dir), (*FEEDS, DASHBOARD), job.folder, batches))
 
 
@@ -44,7 +44,7 @@ def stream_reconcile_native(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep the monthly anomalies current as feed and report rows arrive, removing those that resolve."""
-    job = MonthlyCheck(job_folder(spark, output_dir), year, threshold)
+    job = MonthlyCheck(job_folder(spark, output_dir) / "monthly_check", year, threshold)
     return job.catch_up(row_stream(Tables(spark, data_dir), (*FEEDS, REPORT), job.folder, batches))
 
 
@@ -58,7 +58,7 @@ def stream_overdue_lines(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Direct export invoices that did not reach the dashboard within ``hours``, due before ``as_of``."""
-    job = OverdueLines(job_folder(spark, output_dir), hours, as_of)
+    job = OverdueLines(job_folder(spark, output_dir) / "overdue_lines", hours, as_of)
     return job.catch_up(row_stream(Tables(spark, data_dir), (DIRECT, DASHBOARD), job.folder, batches))
 
 
@@ -67,7 +67,7 @@ def stream_usd_totals(
 ) -> DataFrame:
     """Keep running dollar totals of the direct exports per month and currency."""
     tables = Tables(spark, data_dir)
-    job = DollarTotals(job_folder(spark, output_dir), tables.aliases, tables.rates)
+    job = DollarTotals(job_folder(spark, output_dir) / "dollar_totals", tables.aliases, tables.rates)
     return job.catch_up(row_stream(tables, (DIRECT,), job.folder, batches))
 
 
@@ -75,7 +75,7 @@ def stream_dedup_invoices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Land the direct feed with every invoice line stored exactly once."""
-    job = InvoiceLanding(job_folder(spark, output_dir))
+    job = InvoiceLanding(job_folder(spark, output_dir) / "invoice_landing")
     return job.catch_up(table_stream(Tables(spark, data_dir), "direct_invoices", job.folder, batches))
 
 
@@ -83,7 +83,7 @@ def stream_ledger_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Load ledger files as they land, skip double deliveries and keep monthly totals."""
-    job = LedgerFileLanding(job_folder(spark, output_dir))
+    job = LedgerFileLanding(job_folder(spark, output_dir) / "ledger_landing")
     return job.catch_up(table_stream(Tables(spark, data_dir), "share_files", job.folder, batches))
 
 
@@ -91,7 +91,7 @@ def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: int = 7, batches: int = BATCHES
 ) -> DataFrame:
     """Each feed's volume and incomplete rows over sliding windows of ``days`` days."""
-    job = FeedHealth(job_folder(spark, output_dir), days)
+    job = FeedHealth(job_folder(spark, output_dir) / "feed_health", days)
     return job.catch_up(row_stream(Tables(spark, data_dir), FEEDS, job.folder, batches))
 
 
@@ -99,7 +99,7 @@ def stream_load_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, minutes: int = 30, batches: int = BATCHES
 ) -> DataFrame:
     """Group arriving invoices into each company's uploads, so that a faulty upload can be traced."""
-    job = Uploads(job_folder(spark, output_dir), minutes)
+    job = Uploads(job_folder(spark, output_dir) / "uploads", minutes)
     return job.catch_up(table_stream(Tables(spark, data_dir), "direct_invoices", job.folder, batches))
 
 
@@ -107,7 +107,7 @@ def stream_anomaly_notices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Notify when an anomaly first appears or its amount changes, and not again every day."""
-    job = AnomalyNotices(job_folder(spark, output_dir))
+    job = AnomalyNotices(job_folder(spark, output_dir) / "anomaly_notices")
     for stream in run_deliveries(Tables(spark, data_dir).history, job.folder, batches):
         job.catch_up(stream)
     return job.result()

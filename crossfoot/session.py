@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -33,6 +33,14 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows out over all tasks by a unique key, ahead of work that costs far more than moving them.
+
+    Spark sizes tasks by their input bytes, and would leave such work to too few.
+    """
+    return rows.repartition(task_count(rows.sparkSession), key)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not set."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.parsing import parse
+from crossfoot.session import spread
 from crossfoot.sources.delimited import text_records
 from crossfoot.sources.schemas import ANOMALY_HISTORY, LEDGER_FILE, MANUAL_WORKBOOK, RATE_SHEET, Schema
 from crossfoot.sources.workbooks import sheet_records
@@ -43,42 +44,58 @@ def is_manual_workbook() -> Column:
     return _is_file(MANUAL_FOLDER, ".xlsx")
 
 
+def _contents(share: DataFrame, wanted: Column) -> DataFrame:
+    return spread(share.where(wanted).select("file_path", "file_bytes"), "file_path")
+
+
 def _parsed(schema: Schema) -> dict[str, Column]:
     return {name: parse(F.col(name), kind) for name, kind in schema.items() if kind != "string"}
 
 
 def _validated(records: DataFrame, schema: Schema) -> DataFrame:
     """Give text records their types, and name the first column that does not fit as the problem."""
-    values = _parsed(schema)
-    misfits = (F.when(F.isnotnull(name) & value.isNull(), f"bad_{name}") for name, value in values.items())
-    return records.withColumns(values | {"problem": F.coalesce("problem", *misfits)})
+    values = {f"{name}_value": value for name, value in _parsed(schema).items()}
+    names = [name.removesuffix("_value") for name in values]
+    misfits = (F.when(F.isnotnull(name) & F.isnull(f"{name}_value"), f"bad_{name}") for name in names)
+    as_typed = F.when(F.isnotnull("problem"), F.to_json(F.struct(*schema)))
+    return (
+        records.withColumns(values)
+        .withColumn("problem", F.coalesce("problem", *misfits))
+        .withColumns({name: F.col(f"{name}_value") for name in names} | {"as_typed": as_typed})
+        .drop(*values)
+    )
 
 
 def valid(records: DataFrame) -> DataFrame:
     """The records that have no problem."""
-    return records.where(F.isnull("problem")).drop("problem")
+    return records.where(F.isnull("problem")).drop("problem", "as_typed")
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The records that have a problem, with those of their values that could be read."""
+    """The records that have a problem. ``as_typed`` holds their fields as JSON, for whoever repairs them."""
     return records.where(F.isnotnull("problem"))
 
 
+def ledger_texts(share: DataFrame, columns: list[str]) -> DataFrame:
+    """The named fields of the ledger's text files as typed, numbered by ``record_no`` within each file."""
+    return text_records(_contents(share, is_ledger_file()), columns)
+
+
 def ledger_records(share: DataFrame) -> DataFrame:
-    """The records of the ledger's text files, numbered by ``record_no`` within each file."""
-    return _validated(text_records(share.where(is_ledger_file()), list(LEDGER_FILE)), LEDGER_FILE)
+    """The typed records of the ledger's text files."""
+    return _validated(ledger_texts(share, list(LEDGER_FILE)), LEDGER_FILE)
 
 
 def manual_records(share: DataFrame) -> DataFrame:
     """The rows of the first sheet of every manual workbook, and one row per unreadable workbook."""
-    records = sheet_records(share.where(is_manual_workbook()), list(MANUAL_WORKBOOK))
+    records = sheet_records(_contents(share, is_manual_workbook()), list(MANUAL_WORKBOOK))
     return _validated(records, MANUAL_WORKBOOK)
 
 
 def rate_records(share: DataFrame) -> DataFrame:
     """The rows of every rate sheet. A cell that does not fit is null; only workbooks have problems."""
-    records = sheet_records(share.where(_is_file("rates/", ".xlsx")), list(RATE_SHEET), RATE_SHEET_NAME)
-    return records.withColumns(_parsed(RATE_SHEET))
+    workbooks = _contents(share, _is_file("rates/", ".xlsx"))
+    return sheet_records(workbooks, list(RATE_SHEET), RATE_SHEET_NAME).withColumns(_parsed(RATE_SHEET))
 
 
 def snapshot_date(path: Column) -> Column:

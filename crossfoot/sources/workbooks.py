@@ -8,7 +8,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crossfoot.session import task_count
 from crossfoot.sources import xlsx
 
 # Executors then need no copy of this package.
@@ -39,6 +38,4 @@ def sheet_records(files: DataFrame, columns: Sequence[str], sheet: str | None =
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), schema)
 
-    # Unpacking a workbook costs far more than moving it, so the files are first spread over all tasks.
-    spread = files.select("file_path", "file_bytes").repartition(task_count(files.sparkSession), "file_path")
-    return spread.mapInArrow(unpack, from_arrow_schema(schema))
+    return files.select("file_path", "file_bytes").mapInArrow(unpack, from_arrow_schema(schema))

@@ -34,11 +34,15 @@ class _NoSuchSheet(Exception):
     pass
 
 
+def _unescaped(text: str) -> str:
+    """Text with the characters restored that XML cannot hold, such as a carriage return."""
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+
+
 def _text(item: ElementTree.Element) -> str:
     """A plain string or all runs of a rich one, without pronunciation hints."""
     pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return _unescaped("".join(piece.text or "" for piece in pieces))
 
 
 def _number(stored: str) -> str:
@@ -55,7 +59,7 @@ def _cell_value(cell: ElementTree.Element, namespace: str, shared: list[str]) ->
         return None
     if kind == "s":
         return shared[int(stored)]
-    return _number(stored) if kind == "n" else stored
+    return _number(stored) if kind == "n" else _unescaped(stored)
 
 
 def _column_number(address: str) -> int:

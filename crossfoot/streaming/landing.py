@@ -39,11 +39,12 @@ class LedgerFileLanding(StreamJob):
 
     output_mode = "append"
     _RECORD = {"file_path": "string", "record_no": "bigint", **LEDGER_FILE}
+    _REJECTED = {"file_path": "string", "record_no": "bigint", "problem": "string", "as_typed": "string"}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.records = BatchTable(folder / "records", self._RECORD)
-        self.quarantine = BatchTable(folder / "quarantine", self._RECORD | {"problem": "string"})
+        self.quarantine = BatchTable(folder / "quarantine", self._REJECTED)
         self._totals = KeyedTable(folder / "totals", {"company_code": "bigint", "year_month": "int", **MEASURES}, PAIR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
