@@ -74,6 +74,9 @@ class Folder:
             target._rename(superseded / f"{name}-{uuid4().hex}")
         staged._rename(target)
 
+    def _remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def _rename(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
@@ -98,9 +101,10 @@ def job_folder(spark: SparkSession, output_dir: str | None = None) -> Folder:
 def materialise(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder, where it survives lost executors.
 
-    Unlike a checkpoint, a table has a true size, from which Spark can plan the next join.
+    Unlike a checkpoint, a table has a true size, from which Spark can plan the next join. The table is
+    new, and is removed when the application ends.
     """
-    spark = frame.sparkSession
-    path = job_folder(spark).path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    scratch = job_folder(frame.sparkSession)
+    frame.write.parquet(scratch.path)
+    scratch._remove_on_exit()
+    return scratch.spark.read.schema(frame.schema).parquet(scratch.path)

@@ -12,7 +12,12 @@ from crossfoot.operators.monthly import PAIR
 
 def _examples(history: DataFrame, horizon: int) -> DataFrame:
     """Every sighting with its ``features``, the run ``horizon`` runs later and whether it is open then."""
-    seen = sightings(history, ("difference", "source_total"))
+    # Either amount follows from the other and the report's total where it was not stored.
+    amounts = {
+        "difference": F.expr("coalesce(difference, target_total - source_total)"),
+        "source_total": F.expr("coalesce(source_total, target_total - difference)"),
+    }
+    seen = sightings(history.withColumns(amounts), tuple(amounts))
     runs = numbered_runs(history.dropna(subset=PAIR), ahead=horizon).withColumnRenamed("next_run", "outcome_run")
     case = Window.partitionBy(PAIR).orderBy("run_no")
     size, base = (F.log1p(F.abs(F.zeroifnull(name))) for name in ("difference", "source_total"))

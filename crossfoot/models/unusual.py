@@ -2,7 +2,7 @@
 
 A score adds three surprises, each a negative log probability up to a constant: of the amount among the
 company's amounts, of the currency among the company's currencies, and of the implied exchange rate
-among that month's rates for the currency.
+among that month's rates for the currency. What a line lacks is no surprise: validation reports that.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +68,7 @@ def score_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     rate_spread = F.greatest((upper - lower) / _QUARTILES_TO_DEVIATION, F.lit(_LEAST_RATE_SPREAD))
     surprises = {
         "amount": _surprise((F.col("log_amount") - F.col("mean")) / F.col("spread")),
-        "currency": -F.log("share"),
+        "currency": F.when(F.isnull("currency_code"), 0.0).otherwise(-F.log("share")),
         "rate": _surprise((F.col("log_rate") - median) / rate_spread),
     }
     profiled = lookup(described, _company_profiles(described), ["company_code", "currency_code"])

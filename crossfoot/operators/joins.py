@@ -6,12 +6,14 @@ No join in this package forces a broadcast. Spark broadcasts a side once it has
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to ``table`` on ``keys``, with null matching null.
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """Join ``facts`` to ``table`` on ``keys``, with null matching null, and on ``where`` if it is given.
 
     Use it also where ``table`` was aggregated by these very keys. A plain join would then reuse the
     aggregate's partitioning, and adaptive execution splits a hot key only if both sides come straight
@@ -19,6 +21,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     renamed = {key: f"table_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if where is not None:
+        condition.append(where)
     return facts.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.jalali import from_year
-from crossfoot.sources.feeds import AFFILIATE, DASHBOARD, DIRECT, LEDGER, is_feed
+from crossfoot.sources.feeds import AFFILIATE, DASHBOARD, DIRECT, LEDGER
 
 # Codes of the source systems: the sale type of an export, the invoice types of a sale and of a return,
 # and the origin of the ledger's own exports. Its other origins repeat what other feeds deliver.
@@ -13,23 +13,20 @@ SALE = 2
 RETURN = 3
 LEDGER_ORIGIN = "JameMali"
 
+_HAS_INVOICE_TYPES = f"feed IN ('{DIRECT}', '{AFFILIATE}', '{DASHBOARD}')"
+# Tables without invoice types store returns as negative amounts, so all their rows count like sales.
+_IS_SALE = f"NOT {_HAS_INVOICE_TYPES} OR invoice_type = {SALE}"
+_IS_RETURN = f"invoice_type = {RETURN}"
+
 
 def is_export() -> Column:
     """Whether a row belongs to the export business, whatever its invoice type."""
-    return F.when(is_feed(LEDGER), F.col("origin") == LEDGER_ORIGIN).otherwise(F.col("sale_type") == EXPORT)
-
-
-def _has_invoice_types() -> Column:
-    return is_feed(DIRECT, AFFILIATE, DASHBOARD)
+    return F.expr(f"if(feed = '{LEDGER}', origin = '{LEDGER_ORIGIN}', sale_type = {EXPORT})")
 
 
 def signed(amount: Column) -> Column:
-    """An amount as it counts: negative for a return, null for an invoice that is no sale or return.
-
-    Tables without invoice types already store returns as negative amounts.
-    """
-    invoice_type = F.col("invoice_type")
-    return F.when(~_has_invoice_types() | (invoice_type == SALE), amount).when(invoice_type == RETURN, -amount)
+    """An amount as it counts: negative for a return, null for an invoice that is no sale or return."""
+    return F.when(F.expr(_IS_SALE), amount).when(F.expr(_IS_RETURN), -amount)
 
 
 def export_rows(rows: DataFrame, year: int | None = None) -> DataFrame:
@@ -39,9 +36,8 @@ def export_rows(rows: DataFrame, year: int | None = None) -> DataFrame:
 
 def export_lines(rows: DataFrame, year: int | None = None) -> DataFrame:
     """The export sales and returns with signed amounts, from ``year`` on if one is given."""
-    counts = ~_has_invoice_types() | F.col("invoice_type").isin(SALE, RETURN)
     amounts = {name: signed(F.col(name)) for name in ("net_amount", "real_amount")}
-    return export_rows(rows, year).where(counts).withColumns(amounts)
+    return export_rows(rows, year).where(f"{_IS_SALE} OR {_IS_RETURN}").withColumns(amounts)
 
 
 def each_line_once(lines: DataFrame, *columns: Column | str) -> DataFrame:

@@ -9,7 +9,7 @@ numbered by many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.jalali import day_number, is_real_day
@@ -29,40 +29,51 @@ def day_offsets(max_days: int) -> list[int]:
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Each usable line once, with its ``position`` in its piece of a cell and that piece's ``size``."""
-    usable = lines.where(F.expr("company_code IS NOT NULL AND net_amount IS NOT NULL")).where(
-        is_real_day(F.col("main_date"))
-    )
-    day = day_number(F.col("main_date")).alias("day")
-    distinct = each_line_once(slice_by_line_id(usable), "company_code", whole_amount(), day, "slice")
+    dated = lines.where(is_real_day(F.col("main_date"))).withColumn("day", day_number(F.col("main_date")))
+    usable = dated.select("*", whole_amount()).where("company_code IS NOT NULL AND amount IS NOT NULL")
+    distinct = each_line_once(slice_by_line_id(usable), *_SERIES, "day", "slice")
     in_order = Window.partitionBy(_PIECE).orderBy("line_id")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return distinct.withColumns({"position": F.row_number().over(in_order), "size": F.count("*").over(whole)})
 
 
+def _contested(pieces: DataFrame) -> DataFrame:
+    """The pieces of all cells but those that are simply one piece on each side, of equal size.
+
+    ``ahead`` counts the lines of the same side that precede the piece, ``side_size`` all of that side.
+    """
+    on_dashboard = is_feed(DASHBOARD)
+    cell = Window.partitionBy(*_SERIES, "day").orderBy(on_dashboard, "feed", "slice")
+    whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = pieces.repartition(*_SERIES).withColumns(
+        {
+            "before": F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
+            "feed_lines": F.sum(F.when(on_dashboard, 0).otherwise(F.col("size"))).over(whole),
+            "all_lines": F.sum("size").over(whole),
+            "pieces": F.count("*").over(whole),
+        }
+    )
+    return counted.where("pieces != 2 OR all_lines != 2 * feed_lines").select(
+        *_PIECE,
+        F.when(on_dashboard, F.expr("before - feed_lines")).otherwise(F.col("before")).alias("ahead"),
+        F.when(on_dashboard, F.expr("all_lines - feed_lines")).otherwise(F.col("feed_lines")).alias("side_size"),
+    )
+
+
 def _play_passes(pieces: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    """For each piece, the lines of its side ``ahead`` of it in the cell, and how many of that side of
-    the cell are ``paired`` before the first pass and after each one."""
+    """Add how many lines of a piece's side of its cell are ``paired`` before the first pass and after each."""
     on_dashboard = is_feed(DASHBOARD)
     by_day = Window.partitionBy(_SERIES).orderBy("day")
-    side = Window.partitionBy(*_SERIES, "day", on_dashboard).orderBy("feed", "slice")
-    unpaired = F.col("side_size") - F.element_at("paired", -1)
-
-    def unpaired_at(where: Column, days: int) -> Column:
-        return F.max(F.when(where, unpaired)).over(by_day.rangeBetween(days, days))
+    so_far = F.element_at("paired", -1)
+    unpaired = F.col("side_size") - so_far
+    feed_side, dashboard_side = F.max(F.when(~on_dashboard, unpaired)), F.max(F.when(on_dashboard, unpaired))
 
-    played = pieces.repartition(*_SERIES).select(
-        *_PIECE,
-        (F.sum("size").over(side) - F.col("size")).alias("ahead"),
-        F.sum("size")
-        .over(side.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("side_size"),
-        F.array(F.lit(0).cast("bigint")).alias("paired"),
-    )
+    played = pieces.withColumn("paired", F.expr("array(0L)"))
     for offset in offsets:
-        partners = F.when(on_dashboard, unpaired_at(~on_dashboard, -offset)).otherwise(
-            unpaired_at(on_dashboard, offset)
+        partners = F.when(on_dashboard, feed_side.over(by_day.rangeBetween(-offset, -offset))).otherwise(
+            dashboard_side.over(by_day.rangeBetween(offset, offset))
         )
-        paired = F.element_at("paired", -1) + F.least(unpaired, F.zeroifnull(partners))
+        paired = so_far + F.least(unpaired, F.coalesce(partners, F.lit(0)))
         played = played.withColumn("paired", F.concat("paired", F.array(paired)))
     return played.drop("side_size")
 
@@ -71,15 +82,17 @@ def match_lines(lines: DataFrame, max_days: int) -> DataFrame:
     """Every feed line with the dashboard line that it is paired with, if any, and their ``day_offset``."""
     offsets = day_offsets(max_days)
     numbered = _numbered_lines(lines)
-    outcome = _play_passes(numbered.where("position = 1").select(*_PIECE, "size"), offsets)
+    outcome = _play_passes(_contested(numbered.where("position = 1").select(*_PIECE, "size")), offsets)
 
-    rank = F.col("ahead") + F.col("position")
-    passes_missed = F.size(F.filter("paired", lambda paired: paired < rank)) - 1
+    # The lines of an uncontested cell all pair off in the first pass.
+    standing = {"rank": F.expr("coalesce(ahead, 0) + position"), "paired": F.expr("coalesce(paired, array(0L))")}
+    seat = F.col("rank") - F.get("paired", "missed")
     on_dashboard = is_feed(DASHBOARD)
     seated = (
-        numbered.join(outcome, _PIECE)
-        .withColumn("missed", passes_missed)
-        .withColumns({"day_offset": F.get(F.lit(offsets), "missed"), "seat": rank - F.get("paired", "missed")})
+        numbered.join(outcome, _PIECE, "left")
+        .withColumns(standing)
+        .withColumn("missed", F.size(F.filter("paired", lambda paired: paired < F.col("rank"))) - 1)
+        .withColumns({"day_offset": F.get(F.lit(offsets), "missed"), "seat": seat})
         .where(~on_dashboard | F.isnotnull("day_offset"))
         .withColumn("feed_day", F.col("day") - F.when(on_dashboard, F.col("day_offset")).otherwise(0))
     )

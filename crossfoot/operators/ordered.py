@@ -15,7 +15,7 @@ from crossfoot.operators.joins import lookup
 from crossfoot.session import task_count
 
 _SLICES_PER_TASK = 4
-_INFINITY = math.inf
+_BANDED_GROUPS = 20_000
 
 
 def slice_by_line_id(rows: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def slice_by_line_id(rows: DataFrame) -> DataFrame:
     count = _SLICES_PER_TASK * task_count(rows.sparkSession)
     shares = [at / count for at in range(1, count)]
     cuts = rows.agg(F.percentile_approx("line_id", shares, 4 * count)).first()[0] or [0]
-    splits = [-_INFINITY, *sorted({float(cut) for cut in cuts}), _INFINITY]
+    splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol="line_id", outputCol="slice").transform(rows)
     return sliced.withColumn("slice", F.col("slice").cast("int"))
 
@@ -36,7 +36,8 @@ def running_total(lines: DataFrame, weight: str) -> DataFrame:
     """Add the ``running_total`` of ``weight`` in the order of feed and line id, and its ``grand_total``.
 
     The lines must be distinct and come from :func:`slice_by_line_id`. Each slice is summed by its own
-    task, and only one total per slice is added up in a single place.
+    task. Only one total per feed and slice is added up in a single place, and their number
+    is set by the number of tasks, not by the data.
     """
     piece = ["feed", "slice"]
     pieces = Window.orderBy(*piece)
@@ -50,7 +51,7 @@ def running_total(lines: DataFrame, weight: str) -> DataFrame:
         )
     )
     within = Window.partitionBy(piece).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    summed = lookup(lines.withColumn("running_total", F.sum(weight).over(within)), offsets, piece)
+    summed = lines.withColumn("running_total", F.sum(weight).over(within)).join(offsets, piece, "left")
     return summed.withColumn("running_total", F.col("running_total") + F.col("offset")).drop("offset")
 
 
@@ -58,15 +59,16 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` of a finite double per group; with an even count, the mean of the middle two.
 
     A mergeable sketch first finds a narrow band that must hold the middle. Values outside it are only
-    counted, and only the distinct values inside it are sorted.
+    counted, and only the distinct values inside it are sorted. Only the largest groups get a band, few
+    enough for Spark to broadcast; any further group is so small a share of the rows that it is sorted whole.
     """
     accuracy = max(1_000, 10 * task_count(rows.sparkSession))
     margin = 3 / accuracy
-    bands = rows.groupBy(*keys).agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("band")
-    )
+    sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    groups = rows.groupBy(*keys).agg(sketch.alias("band"), F.count("*").alias("size"))
+    bands = groups.orderBy(F.desc("size"), *keys).limit(_BANDED_GROUPS)
     number, band = F.col(value), F.col("band")
-    clamped = F.when(number < band[0], -_INFINITY).when(number > band[1], _INFINITY).otherwise(number)
+    clamped = F.when(number < band[0], -math.inf).when(number > band[1], math.inf).otherwise(number)
     counts = lookup(rows, bands, keys).groupBy(*keys, clamped.alias(value)).count()
 
     group = Window.partitionBy(*keys)
@@ -74,5 +76,5 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         {"up_to": F.sum("count").over(group.orderBy(value)), "size": F.sum("count").over(group)}
     )
     middle = placed.where("2 * up_to >= size AND 2 * (up_to - count) <= size")
-    checked = F.when(F.abs(number) < _INFINITY, number).otherwise(F.raise_error("median outside its band"))
+    checked = F.when(F.abs(number) < math.inf, number).otherwise(F.raise_error("median outside its band"))
     return middle.groupBy(*keys).agg(F.avg(checked).alias("median"))

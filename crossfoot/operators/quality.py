@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossfoot.folders import materialise
 from crossfoot.functions.amounts import TOTAL, comparable_product, ratio, total
 from crossfoot.functions.jalali import is_real_day, is_real_month, month_at, month_index, to_jalali
 from crossfoot.functions.text import strip_label
 from crossfoot.operators.currency import RATE_KEY, with_currency_code
-from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import each_line_once
 from crossfoot.operators.ordered import medians
 from crossfoot.sources.feeds import FEEDS, LEDGER, MANUAL, is_feed
@@ -103,13 +103,12 @@ def silent_months(rows: DataFrame, first_month: int, last_month: int) -> DataFra
     """The stretches of months without rows, after a company's first delivery through a feed."""
     month = F.col("year_month")
     end = month_index(last_month) + 1
-    # A set holds at most the months of the period, however many rows the company has.
+    in_order = Window.partitionBy("feed", "company_code").orderBy("delivered")
     deliveries = (
         rows.where(F.isnotnull("company_code") & month.between(first_month, last_month) & is_real_month(month))
-        .groupBy("feed", "company_code")
-        .agg(F.sort_array(F.collect_set(month_index(month))).alias("active"))
-        .select("feed", "company_code", "active", F.posexplode("active").alias("place", "delivered"))
-        .withColumn("resumed", F.coalesce(F.get("active", F.col("place") + 1), end))
+        .select("feed", "company_code", month_index(month).alias("delivered"))
+        .distinct()
+        .withColumn("resumed", F.coalesce(F.lead("delivered").over(in_order), end))
     )
     return deliveries.where("resumed > delivered + 1").select(
         "feed",
@@ -142,8 +141,8 @@ def rate_outliers(lines: DataFrame, aliases: DataFrame, factor: float) -> DataFr
         .withColumn("implied_rate", ratio(F.col("net_amount"), F.col("real_amount")))
         .where("main_date IS NOT NULL AND currency_code IS NOT NULL AND implied_rate > 0")
     )
-    usual = medians(each_line_once(rated, *RATE_KEY, implied), RATE_KEY, "implied_rate")
-    compared = lookup(rated, usual.withColumnRenamed("median", "median_rate"), RATE_KEY)
+    usual = materialise(medians(each_line_once(rated, *RATE_KEY, implied), RATE_KEY, "implied_rate"))
+    compared = rated.join(usual.withColumnRenamed("median", "median_rate"), RATE_KEY)
     outliers = compared.where((implied > median * factor) | (implied < median / factor))
     return each_line_once(outliers, "company_code", *RATE_KEY, implied, median)
 

@@ -1,5 +1,8 @@
 """Small sets of feed lines whose amounts add up to the gap of a flagged company month.
 
+A line explains its own amount of a gap if the report counts it twice; a return also explains the opposite
+amount if the report leaves it out.
+
 A set is an *opening*, none or some of the month's largest lines that fit into the gap, followed by up
 to two of any of its lines. The last line is looked up by the amount that is still missing, so the work
 grows with the lines and not with their pairs. Every gap that one or two lines can close is closed.
@@ -9,14 +12,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import each_line_once, signed
 from crossfoot.operators.monthly import PAIR
 from crossfoot.sources.feeds import REPORT, is_feed
 
 
+def _candidates(rows: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each way in which a feed ``line`` of a flagged month may have gone wrong, beside that month's ``gap``."""
+    counted = rows.where(~is_feed(REPORT)).withColumn("amount", signed(F.col("amount"))).where("amount != 0")
+    faults = "if(amount < 0, array('counted_twice', 'left_out'), array('counted_twice'))"
+    return (
+        each_line_once(lookup(counted, gaps, PAIR, "inner"), *PAIR, "gap", "amount")
+        .selectExpr("*", f"explode({faults}) AS fault")
+        .withColumn("amount", F.expr("if(fault = 'left_out', -amount, amount)"))
+        .select(*PAIR, "gap", F.struct("amount", "feed", "line_id", "fault").alias("line"))
+    )
+
+
 def _extended(sets: DataFrame) -> DataFrame:
     """Each set with the ``line`` beside it added, unless it already holds that line."""
-    return sets.where("NOT array_contains(chosen, line)").selectExpr(
+    return sets.where("NOT exists(chosen, held -> held.feed = line.feed AND held.line_id = line.line_id)").selectExpr(
         *PAIR, "gap", "array_append(chosen, line) AS chosen", "residual - line.amount AS residual"
     )
 
@@ -68,12 +84,7 @@ def explain_gaps(anomalies: DataFrame, rows: DataFrame, tolerance: int, max_line
     if tolerance <= 0 or max_lines < 2:
         raise ValueError("tolerance must be positive and max_lines at least 2")
     gaps = materialise(anomalies.selectExpr(*PAIR, "difference AS gap"))
-    flagged = rows.where(~is_feed(REPORT)).withColumn("amount", signed(F.col("amount"))).join(gaps, PAIR)
-    lines = materialise(
-        each_line_once(flagged.where("amount != 0"), *PAIR, "gap", "amount").select(
-            *PAIR, "gap", F.struct("amount", "feed", "line_id").alias("line")
-        )
-    )
+    lines = materialise(_candidates(rows, gaps))
     openings = materialise(_openings(gaps, lines, max_lines - 2))
     one_more = _extended(lines.drop("gap").join(openings, PAIR))
     sets = openings.unionByName(one_more).unionByName(_closed(one_more, lines, tolerance))
@@ -86,6 +97,7 @@ def explain_gaps(anomalies: DataFrame, rows: DataFrame, tolerance: int, max_line
         "gap",
         "line.feed",
         "line.line_id",
+        "line.fault",
         "line.amount",
         F.size("best.chosen").alias("set_size"),
         "best.residual",

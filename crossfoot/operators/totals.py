@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from crossfoot.functions.amounts import TOTAL, total
 from crossfoot.operators.currency import direct_defaults_to_rial, with_currency_code

@@ -47,7 +47,8 @@ def daily_reconciliation_run(
     history.append_once(snapshots.read([run_date]), [run_date])
 
     stored = alerts.current_run(history.read(), year, as_of)
-    Outbox(output / "outbox").put(alerts.monthly_digest(stored, refresh_log, as_of), [run_date])
+    message = alerts.monthly_digest(stored, refresh_log, as_of, attachment=snapshots.path(run_date))
+    Outbox(output / "outbox").put(message, [run_date])
     return stored.withColumn("staleness_days", alerts.staleness_days(refresh_log, as_of))
 
 

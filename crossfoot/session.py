@@ -33,12 +33,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share rows out over all tasks by a unique key, ahead of work that costs far more than moving them.
 
     Spark sizes tasks by their input bytes, and would leave such work to too few.
     """
-    return rows.repartition(task_count(rows.sparkSession), key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 @contextmanager

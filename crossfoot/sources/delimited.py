@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.session import spread
 from crossfoot.sources.schemas import Schema, ddl
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -49,21 +50,28 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     their columns freely. Here each file's first record names its columns; absent columns and empty
     fields are null, and empty lines are skipped. The result also has ``file_path``, ``record_no``
     (from 1) and ``problem``, which is ``field_count`` if a record is not as wide as its header.
+
+    One task finds the records of a file. They are then spread over all tasks to be split into fields,
+    so that a very large file does not hold up the rest.
     """
     text = F.regexp_replace(F.col("file_bytes").cast("string"), rf"\A{BYTE_ORDER_MARK}", "")
-    records = F.col("records")
-    header = F.transform(_split_record(F.get(records, 0)), _field_value)
-    body = F.transform(F.slice(records, 2, F.size(records)), _split_record)
-    wanted = F.array(*map(F.lit, columns))
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    return (
+    header = F.transform(_split_record(F.get("records", 0)), _field_value)
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    records = (
         files.select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
         .withColumn("header", header)
         .withColumns({"width": F.size("header"), "places": places})
-        .select("file_path", "width", "places", F.posexplode(body).alias("index", "fields"))
+        .selectExpr("file_path", "width", "places", "posexplode_outer(records) AS (record_no, record)")
+        .where("record_no > 0")
+    )
+    # A filter on the result would otherwise be pushed below the split and repeat it for every field.
+    fields = F.explode(F.array(_split_record(F.col("record"))))
+    return (
+        spread(records, "file_path", "record_no")
+        .withColumn("fields", fields)
         .select(
             "file_path",
-            (F.col("index") + 1).cast("bigint").alias("record_no"),
+            F.col("record_no").cast("bigint"),
             F.when(F.size("fields") != F.col("width"), "field_count").alias("problem"),
             *(_field_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(columns)),
         )

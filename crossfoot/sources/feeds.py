@@ -32,7 +32,7 @@ _ALL_COLUMNS = {name: kind for table in TABLE_NAMES.values() for name, kind in T
 
 def is_feed(*names: str) -> Column:
     """Whether a stacked row comes from one of the named tables."""
-    return F.col("feed").isin(*names)
+    return F.expr(f"feed IN ({', '.join(map(repr, names))})")
 
 
 def stack(frames: Mapping[str, DataFrame]) -> DataFrame:

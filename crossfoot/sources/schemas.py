@@ -131,6 +131,8 @@ def ddl(schema: Schema) -> str:
 def check_schema(name: str, stored: StructType, declared: Schema) -> None:
     """Raise :class:`SchemaMismatch` unless every declared column is stored with its type."""
     found = {field.name: field.dataType.simpleString() for field in stored}
+    # Whether Spark takes a stored time for a local one depends on the session; either can be read as such.
+    found |= {column: "timestamp_ntz" for column, data_type in found.items() if data_type == "timestamp"}
     problems = [
         f"{column} is {found.get(column, 'missing')}, expected {data_type}"
         for column, data_type in declared.items()

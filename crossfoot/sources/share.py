@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.parsing import parse
-from crossfoot.session import spread
 from crossfoot.sources.delimited import text_records
 from crossfoot.sources.schemas import ANOMALY_HISTORY, LEDGER_FILE, MANUAL_WORKBOOK, RATE_SHEET, Schema
 from crossfoot.sources.workbooks import sheet_records
@@ -44,10 +43,6 @@ def is_manual_workbook() -> Column:
     return _is_file(MANUAL_FOLDER, ".xlsx")
 
 
-def _contents(share: DataFrame, wanted: Column) -> DataFrame:
-    return spread(share.where(wanted).select("file_path", "file_bytes"), "file_path")
-
-
 def _parsed(schema: Schema) -> dict[str, Column]:
     return {name: parse(F.col(name), kind) for name, kind in schema.items() if kind != "string"}
 
@@ -78,7 +73,7 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def ledger_texts(share: DataFrame, columns: list[str]) -> DataFrame:
     """The named fields of the ledger's text files as typed, numbered by ``record_no`` within each file."""
-    return text_records(_contents(share, is_ledger_file()), columns)
+    return text_records(share.where(is_ledger_file()), columns)
 
 
 def ledger_records(share: DataFrame) -> DataFrame:
@@ -88,13 +83,13 @@ def ledger_records(share: DataFrame) -> DataFrame:
 
 def manual_records(share: DataFrame) -> DataFrame:
     """The rows of the first sheet of every manual workbook, and one row per unreadable workbook."""
-    records = sheet_records(_contents(share, is_manual_workbook()), list(MANUAL_WORKBOOK))
+    records = sheet_records(share.where(is_manual_workbook()), list(MANUAL_WORKBOOK))
     return _validated(records, MANUAL_WORKBOOK)
 
 
 def rate_records(share: DataFrame) -> DataFrame:
     """The rows of every rate sheet. A cell that does not fit is null; only workbooks have problems."""
-    workbooks = _contents(share, _is_file("rates/", ".xlsx"))
+    workbooks = share.where(_is_file("rates/", ".xlsx"))
     return sheet_records(workbooks, list(RATE_SHEET), RATE_SHEET_NAME).withColumns(_parsed(RATE_SHEET))
 
 

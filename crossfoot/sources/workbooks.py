@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from crossfoot.session import spread
 from crossfoot.sources import xlsx
 
 # Executors then need no copy of this package.
@@ -38,4 +39,4 @@ def sheet_records(files: DataFrame, columns: Sequence[str], sheet: str | None =
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), schema)
 
-    return files.select("file_path", "file_bytes").mapInArrow(unpack, from_arrow_schema(schema))
+    return spread(files.select("file_path", "file_bytes"), "file_path").mapInArrow(unpack, from_arrow_schema(schema))

@@ -10,6 +10,7 @@ from crossfoot.functions.amounts import MONEY, TOTAL
 from crossfoot.functions.clock import SECONDS_PER_HOUR, seconds, time_slot
 from crossfoot.operators import monthly, net
 from crossfoot.operators.gaps import whole_amount
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import RETURN, SALE, export_rows
 from crossfoot.sinks.tables import BatchTable, KeyedTable
 from crossfoot.sources.feeds import DASHBOARD, DIRECT, is_feed
@@ -107,11 +108,9 @@ class OverdueLines(StreamJob):
         return complete.select("*", whole_amount()).select("feed", *self._LINE)
 
     def _checked(self, lines: DataFrame, confirmations: DataFrame, how: str) -> DataFrame:
-        line, confirmation = lines.alias("line"), confirmations.alias("confirmation")
         period = F.col("loaded_at"), F.col("loaded_at") + seconds(self._wait)
         in_time = F.col("first_at").between(*period) | F.col("last_at").between(*period)
-        alike = [F.col(f"line.{name}") == F.col(f"confirmation.{name}") for name in self._MATCH]
-        return line.join(confirmation, [*alike, in_time], how)
+        return lookup(lines, confirmations, list(self._MATCH), how, where=in_time)
 
     def store(self, batch: DataFrame, number: int) -> None:
         slots = (
@@ -122,7 +121,8 @@ class OverdueLines(StreamJob):
         self._confirmations.append(slots, number)
 
         arrived = batch.where(is_feed(DIRECT)).drop("feed")
-        unconfirmed = self._checked(arrived, self._confirmations.read(), "left_anti").distinct()
+        recent = self._confirmations.read().where(F.col("last_at") >= arrived.agg(F.min("loaded_at")).scalar())
+        unconfirmed = self._checked(arrived, recent, "left_anti").distinct()
         confirmed = self._checked(self._waiting.read(), self._confirmations.read([number]), "left_semi")
         changes = unconfirmed.unionByName(confirmed.withColumn("confirmed", F.lit(True)), allowMissingColumns=True)
         self._waiting.upsert(changes, number, delete=F.col("confirmed"))

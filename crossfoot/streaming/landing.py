@@ -1,7 +1,6 @@
 """Landing invoices and ledger files so that whatever is delivered twice is stored once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
 from crossfoot.operators.deliveries import content_digest

@@ -14,7 +14,7 @@ from crossfoot.operators.history import run_dates
 from crossfoot.session import task_count
 from crossfoot.sinks.tables import BatchTable
 from crossfoot.sources.feeds import TABLE_NAMES, stack
-from crossfoot.sources.schemas import ANOMALY_HISTORY, TABLES, ddl
+from crossfoot.sources.schemas import ANOMALY_HISTORY, ddl
 from crossfoot.sources.tables import Tables
 
 # No batch reads more than this many files per task, however large the table is.
@@ -28,16 +28,16 @@ def table_stream(tables: Tables, name: str, folder: Folder, batches: int) -> Dat
     One of fewer files is first cut up into a copy under ``folder``, once.
     """
     spark, table, source = tables.spark, tables.read(name), tables.location(name)
-    files = len(table.inputFiles())
     landing = folder / "landing"
-    if files < batches or (landing / name).exists():
-        source, files = landing / name, batches
+    if (landing / name).exists() or len(table.inputFiles()) < batches:
+        source = landing / name
         if not source.exists():
             with landing.staging() as staged:
-                table.repartition(batches).write.parquet(staged.path)
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(staged.path)
                 landing.publish(staged, name)
-    per_batch = min(math.ceil(files / batches), _FILES_PER_TASK * task_count(spark))
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", per_batch).parquet(source.path)
+    files = len(spark.read.schema(table.schema).parquet(source.path).inputFiles())
+    per_batch = min(max(round(files / batches), 1), _FILES_PER_TASK * task_count(spark))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
 
 def row_stream(tables: Tables, feeds: tuple[str, ...], folder: Folder, batches: int) -> DataFrame:

@@ -58,7 +58,12 @@ WORKED_CASE = {
     ],
     "companies": [{"company_code": at, "company_name": name} for at, name in enumerate(["Alpha", "Beta", "Gamma"], 1)],
     "currency_aliases": [alias("USD", "101", is_core=True), alias("Euro", "102"), alias("IraqiDinar", "107")],
-    "currency_rates": [rate(140401, "101", 2), rate(140401, "101", 1), rate(140402, "101", 1), rate(140402, "102", 1.1)],
+    "currency_rates": [
+        rate(140401, "101", 2),
+        rate(140401, "101", 1),
+        rate(140402, "101", 1),
+        rate(140402, "102", "1.1"),
+    ],
 }
 
 

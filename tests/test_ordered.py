@@ -79,13 +79,15 @@ def test_subsets_close_every_gap_that_one_or_two_lines_can_close(spark, warehous
     booked = {entry["line_id"]: (entry["company_code"], entry["real_amount"]) for entry in entries}
     for company, rows in proposals.items():
         best, chosen = rows[0], {row.line_id: row.amount for row in rows if row.line_id is not None}
-        assert all(booked[line_id] == (company, amount) for line_id, amount in chosen.items())
+        for row in rows[: len(chosen)]:
+            assert booked[row.line_id] == (company, -row.amount if row.fault == "left_out" else row.amount)
         assert (best.set_size, best.residual) == (len(chosen), wanted[company] - sum(chosen.values()))
         assert best.closes_gap == (abs(best.residual) <= 2)
+        effects = amounts[company] + [-amount for amount in amounts[company] if amount < 0]
         closing = [
             size
             for size in (1, 2)
-            for some in itertools.combinations(amounts[company], size)
+            for some in itertools.combinations(effects, size)
             if abs(sum(some) - wanted[company]) <= 2
         ]
         if closing:

@@ -1,13 +1,15 @@
 """Reading delivered files. The files that these tests build, damaged ones included, are made up."""
 
 import csv
+import html
 import io
 import json
 import random
 import re
-from collections import Counter
+import zipfile
+from collections import Counter, defaultdict
 from datetime import datetime
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,7 +18,7 @@ from crossfoot.operators.joins import require_unique
 from crossfoot.plans import currencies, files, streams
 from crossfoot.sources import share, xlsx
 from crossfoot.sources.delimited import BYTE_ORDER_MARK
-from crossfoot.sources.schemas import LEDGER_FILE
+from crossfoot.sources.schemas import LEDGER_FILE, MANUAL_WORKBOOK
 from tests.files import sheet_rows, workbook
 from tests.support import assert_rows, file, rate, stored_rows, write_warehouse
 
@@ -35,25 +37,52 @@ def ledger_fields(data_dir: str):
                 yield stored, number, fields if len(record) == len(header) else None
 
 
-def valid_ledger_records(data_dir: str):
+def valid_records(records, schema):
     def typed(name: str, text: str | None):
-        if text is None or LEDGER_FILE[name] == "string":
+        if text is None or schema[name] == "string":
             return text
         if name.endswith("amount") and re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]{1,4})?", text):
             return Decimal(text)
-        bits = {"company_code": 63, "main_date": 31}.get(name)
+        bits = {"bigint": 63, "int": 31}.get(schema[name])
         if bits and text.isascii() and text.isdigit() and int(text) < 2**bits:
             return int(text)
         raise ValueError(text)
 
-    for stored, number, fields in ledger_fields(data_dir):
+    for stored, number, fields in records:
         try:
             if fields is not None:
-                yield stored, number, {name: typed(name, fields.get(name)) for name in LEDGER_FILE}
+                yield stored, number, {name: typed(name, fields.get(name)) for name in schema}
         except ValueError:
             continue
 
 
+def valid_ledger_records(data_dir: str):
+    return valid_records(ledger_fields(data_dir), LEDGER_FILE)
+
+
+def sheet_fields(data_dir: str, folder: str, tab: str = '[^"]*'):
+    """Every filled row of plainly written workbooks, picked out with patterns and not with an XML parser."""
+
+    def text_of(xml: str) -> str:
+        return html.unescape("".join(re.findall(r"<[tv](?: [^>]*)?>([^<]*)<", xml)))
+
+    for stored in stored_rows(data_dir, "share_files"):
+        content = io.BytesIO(stored["file_bytes"])
+        if not (stored["file_path"].startswith(folder) and zipfile.is_zipfile(content)):
+            continue
+        archive = zipfile.ZipFile(content)
+        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+        for link in re.findall(rf'<sheet name="{tab}"[^>]*r:id="(\w+)"', parts["workbook.xml"])[:1]:
+            sheet = parts[re.search(rf'Id="{link}"[^>]*Target="([^"]*)"', parts["_rels/workbook.xml.rels"])[1]]
+            shared = [text_of(item) for item in parts.get("sharedStrings.xml", "").split("<si>")[1:]]
+            rows = defaultdict(dict)
+            for column, row, kind, xml in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', sheet, re.DOTALL):
+                if value := shared[int(text_of(xml))] if 't="s"' in kind else text_of(xml):
+                    rows[int(row)][column] = value
+            header = rows.pop(1, {})
+            yield from ((stored, at, {header[column]: row[column] for column in row}) for at, row in rows.items())
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     """Ledger files with every kind of awkward field, column order and line end."""
@@ -188,6 +217,25 @@ def test_manual_workbooks_give_their_first_tab(spark, warehouse, tmp_path):
     )
 
 
+def test_delivered_manual_workbooks(spark, medium_dir):
+    records = valid_records(sheet_fields(medium_dir, "manual/"), MANUAL_WORKBOOK)
+    expected = [(stored["file_path"], at, *row.values()) for stored, at, row in records]
+    assert_rows(files.scan_manual_workbooks(spark, medium_dir), expected)
+
+
+def test_delivered_rate_sheets(spark, medium_dir):
+    def number(text: str) -> Decimal | None:
+        is_number = re.fullmatch(r"-?[0-9.]+([eE][-+]?[0-9]+)?", text)
+        return Decimal(text).quantize(Decimal("1E-12"), ROUND_HALF_UP) if is_number else None
+
+    expected = [
+        (stored["file_path"], at, number(row.get("year_month", "")), *map(row.get, RATE_HEADER[1:3]))
+        + (number(row.get("usd_rate", "")),)
+        for stored, at, row in sheet_fields(medium_dir, "rates/", share.RATE_SHEET_NAME)
+    ]
+    assert_rows(files.scan_rate_sheets(spark, medium_dir), expected)
+
+
 def rate_workbook(*rows) -> bytes:
     return workbook({"Notes": sheet_rows([["x"], ["y"]]), share.RATE_SHEET_NAME: sheet_rows([RATE_HEADER, *rows])})
 
@@ -210,7 +258,7 @@ def test_rate_sheets_keep_rows_whose_cells_do_not_fit(spark, warehouse, tmp_path
 def test_newest_positive_rate_wins_and_a_second_merge_changes_nothing(spark, warehouse, tmp_path):
     older, newer = datetime(2025, 1, 1), datetime(2025, 1, 2)
     data_dir = warehouse(
-        currency_rates=[rate(1, "101", 5), rate(1, "101", None), rate(2, "101", 2), rate(3, "101", 3), rate(None, "1", 1)],
+        currency_rates=[rate(month, "101", value) for month, value in [(1, 5), (1, None), (2, 2), (3, 3), (None, 1)]],
         share_files=[
             file("rates/z/old.xlsx", rate_workbook([1, 101, "", 9], [2, 101, "", 2], [4, 101, "", 4]), older),
             file("rates/a/new.xlsx", rate_workbook([1, 101, "", 8], [2, 101, "", 0], [None, 101, "", 1]), newer),
