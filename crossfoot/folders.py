@@ -35,6 +35,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def modified_at(self) -> int:
         """The time of the last change, in milliseconds since 1970."""
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()

@@ -14,14 +14,18 @@ def content_digest() -> Column:
     return F.sha2("file_bytes", 256).alias("digest")
 
 
+def originals(delivered: DataFrame) -> DataFrame:
+    """For each ``digest``, the path of the ``original``: the earliest file with these bytes."""
+    earliest = F.min_by("file_path", F.struct("modified_at", "file_path"))
+    return delivered.groupBy("digest").agg(earliest.alias("original"))
+
+
 def audit(share: DataFrame) -> DataFrame:
     """Each ledger and manual file with what became of its records and the earlier file that it copies."""
     path = F.col("file_path")
     delivered = share.where(path.startswith(files.LEDGER_FOLDER) | path.startswith(files.MANUAL_FOLDER)).select(
         path, "modified_at", content_digest(), (F.length("file_bytes") > 0).alias("has_bytes")
     )
-    originals = delivered.groupBy("digest").agg(F.min_by(path, F.struct("modified_at", path)).alias("original"))
-
     records = files.ledger_records(share).unionByName(files.manual_records(share), allowMissingColumns=True)
     outcomes = records.groupBy(path).agg(
         F.count_if(F.isnull("problem")).alias("valid_rows"),
@@ -36,7 +40,7 @@ def audit(share: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lookup(delivered, originals, ["digest"])
+        lookup(delivered, originals(delivered), ["digest"])
         .join(outcomes, "file_path", "left")
         .select(
             path,

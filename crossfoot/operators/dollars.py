@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.amounts import in_millions, quotient, total
+from crossfoot.functions.bits import bit_of, block_of
 from crossfoot.functions.jalali import leading_digits
 from crossfoot.operators.currency import official_rates, to_usd, with_carried_rate, with_currency_code, with_rate
 from crossfoot.operators.lines import export_lines, export_rows
@@ -79,18 +80,18 @@ def rollup(lines: DataFrame) -> DataFrame:
     """
     sums = (
         lines.where("usd_rate IS NOT NULL AND real_amount IS NOT NULL")
-        .groupBy("year_month", "feed", "currency_code", F.shiftright("company_code", 6).alias("code_block"))
+        .groupBy("year_month", "feed", "currency_code", block_of("company_code"))
         .agg(
             F.sum(to_usd()).alias("usd_total"),
             F.count("*").alias("line_count"),
-            F.expr("bit_or(shiftleft(1L, CAST(company_code & 63 AS int)))").alias("companies"),
+            F.bit_or(bit_of("company_code")).alias("companies"),
         )
         .withColumn("sale_year", leading_digits(F.col("year_month"), 4))
     )
     keys = ["sale_year", "year_month", "feed", "currency_code"]
     choices = product((["sale_year", "year_month"], ["sale_year"], []), (["feed"], []), (["currency_code"], []))
-    groupings = [[*period, *feed, *currency, "code_block"] for period, feed, currency in choices]
-    blocks = sums.groupingSets(groupings, *keys, "code_block").agg(
+    groupings = [[*period, *feed, *currency, "block"] for period, feed, currency in choices]
+    blocks = sums.groupingSets(groupings, *keys, "block").agg(
         F.sum("usd_total").alias("usd_total"),
         F.sum("line_count").alias("line_count"),
         F.bit_count(F.bit_or("companies")).alias("company_count"),

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from crossfoot.functions.amounts import MONEY, add_up, total
 from crossfoot.functions.jalali import to_jalali
 from crossfoot.operators.monthly import NATIVE_FEEDS, PAIR
-from crossfoot.sources.schemas import ANOMALY_HISTORY
+from crossfoot.sources.schemas import ANOMALY_HISTORY, COMPANY_MONTH
 
 CASES = {
-    "company_code": "bigint",
-    "year_month": "int",
+    **COMPANY_MONTH,
     "first_run": "int",
     "last_run": "int",
     "run_count": "bigint",

@@ -29,7 +29,8 @@ def slice_by_line_id(rows: DataFrame) -> DataFrame:
     cuts = rows.agg(F.percentile_approx("line_id", shares, 4 * count)).first()[0] or [0]
     splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol="line_id", outputCol="slice").transform(rows)
-    return sliced.withColumn("slice", F.col("slice").cast("int"))
+    # A nullable join key would get a null filter on one side only, and the sides would share no shuffle.
+    return sliced.withColumn("slice", F.coalesce(F.col("slice").cast("int"), F.lit(0)))
 
 
 def running_total(lines: DataFrame, weight: str) -> DataFrame:

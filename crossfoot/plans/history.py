@@ -68,10 +68,10 @@ def append_history_once(spark: SparkSession, data_dir: str, output_dir: str | No
     files = tables.share
     stored = History.starting_from(tables.history, job_folder(spark, output_dir) / "history")
     run_dates = history.run_dates(share.snapshot_files(files))
-    missing = stored.missing(run_dates)
-    appended = stored.append_once(share.snapshot_records(files, missing), missing)
+    records = share.snapshot_records(files, run_dates)
+    appended = stored.append_once(records, run_dates)
 
-    offered = _per_run(share.snapshot_records(files, run_dates), run_dates, snapshot_rows=F.count("*"))
+    offered = _per_run(records, run_dates, snapshot_rows=F.count("*"))
     kept = _per_run(stored.read(), run_dates, stored_rows=F.count("*"), stored_difference=total("difference"))
     status = F.when(F.col("run_date").isin(appended), 1).otherwise(0).alias("status")
     return offered.join(kept, "run_date").select(

@@ -21,9 +21,10 @@ INVOICES = {
     "loaded_at": "timestamp_ntz",
 }
 
+COMPANY_MONTH = {"company_code": "bigint", "year_month": "int"}
+
 ANOMALY_HISTORY = {
-    "company_code": "bigint",
-    "year_month": "int",
+    **COMPANY_MONTH,
     "manual_total": MONEY,
     "ledger_total": MONEY,
     "direct_total": MONEY,

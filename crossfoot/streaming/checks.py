@@ -14,10 +14,9 @@ from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import RETURN, SALE, export_rows
 from crossfoot.sinks.tables import BatchTable, KeyedTable
 from crossfoot.sources.feeds import DASHBOARD, DIRECT, is_feed
+from crossfoot.sources.schemas import COMPANY_MONTH
 from crossfoot.streaming.job import StreamJob
 
-_PAIR = {"company_code": "bigint", "year_month": "int"}
-
 
 class NetCheck(StreamJob):
     """One stored row per company. The state holds unrounded sums, so only whole sums are ever rounded."""
@@ -53,14 +52,14 @@ class MonthlyCheck(StreamJob):
     compared again from all their parts.
     """
 
-    _PART = _PAIR | {
+    _PART = COMPANY_MONTH | {
         "feed": "string",
         "currency_label": "string",
         "invoice_type": "int",
         "main_date": "int",
         "amount": TOTAL,
     }
-    _ANOMALY = _PAIR | dict.fromkeys(monthly.total_columns(monthly.NATIVE_FEEDS), TOTAL)
+    _ANOMALY = COMPANY_MONTH | dict.fromkeys(monthly.total_columns(monthly.NATIVE_FEEDS), TOTAL)
 
     def __init__(self, folder: Folder, year: int, threshold: float):
         super().__init__(folder)
@@ -92,6 +91,7 @@ class OverdueLines(StreamJob):
     """
 
     output_mode = "append"
+    _SLOTS_PER_PERIOD = 8
     _MATCH = {"company_code": "bigint", "main_date": "int", "invoice_type": "int", "amount": "bigint"}
     _CONFIRMATION = _MATCH | {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz"}
     _LINE = {"line_id": "bigint", **_MATCH, "net_amount": MONEY, "loaded_at": "timestamp_ntz"}
@@ -108,9 +108,17 @@ class OverdueLines(StreamJob):
         return complete.select("*", whole_amount()).select("feed", *self._LINE)
 
     def _checked(self, lines: DataFrame, confirmations: DataFrame, how: str) -> DataFrame:
-        period = F.col("loaded_at"), F.col("loaded_at") + seconds(self._wait)
-        in_time = F.col("first_at").between(*period) | F.col("last_at").between(*period)
-        return lookup(lines, confirmations, list(self._MATCH), how, where=in_time)
+        """Join lines to their confirmations. Joining by period too splits up a sale that is often repeated."""
+        wait, length = seconds(self._wait), self._SLOTS_PER_PERIOD * self._wait
+        loaded_at, first_at, last_at = F.col("loaded_at"), F.col("first_at"), F.col("last_at")
+        periods = F.sequence(time_slot(first_at - wait, length), time_slot(last_at, length))
+        return lookup(
+            lines.withColumn("period", time_slot(loaded_at, length)),
+            confirmations.withColumn("period", F.explode(periods)),
+            [*self._MATCH, "period"],
+            how,
+            where=first_at.between(loaded_at, loaded_at + wait) | last_at.between(loaded_at, loaded_at + wait),
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         slots = (

@@ -1,33 +1,46 @@
-"""Landing invoices and ledger files so that whatever is delivered twice is stored once."""
+"""Landing invoices and ledger files so that whatever is delivered twice is stored once.
+
+A copy may come any time later, so what has been seen can never be forgotten. ``dropDuplicates`` would hold
+all of it in the state store and send every copy of a row to the same task. These jobs keep it in a small
+table, and merge copies before the shuffle.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
-from crossfoot.operators.deliveries import content_digest
+from crossfoot.functions.bits import bit_of, block_of
+from crossfoot.operators.deliveries import content_digest, originals
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.operators.monthly import PAIR
 from crossfoot.operators.totals import MEASURES, add_totals, as_totals
 from crossfoot.sinks.tables import BatchTable, KeyedTable
 from crossfoot.sources import share
 from crossfoot.sources.feeds import LEDGER, stack
-from crossfoot.sources.schemas import INVOICES, LEDGER_FILE
+from crossfoot.sources.schemas import COMPANY_MONTH, INVOICES, LEDGER_FILE
 from crossfoot.streaming.job import StreamJob
 
 
 class InvoiceLanding(StreamJob):
-    """Appends each invoice line the first time it arrives. The state holds only the ids seen so far."""
+    """Appends each invoice line the first time it arrives. The ids seen so far are kept as bit masks."""
 
     output_mode = "append"
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._invoices = BatchTable(folder / "invoices", INVOICES)
+        self._seen = BatchTable(folder / "seen", {"block": "bigint", "ids": "bigint"})
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["line_id"])
+        return stream.select(*INVOICES, block_of("line_id"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._invoices.append(batch, number)
+        is_seen = F.col("ids").bitwiseAND(bit_of("line_id")) != 0
+        unseen = lookup(batch, self._seen.read(), ["block"], "left_anti", where=is_seen)
+        self._invoices.append(unseen.distinct(), number)
+        blocks = self._invoices.read([number]).groupBy(block_of("line_id"))
+        self._seen.append(blocks.agg(F.bit_or(bit_of("line_id")).alias("ids")), number)
 
     def result(self) -> DataFrame:
         return self._invoices.read()
@@ -37,27 +50,28 @@ class LedgerFileLanding(StreamJob):
     """Loads each distinct ledger file of a share once, and keeps the monthly totals of its exports."""
 
     output_mode = "append"
-    _RECORD = {"file_path": "string", "record_no": "bigint", **LEDGER_FILE}
-    _REJECTED = {"file_path": "string", "record_no": "bigint", "problem": "string", "as_typed": "string"}
+    _PLACE = {"file_path": "string", "record_no": "bigint"}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.records = BatchTable(folder / "records", self._RECORD)
-        self.quarantine = BatchTable(folder / "quarantine", self._REJECTED)
-        self._totals = KeyedTable(folder / "totals", {"company_code": "bigint", "year_month": "int", **MEASURES}, PAIR)
+        self._loaded = BatchTable(folder / "files", {"digest": "string", "original": "string"})
+        self._records = BatchTable(folder / "records", self._PLACE | LEDGER_FILE)
+        self._quarantine = BatchTable(folder / "quarantine", self._PLACE | {"problem": "string", "as_typed": "string"})
+        self._totals = KeyedTable(folder / "totals", COMPANY_MONTH | MEASURES, PAIR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        files = stream.where(share.is_ledger_file()).select("*", content_digest())
-        return share.ledger_records(files.dropDuplicates(["digest"]))
+        return stream.where(share.is_ledger_file()).select("*", content_digest())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
+        self._loaded.append(originals(batch).join(self._loaded.read(), "digest", "left_anti"), number)
+        chosen = self._loaded.read([number]).withColumnRenamed("original", "file_path")
+        records = share.ledger_records(batch.join(chosen, ["file_path", "digest"], "left_semi")).persist()
         try:
-            self.records.append(share.valid(batch), number)
-            self.quarantine.append(share.rejected(batch), number)
+            self._records.append(share.valid(records), number)
+            self._quarantine.append(share.rejected(records), number)
         finally:
-            batch.unpersist()
-        lines = as_totals(export_lines(stack({LEDGER: self.records.read([number])}))).select(*PAIR, *MEASURES)
+            records.unpersist()
+        lines = as_totals(export_lines(stack({LEDGER: self._records.read([number])}))).select(*PAIR, *MEASURES)
         self._totals.upsert(add_totals(self._totals.read_matching(lines).unionByName(lines), PAIR), number)
 
     def result(self) -> DataFrame:

@@ -11,6 +11,7 @@ from crossfoot.operators.history import sightings
 from crossfoot.operators.lines import EXPORT, export_lines
 from crossfoot.operators.monthly import PAIR
 from crossfoot.sinks.tables import BatchTable, KeyedTable
+from crossfoot.sources.schemas import COMPANY_MONTH
 from crossfoot.streaming.job import StreamJob
 
 
@@ -152,7 +153,7 @@ class AnomalyNotices(StreamJob):
     """
 
     output_mode = "append"
-    _SIGHTING = {"company_code": "bigint", "year_month": "int", "run_date": "int"}
+    _SIGHTING = COMPANY_MONTH | {"run_date": "int"}
     _NOTICE = _SIGHTING | {"notice": "string", "difference": MONEY, "previous_difference": MONEY}
 
     def __init__(self, folder: Folder):

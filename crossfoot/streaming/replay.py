@@ -19,22 +19,32 @@ from crossfoot.sources.tables import Tables
 
 # No batch reads more than this many files per task, however large the table is.
 _FILES_PER_TASK = 8
+# A copy is cut finely enough that each batch keeps several tasks busy.
+_ROWS_PER_FILE = 150_000
+
+
+def _cut_up(table: DataFrame, file: Folder, landing: Folder, name: str, batches: int) -> Folder:
+    """The folder ``landing/name`` with the rows of a one-file table in several files, written on first use."""
+    copy = landing / name
+    if not copy.exists():
+        rows_per_file = min(math.ceil(table.count() / batches), _ROWS_PER_FILE)
+        with landing.staging() as staged:
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(staged.path)
+            landing.publish(staged, name)
+    elif file.modified_at() > copy.modified_at():
+        raise ValueError(f"{file.path} changed after it was streamed; a table that grows must be a folder of files")
+    return copy
 
 
 def table_stream(tables: Tables, name: str, folder: Folder, batches: int) -> DataFrame:
-    """A table as a stream of its files, in about ``batches`` batches or more.
+    """A table as a stream of its files, in about ``batches`` batches, or more if it is very large.
 
-    A table of enough files is streamed where it lies, and files that are added later are picked up.
-    One of fewer files is first cut up into a copy under ``folder``, once.
+    A folder of files is streamed where it lies, and files that are added later are picked up. A table
+    that is one file is first cut up into a copy under ``folder``.
     """
     spark, table, source = tables.spark, tables.read(name), tables.location(name)
-    landing = folder / "landing"
-    if (landing / name).exists() or len(table.inputFiles()) < batches:
-        source = landing / name
-        if not source.exists():
-            with landing.staging() as staged:
-                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(staged.path)
-                landing.publish(staged, name)
+    if source.is_file():
+        source = _cut_up(table, source, folder / "landing", name, batches)
     files = len(spark.read.schema(table.schema).parquet(source.path).inputFiles())
     per_batch = min(max(round(files / batches), 1), _FILES_PER_TASK * task_count(spark))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)

@@ -120,3 +120,11 @@ def test_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path):
         landed = streams.stream_dedup_invoices(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
     assert_rows(landed.select("line_id"), [(1,), (2,), (3,)])
     assert not list(tmp_path.glob("out/*/landing"))
+
+
+def test_one_file_table_that_changed_after_it_was_streamed_is_an_error(spark, warehouse, tmp_path):
+    data_dir = warehouse(direct_invoices=[line()])
+    streams.stream_dedup_invoices(spark, data_dir, str(tmp_path))
+    pq.write_table(arrow_table("direct_invoices", [line()]), f"{data_dir}/direct_invoices.parquet")
+    with pytest.raises(ValueError, match="folder of files"):
+        streams.stream_dedup_invoices(spark, data_dir, str(tmp_path))
