@@ -53,5 +53,6 @@ def segment(habits: DataFrame, segments: int) -> DataFrame:
     if not scores:
         return companies.withColumn("segment", F.lit(0))
     points = companies.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The row solver copes with fewer distinct companies than segments; the block solver does not.
+    k_means = KMeans(k=segments, seed=_SEED, maxIter=100, tol=0.005, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -67,14 +67,17 @@ WHERE l.year_month IS NOT NULL GROUP BY ALL
 """
 
 CONSTANT_CURRENCY_GROWTH = f"""
-WITH {RATED_LINES}
+WITH {RATED_LINES},
+other_year AS (
+    SELECT * REPLACE (year_month + if(year_month < 140400, 100, -100) AS year_month)
+    FROM rates WHERE year_month // 100 IN (1403, 1404)
+),
+valued AS MATERIALIZED (FROM rated_lines)
 SELECT company_code,
     CAST(coalesce(sum(real_amount * l.usd_rate) FILTER (l.year_month < 140400), 0) AS DOUBLE) AS prior_usd,
     CAST(coalesce(sum(real_amount * l.usd_rate) FILTER (l.year_month > 140400), 0) AS DOUBLE) AS current_usd,
     CAST(coalesce(sum(real_amount * o.usd_rate) FILTER (l.year_month > 140400), 0) AS DOUBLE) AS constant_usd
-FROM rated_lines l
-JOIN rates o ON o.currency_code = l.currency_code
-    AND o.year_month = l.year_month + if(l.year_month < 140400, 100, -100)
+FROM valued l JOIN other_year o USING (year_month, currency_code)
 WHERE company_code IS NOT NULL AND l.usd_rate IS NOT NULL AND o.usd_rate IS NOT NULL
     AND (l.year_month BETWEEN 140301 AND 140309 OR l.year_month BETWEEN 140401 AND 140409)
 GROUP BY ALL

@@ -1,12 +1,12 @@
 """The feeds as the checks see them: conformed lines, and the totals that go into each comparison."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.folders import job_folder, materialise
-from crossfoot.functions.jalali import jalali_day, to_jalali
+from crossfoot.functions.clock import from_microseconds, to_microseconds
 from crossfoot.operators import monthly, net, totals
 from crossfoot.operators.lines import export_lines
 from crossfoot.plans.defaults import YEAR
@@ -31,26 +31,27 @@ def upsert_monthly_totals(
 ) -> DataFrame:
     """Keep ``monthly_totals`` current by merging each day's newly loaded lines into their own months.
 
-    On first use the table is built from the lines loaded before ``merge_from``. Every later load day is
-    one batch, which is merged once; so run the job when a day's loading is complete.
+    On first use the table is built from the lines loaded before ``merge_from``; every later load day is
+    one batch. A batch is numbered by the load time of its last line, so the next run takes exactly the
+    lines that were loaded since, also within the same day.
     """
     lines = export_lines(Tables(spark, data_dir).rows(*FEEDS))
     loads = totals.as_totals(lines).withColumn("last_loaded_at", F.col("loaded_at"))
     table = KeyedTable(job_folder(spark, output_dir) / "monthly_totals", _MONTHLY_TOTALS, list(_TOTALS_KEY))
+    last_load = F.max("last_loaded_at").alias("last_loaded_at")
 
-    def added_up(rows: DataFrame, *further_keys: str) -> DataFrame:
-        last_load = F.max("last_loaded_at").alias("last_loaded_at")
+    def added_up(rows: DataFrame, *further_keys: Column) -> DataFrame:
         return totals.add_totals(rows, [*_TOTALS_KEY, *further_keys], last_load)
 
-    is_later = F.col("loaded_at") >= F.lit(merge_from).cast("timestamp_ntz")
     if table.last_batch() is None:
-        table.upsert(added_up(loads.where(~is_later)), jalali_day(merge_from - timedelta(days=1)))
+        first_batch = to_microseconds(datetime.combine(merge_from, time.min)) - 1
+        table.upsert(added_up(loads.where(F.col("loaded_at") <= from_microseconds(first_batch))), first_batch)
 
-    later = loads.where(is_later).withColumn("load_day", to_jalali(F.col("loaded_at")))
-    pending = materialise(added_up(later.where(F.col("load_day") > table.last_batch()), "load_day"))
-    for load_day in pending.agg(F.sort_array(F.collect_set("load_day"))).first()[0]:
+    later = loads.where(F.col("loaded_at") > from_microseconds(table.last_batch()))
+    pending = materialise(added_up(later, F.col("loaded_at").cast("date").alias("load_day")))
+    for load_day, loaded_until in sorted(pending.groupBy("load_day").agg(last_load).collect()):
         batch = pending.where(F.col("load_day") == load_day).drop("load_day")
-        table.upsert(added_up(table.read_matching(batch).unionByName(batch)), load_day)
+        table.upsert(added_up(table.read_matching(batch).unionByName(batch)), to_microseconds(loaded_until))
     return table.read()
 
 

@@ -84,8 +84,8 @@ def upsert_anomaly_cases(
 ) -> DataFrame:
     """Keep ``cases`` current, with one row for every company month that was ever flagged.
 
-    On first use the table is built from the runs before ``merge_from``. Each run that it has not seen
-    is then merged into it, in date order.
+    On first use the table is built from the runs before ``merge_from``. Each run after the last one
+    that it holds is then merged into it, in date order.
     """
     stored = Tables(spark, data_dir).history.dropna(subset=PAIR)
     cases = KeyedTable(job_folder(spark, output_dir) / "cases", history.CASES, PAIR)

@@ -19,6 +19,7 @@ from crossfoot.plans.defaults import AS_OF, MONTHLY_THRESHOLD, PREVIOUS_YEAR, YE
 from crossfoot.sinks.files import replace_csv
 from crossfoot.sinks.runs import History, Outbox, Snapshots
 from crossfoot.sources.feeds import DASHBOARD, FEEDS, REPORT
+from crossfoot.sources.jdbc import Database
 from crossfoot.sources.tables import Tables
 
 
@@ -30,11 +31,13 @@ def daily_reconciliation_run(
     year: int = YEAR,
     threshold: int = MONTHLY_THRESHOLD,
     as_of: date = AS_OF,
+    url: str | None = None,
 ) -> DataFrame:
     """The daily job: run the monthly check, snapshot and store its anomalies, and prepare the alert.
 
     It writes ``snapshots``, ``history`` and ``outbox``. The alert and the returned rows come from the
     stored history, so they show what was kept even if a rerun on the same day finds something else.
+    With a JDBC ``url``, the stored day is also appended to that database's table ``anomaly_history``.
     """
     tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
     earlier_runs, refresh_log = tables.history, tables.refresh_log
@@ -45,6 +48,8 @@ def daily_reconciliation_run(
     snapshots.write(monthly.as_history_rows(anomalies, run_date), [run_date])
     history = History.starting_from(earlier_runs, output / "history")
     history.append_once(snapshots.read([run_date]), [run_date])
+    if url:
+        Database(spark, url).append_day_once("anomaly_history", history.read(), run_date)
 
     stored = alerts.current_run(history.read(), year, as_of)
     message = alerts.monthly_digest(stored, refresh_log, as_of, attachment=snapshots.path(run_date))
@@ -85,12 +90,12 @@ def alert_digest(
     as_of: date = AS_OF,
     days: int = 2,
 ) -> DataFrame:
-    """The alert or all-clear that the stored history gives for each of the last ``days``, in ``outbox``."""
+    """The alert or all-clear that the stored history gives for each of the last ``days``, in ``digest_outbox``."""
     tables = Tables(spark, data_dir)
     history, refresh_log = tables.history, tables.refresh_log
     dates = [as_of - timedelta(days=back) for back in range(days)]
     digests = (alerts.monthly_digest(alerts.current_run(history, year, day), refresh_log, day) for day in dates)
-    outbox = Outbox(job_folder(spark, output_dir) / "outbox")
+    outbox = Outbox(job_folder(spark, output_dir) / "digest_outbox")
     return outbox.put(reduce(DataFrame.unionByName, digests), [jalali_day(day) for day in dates])
 
 

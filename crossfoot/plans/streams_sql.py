@@ -51,7 +51,7 @@ WITH pauses AS (
     WINDOW in_order AS (PARTITION BY company_code ORDER BY loaded_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY company_code ORDER BY loaded_at) AS upload
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY company_code ORDER BY loaded_at) AS upload
     FROM pauses
 )
 SELECT company_code, min(loaded_at) AS started_at, max(loaded_at) AS ended_at, count(*) AS row_count,

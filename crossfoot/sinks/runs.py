@@ -45,7 +45,8 @@ class History:
         missing = self.missing(run_dates)
         if missing:
             batch = max(self._table.batches(), default=self._SEED) + 1
-            self._table.append(anomalies.where(F.col("run_date").isin(missing)), batch)
+            if not self._table.append(anomalies.where(F.col("run_date").isin(missing)), batch):
+                raise RuntimeError(f"another run wrote to {self._table.folder.path} meanwhile; start again")
         return missing
 
 

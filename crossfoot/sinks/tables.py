@@ -28,8 +28,8 @@ class BatchTable:
         names = (name for name in self.folder.names() if name.startswith(_BATCH_PREFIX))
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the given batch, unless that batch is already stored.
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Store ``rows`` as the given batch unless that batch is already stored, and tell whether it was new.
 
         The rows are computed either way: a stream that repeats a batch after a stop saves its state
         only while the batch is being read.
@@ -37,8 +37,10 @@ class BatchTable:
         name = f"{_BATCH_PREFIX}{batch}"
         with self.folder.staging() as staged:
             rows.select(*self.schema).write.parquet(staged.path)
-            if not (self.folder / name).exists():
+            is_new = not (self.folder / name).exists()
+            if is_new:
                 self.folder.publish(staged, name)
+        return is_new
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with the column ``batch``."""

@@ -21,6 +21,7 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     EOFError,
+    OSError,
     RuntimeError,
     ElementTree.ParseError,
     LookupError,

@@ -125,6 +125,13 @@ def test_segments_are_compact(spark, medium_dir):
     assert distances[np.arange(len(points)), segments].sum() <= 0.6 * (points**2).sum()
 
 
+def test_fewer_kinds_of_company_than_segments(spark, warehouse):
+    invoices = [line(company_code=company) for company, rows in enumerate([10, 10, 30, 90]) for _ in range(rows)]
+    result = statistics.company_segments(spark, warehouse(direct_invoices=invoices)).orderBy("company_code")
+    segments = [row.segment for row in result.collect()]
+    assert segments[0] == segments[1] and len(set(segments)) == 3
+
+
 def test_limit_drops_outliers_that_hide_behind_a_greater_one(spark, warehouse):
     millions = [10] * 28 + [100, 100_000]
     entries = [line(main_date=14040101 + day, net_amount=amount * 10**6) for day, amount in enumerate(millions)]

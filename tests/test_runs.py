@@ -9,6 +9,7 @@ from crossfoot.operators import alerts
 from crossfoot.plans import feeds, feeds_sql, history, history_sql, quality, runs, runs_sql
 from crossfoot.sinks.runs import History
 from crossfoot.sources.feeds import FEEDS
+from crossfoot.sources.jdbc import Database
 from crossfoot.sources.tables import Tables
 from tests.support import anomaly, assert_rows, line, query, stored_rows, tuples
 
@@ -47,6 +48,15 @@ def test_second_run_of_a_day_replaces_the_snapshot_but_not_the_history(spark, wa
         assert_rows(snapshot.select("difference"), [(f"{amount}.0000",)])
 
 
+def test_daily_run_appends_its_day_to_a_database_once(spark, warehouse, tmp_path):
+    data_dir = warehouse(ledger_entries=[line(real_amount=0)], export_report=[line(real_amount=500)])
+    database = Database.open(spark)
+    database.create_table("anomaly_history", Tables(spark, data_dir).history)
+    for _ in range(2):
+        runs.daily_reconciliation_run(spark, data_dir, str(tmp_path), url=database.url)
+    assert_rows(database.read_query('SELECT "run_date", "difference" FROM anomaly_history'), [(14041001, 500)])
+
+
 def test_quiet_day_leaves_an_empty_snapshot_and_an_all_clear(spark, empty_dir, tmp_path):
     assert runs.daily_reconciliation_run(spark, empty_dir, str(tmp_path), as_of=date(2025, 3, 21)).isEmpty()
     assert len(list(tmp_path.glob("snapshots/anomalies_14040101.csv/part-*"))) == 1
@@ -74,7 +84,7 @@ def test_digest_alerts_only_on_the_day_of_the_newest_run(spark, warehouse, tmp_p
     for _ in range(2):
         digest = runs.alert_digest(spark, data_dir, str(tmp_path))
         assert_rows(digest.drop("payload"), [(14040930, "alert", 3, -2), (14041001, "clear", 0, -3)])
-    alert, all_clear = (json.loads(message["payload"]) for message in messages(tmp_path / "outbox"))
+    alert, all_clear = (json.loads(message["payload"]) for message in messages(tmp_path / "digest_outbox"))
     assert set(alert) == set(all_clear) == {"subject", "body"}
     assert "months: 3." in alert["body"] and "today: -2." in alert["body"]
     assert alert["body"].count("<tr><td>") == 3
@@ -134,6 +144,14 @@ def test_merges_go_on_after_the_last_complete_batch(spark, small_dir, tmp_path,
     assert_rows(result, query(small_dir, sql))
 
 
+def test_lines_loaded_later_on_a_merged_day_are_merged_by_the_next_run(spark, warehouse, tmp_path):
+    times = [datetime(2025, 12, 18, 23), datetime(2025, 12, 19), datetime(2025, 12, 19, 0, 0, 0, 1)]
+    entries = [line(net_amount=10**at, loaded_at=moment) for at, moment in enumerate(times)]
+    for known, expected in [(entries[:2], 11), (entries, 111)]:
+        result = feeds.upsert_monthly_totals(spark, warehouse(manual_entries=known), str(tmp_path))
+        assert_rows(result.select("net_total", "last_loaded_at"), [(expected, known[-1]["loaded_at"])])
+
+
 def test_a_conformed_month_can_be_read_alone_after_a_rerun(spark, warehouse, tmp_path):
     for days in ([14040101, 14040301], [14040101, 14040102, 14040201, None]):
         feeds.conform_feeds(spark, warehouse(manual_entries=[line(main_date=day) for day in days]), str(tmp_path))

@@ -184,6 +184,7 @@ def test_cells_of_every_kind():
 
 
 def test_a_damaged_workbook_is_read_whole_or_not_at_all():
+    # The damage is made up for the test: the file is cut off, and a byte is flipped, at every position.
     whole = workbook({"Data": sheet_rows([["memo"], ["first"], ["second"]])})
     rows, unreadable = xlsx.read_sheet(whole, None, ["memo"]), [{"problem": xlsx.UNREADABLE}]
     for at in range(len(whole)):
