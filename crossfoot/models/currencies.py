@@ -80,10 +80,9 @@ def infer_currencies(lines: DataFrame, trained_before: int) -> DataFrame:
     """Learn from the labelled lines before a day, and predict the currency of all other lines."""
     dated = lines.withColumn("month", _sale_month()).withColumn("month", month_index(F.col("month")))
     is_training = F.isnotnull("currency_code") & (F.col("main_date") < trained_before)
-    once = dated.select(
-        "line_id", "company_code", "currency_code", "month", "log_rate", is_training.alias("is_training")
-    ).distinct()
-    training = once.where("is_training")
+    # A copy of a labelled line is still a true example, so training spares the shuffle that removes copies.
+    training = dated.where(is_training)
+    wanted = dated.where(~is_training).select("line_id", "company_code", "currency_code", "month", "log_rate")
     habits = (
         training.groupBy("company_code", "currency_code")
         .count()
@@ -96,6 +95,6 @@ def infer_currencies(lines: DataFrame, trained_before: int) -> DataFrame:
         model = F.array(*(F.struct(*(F.lit(trend[name]).alias(name) for name in trend.asDict())) for trend in trends))
         costs = F.transform(model, lambda trend: F.struct(_cost(trend), trend["currency_code"].alias("code")))
         predicted = F.array_min(costs)["code"]
-    return lookup(once.where("NOT is_training"), habits, ["company_code"]).select(
+    return lookup(wanted.distinct(), habits, ["company_code"]).select(
         "line_id", "company_code", F.col("currency_code").alias("known_code"), predicted.alias("predicted_code")
     )

@@ -8,36 +8,36 @@ from pyspark.sql import functions as F
 from crossfoot.functions.amounts import in_millions
 
 
-def _add_value(moments: Column, value: Column) -> Column:
-    """Welford's update of a count, a mean and a sum of squared deviations."""
-    count = moments["count"] + 1
-    step = value - moments["mean"]
-    return F.struct(
-        count.alias("count"),
-        (moments["mean"] + step / count).alias("mean"),
-        (moments["squares"] + step * step * moments["count"] / count).alias("squares"),
-    )
+def _state(kept: Column, mean: Column, deviation: Column, settled: Column) -> Column:
+    return F.struct(kept.alias("kept"), mean.alias("mean"), deviation.alias("deviation"), settled.alias("settled"))
 
 
-def _clip(values: Column, deviations: float) -> Column:
-    """Drop outlying values until none is left; the result has ``kept``, ``mean`` and ``deviation``."""
-    no_values = F.expr("named_struct('count', 0L, 'mean', 0D, 'squares', 0D)")
+def _clip_once(values: Column, deviations: float) -> Column:
+    """One pass over an array. Each sum is handed on through ``finish``, so that it is computed only once."""
+    count, zero = F.size(values), F.lit(0.0)
 
-    def state(kept: Column, mean: Column, deviation: Column, settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), mean.alias("mean"), deviation.alias("deviation"), settled.alias("settled"))
+    def with_sum(summed: Column) -> Column:
+        mean = summed / count
 
-    def clip_once(before: Column, _: Column) -> Column:
-        def drop_outliers(moments: Column) -> Column:
-            mean, deviation = moments["mean"], F.sqrt(F.try_divide(moments["squares"], moments["count"] - 1))
-            kept = F.filter(before["kept"], lambda value: F.abs(value - mean) <= deviation * deviations)
-            return state(kept, mean, deviation, F.size(kept) == moments["count"])
+        def with_squares(squares: Column) -> Column:
+            deviation = F.sqrt(F.try_divide(squares, count - 1))
+            kept = F.filter(values, lambda value: F.abs(value - mean) <= deviation * deviations)
+            return _state(kept, mean, deviation, F.size(kept).isin(0, count))
 
-        return F.when(before["settled"], before).otherwise(
-            F.aggregate(before["kept"], no_values, _add_value, drop_outliers)
-        )
+        return F.aggregate(values, zero, lambda so_far, value: so_far + (value - mean) ** 2, with_squares)
+
+    return F.aggregate(values, zero, lambda so_far, value: so_far + value, with_sum)
 
+
+def _clip(values: Column, deviations: float) -> Column:
+    """Drop outlying values until none is left; the result has ``kept``, ``mean`` and ``deviation``."""
+    unknown = F.lit(math.nan)
     # Every pass but the last drops a value, so one pass per value is always enough.
-    return F.aggregate(values, state(values, F.lit(math.nan), F.lit(math.nan), F.lit(False)), clip_once)
+    return F.aggregate(
+        values,
+        _state(values, unknown, unknown, F.lit(False)),
+        lambda state, _: F.when(state["settled"], state).otherwise(_clip_once(state["kept"], deviations)),
+    )
 
 
 def daily_limits(lines: DataFrame, min_days: int, deviations: float) -> DataFrame:

@@ -55,11 +55,10 @@ def score_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     log_amount = F.log(F.abs("net_amount")).alias("log_amount")
     log_rate = F.log(F.abs(ratio(F.col("net_amount"), F.col("real_amount")))).alias("log_rate")
     shown = ["company_code", "main_date", "currency_code", "net_amount", "real_amount"]
-    described = materialise(
-        each_line_once(with_currency_code(lines, aliases), *shown, "year_month")
-    ).select("*", log_amount, log_rate)
+    distinct = materialise(each_line_once(with_currency_code(lines, aliases), *shown, "year_month"))
+    described = distinct.select("*", log_amount, log_rate)
 
-    rates = (
+    rates = materialise(
         described.where(F.isnotnull("currency_code"))
         .groupBy(RATE_KEY)
         .agg(F.percentile_approx("log_rate", [0.25, 0.5, 0.75], 1_000).alias("quartiles"))

@@ -7,7 +7,7 @@ and group in place of the rows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.functions.amounts import MONEY, quotient
+from crossfoot.functions.amounts import MONEY, quotient, ratio
 from crossfoot.functions.jalali import leading_digits
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import each_line_once
@@ -16,21 +16,31 @@ from crossfoot.operators.ordered import running_total, slice_by_line_id
 _FEED_MONTH = ["feed", "year_month"]
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-# An estimated quantile is off by at most one part in 2,000 of the group's rows.
-_QUANTILE_ACCURACY = 2_000
+# An estimated quantile is off by at most one part in 1,000 of the group's rows.
+_QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Below this amount a double still tells apart all four decimals.
 _EXACT_IN_DOUBLE = 10**11
-# With so many counters, an estimated count is off by less than 0.1% of the feed's rows.
-_TRACKED_COMPANIES = 10_000
+# With so many counters for each company that can be heavy, a count is off by under a tenth of the share.
+_COUNTERS_PER_COMPANY = 20
+_MERGE_LANES = 256
+# Far more than the rounding error of a share that is computed in doubles.
+_DOUBLE_SLACK = 1e-12
+
+
+def _merge_lane() -> Column:
+    """A salt by which a group's sketches are merged in two steps; a large scan yields too many for one task."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
 def active_companies(lines: DataFrame) -> DataFrame:
     """The estimated number of companies per feed and month, and in the year up to that month."""
     months = (
         lines.where("company_code IS NOT NULL AND main_date IS NOT NULL")
-        .groupBy(_FEED_MONTH)
+        .groupBy(*_FEED_MONTH, _merge_lane())
         .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("company_code", _SKETCH_BITS).alias("sketch"))
+        .groupBy(_FEED_MONTH)
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     year_so_far = Window.partitionBy("feed", leading_digits(F.col("year_month"), 4)).orderBy("year_month")
     return months.select(
@@ -72,11 +82,14 @@ def heavy_companies(rows: DataFrame, share: float) -> DataFrame:
     """Every company with at least ``share`` of a feed's rows, and none with less than half of that."""
     cut = 0.75 * share
     most = int(1 / cut) + 1
-    sketch = F.expr(f"approx_top_k(company_code, {most}, {max(_TRACKED_COMPANIES, 20 * most)})")
+    sketch = F.expr(f"approx_top_k_accumulate(company_code, {_COUNTERS_PER_COMPANY * most})")
+    heaviest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})")
     return (
         rows.where(F.isnotnull("company_code"))
+        .groupBy("feed", _merge_lane())
+        .agg(F.count("*").alias("feed_rows"), sketch.alias("sketch"))
         .groupBy("feed")
-        .agg(F.count("*").alias("feed_rows"), sketch.alias("heaviest"))
+        .agg(F.sum("feed_rows").alias("feed_rows"), heaviest.alias("heaviest"))
         .selectExpr("feed", "inline(heaviest) AS (company_code, estimated_rows)", "feed_rows")
         .where(F.col("estimated_rows") >= F.col("feed_rows") * cut)
     )
@@ -88,9 +101,16 @@ def monetary_unit_sample(lines: DataFrame, points: int) -> DataFrame:
     distinct = each_line_once(sliced, "company_code", "net_amount", "slice")
     laid_out = running_total(distinct.withColumn("length", F.abs("net_amount")), "length")
 
-    def points_up_to(position: Column) -> Column:
-        return quotient(position * (2 * points) + F.col("grand_total"), F.col("grand_total") * 2)
+    end, grand_total = F.col("running_total"), F.col("grand_total")
+    start = end - F.col("length")
+
+    def roughly_up_to(position: Column, slack: float) -> Column:
+        return F.floor((ratio(position, grand_total) + slack) * points + 0.5)
+
+    def exactly_up_to(position: Column) -> Column:
+        return quotient(position * (2 * points) + grand_total, grand_total * 2)
 
-    end = F.col("running_total")
-    hits = (points_up_to(end) - points_up_to(end - F.col("length"))).cast("int")
+    # Exact division is slow, so doubles first rule out the lines that are clearly between two points.
+    may_be_hit = roughly_up_to(end, _DOUBLE_SLACK) > roughly_up_to(start, -_DOUBLE_SLACK)
+    hits = F.when(may_be_hit, exactly_up_to(end) - exactly_up_to(start)).cast("int")
     return laid_out.select("feed", "line_id", "company_code", "net_amount", hits.alias("hits")).where("hits > 0")

@@ -26,8 +26,8 @@ def slice_by_line_id(rows: DataFrame) -> DataFrame:
     """
     count = _SLICES_PER_TASK * task_count(rows.sparkSession)
     shares = [at / count for at in range(1, count)]
-    cuts = rows.agg(F.percentile_approx("line_id", shares, 4 * count)).first()[0] or [0]
-    splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+    cuts = rows.approxQuantile("line_id", shares, 0.25 / count) or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
     sliced = Bucketizer(splits=splits, inputCol="line_id", outputCol="slice").transform(rows)
     # A nullable join key would get a null filter on one side only, and the sides would share no shuffle.
     return sliced.withColumn("slice", F.coalesce(F.col("slice").cast("int"), F.lit(0)))
@@ -37,8 +37,8 @@ def running_total(lines: DataFrame, weight: str) -> DataFrame:
     """Add the ``running_total`` of ``weight`` in the order of feed and line id, and its ``grand_total``.
 
     The lines must be distinct and come from :func:`slice_by_line_id`. Each slice is summed by its own
-    task. Only one total per feed and slice is added up in a single place, and their number
-    is set by the number of tasks, not by the data.
+    task. Only one total per feed and slice is added up in a single place, and their number is set by
+    the number of tasks, not by the data.
     """
     piece = ["feed", "slice"]
     pieces = Window.orderBy(*piece)

@@ -19,7 +19,7 @@ RATE_SHEET_NAME = "CurrencyParityRate"
 
 
 def read_share_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Open a real folder of ``<folder>/<site>/<name>`` files as a share."""
+    """Open a real folder of ``<folder>/<site>/<name>`` files as a share. Spark skips files of zero bytes."""
     return (
         spark.read.format("binaryFile")
         .load(f"{root}/*/*")
@@ -49,14 +49,14 @@ def _parsed(schema: Schema) -> dict[str, Column]:
 
 def _validated(records: DataFrame, schema: Schema) -> DataFrame:
     """Give text records their types, and name the first column that does not fit as the problem."""
-    values = {f"{name}_value": value for name, value in _parsed(schema).items()}
-    names = [name.removesuffix("_value") for name in values]
-    misfits = (F.when(F.isnotnull(name) & F.isnull(f"{name}_value"), f"bad_{name}") for name in names)
+    parsed = _parsed(schema)
+    values = {f"{name}_value": value for name, value in parsed.items()}
+    misfits = (F.when(F.isnotnull(name) & F.isnull(f"{name}_value"), f"bad_{name}") for name in parsed)
     as_typed = F.when(F.isnotnull("problem"), F.to_json(F.struct(*schema)))
     return (
         records.withColumns(values)
         .withColumn("problem", F.coalesce("problem", *misfits))
-        .withColumns({name: F.col(f"{name}_value") for name in names} | {"as_typed": as_typed})
+        .withColumns({name: F.col(f"{name}_value") for name in parsed} | {"as_typed": as_typed})
         .drop(*values)
     )
 
