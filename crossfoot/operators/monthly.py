@@ -27,8 +27,8 @@ PART_KEY = [*PAIR, "feed", "currency_label", "invoice_type", "main_date"]
 NATIVE_FEEDS = (MANUAL, LEDGER, DIRECT, AFFILIATE)
 DOLLAR_FEEDS = (MANUAL, LEDGER, DIRECT)
 
-# "Rial" as the direct feed's labels spell it, with the Arabic yeh.
-RIAL_WORD = "\N{ARABIC LETTER REH}\N{ARABIC LETTER YEH}\N{ARABIC LETTER ALEF}\N{ARABIC LETTER LAM}"
+# "Rial" as the direct feed's labels spell it. Its yeh is the Arabic one, U+064A, not the Persian.
+RIAL_WORD = "ريال"
 
 
 def total_columns(feeds: Sequence[str]) -> list[str]:

@@ -3,6 +3,8 @@
 The statements expect each table as a view under its own name, and use the jobs' default parameters.
 """
 
+from crossfoot.operators.monthly import RIAL_WORD
+
 MONTH = "CAST(left(CAST(main_date AS VARCHAR), 6) AS INTEGER)"
 STRIPPED_LABEL = r"regexp_replace(currency_label, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
 COMPANY_NAME = "coalesce(nullif(company_name, ''), 'Null')"
@@ -75,9 +77,7 @@ rated_lines AS (SELECT * FROM {coded("lines")} LEFT JOIN rates USING (year_month
 DIRECT_PARTS = f"""
 direct_parts AS (
     SELECT company_code, {MONTH} AS year_month, currency_label, invoice_type,
-        sum(CASE
-            WHEN currency_label IS NULL OR contains(currency_label, chr(1585) || chr(1610) || chr(1575) || chr(1604))
-            THEN net_amount ELSE real_amount END) AS amount
+        sum(if(currency_label IS NULL OR contains(currency_label, '{RIAL_WORD}'), net_amount, real_amount)) AS amount
     FROM direct_invoices
     WHERE sale_type = 2 AND main_date > 14040000
     GROUP BY ALL

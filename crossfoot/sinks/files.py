@@ -45,8 +45,8 @@ def screen(rows: DataFrame, passes: Column, folder: Folder, name: str) -> tuple[
     They are the partitions ``verdict=clean`` and ``verdict=quarantine`` of ``folder/name``. One pass
     writes both and one rename publishes both, so every row is in exactly one of them.
     """
-    judged = rows.withColumn("verdict", F.when(passes, CLEAN).otherwise(QUARANTINE))
-    stored = replace_table(judged, folder, name, ["verdict"])
+    sorted_out = rows.withColumn("verdict", F.when(passes, CLEAN).otherwise(QUARANTINE))
+    stored = replace_table(sorted_out, folder, name, ["verdict"])
     clean, quarantine = (stored.where(F.col("verdict") == verdict) for verdict in (CLEAN, QUARANTINE))
     return clean.drop("verdict"), quarantine.drop("verdict")
 

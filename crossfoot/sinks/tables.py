@@ -3,7 +3,7 @@
 A table has one writer at a time. Readers may come at any moment, since stored files never change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,7 +64,7 @@ class KeyedTable:
     """
 
     def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], compact_after: int = 16):
-        self.keys = list(keys)
+        self._keys = list(keys)
         self._copies = BatchTable(folder / "full", schema)
         self._changes = BatchTable(folder / "changes", {**schema, "deleted": "boolean"})
         self._compact_after = compact_after
@@ -90,24 +90,24 @@ class KeyedTable:
     def _batches_since(self, copy: int) -> list[int]:
         return [batch for batch in self._changes.batches() if batch > copy]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows that the filter ``keep`` lets through. It thins the full copy before any shuffle."""
         last_copy = self._copies.batches()[-1:]
-        full = self._copies.read(last_copy)
+        full = keep(self._copies.read(last_copy))
         batches = self._batches_since(*last_copy) if last_copy else []
         if not batches:
             return full
         changes = latest = self._changes.read_numbered(batches)
         if len(batches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             latest = changes.withColumn("age", age).where(F.col("age") == 1)
-        untouched = lookup(full, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.where(~F.col("deleted")).select(*full.columns))
+        untouched = lookup(full, changes.select(*self._keys), self._keys, "left_anti")
+        return untouched.unionByName(keep(latest.where(~F.col("deleted")).select(*full.columns)))
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with any of ``rows`` in the key, or in the given ``columns``."""
-        columns = columns or self.keys
-        return lookup(self.read(), rows.select(*columns), columns, "left_semi")
+        columns = columns or self._keys
+        return self.read(lambda stored: lookup(stored, rows.select(*columns).distinct(), columns, "left_semi"))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a stored batch inserted or updated."""

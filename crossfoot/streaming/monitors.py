@@ -121,7 +121,8 @@ class Uploads(StreamJob):
             (F.max("loaded_at") + seconds(self._pause)).alias("latest"),
         )
         within_reach = F.expr("company_code = sender AND ended_at >= earliest AND started_at <= latest")
-        return self._uploads.read().join(reach, within_reach, "left_semi").withColumn("is_new", F.lit(False))
+        near = self._uploads.read(lambda stored: stored.join(reach, within_reach, "left_semi"))
+        return near.withColumn("is_new", F.lit(False))
 
     def store(self, batch: DataFrame, number: int) -> None:
         pieces = self._slots(batch).unionByName(self._stored_near(batch))

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they did not learn from, and must not be able to peek at them."""
+"""The models are scored on rows that they did not learn from, and must not be able to peek at them."""
 
 import random
 from collections import defaultdict
