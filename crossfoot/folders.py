@@ -63,20 +63,20 @@ class Folder:
             self._file_system.delete(staged._hadoop_path, True)
 
     def publish(self, staged: "Folder", name: str, *, replace: bool = False) -> None:
-        """Make a finished folder visible as ``name`` by renaming it.
-
-        With ``replace``, an entry of that name is first moved to ``_superseded``, where it stays as a
-        record of what was published before.
-        """
+        """Make a finished folder visible as ``name`` by renaming it; ``replace`` sets an earlier one aside."""
         target = self / name
         if target.exists():
             if not replace:
                 raise FileExistsError(target.path)
-            superseded = self / "_superseded"
-            self._file_system.mkdirs(superseded._hadoop_path)
-            target._rename(superseded / f"{name}-{uuid4().hex}")
+            self.set_aside(name)
         staged._rename(target)
 
+    def set_aside(self, name: str) -> None:
+        """Move an entry to ``_superseded``, where readers skip it and it stays as a record of what was."""
+        superseded = self / "_superseded"
+        self._file_system.mkdirs(superseded._hadoop_path)
+        (self / name)._rename(superseded / f"{name}-{uuid4().hex}")
+
     def _remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
 

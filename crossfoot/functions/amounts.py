@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crossfoot.functions.evaluation import let
+
 MONEY = "decimal(22,4)"
 TOTAL = "decimal(38,4)"
 WHOLE_TOTAL = "decimal(38,0)"
@@ -88,12 +90,15 @@ def comparable_product(left: Column, right: Column) -> Column:
     """
     base = 10**18
 
-    def digits(amount: Column) -> tuple[Column, Column]:
+    def digits(amount: Column) -> Column:
         units = (amount * 10_000).cast(WHOLE_TOTAL)
-        return quotient(units, base).cast("decimal(18,0)"), (units % base).cast("decimal(18,0)")
+        return F.array(units % base, quotient(units, base)).cast("array<decimal(18,0)>")
+
+    def multiply(factors: Column) -> Column:
+        a, b = factors[0], factors[1]
+        low = a[0] * b[0]
+        middle = a[1] * b[0] + a[0] * b[1] + quotient(low, base)
+        high = a[1] * b[1] + quotient(middle, base)
+        return F.struct(high.alias("high"), (middle % base).alias("middle"), (low % base).alias("low"))
 
-    (left_high, left_low), (right_high, right_low) = digits(left), digits(right)
-    low = left_low * right_low
-    middle = left_high * right_low + left_low * right_high + quotient(low, base)
-    high = left_high * right_high + quotient(middle, base)
-    return F.struct(high.alias("high"), (middle % base).alias("middle"), (low % base).alias("low"))
+    return let(F.array(digits(left), digits(right)), multiply)

@@ -48,7 +48,8 @@ def _market_index(series: DataFrame) -> list[float]:
     relative = F.least(F.greatest(F.try_divide("usd", "average"), F.lit(0.0)), F.lit(_MONTH_CAP))
     # One imagined average company keeps the index above zero in a month in which nobody sold.
     index = months.groupBy("month").agg(((F.sum(relative) + 1) / (F.count("*") + 1)).alias("level"))
-    return [row.level for row in sorted(index.collect())]
+    # The last digits depend on the order of summation; without them a forecast repeats exactly.
+    return [float(f"{row.level:.9g}") for row in sorted(index.collect())]
 
 
 def _continued(index: list[float], horizon: int) -> list[float]:

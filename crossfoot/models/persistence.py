@@ -47,7 +47,7 @@ def score_persistence(history: DataFrame, scored_from: int, horizon: int) -> Dat
     count, lasting = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < lasting < count:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        scored = model.transform(wanted).withColumn("score", vector_to_array("probability")[1])
+        scored = model.transform(wanted).withColumn("score", F.round(vector_to_array("probability")[1], 8))
     else:
         # Nothing can be told apart without both outcomes; all get the smoothed share of lasting cases.
         scored = wanted.withColumn("score", F.lit((lasting + 1) / (count + 2)))

@@ -20,14 +20,18 @@ def originals(delivered: DataFrame) -> DataFrame:
     return delivered.groupBy("digest").agg(earliest.alias("original"))
 
 
+def _feed_records(share: DataFrame) -> DataFrame:
+    manual = files.manual_records(share).withColumnRenamed("row_no", "record_no")
+    return files.ledger_records(share).unionByName(manual, allowMissingColumns=True)
+
+
 def audit(share: DataFrame) -> DataFrame:
     """Each ledger and manual file with what became of its records and the earlier file that it copies."""
     path = F.col("file_path")
     delivered = share.where(path.startswith(files.LEDGER_FOLDER) | path.startswith(files.MANUAL_FOLDER)).select(
         path, "modified_at", content_digest(), (F.length("file_bytes") > 0).alias("has_bytes")
     )
-    records = files.ledger_records(share).unionByName(files.manual_records(share), allowMissingColumns=True)
-    outcomes = records.groupBy(path).agg(
+    outcomes = _feed_records(share).groupBy(path).agg(
         F.count_if(F.isnull("problem")).alias("valid_rows"),
         F.count_if(F.col("problem") != UNREADABLE).alias("rejected_rows"),
         F.bool_or(F.col("problem") == UNREADABLE).alias("unreadable"),
@@ -52,6 +56,11 @@ def audit(share: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(share: DataFrame) -> DataFrame:
+    """Every ledger record, workbook row and whole workbook that cannot be loaded, and why."""
+    return files.rejected(_feed_records(share)).select("file_path", "record_no", "problem", "as_typed")
+
+
 def scrubbed_amounts(share: DataFrame) -> DataFrame:
     """The net amount of every complete ledger record as typed and as scrubbed, 0 where nothing is left."""
     records = files.valid(files.ledger_texts(share, ["net_amount"]))

@@ -53,6 +53,15 @@ def numbered_runs(rows: DataFrame, ahead: int = 1) -> DataFrame:
     )
 
 
+def _with_neighbours(days: DataFrame) -> DataFrame:
+    """Add the ``previous`` and ``next`` row, by the first column, to a table that has at most one row a day."""
+    return (
+        days.agg(F.sort_array(F.collect_list(F.struct(*days.columns))).alias("days"))
+        .selectExpr("days", "posexplode(days) AS (place, day)")
+        .selectExpr("day.*", "get(days, place - 1) AS previous", "get(days, place + 1) AS next")
+    )
+
+
 def episodes(history: DataFrame) -> DataFrame:
     """Each unbroken stretch of runs in which a case was flagged."""
     case = Window.partitionBy(PAIR)
@@ -89,15 +98,12 @@ def run_trend(history: DataFrame) -> DataFrame:
         F.max("seen_before").alias("latest_origin"),
         F.max_by("cases", "seen_before").alias("from_latest_origin"),
     )
-    # One row per run is left, so these may meet in one window.
-    in_order = Window.orderBy("run_date")
-    follows_on = F.col("latest_origin") == F.lag("run_date").over(in_order)
-    carried = F.when(follows_on, F.col("from_latest_origin")).otherwise(0)
-    return runs.select(
+    carried = F.expr("if(latest_origin = previous.run_date, from_latest_origin, 0)")
+    return _with_neighbours(runs).select(
         "run_date",
         "open_count",
         (F.col("open_count") - carried).alias("new_count"),
-        (F.lag("open_count", default=0).over(in_order) - carried).alias("resolved_count"),
+        (F.zeroifnull("previous.open_count") - carried).alias("resolved_count"),
         "difference_total",
     )
 
@@ -158,11 +164,10 @@ def staleness_by_day(refresh_log: DataFrame, history: DataFrame, as_of: date) ->
         .agg(F.max("last_run").alias("last_run"))
         .where(F.col("refreshed_on") <= as_of)
     )
-    # One row per day is left. Each stands for itself and for the days until the next refresh.
-    last_day = F.coalesce(F.lead("refreshed_on").over(Window.orderBy("refreshed_on")) - 1, F.lit(as_of))
+    last_day = F.coalesce(F.date_sub("next.refreshed_on", 1), F.lit(as_of))
     days = (
-        refreshes.withColumn("last_day", last_day)
-        .withColumn("calendar_day", F.explode(F.sequence("refreshed_on", "last_day")))
+        _with_neighbours(refreshes)
+        .withColumn("calendar_day", F.explode(F.sequence("refreshed_on", last_day)))
         .withColumn("run_date", to_jalali(F.col("calendar_day")))
     )
     return days.join(history.groupBy("run_date").count(), "run_date", "left").selectExpr(

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.operators.joins import lookup
@@ -36,20 +36,22 @@ def slice_by_line_id(rows: DataFrame) -> DataFrame:
 def running_total(lines: DataFrame, weight: str) -> DataFrame:
     """Add the ``running_total`` of ``weight`` in the order of feed and line id, and its ``grand_total``.
 
-    The lines must be distinct and come from :func:`slice_by_line_id`. Each slice is summed by its own
-    task. Only one total per feed and slice is added up in a single place, and their number is set by
-    the number of tasks, not by the data.
+    The lines must be distinct and come from :func:`slice_by_line_id`. A line's total is that of the earlier
+    feeds, plus that of its feed's earlier slices, plus that of its own slice up to itself. Only the last
+    needs the lines in order, and the number of slices is set by the number of tasks, not by the data.
     """
     piece = ["feed", "slice"]
-    pieces = Window.orderBy(*piece)
-    offsets = (
-        lines.groupBy(piece)
-        .agg(F.sum(weight).alias("piece_total"))
-        .select(
-            *piece,
-            (F.sum("piece_total").over(pieces) - F.col("piece_total")).alias("offset"),
-            F.sum("piece_total").over(Window.partitionBy()).alias("grand_total"),
-        )
+    pieces = lines.groupBy(piece).agg(F.sum(weight).alias("total"))
+    feeds = pieces.groupBy("feed").agg(F.sum("total").alias("total"))
+    zero = F.lit(0).cast(feeds.schema["total"].dataType)
+
+    def summed(entries: Column) -> Column:
+        return F.aggregate(entries, zero, lambda so_far, entry: so_far + entry["total"])
+
+    earlier_feeds = summed(F.filter("feeds", lambda entry: entry["feed"] < F.col("feed")))
+    earlier_slices = F.sum("total").over(Window.partitionBy("feed").orderBy("slice")) - F.col("total")
+    offsets = pieces.withColumn("feeds", feeds.agg(F.collect_list(F.struct("feed", "total"))).scalar()).select(
+        *piece, (earlier_feeds + earlier_slices).alias("offset"), summed(F.col("feeds")).alias("grand_total")
     )
     within = Window.partitionBy(piece).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
     summed = lines.withColumn("running_total", F.sum(weight).over(within)).join(offsets, piece, "left")

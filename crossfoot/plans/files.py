@@ -35,6 +35,11 @@ def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit(Tables(spark, data_dir).share)
 
 
+def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sites have to repair: each record that cannot be loaded, with the reason and its text as typed."""
+    return deliveries.rejected_records(Tables(spark, data_dir).share)
+
+
 def scrub_amount_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed net amounts of the ledger files beside the whole numbers that scrubbing leaves."""
     return deliveries.scrubbed_amounts(Tables(spark, data_dir).share)

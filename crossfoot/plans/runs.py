@@ -14,7 +14,7 @@ from crossfoot.folders import job_folder
 from crossfoot.functions.amounts import Rounding
 from crossfoot.functions.jalali import jalali_day
 from crossfoot.operators import alerts, monthly, net
-from crossfoot.plans.checks import reconcile_native
+from crossfoot.plans.checks import reconcile_native, reconcile_native_with_files
 from crossfoot.plans.defaults import AS_OF, MONTHLY_THRESHOLD, PREVIOUS_YEAR, YEAR
 from crossfoot.sinks.files import replace_csv
 from crossfoot.sinks.runs import History, Outbox, Snapshots
@@ -31,18 +31,23 @@ def daily_reconciliation_run(
     year: int = YEAR,
     threshold: int = MONTHLY_THRESHOLD,
     as_of: date = AS_OF,
+    with_files: bool = False,
     url: str | None = None,
 ) -> DataFrame:
     """The daily job: run the monthly check, snapshot and store its anomalies, and prepare the alert.
 
     It writes ``snapshots``, ``history`` and ``outbox``. The alert and the returned rows come from the
     stored history, so they show what was kept even if a rerun on the same day finds something else.
-    With a JDBC ``url``, the stored day is also appended to that database's table ``anomaly_history``.
+    ``with_files`` adds the share's ledger files and manual workbooks to their feeds. With a JDBC ``url``,
+    the stored day is also appended to that database's table ``anomaly_history``.
     """
     tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
     earlier_runs, refresh_log = tables.history, tables.refresh_log
     run_date = jalali_day(as_of)
-    anomalies = reconcile_native(spark, data_dir, year=year, threshold=threshold)
+    if with_files:
+        anomalies = reconcile_native_with_files(spark, data_dir, output.path, year=year, threshold=threshold)
+    else:
+        anomalies = reconcile_native(spark, data_dir, year=year, threshold=threshold)
 
     snapshots = Snapshots(output / "snapshots")
     snapshots.write(monthly.as_history_rows(anomalies, run_date), [run_date])

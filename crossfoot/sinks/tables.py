@@ -52,7 +52,15 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        if batches is None and self.folder.exists():
+            return self.folder.spark.read.schema(ddl(self.schema)).parquet(self.folder.path).drop("batch")
+        return self.read_numbered(batches or []).drop("batch")
+
+    def set_aside_before(self, first_kept: int) -> None:
+        """Take the batches before ``first_kept`` out of the table."""
+        for batch in self.batches():
+            if batch < first_kept:
+                self.folder.set_aside(f"{_BATCH_PREFIX}{batch}")
 
 
 class KeyedTable:
@@ -86,6 +94,9 @@ class KeyedTable:
         self._changes.append(changes, batch)
         if len(self._batches_since(copies[-1])) >= self._compact_after:
             self._copies.append(self.read(), self.last_batch())
+            # The copy before the new one stays, with its changes, for readers that are still at work.
+            self._copies.set_aside_before(copies[-1])
+            self._changes.set_aside_before(copies[-1])
 
     def _batches_since(self, copy: int) -> list[int]:
         return [batch for batch in self._changes.batches() if batch > copy]

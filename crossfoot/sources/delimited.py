@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.functions.evaluation import computed_once
 from crossfoot.session import spread
 from crossfoot.sources.schemas import Schema, ddl
 
@@ -64,11 +65,9 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .selectExpr("file_path", "width", "places", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
     )
-    # A filter on the result would otherwise be pushed below the split and repeat it for every field.
-    fields = F.explode(F.array(_split_record(F.col("record"))))
     return (
         spread(records, "file_path", "record_no")
-        .withColumn("fields", fields)
+        .withColumn("fields", computed_once(_split_record(F.col("record"))))
         .select(
             "file_path",
             F.col("record_no").cast("bigint"),

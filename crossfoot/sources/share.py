@@ -7,6 +7,7 @@ Readers return every record with a ``problem``, which is null for the valid ones
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.functions.evaluation import computed_once
 from crossfoot.functions.parsing import parse
 from crossfoot.sources.delimited import text_records
 from crossfoot.sources.schemas import ANOMALY_HISTORY, LEDGER_FILE, MANUAL_WORKBOOK, RATE_SHEET, Schema
@@ -55,7 +56,7 @@ def _validated(records: DataFrame, schema: Schema) -> DataFrame:
     as_typed = F.when(F.isnotnull("problem"), F.to_json(F.struct(*schema)))
     return (
         records.withColumns(values)
-        .withColumn("problem", F.coalesce("problem", *misfits))
+        .withColumn("problem", computed_once(F.coalesce("problem", *misfits)))
         .withColumns({name: F.col(f"{name}_value") for name in parsed} | {"as_typed": as_typed})
         .drop(*values)
     )

@@ -51,6 +51,7 @@ class FeedHealth(StreamJob):
     """
 
     output_mode = "complete"
+    _VERSIONS_KEPT = 16
     _KEY = {"feed": "string", "window_start": "date"}
     _MEASURES = {"row_count": "bigint", "incomplete_rows": "bigint", "net_total": TOTAL}
 
@@ -72,6 +73,7 @@ class FeedHealth(StreamJob):
         windows = batch.withColumn("window_start", starts).groupBy(*self._KEY)
         sums = (total(name, kind).alias(name) for name, kind in self._MEASURES.items())
         self._versions.append(windows.agg(*sums), number)
+        self._versions.set_aside_before(number - self._VERSIONS_KEPT)
 
     def result(self) -> DataFrame:
         return self._versions.read(self._versions.batches()[-1:])

@@ -15,12 +15,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from crossfoot.operators.joins import require_unique
-from crossfoot.plans import currencies, files, streams
+from crossfoot.plans import checks, checks_sql, currencies, files, runs, streams
 from crossfoot.sources import share, xlsx
 from crossfoot.sources.delimited import BYTE_ORDER_MARK
-from crossfoot.sources.schemas import LEDGER_FILE, MANUAL_WORKBOOK
+from crossfoot.sources.schemas import LEDGER_FILE, MANUAL_WORKBOOK, TABLES
 from tests.files import sheet_rows, workbook
-from tests.support import assert_rows, file, rate, stored_rows, write_warehouse
+from tests.support import assert_rows, file, query, rate, stored_rows, write_warehouse
 
 HEADER = ["company_code", "main_date", "sale_type", "currency_label", "net_amount", "real_amount", "memo"]
 RATE_HEADER = ["year_month", "currency_code", "currency_name", "usd_rate"]
@@ -83,6 +83,17 @@ def sheet_fields(data_dir: str, folder: str, tab: str = '[^"]*'):
             yield from ((stored, at, {header[column]: row[column] for column in row}) for at, row in rows.items())
 
 
+def rate_sheet_rows(data_dir: str):
+    for stored, at, row in sheet_fields(data_dir, "rates/", share.RATE_SHEET_NAME):
+        month, usd_rate = row.get("year_month", ""), row.get("usd_rate", "")
+        is_number = re.fullmatch(r"-?[0-9.]+([eE][-+]?[0-9]+)?", usd_rate)
+        numbers = {
+            "year_month": int(month) if month.isdigit() else None,
+            "usd_rate": Decimal(usd_rate).quantize(Decimal("1E-12"), ROUND_HALF_UP) if is_number else None,
+        }
+        yield stored, at, {name: row.get(name) for name in RATE_HEADER} | numbers
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     """Ledger files with every kind of awkward field, column order and line end."""
@@ -225,18 +236,35 @@ def test_delivered_manual_workbooks(spark, medium_dir):
 
 
 def test_delivered_rate_sheets(spark, medium_dir):
-    def number(text: str) -> Decimal | None:
-        is_number = re.fullmatch(r"-?[0-9.]+([eE][-+]?[0-9]+)?", text)
-        return Decimal(text).quantize(Decimal("1E-12"), ROUND_HALF_UP) if is_number else None
-
-    expected = [
-        (stored["file_path"], at, number(row.get("year_month", "")), *map(row.get, RATE_HEADER[1:3]))
-        + (number(row.get("usd_rate", "")),)
-        for stored, at, row in sheet_fields(medium_dir, "rates/", share.RATE_SHEET_NAME)
-    ]
+    expected = [(stored["file_path"], at, *row.values()) for stored, at, row in rate_sheet_rows(medium_dir)]
     assert_rows(files.scan_rate_sheets(spark, medium_dir), expected)
 
 
+def test_rejected_records_are_all_that_are_not_loaded(spark, medium_dir):
+    def places(records) -> set[tuple]:
+        return {(stored["file_path"], at) for stored, at, _ in records}
+
+    manual = list(sheet_fields(medium_dir, "manual/"))
+    loaded = places(valid_ledger_records(medium_dir)) | places(valid_records(manual, MANUAL_WORKBOOK))
+    rejected = files.rejected_file_records(spark, medium_dir).where("problem != 'unreadable'")
+    assert_rows(rejected.select("file_path", "record_no"), places([*ledger_fields(medium_dir), *manual]) - loaded)
+
+
+def test_checks_with_files_equal_the_checks_on_tables_that_hold_the_files_rows(spark, medium_dir, warehouse):
+    tables = {name: stored_rows(medium_dir, name) for name in TABLES}
+    tables["ledger_entries"] += [row for *_, row in valid_ledger_records(medium_dir)]
+    tables["manual_entries"] += [row for *_, row in valid_records(sheet_fields(medium_dir, "manual/"), MANUAL_WORKBOOK)]
+    sheets = sorted((book["modified_at"], book["file_path"], *rest) for book, *rest in rate_sheet_rows(medium_dir))
+    updates = [row for *_, row in sheets if (row["usd_rate"] or 0) > 0]
+    tables["currency_rates"] += [row | {"rate_id": at} for at, row in enumerate(updates, start=10**9)]
+    merged_dir = warehouse(**tables)
+
+    native = query(merged_dir, checks_sql.RECONCILE_NATIVE)
+    assert_rows(checks.reconcile_native_with_files(spark, medium_dir), native)
+    assert_rows(runs.daily_reconciliation_run(spark, medium_dir, with_files=True).select(native.column_names), native)
+    assert_rows(checks.reconcile_usd_with_files(spark, medium_dir), query(merged_dir, checks_sql.RECONCILE_USD))
+
+
 def rate_workbook(*rows) -> bytes:
     return workbook({"Notes": sheet_rows([["x"], ["y"]]), share.RATE_SHEET_NAME: sheet_rows([RATE_HEADER, *rows])})
 

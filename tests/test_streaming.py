@@ -71,6 +71,23 @@ def test_net_terms_round_whole_sums_and_not_batches(folder, deliver):
     assert_rows(deliver(job, **first | {DASHBOARD: []}), [(1, 1, 11, 10, False)])
 
 
+def test_running_job_keeps_its_table_current(spark, folder, tmp_path):
+    landing = tmp_path / "arrivals"
+    landing.mkdir()
+    stream = spark.readStream.schema(ddl(TABLES["dashboard_facts"])).parquet(str(landing))
+    job = NetCheck(folder, year=1404, threshold=10)
+    running = job.start(stack({DASHBOARD: stream}), processingTime="100 milliseconds")
+    try:
+        for count in (1, 2):
+            pq.write_table(arrow_table("dashboard_facts", [line(net_amount=6_000_000)]), tmp_path / "next")
+            (tmp_path / "next").rename(landing / f"{count}.parquet")
+            while not any(batch.batchId == count - 1 and batch.numInputRows for batch in running.recentProgress):
+                running.processAllAvailable()
+            assert_rows(job.result().select("difference", "flagged"), [(6 * count, count == 2)])
+    finally:
+        running.stop()
+
+
 def test_monthly_anomaly_is_inserted_updated_and_deleted(folder, deliver):
     job = MonthlyCheck(folder, year=1404, threshold=100)
     late = {DIRECT: [line(real_amount="0.6")], AFFILIATE: [line(real_amount="0.2")], REPORT: []}

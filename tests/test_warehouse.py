@@ -4,8 +4,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from crossfoot.plans.files import scan_ledger_files
 from crossfoot.sinks.warehouse import conform, load_table
 from crossfoot.sources.dictionary import known_aliases
+from crossfoot.sources.share import read_share_folder
 from crossfoot.sources.tables import Tables
 from tests.support import assert_rows
 
@@ -17,6 +19,15 @@ def test_loaded_table_gets_the_declared_names_and_types(spark, tmp_path):
     assert_rows(Tables(spark, str(tmp_path)).rates, [(1, 140401, "101", Decimal("0.5")), (2, None, "102", None)])
 
 
+def test_share_can_be_loaded_from_a_folder_and_loaded_again(spark, tmp_path):
+    site, data_dir = tmp_path / "share" / "ledger" / "north", f"{tmp_path}/warehouse"
+    site.mkdir(parents=True)
+    for count in (1, 2):
+        (site / f"{count}.txt").write_text("company_code\n7\n")
+        load_table(read_share_folder(spark, f"{tmp_path}/share"), data_dir, "share_files")
+        assert_rows(scan_ledger_files(spark, data_dir).select("company_code"), [(7,)] * count)
+
+
 def test_value_that_does_not_fit_is_an_error(spark):
     with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
         conform(spark.sql("SELECT '1404/01' AS month"), {"month": "int"}).collect()
