@@ -45,12 +45,12 @@ def _double_reach(nodes: DataFrame) -> DataFrame:
 
     Before it, ``jump`` is a node's n-th ancestor, ``size`` and ``total`` cover its descendants that are
     fewer than n steps away, and ``least`` is the least of the first n nodes of its chain. Afterwards
-    the same holds for 2n. ``reached`` tells whether any node jumped to it.
+    the same holds for 2n. ``reached`` tells whether any node jumped to it. A reached node is ``circling`` if
+    one of those was reached in the step before, and its ancestor has the same ``least`` (``least_ahead``).
     """
     targets = nodes.selectExpr("node AS jump", "jump AS next_jump", "least AS least_ahead")
-    own = nodes.drop("least_ahead").join(targets, "jump", "left").selectExpr(
-        "node", "value", "size", "total", "next_jump AS jump", "least", "least_ahead"
-    )
+    jumped = nodes.drop("least_ahead").join(targets, "jump", "left")
+    own = jumped.selectExpr("node", "value", "size", "total", "next_jump AS jump", "least", "least_ahead")
     passed_up = nodes.where(F.isnotnull("jump")).selectExpr(
         "jump AS node", "size", "total", "reached AS giver_reached"
     )

@@ -53,7 +53,7 @@ def effective_amount() -> Column:
 def native_rows(rows: DataFrame, year: int) -> DataFrame:
     """The rows that the unconverted check counts, with their unsigned ``amount``.
 
-    The affiliate sells only abroad, so all its sale types count.
+    Unlike in the net check, affiliate rows count whatever their sale type.
     """
     kept = _in_period(year) & (is_feed(AFFILIATE, REPORT) | is_export())
     return rows.where(kept).withColumn("amount", effective_amount())

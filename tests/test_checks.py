@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pyarrow as pa
@@ -11,9 +11,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from crossfoot.plans import checks, currencies, runs
-from crossfoot.sources.schemas import SchemaMismatch
+from crossfoot.sources.schemas import TABLES, SchemaMismatch
 from tests.files import sheet_rows, workbook
-from tests.support import alias, arrow_table, assert_rows, file, line, rate, write_warehouse
+from tests.support import alias, arrow_table, assert_rows, file, line, rate, stored_rows, write_warehouse
 
 
 def sale(company, day, net, real=None, **values):
@@ -186,6 +186,24 @@ def test_company_join_in_dollars_survives_totals_too_large_for_a_decimal(spark,
     assert_rows(checks.reconcile_usd_company_join(spark, data_dir).select("difference", "flagged"), [(-1.6e22, False)])
 
 
+@pytest.mark.parametrize("check", [checks.align_company_totals, checks.reconcile_two_sided, checks.reconcile_usd])
+def test_row_order_and_file_layout_change_no_digit(spark, odd_dir, tmp_path, check):
+    for name in TABLES:
+        rows, folder = stored_rows(odd_dir, name), tmp_path / f"{name}.parquet"
+        random.Random(name).shuffle(rows)
+        folder.mkdir()
+        for part in range(5):
+            pq.write_table(arrow_table(name, rows[part::5]), folder / f"{part}.parquet")
+    assert Counter(check(spark, str(tmp_path)).collect()) == Counter(check(spark, odd_dir).collect())
+
+
+def test_what_is_added_to_the_report_is_added_to_the_difference(spark, warehouse):
+    report = [*WORKED_CASE["export_report"], reported(1, 140402, "0.0001"), reported(3, 140401, 50)]
+    flagged = checks.reconcile_native(spark, warehouse(**WORKED_CASE | {"export_report": report}))
+    expected = [(1, 140401, 160), (1, 140402, Decimal("100.0001")), (3, 140401, 151)]
+    assert_rows(flagged.select("company_code", "year_month", "difference"), expected)
+
+
 def test_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="direct_invoices"):
         checks.reconcile_net(spark, str(tmp_path))
