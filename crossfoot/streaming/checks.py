@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
@@ -88,11 +88,15 @@ class OverdueLines(StreamJob):
     in a stored table and are deleted when their confirmation comes. Confirmations are kept too, but of
     equal ones only the first and last of each time slot: slots are as long as a line may wait, so a
     line that any of them confirms is confirmed by one of these two.
+
+    Both sides are matched within *periods* of a few slots. That splits up a sale that is often repeated,
+    and a batch reads only the confirmations of the periods in which its lines were loaded.
     """
 
     output_mode = "append"
     _SLOTS_PER_PERIOD = 8
-    _MATCH = {"company_code": "bigint", "main_date": "int", "invoice_type": "int", "amount": "bigint"}
+    _SALE = {"company_code": "bigint", "main_date": "int", "invoice_type": "int", "amount": "bigint"}
+    _MATCH = _SALE | {"period": "bigint"}
     _CONFIRMATION = _MATCH | {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz"}
     _LINE = {"line_id": "bigint", **_MATCH, "net_amount": MONEY, "loaded_at": "timestamp_ntz"}
 
@@ -102,40 +106,44 @@ class OverdueLines(StreamJob):
         self._confirmations = BatchTable(folder / "confirmations", self._CONFIRMATION)
         self._waiting = KeyedTable(folder / "waiting", self._LINE, ["line_id"])
 
+    def _period(self, moment: Column) -> Column:
+        return time_slot(moment, self._SLOTS_PER_PERIOD * self._wait)
+
+    def _due_at(self) -> Column:
+        return F.col("loaded_at") + seconds(self._wait)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         invoices = export_rows(stream).where(F.col("invoice_type").isin(SALE, RETURN))
         complete = invoices.where("company_code IS NOT NULL AND main_date IS NOT NULL AND net_amount IS NOT NULL")
-        return complete.select("*", whole_amount()).select("feed", *self._LINE)
-
-    def _checked(self, lines: DataFrame, confirmations: DataFrame, how: str) -> DataFrame:
-        """Join lines to their confirmations. Joining by period too splits up a sale that is often repeated."""
-        wait, length = seconds(self._wait), self._SLOTS_PER_PERIOD * self._wait
-        loaded_at, first_at, last_at = F.col("loaded_at"), F.col("first_at"), F.col("last_at")
-        periods = F.sequence(time_slot(first_at - wait, length), time_slot(last_at, length))
-        return lookup(
-            lines.withColumn("period", time_slot(loaded_at, length)),
-            confirmations.withColumn("period", F.explode(periods)),
-            [*self._MATCH, "period"],
-            how,
-            where=first_at.between(loaded_at, loaded_at + wait) | last_at.between(loaded_at, loaded_at + wait),
-        )
+        period = self._period(F.col("loaded_at")).alias("period")
+        return complete.select("*", whole_amount(), period).select("feed", *self._LINE)
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        slots = (
+    def _confirmations_in(self, batch: DataFrame) -> DataFrame:
+        """The batch's dashboard rows by slot, under each period whose lines they may confirm."""
+        periods = F.sequence(self._period(F.col("first_at") - seconds(self._wait)), self._period(F.col("last_at")))
+        return (
             batch.where(is_feed(DASHBOARD))
-            .groupBy(*self._MATCH, time_slot(F.col("loaded_at"), self._wait))
+            .groupBy(*self._SALE, time_slot(F.col("loaded_at"), self._wait))
             .agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"))
+            .withColumn("period", F.explode(periods))
         )
-        self._confirmations.append(slots, number)
+
+    def _checked(self, lines: DataFrame, confirmations: DataFrame, how: str) -> DataFrame:
+        waiting_time = F.col("loaded_at"), self._due_at()
+        in_time = F.col("first_at").between(*waiting_time) | F.col("last_at").between(*waiting_time)
+        return lookup(lines, confirmations, list(self._MATCH), how, where=in_time)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self._confirmations.append(self._confirmations_in(batch), number)
 
         arrived = batch.where(is_feed(DIRECT)).drop("feed")
-        recent = self._confirmations.read().where(F.col("last_at") >= arrived.agg(F.min("loaded_at")).scalar())
-        unconfirmed = self._checked(arrived, recent, "left_anti").distinct()
+        periods = arrived.agg(F.collect_set("period")).first()[0]
+        relevant = self._confirmations.read().where(F.col("period").isin(periods))
+        unconfirmed = self._checked(arrived, relevant, "left_anti").distinct()
         confirmed = self._checked(self._waiting.read(), self._confirmations.read([number]), "left_semi")
         changes = unconfirmed.unionByName(confirmed.withColumn("confirmed", F.lit(True)), allowMissingColumns=True)
         self._waiting.upsert(changes, number, delete=F.col("confirmed"))
 
     def result(self) -> DataFrame:
-        due_at = (F.col("loaded_at") + seconds(self._wait)).alias("due_at")
-        lines = self._waiting.read().select("*", due_at).drop("amount", "loaded_at")
+        lines = self._waiting.read().withColumn("due_at", self._due_at()).drop("amount", "period", "loaded_at")
         return lines.where(F.col("due_at") < F.lit(self._as_of).cast("timestamp_ntz"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
 from crossfoot.functions.amounts import MONEY, TOTAL, total
-from crossfoot.functions.clock import SECONDS_PER_MINUTE, seconds, time_slot
+from crossfoot.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, seconds, time_slot
 from crossfoot.operators.currency import RATE_KEY, with_currency_code, with_rate
 from crossfoot.operators.history import sightings
 from crossfoot.operators.lines import EXPORT, export_lines
@@ -118,7 +118,9 @@ class Uploads(StreamJob):
         return slots.selectExpr(*self._UPLOAD, "TRUE AS is_new")
 
     def _stored_near(self, batch: DataFrame) -> DataFrame:
-        reach = batch.groupBy(F.col("company_code").alias("sender")).agg(
+        """The stored uploads that the batch may touch. Taken week by week, a late row reaches only a few."""
+        week = time_slot(F.col("loaded_at"), 7 * 24 * SECONDS_PER_HOUR)
+        reach = batch.groupBy(F.col("company_code").alias("sender"), week).agg(
             (F.min("loaded_at") - seconds(self._pause)).alias("earliest"),
             (F.max("loaded_at") + seconds(self._pause)).alias("latest"),
         )
