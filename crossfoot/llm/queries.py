@@ -1,15 +1,19 @@
 """Each operator applied to the whole ``documents`` table of a folder, with one result row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.llm import bpe, mixing, quality, sharding, token_counts
+from crossfoot.llm import bpe, language, mixing, quality, secret_scan, sharding, token_counts
+from crossfoot.llm.jaccard.join import near_duplicates
+from crossfoot.llm.pii.replace import replace_personal_data
 from crossfoot.llm.texts import whole_text
 from crossfoot.llm.vocabularies import vocabulary_path
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+# Anyone who knows the key can test guesses against the surrogates. Pass a secret one for real data.
+PUBLIC_KEY = "public key for trials"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +45,17 @@ def document_token_counts(
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each text, by a model that has not seen the quarter of the documents that is ``held_out``.
+
+    A document without an id belongs to neither part: it is not learned from and not marked.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    identified = language.identify(docs, language.train(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with ``SOURCE_WEIGHTS`` in turn."""
     weights = mixing.repeating(*SOURCE_WEIGHTS)
@@ -71,3 +86,39 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each text: how many have each known shape, a digest of those spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    shaped = F.filter("secrets", lambda span: span.kind != secret_scan.RANDOM)
+    return secret_scan.scan(docs, secret_scan.train(secret_scan.labelled_samples(docs))).select(
+        "doc_id",
+        *map(count, secret_scan.SHAPES),
+        F.sha2(listed(shaped), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(secret_scan.RANDOM),
+    )
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = PUBLIC_KEY) -> DataFrame:
+    """Each text with surrogates in place of its personal data, and how many of which kinds were put in."""
+    return replace_personal_data(read_documents(spark, data_dir), key.encode()).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, its group of near duplicates, and its number of links."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "n_links")
