@@ -79,12 +79,10 @@ def likeness(one: Column, other: Column) -> Column:
     def dot(left: Column, right: Column) -> Column:
         return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
-    def cosine(left: Column, right: Column) -> Column:
-        return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+    def cosine(pair: Column) -> Column:
+        return F.try_divide(dot(pair[0], pair[1]), F.sqrt(dot(pair[0], pair[0]) * dot(pair[1], pair[1])))
 
-    estimate = let(
-        _lanes(one, UNIFORM_LANES), lambda left: let(_lanes(other, UNIFORM_LANES), lambda right: cosine(left, right))
-    )
+    estimate = let(F.array(_lanes(one, UNIFORM_LANES), _lanes(other, UNIFORM_LANES)), cosine)
     return F.when(one == other, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1 - 1 / _MASK)))
 
 
