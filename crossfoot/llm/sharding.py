@@ -47,14 +47,16 @@ def _cut_links(census: DataFrame) -> float:
     return groups.select(F.sum("cut")).first()[0] or 0.0
 
 
-def _applications(members: DataFrame, census: DataFrame, turn: int) -> DataFrame:
+def _applications(members: DataFrame, placed: DataFrame, census: DataFrame, turn: int) -> DataFrame:
     """The ``shard`` that draws each linked document most, with that ``pull`` and its ``urgency`` in the queue.
 
-    A document counts as its own neighbour, and ties fall alike for a whole group, so that two linked
+    A document counts once as its own neighbour, and ties fall alike for a whole group, so that two linked
     documents meet instead of swapping shards.
     """
-    pulls = members.join(census, "group").groupBy("row", "shard")
-    pulls = pulls.agg(F.sum("present").alias("pull"), F.min("group").alias("group"))
+    at_home = (F.col("shard") == F.col("home")).cast("int")
+    pull = F.sum(F.col("present") - at_home) + F.max(at_home)
+    seen = members.join(placed.withColumnRenamed("shard", "home"), "row").join(census, "group")
+    pulls = seen.groupBy("row", "shard").agg(pull.alias("pull"), F.min("group").alias("group"))
     choice = F.struct("pull", F.xxhash64("group", "shard", F.lit(turn)), "shard", "group")
     best = pulls.groupBy("row").agg(F.max(choice).alias("best")).select("row", "best.pull", "best.shard", "best.group")
     return best.withColumn("urgency", -F.floor(F.log2("pull")))
@@ -109,7 +111,7 @@ def assign_shards(
     for turn in range(max_rounds):
         if cut == 0:
             break
-        moved = _propagate(nodes, _applications(members, census, turn), shards, quota)
+        moved = _propagate(nodes, _applications(members, placed, census, turn), shards, quota)
         census = _census(members, moved)
         if (fewer := _cut_links(census)) >= cut:
             break
