@@ -78,6 +78,7 @@ def split_safely(texts: pa.Array, drop_spaces: bool) -> tuple[pa.Array, np.ndarr
         solid[np.minimum(doubtful + follower, len(data) - 1)] = False
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1 : len(data) - 1] = solid[:-2] & (data[1:-1] == _SPACE) & solid[2:]
+    is_cut[edges - 1] = False
     is_cut[edges] = True
 
     cuts = np.flatnonzero(is_cut)
