@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crossfoot.folders import Folder
+from crossfoot.session import split_hot_keys
 from crossfoot.sources.feeds import TABLE_NAMES, stack
-from crossfoot.sources.schemas import TABLES, check_schema, ddl
+from crossfoot.sources.footers import missing_columns
+from crossfoot.sources.schemas import TABLES, SchemaMismatch, check_schema, ddl
 
 
 @lru_cache(maxsize=256)
@@ -24,18 +26,23 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        split_hot_keys(self.spark)
+
     def location(self, name: str) -> Folder:
         """Where the named table is stored."""
         return Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Open a table. A missing table, a missing column or a changed type is an error.
+        """Open a table. A missing table, a column that any of its files lacks, or a changed type is an error.
 
         Spark alone would fill a missing column with nulls, and a check would then find nothing wrong.
         """
         table = self.location(name)
         frame = self.spark.read.schema(ddl(TABLES[name])).parquet(table.path)
         check_schema(name, _stored_schema(table, table.modified_at()), TABLES[name])
+        if not table.is_file() and (finding := missing_columns(table, TABLES[name])):
+            raise SchemaMismatch(f"{name}: {finding}")
         return frame
 
     def rows(self, *feeds: str) -> DataFrame:
