@@ -2,8 +2,9 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
 
@@ -13,6 +14,9 @@ from crossfoot.session import is_single_process
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_REPLACING = "_replacing"
+_SUPERSEDED = "_superseded"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -53,9 +57,27 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]
 
+    def matches(self, pattern: str) -> list[list[str]]:
+        """The entries that a glob below this folder finds, each as the names that lead to it."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # One string, "{a,b}", crosses from the JVM instead of several calls for every entry.
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = f",{self._file_system.makeQualified(self._hadoop_path).toString()}/"
+        return [path.split("/") for path in f",{listing[1:-1]}".split(prefix)[1:]]
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def write_text(self, text: str) -> None:
+        """Make this path a new UTF-8 file."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new path in this folder that readers skip. Whatever is not published from it is removed."""
+        self._settle_replacements()
         staged = self / f"_staging-{uuid4().hex}"
         try:
             yield staged
@@ -63,19 +85,39 @@ class Folder:
             self._file_system.delete(staged._hadoop_path, True)
 
     def publish(self, staged: "Folder", name: str, *, replace: bool = False) -> None:
-        """Make a finished folder visible as ``name`` by renaming it; ``replace`` sets an earlier one aside."""
+        """Make a finished folder visible as ``name`` by renaming it; ``replace`` sets an earlier one aside.
+
+        Replacing takes two renames. After a stop between them, the next writer puts the earlier version back.
+        """
         target = self / name
-        if target.exists():
-            if not replace:
-                raise FileExistsError(target.path)
-            self.set_aside(name)
-        staged._rename(target)
-
-    def set_aside(self, name: str) -> None:
-        """Move an entry to ``_superseded``, where readers skip it and it stays as a record of what was."""
-        superseded = self / "_superseded"
-        self._file_system.mkdirs(superseded._hadoop_path)
-        (self / name)._rename(superseded / f"{name}-{uuid4().hex}")
+        if not target.exists():
+            staged._rename(target)
+            return
+        if not replace:
+            raise FileExistsError(target.path)
+        (self / _REPLACING).create()
+        target._rename(self / _REPLACING / name)
+        try:
+            staged._rename(target)
+        finally:
+            self._settle_replacements()
+
+    def _settle_replacements(self) -> None:
+        for name in (self / _REPLACING).names():
+            if (self / name).exists():
+                self.set_aside(f"{_REPLACING}/{name}")
+            else:
+                (self / _REPLACING / name)._rename(self / name)
+
+    def set_aside(self, path: str) -> None:
+        """Move an entry to ``_superseded``, where readers skip it and it stays as a record of what was.
+
+        Its new name begins with the day on which it was written, so that a retention rule can go by prefix.
+        """
+        entry, superseded = self / path, self / _SUPERSEDED
+        written = datetime.fromtimestamp(entry.modified_at() / 1_000, UTC)
+        superseded.create()
+        entry._rename(superseded / f"{written:%Y%m%d}-{path.rpartition('/')[2]}-{uuid4().hex}")
 
     def _remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._hadoop_path)
