@@ -5,11 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crossfoot.folders import materialise
 from crossfoot.functions.amounts import ratio
 from crossfoot.functions.jalali import is_real_month, month_index, to_jalali, year_month
 from crossfoot.operators.currency import RIAL_CODE, with_currency_code
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.lines import export_rows
+from crossfoot.operators.lines import each_line_once, export_rows
 
 # How far the logarithm of a line's rate is taken to scatter around its currency's trend.
 _SCATTER = 0.04
@@ -79,10 +80,9 @@ def _cost(trend: Column) -> Column:
 def infer_currencies(lines: DataFrame, trained_before: int) -> DataFrame:
     """Learn from the labelled lines before a day, and predict the currency of all other lines."""
     dated = lines.withColumn("month", _sale_month()).withColumn("month", month_index(F.col("month")))
-    is_training = F.isnotnull("currency_code") & (F.col("main_date") < trained_before)
-    # A copy of a labelled line is still a true example, so training spares the shuffle that removes copies.
-    training = dated.where(is_training)
-    wanted = dated.where(~is_training).select("line_id", "company_code", "currency_code", "month", "log_rate")
+    is_training = (F.isnotnull("currency_code") & (F.col("main_date") < trained_before)).alias("is_training")
+    distinct = materialise(each_line_once(dated, "company_code", "currency_code", "month", "log_rate", is_training))
+    training, wanted = distinct.where("is_training"), distinct.where("NOT is_training")
     habits = (
         training.groupBy("company_code", "currency_code")
         .count()
@@ -95,6 +95,6 @@ def infer_currencies(lines: DataFrame, trained_before: int) -> DataFrame:
         model = F.array(*(F.struct(*(F.lit(trend[name]).alias(name) for name in trend.asDict())) for trend in trends))
         costs = F.transform(model, lambda trend: F.struct(_cost(trend), trend["currency_code"].alias("code")))
         predicted = F.array_min(costs)["code"]
-    return lookup(wanted.distinct(), habits, ["company_code"]).select(
+    return lookup(wanted, habits, ["company_code"]).select(
         "line_id", "company_code", F.col("currency_code").alias("known_code"), predicted.alias("predicted_code")
     )

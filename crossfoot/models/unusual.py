@@ -13,6 +13,7 @@ from crossfoot.functions.amounts import ratio
 from crossfoot.operators.currency import RATE_KEY, with_currency_code
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import each_line_once
+from crossfoot.operators.ordered import ranked
 
 # A company's spread of log amounts starts from this many imagined lines of variance 1, so that a few
 # equal lines do not make the next one look extreme.
@@ -85,11 +86,7 @@ def score_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def review_queue(scored: DataFrame, per_company: int, min_score: float) -> DataFrame:
-    """Each company's most unusual lines, ranked from 1, among those that score at least ``min_score``."""
-    by_score = Window.partitionBy("company_code").orderBy(F.desc("score"), "feed", "line_id")
-    return (
-        scored.where(F.col("score") >= min_score)
-        .withColumn("review_rank", F.row_number().over(by_score))
-        .where(F.col("review_rank") <= per_company)
-    )
+def review_queue(scored: DataFrame, min_score: float) -> DataFrame:
+    """Every line with whether it ``is_unusual``, and its ``review_rank`` in its company: 1 for the highest score."""
+    flagged = scored.withColumn("is_unusual", F.col("score") >= min_score)
+    return ranked(flagged, "company_code", [F.desc("score"), "feed", "line_id"], "review_rank")

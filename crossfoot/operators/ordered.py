@@ -1,4 +1,4 @@
-"""Running totals and medians for groups that are too large for one task.
+"""Ranks, running totals and medians for groups that are too large for one task.
 
 A window function or an exact percentile brings a whole group into one task. The helpers here give a
 task no more of a group than about its fair share of the table, however rows and values are spread.
@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossfoot.folders import materialise
 from crossfoot.operators.joins import lookup
 from crossfoot.session import task_count
 
@@ -18,6 +19,20 @@ _SLICES_PER_TASK = 4
 _BANDED_GROUPS = 20_000
 
 
+def ranked(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 1 in an ``order`` that has no ties.
+
+    One sort shares a large group out over many tasks, which number their rows in turn. The numbered rows are
+    stored, so that they keep their task, and each task's share of a group is then offset by the earlier ones.
+    """
+    in_order = rows.repartitionByRange(task_count(rows.sparkSession), group, *order).sortWithinPartitions(group, *order)
+    numbered = materialise(in_order.withColumns({"task": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    shares = numbered.groupBy(group, "task").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.partitionBy(group).orderBy("task")) - F.col("last")
+    shifted = lookup(numbered, shares.select(group, "task", shift.alias("shift")), [group, "task"])
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("task", "shift")
+
+
 def slice_by_line_id(rows: DataFrame) -> DataFrame:
     """Add ``slice``, which rises with ``line_id`` and cuts the rows into pieces of about equal size.
 

@@ -3,11 +3,14 @@
 A line explains its own amount of a gap if the report counts it twice; a return also explains the opposite
 amount if the report leaves it out.
 
-A set is an *opening*, none or some of the month's largest lines that fit into the gap, followed by up
-to two of any of its lines. The last line is looked up by the amount that is still missing, so the work
-grows with the lines and not with their pairs. Every gap that one or two lines can close is closed.
+Every line opens a set. In each round, a set looks up the one line that would close it; failing that, it takes
+a large line that still fits and goes on. So the work grows with the lines and not with their pairs. Every gap
+that one or two lines can close is closed. Longer sets are searched greedily, so a miss is reported as
+``impossible`` only where the amounts prove it, and else as ``not_found``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from crossfoot.operators.lines import each_line_once, signed
 from crossfoot.operators.monthly import PAIR
 from crossfoot.sources.feeds import REPORT, is_feed
 
+_RUNGS_PER_DOUBLING = 8
+
 
 def _candidates(rows: DataFrame, gaps: DataFrame) -> DataFrame:
     """Each way in which a feed ``line`` of a flagged month may have gone wrong, beside that month's ``gap``."""
@@ -37,22 +42,39 @@ def _extended(sets: DataFrame) -> DataFrame:
     )
 
 
-def _openings(gaps: DataFrame, lines: DataFrame, longest: int) -> DataFrame:
-    by_size = Window.partitionBy(PAIR).orderBy(F.desc("line"))
-    largest = (
+def _rung(amount: Column) -> Column:
+    return F.floor(F.log2(amount) * _RUNGS_PER_DOUBLING)
+
+
+def _ladder(lines: DataFrame, choices: int) -> DataFrame:
+    """For every ``rung`` of a logarithmic scale up to the gap, a few of the largest lines up to it: its ``offers``."""
+    rungs = (
         lines.where("line.amount > 0 AND line.amount <= gap")
-        .withColumn("rank", F.row_number().over(by_size))
-        .where(F.col("rank") <= longest)
-    )
-    filled = largest.select(
-        *PAIR,
-        "gap",
-        F.collect_list("line").over(by_size).alias("chosen"),
-        (F.col("gap") - F.sum("line.amount").over(by_size)).alias("residual"),
+        .groupBy(*PAIR, "gap", _rung(F.col("line.amount")).alias("rung"))
+        .agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
     )
-    nothing = F.array().cast(filled.schema["chosen"].dataType)
-    empty = gaps.withColumns({"chosen": nothing, "residual": F.col("gap")})
-    return empty.unionByName(filled.where("residual >= 0"))
+    upward = Window.partitionBy(PAIR).orderBy("rung")
+    offers = F.flatten(F.collect_list("ends").over(upward.rowsBetween(-choices, 0)))
+    reach = F.sequence("rung", F.coalesce(F.lead("rung").over(upward) - 1, _rung(F.col("gap"))))
+    spans = rungs.select(*PAIR, offers.alias("offers"), reach.alias("reach"))
+    return spans.select(*PAIR, "offers", F.explode("reach").alias("rung"))
+
+
+def _grown(sets: DataFrame, ladder: DataFrame) -> DataFrame:
+    """Each set with the largest offered line that it lacks and has room for. Sets without one end here."""
+    fitting = "filter(offers, offer -> offer.amount < residual AND NOT array_contains(chosen, offer))"
+    offered = sets.withColumn("rung", _rung(F.least("residual", "gap"))).join(ladder, [*PAIR, "rung"])
+    return _extended(offered.withColumn("line", F.array_max(F.expr(fitting))).where(F.isnotnull("line")))
+
+
+def _hopeless(lines: DataFrame, tolerance: int, max_lines: int) -> DataFrame:
+    """Per month, whether a miss ``is_proven``: at most two lines are small enough, or all such fall short."""
+    amount = F.col("line.amount")
+    relief = lines.groupBy(PAIR).agg(F.sum(F.least(amount, F.lit(0))).alias("relief"))
+    usable = lookup(lines, relief, PAIR).where(amount + F.col("relief") <= F.col("gap") + tolerance)
+    gain = F.greatest(amount, F.lit(0))
+    falls_short = F.least(F.sum(gain), F.max(gain) * max_lines) < F.col("gap") - tolerance
+    return usable.groupBy(*PAIR, "gap").agg(((F.count("*") <= 2) | falls_short).alias("is_proven")).drop("gap")
 
 
 def _closed(sets: DataFrame, lines: DataFrame, tolerance: int) -> DataFrame:
@@ -78,21 +100,30 @@ def _closed(sets: DataFrame, lines: DataFrame, tolerance: int) -> DataFrame:
 def explain_gaps(anomalies: DataFrame, rows: DataFrame, tolerance: int, max_lines: int) -> DataFrame:
     """The best set for every anomaly, one row per line, from the ``amount`` of the rows that were counted.
 
-    The best set is the smallest that comes within ``tolerance``, else the nearest. An anomaly that no
-    line brings nearer has one row without a line.
+    The best set is the smallest found that comes within ``tolerance``, else the nearest. An anomaly that no
+    line brings nearer has one row without a line. ``outcome`` is ``closed``, ``impossible`` or ``not_found``.
     """
     if tolerance <= 0 or max_lines < 2:
         raise ValueError("tolerance must be positive and max_lines at least 2")
     gaps = materialise(anomalies.selectExpr(*PAIR, "difference AS gap"))
     lines = materialise(_candidates(rows, gaps))
-    openings = materialise(_openings(gaps, lines, max_lines - 2))
-    one_more = _extended(lines.drop("gap").join(openings, PAIR))
-    sets = openings.unionByName(one_more).unionByName(_closed(one_more, lines, tolerance))
+    ladder = materialise(_ladder(lines, max_lines))
+
+    sets = lines.selectExpr(*PAIR, "gap", "array(line) AS chosen", "gap - line.amount AS residual")
+    nothing = F.array().cast(sets.schema["chosen"].dataType)
+    tried = [gaps.withColumns({"chosen": nothing, "residual": F.col("gap")}), sets]
+    while len(tried) <= max_lines and not (sets := materialise(_grown(sets, ladder))).isEmpty():
+        tried.append(sets)
+    sets = reduce(DataFrame.unionByName, tried)
+    sets = sets.unionByName(_closed(sets.where(F.size("chosen") < max_lines), lines, tolerance))
 
     distance = F.abs("residual")
     merit = F.struct(F.greatest(distance, F.lit(tolerance)), F.size("chosen"), distance, "chosen", "residual")
     best = sets.groupBy(*PAIR, "gap").agg(F.min(merit).alias("best"))
-    return best.withColumn("line", F.explode_outer("best.chosen")).select(
+    closes = F.abs("best.residual") <= tolerance
+    is_proven = F.coalesce("is_proven", F.lit(True)) | F.lit(max_lines == 2)
+    judged = best.join(_hopeless(lines, tolerance, max_lines), PAIR, "left")
+    return judged.withColumn("line", F.explode_outer("best.chosen")).select(
         *PAIR,
         "gap",
         "line.feed",
@@ -101,5 +132,6 @@ def explain_gaps(anomalies: DataFrame, rows: DataFrame, tolerance: int, max_line
         "line.amount",
         F.size("best.chosen").alias("set_size"),
         "best.residual",
-        (F.abs("best.residual") <= tolerance).alias("closes_gap"),
+        closes.alias("closes_gap"),
+        F.when(closes, "closed").when(is_proven, "impossible").otherwise("not_found").alias("outcome"),
     )

@@ -72,10 +72,8 @@ def company_segments(spark: SparkSession, data_dir: str, *, min_rows: int = 10,
     return segments.segment(habits, count)
 
 
-def unusual_line_scores(
-    spark: SparkSession, data_dir: str, *, per_company: int = 25, min_score: float = 5.0
-) -> DataFrame:
-    """Each company's export lines that least resemble its usual ones, ranked for review."""
+def unusual_line_scores(spark: SparkSession, data_dir: str, *, min_score: float = 5.0) -> DataFrame:
+    """Every export line, ranked for review by how little it resembles its company's usual ones."""
     tables = Tables(spark, data_dir)
     scored = unusual.score_lines(export_lines(tables.rows(*FEEDS)), tables.aliases)
-    return unusual.review_queue(scored, per_company, min_score)
+    return unusual.review_queue(scored, min_score)

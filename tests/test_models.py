@@ -157,4 +157,26 @@ def test_planted_oddities_head_their_own_company_s_review_queue(spark, warehouse
         currency_aliases=[alias("USD", "101"), alias("Euro", "102")],
     )
     queue = statistics.unusual_line_scores(spark, data_dir)
-    assert_rows(queue.select("main_reason", "line_id"), [(reason, row["line_id"]) for reason, row in planted.items()])
+    assert queue.count() == len(usual) + len(planted) + len(incomplete)
+    unusual = queue.where("is_unusual").selectExpr("main_reason", "line_id", "review_rank <= 3")
+    assert_rows(unusual, [(reason, row["line_id"], True) for reason, row in planted.items()])
+
+
+def test_large_company_shows_all_its_faults_and_is_ranked_throughout(spark, warehouse):
+    usual = [line(company_code=at % 50 or None if at % 3 == 0 else 1, net_amount=500, real_amount=1) for at in range(3_000)]
+    faults = [line(net_amount=500, real_amount=10) for _ in range(100)]
+    data_dir = warehouse(direct_invoices=usual + faults, currency_aliases=[alias("USD", "101")])
+    queue = statistics.unusual_line_scores(spark, data_dir).collect()
+    assert {row.line_id for row in queue if row.is_unusual} == {fault["line_id"] for fault in faults}
+    for company in (None, 1, 2):
+        rows = sorted((row for row in queue if row.company_code == company), key=lambda row: (-row.score, row.line_id))
+        assert [row.review_rank for row in rows] == list(range(1, len(rows) + 1))
+
+
+def test_copies_of_a_line_do_not_sway_the_inferred_currency(spark, warehouse):
+    dollars, again, euros, unknown = (
+        line(currency_label=label, net_amount=500, real_amount=1) for label in ("USD", "USD", "Euro", None)
+    )
+    aliases = [alias("USD", "101"), alias("Euro", "102")]
+    data_dir = warehouse(direct_invoices=[dollars, again, *[euros] * 3, unknown], currency_aliases=aliases)
+    assert_rows(statistics.infer_currency(spark, data_dir).select("predicted_code"), [("101",)])

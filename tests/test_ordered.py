@@ -94,3 +94,18 @@ def test_subsets_close_every_gap_that_one_or_two_lines_can_close(spark, warehous
             assert best.closes_gap and best.set_size == min(closing)
     outcomes = [(proposals[company][0].set_size, proposals[company][0].closes_gap) for company in (-1, -2, -3, -4)]
     assert outcomes == [(5, True), (2, True), (1, False), (0, False)]
+
+
+def test_any_line_may_open_a_set_and_only_proven_misses_are_impossible(spark, warehouse):
+    chance = random.Random(4)
+    amounts = {company: chance.sample(range(-100, 900, 7), chance.randint(1, 6)) for company in range(150)}
+    amounts[-1] = [900, 800, 700, 410, 330, 260]
+    entries = [line(company_code=company, real_amount=amount) for company in amounts for amount in amounts[company]]
+    report = [line(company_code=company, real_amount=sum(amounts[company]) + 1_000) for company in amounts]
+    rows = gaps.gap_line_subsets(spark, warehouse(ledger_entries=entries, export_report=report)).collect()
+
+    assert sorted(row.amount for row in rows if row.company_code == -1) == [260, 330, 410]
+    assert {row.outcome for row in rows} == {"closed", "impossible", "not_found"}
+    for company in {row.company_code for row in rows if row.outcome == "impossible"}:
+        choices = itertools.product(*({0, amount, abs(amount)} for amount in amounts[company]))
+        assert not any(abs(sum(some) - 1_000) <= 2 and sum(map(bool, some)) <= 5 for some in choices)
