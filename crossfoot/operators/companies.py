@@ -1,10 +1,10 @@
 """Checks that involve the company register: ownership, registered systems and double registrations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.functions.amounts import TOTAL, total
-from crossfoot.functions.text import normalise, without_character
+from crossfoot.functions.text import normalise
 from crossfoot.operators.gaps import toward_dashboard
 from crossfoot.operators.graphs import connected_components, descendant_totals
 from crossfoot.operators.joins import lookup
@@ -49,6 +49,26 @@ def group_gaps(lines: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def _variants(names: DataFrame) -> DataFrame:
+    """A 128-bit hash of each name without the character at each ``position``; position 0 leaves it whole.
+
+    A text's hash is the exclusive or of those of its characters at their places. Leaving one out moves the later ones
+    by a place, so running hashes give all variants in time that is linear in the name's length.
+    """
+    characters = names.select("first_code", F.posexplode(F.array_prepend(F.split("name", ""), "")).alias("position", "c"))
+    name = Window.partitionBy("first_code").orderBy("position")
+    so_far = name.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def half(seed: int) -> Column:
+        in_place, moved = (F.expr(f"if(c = '', 0, xxhash64({seed}, position - {shift}, c))") for shift in (0, 1))
+        before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+        after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+        return F.when(F.col("position") == 0, F.bit_xor(in_place).over(whole)).otherwise(before.bitwiseXOR(after))
+
+    return characters.select("first_code", "position", F.struct(half(1), half(2)).alias("variant"))
+
+
 def _one_edit_links(names: DataFrame) -> DataFrame:
     """Links that connect exactly those distinct names that single edits connect.
 
@@ -57,13 +77,9 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     from it by an insertion. Each is linked to one of its equals and not to all of them, and the equals
     of one variant are at most as many as there are characters to insert.
     """
-    variant = F.unhex(F.md5(without_character(F.col("name"), F.col("position"))))
-    variants = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name")))).select(
-        "first_code", "position", variant.alias("variant")
-    )
     whole_name = F.min(F.when(F.col("position") == 0, F.col("first_code"))).over(Window.partitionBy("variant"))
     same_position = F.min("first_code").over(Window.partitionBy("variant").orderBy("position").rangeBetween(0, 0))
-    return variants.select("first_code", F.coalesce(whole_name, same_position).alias("company_code"))
+    return _variants(names).select("first_code", F.coalesce(whole_name, same_position).alias("company_code"))
 
 
 def duplicate_clusters(companies: DataFrame, min_length: int) -> DataFrame:

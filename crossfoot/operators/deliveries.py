@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.folders import materialise
 from crossfoot.functions.parsing import clean_number
 from crossfoot.operators.joins import lookup
 from crossfoot.sources import share as files
@@ -28,9 +29,9 @@ def _feed_records(share: DataFrame) -> DataFrame:
 def audit(share: DataFrame) -> DataFrame:
     """Each ledger and manual file with what became of its records and the earlier file that it copies."""
     path = F.col("file_path")
-    delivered = share.where(path.startswith(files.LEDGER_FOLDER) | path.startswith(files.MANUAL_FOLDER)).select(
-        path, "modified_at", content_digest(), (F.length("file_bytes") > 0).alias("has_bytes")
-    )
+    in_feeds = share.where(path.startswith(files.LEDGER_FOLDER) | path.startswith(files.MANUAL_FOLDER))
+    has_bytes = (F.length("file_bytes") > 0).alias("has_bytes")
+    delivered = materialise(in_feeds.select(path, "modified_at", content_digest(), has_bytes))
     outcomes = _feed_records(share).groupBy(path).agg(
         F.count_if(F.isnull("problem")).alias("valid_rows"),
         F.count_if(F.col("problem") != UNREADABLE).alias("rejected_rows"),

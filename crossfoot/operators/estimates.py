@@ -16,8 +16,10 @@ from crossfoot.operators.ordered import running_total, slice_by_line_id
 _FEED_MONTH = ["feed", "year_month"]
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-# An estimated quantile is off by at most one part in 1,000 of the group's rows.
+# An estimated quantile is off by at most one part in 1,000 of the group's rows for the sketch, and by as
+# much again for the points that stand for a lane.
 _QUANTILE_ACCURACY = 1_000
+_POINTS_PER_LANE = 500
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Below this amount a double still tells apart all four decimals.
 _EXACT_IN_DOUBLE = 10**11
@@ -54,15 +56,24 @@ def active_companies(lines: DataFrame) -> DataFrame:
 def amount_quantiles(lines: DataFrame) -> DataFrame:
     """Estimated quantiles of the absolute net amount per feed and month, each an amount that occurs.
 
+    Each lane of a group is summed up by evenly spaced quantiles, which are then merged by their weights.
     The sketch holds doubles. Where a quantile is too large for a double to keep its decimals, the
     amount itself is looked up among the few lines of that size.
     """
     amount = F.abs("net_amount")
     kept = lines.where("main_date IS NOT NULL AND net_amount IS NOT NULL")
-    sketch = F.percentile_approx(amount.cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    shares = F.expr(f"array({', '.join(f'{(at + 0.5) / _POINTS_PER_LANE}D' for at in range(_POINTS_PER_LANE))})")
+    sketch = F.percentile_approx(amount.cast("double"), shares, _QUANTILE_ACCURACY)
+    lanes = kept.groupBy(*_FEED_MONTH, _merge_lane()).agg(F.count("*").alias("weight"), sketch.alias("points"))
+    points = lanes.select(*_FEED_MONTH, "weight", F.explode("points").alias("point"))
+
+    group = Window.partitionBy(_FEED_MONTH)
+    reached = F.sum("weight").over(group.orderBy("point")) / F.sum("weight").over(group)
+    quantiles = F.array(*(F.min(F.when(F.col("reached") >= share, F.col("point"))) for share in _QUANTILES.values()))
     estimates = (
-        kept.groupBy(_FEED_MONTH)
-        .agg(F.count("*").alias("line_count"), sketch.alias("quantiles"))
+        points.withColumn("reached", reached)
+        .groupBy(_FEED_MONTH)
+        .agg(quotient(F.sum("weight"), _POINTS_PER_LANE).alias("line_count"), quantiles.alias("quantiles"))
         .selectExpr(*_FEED_MONTH, "line_count", "posexplode(quantiles) AS (place, estimate)")
     )
     large = (

@@ -45,7 +45,7 @@ def _contested(pieces: DataFrame) -> DataFrame:
     on_dashboard = is_feed(DASHBOARD)
     cell = Window.partitionBy(*_SERIES, "day").orderBy(on_dashboard, "feed", "slice")
     whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = pieces.repartition(*_SERIES).withColumns(
+    counted = pieces.withColumns(
         {
             "before": F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
             "feed_lines": F.sum(F.when(on_dashboard, 0).otherwise(F.col("size"))).over(whole),
@@ -61,21 +61,25 @@ def _contested(pieces: DataFrame) -> DataFrame:
 
 
 def _play_passes(pieces: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    """Add how many lines of a piece's side of its cell are ``paired`` before the first pass and after each."""
-    on_dashboard = is_feed(DASHBOARD)
+    """Add how many lines of a piece's side of its cell are ``paired`` before the first pass and after each.
+
+    The first piece of a side stands for it, so a series has at most two rows per day in the passes.
+    """
+    on_dashboard, side = F.col("on_dashboard"), [*_SERIES, "day", "on_dashboard"]
+    pieces = pieces.withColumn("on_dashboard", is_feed(DASHBOARD))
     by_day = Window.partitionBy(_SERIES).orderBy("day")
     so_far = F.element_at("paired", -1)
     unpaired = F.col("side_size") - so_far
     feed_side, dashboard_side = F.max(F.when(~on_dashboard, unpaired)), F.max(F.when(on_dashboard, unpaired))
 
-    played = pieces.withColumn("paired", F.expr("array(0L)"))
+    played = pieces.where("ahead = 0").selectExpr(*side, "side_size", "array(0L) AS paired")
     for offset in offsets:
         partners = F.when(on_dashboard, feed_side.over(by_day.rangeBetween(-offset, -offset))).otherwise(
             dashboard_side.over(by_day.rangeBetween(offset, offset))
         )
         paired = so_far + F.least(unpaired, F.coalesce(partners, F.lit(0)))
         played = played.withColumn("paired", F.concat("paired", F.array(paired)))
-    return played.drop("side_size")
+    return pieces.join(played.select(*side, "paired"), side).select(*_PIECE, "ahead", "paired")
 
 
 def match_lines(lines: DataFrame, max_days: int) -> DataFrame:
