@@ -4,9 +4,13 @@ A *share* is a table or stream with one row per file: ``file_path``, ``modified_
 Readers return every record with a ``problem``, which is null for the valid ones.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.folders import Folder
 from crossfoot.functions.evaluation import computed_once
 from crossfoot.functions.parsing import parse
 from crossfoot.sources.delimited import text_records
@@ -20,15 +24,20 @@ RATE_SHEET_NAME = "CurrencyParityRate"
 
 
 def read_share_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Open a real folder of ``<folder>/<site>/<name>`` files as a share. Spark skips files of zero bytes."""
+    """Open a real folder of ``<folder>/<site>/<name>`` files as a share.
+
+    Spark lists files of zero bytes but reads no row from them, so these are added from its listing.
+    """
+    files = spark.read.format("binaryFile").load(f"{root}/*/*")
+    file_path = F.substring_index("path", "/", -3).alias("file_path")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
+    unread = listed.select("path", file_path).join(files.select(file_path), "file_path", "left_anti")
+    times = [(row.path, Folder(spark, row.path).modified_at()) for row in unread.collect()]
+    empty = spark.createDataFrame(times, "path string, at bigint").select(file_path, F.timestamp_millis("at"), F.lit(b""))
     return (
-        spark.read.format("binaryFile")
-        .load(f"{root}/*/*")
-        .select(
-            F.substring_index("path", "/", -3).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
+        files.select(file_path, "modificationTime", "content")
+        .union(empty)
+        .selectExpr("file_path", "CAST(modificationTime AS timestamp_ntz) AS modified_at", "content AS file_bytes")
     )
 
 
@@ -107,10 +116,18 @@ def snapshot_files(share: DataFrame) -> DataFrame:
 
 
 def snapshot_records(share: DataFrame, run_dates: list[int]) -> DataFrame:
-    """The anomalies in the snapshots of the given dates. ``run_date`` comes from the file name."""
+    """The anomalies in the snapshots of the given dates. ``run_date`` comes from the file name.
+
+    A damaged record is an error, since the history would keep it as nulls for good.
+    """
     stored = {name: kind for name, kind in ANOMALY_HISTORY.items() if name != "run_date"}
-    files = snapshot_files(share).where(F.col("run_date").isin(run_dates))
-    return text_records(files, list(stored)).select(
-        *(F.col(name).try_cast(kind) for name, kind in stored.items()),
-        snapshot_date(F.col("file_path")).alias("run_date"),
-    )
+    is_wanted = " OR ".join(f"endswith(file_path, '_{run_date:08d}.csv')" for run_date in run_dates)
+    records = text_records(snapshot_files(share).where(is_wanted or "FALSE"), list(stored))
+
+    def typed(name: str, kind: str) -> Column:
+        value = F.col(name).try_cast(kind)
+        is_damaged = F.isnotnull("problem") | (F.isnotnull(name) & value.isNull())
+        error = F.raise_error(F.format_string("record %d of %s is damaged", "record_no", "file_path"))
+        return F.when(is_damaged, error).otherwise(value).alias(name)
+
+    return records.select(*map(typed, stored, stored.values()), snapshot_date(F.col("file_path")).alias("run_date"))
