@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from enum import StrEnum
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from crossfoot.functions.evaluation import let
@@ -18,8 +18,6 @@ MONEY = "decimal(22,4)"
 TOTAL = "decimal(38,4)"
 WHOLE_TOTAL = "decimal(38,0)"
 RATE = "decimal(15,12)"
-# Money times a rate has 16 places. Three spare digits let Spark add such totals without dropping any.
-DOLLARS = "decimal(35,16)"
 
 MILLION = 1_000_000
 
@@ -42,9 +40,9 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def total(amount: Column | str, data_type: str = TOTAL) -> Column:
-    """The sum over a group, in which nulls add nothing and an empty sum is 0."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(data_type)
+def total(amount: Column | str, data_type: str = TOTAL, over: WindowSpec | None = None) -> Column:
+    """The sum over a group or a window, in which nulls add nothing and an empty sum is 0."""
+    return F.coalesce(F.sum(amount) if over is None else F.sum(amount).over(over), F.lit(0)).cast(data_type)
 
 
 def round_amount(amount: Column, mode: Rounding = Rounding.HALF_AWAY) -> Column:

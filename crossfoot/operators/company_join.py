@@ -7,13 +7,14 @@ follow from the counts, so no combination is ever formed.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.functions.amounts import DOLLARS, TOTAL, WHOLE_TOTAL
+from crossfoot.functions import dollars
+from crossfoot.functions.amounts import WHOLE_TOTAL, total
 from crossfoot.operators import monthly
 from crossfoot.operators.monthly import DOLLAR_FEEDS, NATIVE_FEEDS, PAIR
 from crossfoot.operators.net import exceeds
@@ -30,14 +31,14 @@ def _item_count(feed: str) -> Column:
     return F.sum(F.when(is_feed(feed), 1 if feed == AFFILIATE else F.col("row_count")))
 
 
-def _fan_out(parts: DataFrame, feeds: Sequence[str], data_type: str) -> DataFrame:
+def _fan_out(parts: DataFrame, feeds: Sequence[str], summed: Callable[..., Column]) -> DataFrame:
     """For each reported month of a company's ``lead`` feed, what each feed brings and how often.
 
     The lead feed brings the items of that month and every other feed all of its items: their sum is
     ``<feed>_total``. Each occurs ``<feed>_repeats`` times, once per choice of items from the others.
     """
     counts = (_item_count(feed).alias(f"{feed}_items") for feed in feeds)
-    months = monthly.side_by_side(parts.where(F.isnotnull("company_code")), feeds, data_type, *counts)
+    months = monthly.table_totals(parts.where(F.isnotnull("company_code")), feeds, summed, *counts)
 
     company = Window.partitionBy("company_code")
     candidates = (feed for feed in _MONTH_PRIORITY if feed in feeds)
@@ -45,7 +46,8 @@ def _fan_out(parts: DataFrame, feeds: Sequence[str], data_type: str) -> DataFram
 
     def brought(feed: str, measure: str) -> Column:
         name = f"{feed}_{measure}"
-        return F.when(F.col("lead") == feed, F.col(name)).otherwise(F.sum(name).over(company))
+        everything = summed(F.col(name), over=company) if measure == "total" else F.sum(name).over(company)
+        return F.when(F.col("lead") == feed, F.col(name)).otherwise(everything)
 
     def repeats(feed: str) -> Column:
         others = (F.coalesce(f"{other}_items", F.lit(1)).cast(WHOLE_TOTAL) for other in feeds if other != feed)
@@ -60,34 +62,26 @@ def _fan_out(parts: DataFrame, feeds: Sequence[str], data_type: str) -> DataFram
     )
 
 
-def _multiplied(fanned: DataFrame, feeds: Sequence[str], data_type: str) -> DataFrame:
-    totals = {f"{feed}_total": F.col(f"{feed}_total").cast(data_type) * F.col(f"{feed}_repeats") for feed in feeds}
-    return monthly.with_difference(fanned.withColumns(totals), feeds, data_type)
+def _multiplied(fanned: DataFrame, feeds: Sequence[str], times: Callable[[Column, Column], Column]) -> DataFrame:
+    return fanned.withColumns({f"{feed}_total": times(F.col(f"{feed}_total"), F.col(f"{feed}_repeats")) for feed in feeds})
 
 
 def native_totals(rows: DataFrame, year: int, threshold: float) -> DataFrame:
     """The unconverted check with feeds matched on company alone."""
-    fanned = _fan_out(monthly.settle(monthly.native_parts(rows, year)), NATIVE_FEEDS, TOTAL)
-    return _multiplied(fanned, NATIVE_FEEDS, TOTAL).select(
+    fanned = _fan_out(monthly.settle(monthly.native_parts(rows, year)), NATIVE_FEEDS, total)
+    return monthly.with_difference(_multiplied(fanned, NATIVE_FEEDS, operator.mul)).select(
         *PAIR, *monthly.total_columns(NATIVE_FEEDS), exceeds(threshold).alias("flagged")
     )
 
 
 def dollar_totals(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: int, threshold: float) -> DataFrame:
     """The dollar check with feeds matched on company alone. It keeps only the direct feed's months."""
-    fanned = _fan_out(monthly.dollar_parts(rows, aliases, rates, year), DOLLAR_FEEDS, DOLLARS)
-
-    # A wide decimal product keeps six places, so dollars are shifted by ten to keep all sixteen. Past
-    # 10^22 dollars the exact difference is null, and the one in doubles takes over.
-    shift = 10**10
-    repeated = (F.try_multiply(F.col(f"{feed}_total") * shift, f"{feed}_repeats") for feed in DOLLAR_FEEDS)
-    shifted = reduce(F.try_subtract, repeated, F.col("target_total") * shift)
-    months = fanned.where(F.col("lead") == DIRECT).withColumn("shifted", shifted)
-
-    shown = {
-        "target_total": F.col("target_total").cast("double"),
-        "difference": F.coalesce((F.round("shifted", -8) / shift).cast("double"), "difference"),
-        "flagged": F.coalesce(F.col("shifted") > round(threshold * shift), exceeds(threshold)),
-    }
-    totals = _multiplied(months, DOLLAR_FEEDS, "double").withColumns(shown)
-    return totals.select(*PAIR, *monthly.total_columns(DOLLAR_FEEDS), "flagged")
+    fanned = _fan_out(monthly.dollar_parts(rows, aliases, rates, year), DOLLAR_FEEDS, dollars.total)
+    totals = _multiplied(fanned.where(F.col("lead") == DIRECT), DOLLAR_FEEDS, dollars.times)
+    *sums, difference = monthly.total_columns(DOLLAR_FEEDS)
+    return monthly.with_dollar_difference(totals).select(
+        *PAIR,
+        *(dollars.as_double(F.col(name)).alias(name) for name in sums),
+        dollars.as_double(F.col(difference), places=2).alias(difference),
+        monthly.exceeds_dollars(threshold).alias("flagged"),
+    )

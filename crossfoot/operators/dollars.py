@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.functions import dollars
 from crossfoot.functions.amounts import in_millions, quotient, total
 from crossfoot.functions.bits import bit_of, block_of
 from crossfoot.functions.jalali import leading_digits
@@ -105,15 +106,21 @@ def rollup(lines: DataFrame) -> DataFrame:
 
 def carried_rate_totals(rows: DataFrame, aliases: DataFrame, rates: DataFrame) -> DataFrame:
     """Dollars per company and month, where a month without a rate borrows the last earlier one."""
-    lines = with_currency_code(export_lines(rows).where(F.isnotnull("main_date")), aliases)
+    sums = (
+        export_lines(rows)
+        .where(F.isnotnull("main_date"))
+        .groupBy("company_code", "year_month", "feed", "currency_label")
+        .agg(F.sum("real_amount").alias("real_amount"), F.count("*").alias("lines"))
+    )
+    rated = with_carried_rate(with_currency_code(sums, aliases), rates)
     return (
-        with_carried_rate(lines, rates)
+        rated.withColumn("amount", dollars.converted(F.col("real_amount"), F.col("usd_rate")))
         .groupBy("company_code", "year_month")
         .agg(
-            _dollar_total(to_usd()).alias("usd_total"),
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("rate_month") < F.col("year_month")).alias("carried_lines"),
-            F.count_if(F.isnull("usd_rate")).alias("unrated_lines"),
+            dollars.as_double(dollars.total(F.col("amount"))).alias("usd_total"),
+            total("lines", "bigint").alias("line_count"),
+            total(F.when(F.col("rate_month") < F.col("year_month"), F.col("lines")), "bigint").alias("carried_lines"),
+            total(F.when(F.isnull("usd_rate"), F.col("lines")), "bigint").alias("unrated_lines"),
         )
     )
 

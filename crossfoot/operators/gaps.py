@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossfoot.functions import dollars
 from crossfoot.functions.amounts import TOTAL, WHOLE_TOTAL, add_up, ratio, total
 from crossfoot.functions.jalali import is_real_month, month_index
-from crossfoot.operators.monthly import PAIR, is_compared
+from crossfoot.operators.monthly import PAIR, exceeds_dollars, is_compared
 from crossfoot.operators.net import exceeds, with_company_name
 from crossfoot.sources.feeds import DASHBOARD, FEEDS, is_feed
 
@@ -29,17 +30,18 @@ def largest_per_month(totals: DataFrame, companies: DataFrame, threshold: float,
 
     The rank filter lets every task keep only its own ``top`` rows of a month before the shuffle.
     """
-    flagged = totals.where(is_compared() & exceeds(threshold) & F.isnotnull("year_month"))
+    flagged = totals.where(is_compared() & exceeds_dollars(threshold) & F.isnotnull("year_month"))
     by_size = Window.partitionBy("year_month").orderBy(F.desc("difference"), "company_code")
     largest = flagged.withColumn("gap_rank", F.row_number().over(by_size)).where(F.col("gap_rank") <= top)
-    month_totals = flagged.groupBy("year_month").agg(F.sum("difference").alias("month_total"))
+    month_totals = flagged.groupBy("year_month").agg(dollars.total(F.col("difference")).alias("month_total"))
+    difference = dollars.as_double(F.col("difference"))
     return with_company_name(largest.join(month_totals, "year_month"), companies).select(
         "year_month",
         "gap_rank",
         "company_code",
         "company_name",
-        F.col("difference").cast("double"),
-        ratio(F.col("difference"), F.col("month_total")).alias("gap_share"),
+        difference.alias("difference"),
+        ratio(difference, dollars.as_double(F.col("month_total"))).alias("gap_share"),
     )
 
 

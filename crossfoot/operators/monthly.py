@@ -5,16 +5,17 @@ rounded; this happens before the shuffle, so a company with a third of all rows
 its parts. The parts of all tables then meet in one aggregation per company and month.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.amounts import DOLLARS, TOTAL, Rounding, add_up, round_amount, total
+from crossfoot.functions import dollars
+from crossfoot.functions.amounts import TOTAL, Rounding, add_up, round_amount, total
 from crossfoot.functions.jalali import from_year
 from crossfoot.functions.text import strip_label
-from crossfoot.operators.currency import direct_defaults_to_rial, to_usd, with_currency_code, with_rate
+from crossfoot.operators.currency import direct_defaults_to_rial, with_currency_code, with_rate
 from crossfoot.operators.lines import RETURN, SALE, is_export, signed
 from crossfoot.operators.net import exceeds
 from crossfoot.sources.feeds import AFFILIATE, DIRECT, LEDGER, MANUAL, REPORT, is_feed
@@ -96,57 +97,76 @@ def settle(parts: DataFrame) -> DataFrame:
     )
 
 
-def dollar_rows(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: int) -> DataFrame:
-    """The rows that the dollar check counts, with their unsigned ``amount`` in dollars.
+def dollar_parts(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: int, *further_keys: str) -> DataFrame:
+    """The signed ``amount``, in exact dollars, and the ``row_count`` of every part that has one rate.
 
-    Feeds are converted at the official rate of their month, the report at the rate that it states.
+    Rows are summed first and the sums converted: a feed's by label, at the official rate of their month, and
+    the report's by the rate that it states.
     """
     kept = F.when(is_feed(DIRECT), F.isnotnull("real_amount")).otherwise(is_feed(REPORT) | is_export())
-    rated = with_rate(with_currency_code(rows.where(_in_period(year) & kept), aliases), rates)
-    return rated.withColumn("amount", F.when(is_feed(REPORT), to_usd("reported_rate")).otherwise(to_usd()))
+    counted = rows.where(_in_period(year) & kept)
 
+    def summed(chosen: Column, key: Column | str) -> DataFrame:
+        measures = F.sum(signed(F.col("real_amount"))).alias("amount"), F.count("*").alias("row_count")
+        return counted.where(chosen).groupBy(*PAIR, "feed", key, *further_keys).agg(*measures)
 
-def dollar_parts(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: int) -> DataFrame:
-    """The exact dollar ``amount`` and the ``row_count`` of each company, month and table."""
-    return (
-        dollar_rows(rows, aliases, rates, year)
-        .groupBy(*PAIR, "feed")
-        .agg(F.sum(signed(F.col("amount"))).alias("amount"), F.count("*").alias("row_count"))
-    )
+    feeds = with_rate(with_currency_code(summed(~is_feed(REPORT), "currency_label"), aliases), rates)
+    report = summed(is_feed(REPORT), F.col("reported_rate").alias("usd_rate"))
+    parts = report.unionByName(feeds.select(report.columns))
+    return parts.withColumn("amount", dollars.converted(F.col("amount"), F.col("usd_rate"))).drop("usd_rate")
 
 
-def with_difference(totals: DataFrame, feeds: Sequence[str], data_type: str) -> DataFrame:
+def with_difference(totals: DataFrame) -> DataFrame:
     """Add the feeds' ``source_total`` and the ``difference`` by which the report exceeds it."""
-    source = add_up(F.col(f"{feed}_total") for feed in feeds).cast(data_type)
-    difference = (F.col("target_total") - F.col("source_total")).cast(data_type)
+    source = add_up(F.col(f"{feed}_total") for feed in NATIVE_FEEDS).cast(TOTAL)
+    difference = (F.col("target_total") - F.col("source_total")).cast(TOTAL)
     return totals.withColumn("source_total", source).withColumn("difference", difference)
 
 
-def side_by_side(
-    parts: DataFrame, feeds: Sequence[str], data_type: str, *measures: Column, keys: Sequence[str] = PAIR
+def with_dollar_difference(totals: DataFrame) -> DataFrame:
+    """:func:`with_difference` for totals in exact dollars."""
+    sourced = totals.withColumn("source_total", dollars.balance(F.col(f"{feed}_total") for feed in DOLLAR_FEEDS))
+    return sourced.withColumn("difference", dollars.balance([F.col("target_total")], [F.col("source_total")]))
+
+
+def table_totals(
+    parts: DataFrame,
+    feeds: Sequence[str],
+    summed: Callable[[Column], Column],
+    *measures: Column,
+    keys: Sequence[str] = PAIR,
 ) -> DataFrame:
-    """One row per company and month with every table's total, 0 if absent, and their difference.
+    """One row per company and month with every table's ``summed`` amount.
 
     ``in_feeds`` and ``in_report`` tell which sides have any row.
     """
     names = {feed: f"{feed}_total" for feed in feeds} | {REPORT: "target_total"}
-    totals = parts.groupBy(*keys).agg(
-        *(total(F.when(is_feed(table), F.col("amount")), data_type).alias(name) for table, name in names.items()),
+    return parts.groupBy(*keys).agg(
+        *(summed(F.when(is_feed(table), F.col("amount"))).alias(name) for table, name in names.items()),
         F.bool_or(~is_feed(REPORT)).alias("in_feeds"),
         F.bool_or(is_feed(REPORT)).alias("in_report"),
         *measures,
     )
-    return with_difference(totals, feeds, data_type)
+
+
+def side_by_side(parts: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The :func:`table_totals` of settled parts, 0 for an absent table, and their difference."""
+    return with_difference(table_totals(parts, NATIVE_FEEDS, total, keys=keys))
 
 
 def native_totals(rows: DataFrame, year: int) -> DataFrame:
     """Report and feeds side by side, with unlike currencies added up as they stand."""
-    return side_by_side(settle(native_parts(rows, year)), NATIVE_FEEDS, TOTAL)
+    return side_by_side(settle(native_parts(rows, year)))
 
 
 def dollar_totals(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: int) -> DataFrame:
     """Report and feeds side by side, in exact dollars."""
-    return side_by_side(dollar_parts(rows, aliases, rates, year), DOLLAR_FEEDS, DOLLARS)
+    return with_dollar_difference(table_totals(dollar_parts(rows, aliases, rates, year), DOLLAR_FEEDS, dollars.total))
+
+
+def exceeds_dollars(threshold: float) -> Column:
+    """Whether the exact ``difference`` in dollars is greater than the threshold."""
+    return F.col("difference") > dollars.constant(threshold)
 
 
 def is_compared() -> Column:
@@ -161,8 +181,8 @@ def native_anomalies(totals: DataFrame, threshold: float, keys: Sequence[str] =
 
 def dollar_anomalies(totals: DataFrame, threshold: float) -> DataFrame:
     """The compared months of :func:`dollar_totals` whose exact difference exceeds the threshold."""
-    amounts = (f"CAST({name} AS double)" for name in total_columns(DOLLAR_FEEDS))
-    return totals.where(is_compared() & exceeds(threshold)).selectExpr(*PAIR, *amounts)
+    amounts = (dollars.as_double(F.col(name)).alias(name) for name in total_columns(DOLLAR_FEEDS))
+    return totals.where(is_compared() & exceeds_dollars(threshold)).select(*PAIR, *amounts)
 
 
 def as_history_rows(anomalies: DataFrame, run_date: Column | int) -> DataFrame:
@@ -189,7 +209,7 @@ def past_anomalies(rows: DataFrame, runs: Mapping[int, date], year: int, thresho
         .agg(F.sum("amount").alias("amount"))
     )
     keys = [*PAIR, "run_date"]
-    totals = side_by_side(settle(parts), NATIVE_FEEDS, TOTAL, keys=keys)
+    totals = side_by_side(settle(parts), keys)
     return as_history_rows(native_anomalies(totals, threshold, keys), F.col("run_date"))
 
 
@@ -202,22 +222,30 @@ def direct_currency_totals(parts: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def pivot_invoice_types(amounts: DataFrame, exact_type: str, shown_type: str) -> DataFrame:
-    """Sales, returns and their net per company and month. The columns are fixed, whatever types occur."""
-    sales, returns = (
-        total(F.when(F.col("invoice_type") == kind, F.col("amount")), exact_type) for kind in (SALE, RETURN)
-    )
-    columns = {"sales_total": sales, "returns_total": returns, "net_total": sales - returns}
-    return (
-        amounts.where(F.isnotnull("company_code"))
-        .groupBy(PAIR)
-        .agg(*(amount.cast(shown_type).alias(name) for name, amount in columns.items()))
-    )
+def pivot_invoice_types(amounts: DataFrame, summed: Callable[[Column], Column]) -> DataFrame:
+    """The ``summed`` ``sales`` and ``returns`` per company and month. The columns are fixed, whatever types occur."""
+    sales, returns = (summed(F.when(F.col("invoice_type") == kind, F.col("amount"))) for kind in (SALE, RETURN))
+    return amounts.where(F.isnotnull("company_code")).groupBy(PAIR).agg(sales.alias("sales"), returns.alias("returns"))
 
 
 def native_pivot(parts: DataFrame) -> DataFrame:
-    """:func:`pivot_invoice_types` over the direct feed's truncated parts."""
-    return pivot_invoice_types(parts.withColumn("amount", _rounded_part()), TOTAL, "bigint")
+    """Sales, returns and their net from the direct feed's truncated parts."""
+    sales, returns = F.col("sales"), F.col("returns")
+    columns = {"sales_total": sales, "returns_total": returns, "net_total": sales - returns}
+    pivot = pivot_invoice_types(parts.withColumn("amount", _rounded_part()), total)
+    return pivot.select(*PAIR, *(amount.cast("bigint").alias(name) for name, amount in columns.items()))
+
+
+def dollar_pivot(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: int) -> DataFrame:
+    """Sales, returns and their net in dollars. The parts are signed, so returns are turned back."""
+    sales, returns = F.col("sales"), F.col("returns")
+    columns = {
+        "sales_total": sales,
+        "returns_total": dollars.balance([], [returns]),
+        "net_total": dollars.balance([sales, returns]),
+    }
+    pivot = pivot_invoice_types(dollar_parts(rows, aliases, rates, year, "invoice_type"), dollars.total)
+    return pivot.select(*PAIR, *(dollars.as_double(amount).alias(name) for name, amount in columns.items()))
 
 
 def affiliate_days(parts: DataFrame, aliases: DataFrame, rates: DataFrame) -> DataFrame:

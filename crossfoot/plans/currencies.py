@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.folders import job_folder
-from crossfoot.functions.amounts import DOLLARS
 from crossfoot.operators import currency, dollars, labels, monthly
 from crossfoot.operators.joins import require_unique
 from crossfoot.plans.defaults import LAST_MONTH, PREVIOUS_YEAR, YEAR
@@ -38,15 +37,14 @@ def rated_export_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_export_sales(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """The ``top`` sales that weigh most in the dollar total: the first place to look for a mistyped amount."""
-    return rated_export_sales(spark, data_dir).orderBy(F.desc("usd_amount"), "line_id").limit(top)
+    """The ``top`` sales that weigh most in the dollar total, of either sign: where a mistyped amount shows first."""
+    return rated_export_sales(spark, data_dir).orderBy(F.abs("usd_amount").desc(), "line_id").limit(top)
 
 
 def direct_usd_pivot(spark: SparkSession, data_dir: str, *, year: int = PREVIOUS_YEAR) -> DataFrame:
     """The direct feed's sales, returns and net per company month in dollars, as the dollar check counts them."""
     tables = Tables(spark, data_dir)
-    amounts = monthly.dollar_rows(tables.rows(DIRECT), tables.aliases, tables.rates, year)
-    return monthly.pivot_invoice_types(amounts, DOLLARS, "double")
+    return monthly.dollar_pivot(tables.rows(DIRECT), tables.aliases, tables.rates, year)
 
 
 def file_feeds_in_usd(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:

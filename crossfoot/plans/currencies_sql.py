@@ -26,7 +26,7 @@ SELECT line_id, main_date, year_month, currency_label, currency_name, real_amoun
 FROM sales JOIN names USING (currency_code)
 """
 
-LARGEST_EXPORT_SALES = f"{RATED_EXPORT_SALES} ORDER BY usd DESC NULLS LAST, line_id LIMIT 10"
+LARGEST_EXPORT_SALES = f"{RATED_EXPORT_SALES} ORDER BY abs(usd) DESC NULLS LAST, line_id LIMIT 10"
 
 DIRECT_USD_PIVOT = f"""
 WITH {DOLLAR_MONTHS}
