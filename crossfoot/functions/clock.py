@@ -1,32 +1,17 @@
 """Arithmetic on local clock times. None of it depends on the session's time zone."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def seconds(count: int) -> Column:
     """An interval that can be added to a time."""
     return F.expr(f"INTERVAL {count:d} SECONDS")
 
 
-def to_microseconds(moment: datetime) -> int:
-    """A local time as the microseconds that its clock has counted since 1970."""
-    return (moment - _EPOCH) // _MICROSECOND
-
-
-def from_microseconds(count: int) -> Column:
-    """The inverse of :func:`to_microseconds`, as a constant that a scan can filter by."""
-    return F.lit((_EPOCH + count * _MICROSECOND).isoformat()).cast("timestamp_ntz")
-
-
 def time_slot(moment: Column, length: int) -> Column:
     """Number the consecutive slots of ``length`` seconds into which times fall."""
     elapsed = (moment - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")

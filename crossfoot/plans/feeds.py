@@ -1,17 +1,17 @@
 """The feeds as the checks see them: conformed lines, and the totals that go into each comparison."""
 
-from datetime import date, datetime, time
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.folders import job_folder, materialise
-from crossfoot.functions.clock import from_microseconds, to_microseconds
 from crossfoot.operators import monthly, net, totals
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.plans.defaults import YEAR
 from crossfoot.sinks.files import replace_csv, replace_table
-from crossfoot.sinks.tables import KeyedTable
+from crossfoot.sinks.tables import BatchTable, KeyedTable
 from crossfoot.sources.feeds import AFFILIATE, DIRECT, FEEDS
 from crossfoot.sources.tables import Tables
 
@@ -32,26 +32,42 @@ def upsert_monthly_totals(
     """Keep ``monthly_totals`` current by merging each day's newly loaded lines into their own months.
 
     On first use the table is built from the lines loaded before ``merge_from``; every later load day is
-    one batch. A batch is numbered by the load time of its last line, so the next run takes exactly the
-    lines that were loaded since, also within the same day.
+    one batch. Each batch also stores how many lines of each load day are merged. If a merged day has gained lines,
+    as when a copy is delivered again under its old load time, the totals that it has lines in are counted afresh.
     """
     lines = export_lines(Tables(spark, data_dir).rows(*FEEDS))
-    loads = totals.as_totals(lines).withColumn("last_loaded_at", F.col("loaded_at"))
-    table = KeyedTable(job_folder(spark, output_dir) / "monthly_totals", _MONTHLY_TOTALS, list(_TOTALS_KEY))
-    last_load = F.max("last_loaded_at").alias("last_loaded_at")
+    load_day = F.col("loaded_at").cast("date")
+    loads = totals.as_totals(lines).withColumns({"last_loaded_at": F.col("loaded_at"), "load_day": load_day})
+    folder, key = job_folder(spark, output_dir) / "monthly_totals", list(_TOTALS_KEY)
+    table = KeyedTable(folder, _MONTHLY_TOTALS, key, "year_month")
+    tallies = BatchTable(folder / "merged_days", {"load_day": "date", "count": "bigint"})
 
-    def added_up(rows: DataFrame, *further_keys: Column) -> DataFrame:
-        return totals.add_totals(rows, [*_TOTALS_KEY, *further_keys], last_load)
+    def added_up(rows: DataFrame, *further_keys: str) -> DataFrame:
+        return totals.add_totals(rows, [*key, *further_keys], F.max("last_loaded_at").alias("last_loaded_at"))
 
+    def loaded_before(day: date) -> Column:
+        return F.isnull("loaded_at") | (F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+
+    def merge(rows: DataFrame, until: date) -> None:
+        """A tally counts only once the totals of its number are stored, so a stop between the two is harmless."""
+        batch = max(tallies.batches(), default=-1) + 1
+        tallies.append(counts.where(F.isnull("load_day") | (F.col("load_day") < until)), batch)
+        table.upsert(rows, batch)
+
+    counts = materialise(loads.groupBy("load_day").count())
     if table.last_batch() is None:
-        first_batch = to_microseconds(datetime.combine(merge_from, time.min)) - 1
-        table.upsert(added_up(loads.where(F.col("loaded_at") <= from_microseconds(first_batch))), first_batch)
-
-    later = loads.where(F.col("loaded_at") > from_microseconds(table.last_batch()))
-    pending = materialise(added_up(later, F.col("loaded_at").cast("date").alias("load_day")))
-    for load_day, loaded_until in sorted(pending.groupBy("load_day").agg(last_load).collect()):
-        batch = pending.where(F.col("load_day") == load_day).drop("load_day")
-        table.upsert(added_up(table.read_matching(batch).unionByName(batch)), to_microseconds(loaded_until))
+        merge(added_up(loads.where(loaded_before(merge_from))), merge_from)
+    present, merged = dict(counts.collect()), dict(tallies.read([table.last_batch()]).collect())
+    until = max((day + timedelta(days=1) for day in merged if day), default=merge_from)
+
+    if grown := [day for day, count in present.items() if (not day or day < until) and count != merged.get(day)]:
+        touched = loads.where(load_day.isNull() | load_day.isin(grown)).select(key).distinct()
+        merge(added_up(lookup(loads.where(loaded_before(until)), touched, key, "left_semi")), until)
+
+    pending = materialise(added_up(loads.where(~loaded_before(until)), "load_day"))
+    for day in sorted(day for day in present if day and day >= until):
+        arrived = pending.where(F.col("load_day") == day).drop("load_day")
+        merge(added_up(table.read_matching(arrived).unionByName(arrived)), day + timedelta(days=1))
     return table.read()
 
 

@@ -3,7 +3,8 @@
 A table has one writer at a time. Readers may come at any moment, since stored files never change.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,47 +15,79 @@ from crossfoot.operators.joins import lookup
 from crossfoot.sources.schemas import Schema, ddl
 
 _BATCH_PREFIX = "batch="
+_PART = "part"
+_RANGES = 256
+
+type Pieces = Mapping[int, Sequence[int]]
+
+
+def by_range(column: str, bits: int) -> Column:
+    """A partitioning into ranges of ``2 ** bits`` numbers, which wrap around so that sparse ids make no more of them."""
+    return F.pmod(F.shiftright(column, bits), F.lit(_RANGES))
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one partition, ``batch=<number>``, for each append."""
+    """An append-only table with one folder, ``batch=<number>``, for each append.
+
+    With ``partition_by``, an integer column, each batch has a *piece* for every value that occurs in it.
+    """
 
     folder: Folder
     schema: Schema
+    partition_by: str | None = None
+
+    def _batch(self, number: int) -> Folder:
+        return self.folder / f"{_BATCH_PREFIX}{number}"
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, in order."""
         names = (name for name in self.folder.names() if name.startswith(_BATCH_PREFIX))
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
-    def append(self, rows: DataFrame, batch: int) -> bool:
+    def pieces(self) -> dict[int, list[int]]:
+        """For each partition but the null one, the batches that have a piece of it, in order. No file is opened."""
+        found = defaultdict(list)
+        for names in self.folder.matches(f"{_BATCH_PREFIX}*/{self.partition_by}=*"):
+            batch, part = (name.partition("=")[2] for name in names)
+            if part.removeprefix("-").isdecimal():
+                found[int(part)].append(int(batch))
+        return {part: sorted(batches) for part, batches in found.items()}
+
+    def append(self, rows: DataFrame, batch: int, parts: Collection[int] = ()) -> bool:
         """Store ``rows`` as the given batch unless that batch is already stored, and tell whether it was new.
 
         The rows are computed either way: a stream that repeats a batch after a stop saves its state
-        only while the batch is being read.
+        only while the batch is being read. Each of ``parts`` gets a piece even if it has no rows.
         """
-        name = f"{_BATCH_PREFIX}{batch}"
+        rows, name = rows.select(*self.schema), f"{_BATCH_PREFIX}{batch}"
+        column = self.partition_by
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
         with self.folder.staging() as staged:
-            rows.select(*self.schema).write.parquet(staged.path)
+            writer.parquet(staged.path)
+            for part in parts:
+                (staged / f"{column}={part}").create()
             is_new = not (self.folder / name).exists()
             if is_new:
                 self.folder.publish(staged, name)
         return is_new
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with the column ``batch``."""
-        spark, schema = self.folder.spark, ddl({**self.schema, "batch": "bigint"})
-        if not batches:
-            return spark.createDataFrame([], schema).limit(0)
-        paths = ((self.folder / f"{_BATCH_PREFIX}{batch}").path for batch in batches)
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        spark, schema = self.folder.spark, {**self.schema, "batch": "bigint"}
+        if not paths:
+            return spark.createDataFrame([], ddl(schema)).limit(0)
+        return spark.read.schema(ddl(schema)).option("basePath", self.folder.path).parquet(*paths).select(*schema)
+
+    def read_pieces(self, pieces: Pieces) -> DataFrame:
+        """The rows of some of the :meth:`pieces`, with the column ``batch``. No other piece is even listed."""
+        names = ((batch, f"{self.partition_by}={part}") for part, batches in pieces.items() for batch in batches)
+        return self._read([(self._batch(batch) / name).path for batch, name in names])
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         if batches is None and self.folder.exists():
-            return self.folder.spark.read.schema(ddl(self.schema)).parquet(self.folder.path).drop("batch")
-        return self.read_numbered(batches or []).drop("batch")
+            return self._read([self.folder.path]).drop("batch")
+        return self._read([self._batch(batch).path for batch in batches or []]).drop("batch")
 
     def set_aside_before(self, first_kept: int) -> None:
         """Take the batches before ``first_kept`` out of the table."""
@@ -62,19 +95,41 @@ class BatchTable:
             if batch < first_kept:
                 self.folder.set_aside(f"{_BATCH_PREFIX}{batch}")
 
+    def set_aside_pieces(self, first_kept: Mapping[int, int]) -> None:
+        """Take the pieces before a batch of its own out of each given partition. A batch goes with its last piece."""
+        is_old = defaultdict(dict)
+        for part, batches in self.pieces().items():
+            for batch in batches:
+                is_old[batch][part] = batch < first_kept.get(part, batch)
+        for batch, parts in is_old.items():
+            if all(parts.values()):
+                self.folder.set_aside(f"{_BATCH_PREFIX}{batch}")
+            else:
+                for part in filter(parts.get, parts):
+                    self.folder.set_aside(f"{_BATCH_PREFIX}{batch}/{self.partition_by}={part}")
+
 
 class KeyedTable:
     """A table with one current row per key, changed by upserts and deletes. Null is a key like any other.
 
-    A batch stores only the rows that it changes, so writing it costs what the batch costs and not what
-    the table costs. Reading lays the changes over the last full copy; after ``compact_after`` batches
-    of changes a new full copy is written.
+    ``partition`` maps a row to one of a few hundred integers, such as its month, and must never change for a key.
+    A batch stores only the rows that it changes, and reading lays the changes over a partition's last full copy.
+    A partition gets a new copy once ``compact_after`` batches have changed it. So a batch reads and rewrites
+    only the partitions that it touches.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], compact_after: int = 16):
-        self._keys = list(keys)
-        self._copies = BatchTable(folder / "full", schema)
-        self._changes = BatchTable(folder / "changes", {**schema, "deleted": "boolean"})
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        keys: Sequence[str],
+        partition: Column | str | None = None,
+        compact_after: int = 16,
+    ):
+        self._columns, self._keys = list(schema), list(keys)
+        self._part = (F.lit(0) if partition is None else F.zeroifnull(partition)).cast("bigint")
+        self._copies = BatchTable(folder / "full", {**schema, _PART: "bigint"}, _PART)
+        self._changes = BatchTable(folder / "changes", {**schema, "deleted": "boolean", _PART: "bigint"}, _PART)
         self._compact_after = compact_after
 
     def last_batch(self) -> int | None:
@@ -84,44 +139,63 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int, delete: Column | None = None) -> None:
         """Insert or update one row per key, or remove the keys whose row meets ``delete``.
 
-        Batch numbers must rise. A batch that is offered again changes nothing.
+        Batch numbers must rise. A batch that is offered again is computed, and changes nothing.
         """
-        changes = rows.withColumn("deleted", F.lit(False) if delete is None else delete.eqNullSafe(True))
-        copies = self._copies.batches()
-        if not copies or batch == copies[0]:
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        changes = rows.withColumns({"deleted": deleted, _PART: self._part})
+        if (last := self.last_batch()) is None:
             self._copies.append(changes.where(~F.col("deleted")), batch)
-            return
-        self._changes.append(changes, batch)
-        if len(self._batches_since(copies[-1])) >= self._compact_after:
-            self._copies.append(self.read(), self.last_batch())
+        elif batch <= last:
+            changes.write.format("noop").mode("append").save()
+        else:
+            self._changes.append(changes, batch)
+            self._compact(batch)
+
+    def _compact(self, batch: int) -> None:
+        copies, changes = self._current()
+        if due := [part for part, batches in changes.items() if len(batches) >= self._compact_after]:
+            self._copies.append(self.read(due).withColumn(_PART, self._part), batch, due)
             # The copy before the new one stays, with its changes, for readers that are still at work.
-            self._copies.set_aside_before(copies[-1])
-            self._changes.set_aside_before(copies[-1])
-
-    def _batches_since(self, copy: int) -> list[int]:
-        return [batch for batch in self._changes.batches() if batch > copy]
-
-    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows that the filter ``keep`` lets through. It thins the full copy before any shuffle."""
-        last_copy = self._copies.batches()[-1:]
-        full = keep(self._copies.read(last_copy))
-        batches = self._batches_since(*last_copy) if last_copy else []
-        if not batches:
+            for table in (self._copies, self._changes):
+                table.set_aside_pieces({part: copies[part][0] for part in due if part in copies})
+
+    def _current(self, parts: Collection[int] | None = None) -> tuple[Pieces, Pieces]:
+        """The last copy of each of the partitions, and the changes since."""
+        copies = {part: batches[-1:] for part, batches in self._copies.pieces().items() if parts is None or part in parts}
+        changes = {
+            part: [batch for batch in batches if [batch] > copies.get(part, [])]
+            for part, batches in self._changes.pieces().items()
+            if parts is None or part in parts
+        }
+        return copies, changes
+
+    def read(
+        self, parts: Collection[int] | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of some or all partitions. The filter ``keep`` thins the copies before any shuffle."""
+        copies, since = self._current(parts)
+        full = keep(self._copies.read_pieces(copies).select(*self._columns))
+        if not any(since.values()):
             return full
-        changes = latest = self._changes.read_numbered(batches)
-        if len(batches) > 1:
+        changes = latest = self._changes.read_pieces(since)
+        if max(map(len, since.values())) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             latest = changes.withColumn("age", age).where(F.col("age") == 1)
         untouched = lookup(full, changes.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(keep(latest.where(~F.col("deleted")).select(*full.columns)))
+        return untouched.unionByName(keep(latest.where(~F.col("deleted")).select(*self._columns)))
+
+    def read_around(self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """:meth:`read` for the partitions to which any of ``rows`` belongs."""
+        return self.read(rows.agg(F.collect_set(self._part)).first()[0], keep)
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with any of ``rows`` in the key, or in the given ``columns``."""
+        """The current rows that agree with any of ``rows`` in the key, or in ``columns`` that decide the partition."""
         columns = columns or self._keys
-        return self.read(lambda stored: lookup(stored, rows.select(*columns).distinct(), columns, "left_semi"))
+        wanted = rows.select(*columns).distinct()
+        return self.read_around(rows, lambda stored: lookup(stored, wanted, columns, "left_semi"))
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a stored batch inserted or updated."""
         if batch in self._changes.batches():
-            return self._changes.read([batch]).where(~F.col("deleted")).drop("deleted")
-        return self._copies.read([batch])
+            return self._changes.read([batch]).where(~F.col("deleted")).select(*self._columns)
+        return self._copies.read([batch]).select(*self._columns)

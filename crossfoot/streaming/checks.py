@@ -12,7 +12,7 @@ from crossfoot.operators import monthly, net
 from crossfoot.operators.gaps import whole_amount
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import RETURN, SALE, export_rows
-from crossfoot.sinks.tables import BatchTable, KeyedTable
+from crossfoot.sinks.tables import BatchTable, KeyedTable, by_range
 from crossfoot.sources.feeds import DASHBOARD, DIRECT, is_feed
 from crossfoot.sources.schemas import COMPANY_MONTH
 from crossfoot.streaming.job import StreamJob
@@ -32,7 +32,7 @@ class NetCheck(StreamJob):
     def __init__(self, folder: Folder, year: int, threshold: float):
         super().__init__(folder)
         self._year, self._threshold = year, threshold
-        self._companies = KeyedTable(folder / "companies", self._ROW, ["company_code"])
+        self._companies = KeyedTable(folder / "companies", self._ROW, ["company_code"], by_range("company_code", 16))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         totals = net.align(net.contributions(stream, self._year)).fillna({"dashboard_millions": 0})
@@ -64,8 +64,8 @@ class MonthlyCheck(StreamJob):
     def __init__(self, folder: Folder, year: int, threshold: float):
         super().__init__(folder)
         self._year, self._threshold = year, threshold
-        self._parts = KeyedTable(folder / "parts", self._PART, monthly.PART_KEY)
-        self._anomalies = KeyedTable(folder / "anomalies", self._ANOMALY, monthly.PAIR)
+        self._parts = KeyedTable(folder / "parts", self._PART, monthly.PART_KEY, "year_month")
+        self._anomalies = KeyedTable(folder / "anomalies", self._ANOMALY, monthly.PAIR, "year_month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         parts = monthly.native_parts(stream.where(F.isnotnull("company_code")), self._year)
@@ -74,7 +74,7 @@ class MonthlyCheck(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self._parts.upsert(batch, number)
         touched = self._parts.read_matching(self._parts.written_by(number), monthly.PAIR)
-        totals = monthly.side_by_side(monthly.settle(touched), monthly.NATIVE_FEEDS, TOTAL)
+        totals = monthly.side_by_side(monthly.settle(touched))
         self._anomalies.upsert(totals.where(monthly.is_compared()), number, delete=~net.exceeds(self._threshold))
 
     def result(self) -> DataFrame:
@@ -90,21 +90,24 @@ class OverdueLines(StreamJob):
     line that any of them confirms is confirmed by one of these two.
 
     Both sides are matched within *periods* of a few slots. That splits up a sale that is often repeated,
-    and a batch reads only the confirmations of the periods in which its lines were loaded.
+    and both tables are partitioned by *seasons* of a few periods, so a batch opens only those that it has rows in.
     """
 
     output_mode = "append"
+    rereads_batch = True
     _SLOTS_PER_PERIOD = 8
+    _PERIODS_PER_SEASON = 2
     _SALE = {"company_code": "bigint", "main_date": "int", "invoice_type": "int", "amount": "bigint"}
     _MATCH = _SALE | {"period": "bigint"}
-    _CONFIRMATION = _MATCH | {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz"}
+    _CONFIRMATION = _MATCH | {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "season": "bigint"}
     _LINE = {"line_id": "bigint", **_MATCH, "net_amount": MONEY, "loaded_at": "timestamp_ntz"}
 
     def __init__(self, folder: Folder, hours: int, as_of: date):
         super().__init__(folder)
         self._wait, self._as_of = hours * SECONDS_PER_HOUR, as_of
-        self._confirmations = BatchTable(folder / "confirmations", self._CONFIRMATION)
-        self._waiting = KeyedTable(folder / "waiting", self._LINE, ["line_id"])
+        self._season = F.floor(F.col("period") / self._PERIODS_PER_SEASON)
+        self._confirmations = BatchTable(folder / "confirmations", self._CONFIRMATION, "season")
+        self._waiting = KeyedTable(folder / "waiting", self._LINE, ["line_id"], self._season)
 
     def _period(self, moment: Column) -> Column:
         return time_slot(moment, self._SLOTS_PER_PERIOD * self._wait)
@@ -126,6 +129,7 @@ class OverdueLines(StreamJob):
             .groupBy(*self._SALE, time_slot(F.col("loaded_at"), self._wait))
             .agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"))
             .withColumn("period", F.explode(periods))
+            .withColumn("season", self._season)
         )
 
     def _checked(self, lines: DataFrame, confirmations: DataFrame, how: str) -> DataFrame:
@@ -135,12 +139,15 @@ class OverdueLines(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._confirmations.append(self._confirmations_in(batch), number)
+        pieces = self._confirmations.pieces()
 
         arrived = batch.where(is_feed(DIRECT)).drop("feed")
-        periods = arrived.agg(F.collect_set("period")).first()[0]
-        relevant = self._confirmations.read().where(F.col("period").isin(periods))
+        seasons = arrived.agg(F.collect_set(self._season)).first()[0]
+        relevant = self._confirmations.read_pieces({season: pieces.get(season, []) for season in seasons})
         unconfirmed = self._checked(arrived, relevant, "left_anti").distinct()
-        confirmed = self._checked(self._waiting.read(), self._confirmations.read([number]), "left_semi")
+
+        waiting = self._waiting.read([season for season, batches in pieces.items() if number in batches])
+        confirmed = self._checked(waiting, self._confirmations.read([number]), "left_semi")
         changes = unconfirmed.unionByName(confirmed.withColumn("confirmed", F.lit(True)), allowMissingColumns=True)
         self._waiting.upsert(changes, number, delete=F.col("confirmed"))
 

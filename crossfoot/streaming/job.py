@@ -27,6 +27,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "update"
+    # Whether ``store`` uses its batch more than once, so that it pays to keep it.
+    rereads_batch = False
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -43,6 +45,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def _store_kept(self, batch: DataFrame, number: int) -> None:
+        try:
+            self.store(batch.persist(), number)
+        finally:
+            batch.unpersist()
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger, for example ``processingTime="5 minutes"``."""
         spark = self.folder.spark
@@ -50,7 +58,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_kept if self.rereads_batch else self.store)
             .trigger(**trigger)
         )
         with default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):

@@ -2,7 +2,7 @@
 
 A copy may come any time later, so what has been seen can never be forgotten. ``dropDuplicates`` would hold
 all of it in the state store and send every copy of a row to the same task. These jobs keep it in a small
-table, and merge copies before the shuffle.
+table, of which a batch reads its own partitions, and merge copies before the shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.operators.monthly import PAIR
 from crossfoot.operators.totals import MEASURES, add_totals, as_totals
-from crossfoot.sinks.tables import BatchTable, KeyedTable
+from crossfoot.sinks.tables import BatchTable, KeyedTable, by_range
 from crossfoot.sources import share
 from crossfoot.sources.feeds import LEDGER, stack
 from crossfoot.sources.schemas import COMPANY_MONTH, INVOICES, LEDGER_FILE
@@ -26,21 +26,23 @@ class InvoiceLanding(StreamJob):
     """Appends each invoice line the first time it arrives. The ids seen so far are kept as bit masks."""
 
     output_mode = "append"
+    rereads_batch = True
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._invoices = BatchTable(folder / "invoices", INVOICES)
-        self._seen = BatchTable(folder / "seen", {"block": "bigint", "ids": "bigint"})
+        self._seen = KeyedTable(folder / "seen", {"block": "bigint", "ids": "bigint"}, ["block"], by_range("block", 20))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*INVOICES, block_of("line_id"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_seen = F.col("ids").bitwiseAND(bit_of("line_id")) != 0
-        unseen = lookup(batch, self._seen.read(), ["block"], "left_anti", where=is_seen)
-        self._invoices.append(unseen.distinct(), number)
-        blocks = self._invoices.read([number]).groupBy(block_of("line_id"))
-        self._seen.append(blocks.agg(F.bit_or(bit_of("line_id")).alias("ids")), number)
+        seen = self._seen.read_around(batch)
+        self._invoices.append(lookup(batch, seen, ["block"], "left_anti", where=is_seen).distinct(), number)
+        blocks = self._invoices.read([number]).groupBy(block_of("line_id")).agg(F.bit_or(bit_of("line_id")).alias("new"))
+        grown = lookup(blocks, seen, ["block"]).withColumn("ids", F.col("new").bitwiseOR(F.zeroifnull("ids")))
+        self._seen.upsert(grown, number)
 
     def result(self) -> DataFrame:
         return self._invoices.read()
@@ -50,21 +52,25 @@ class LedgerFileLanding(StreamJob):
     """Loads each distinct ledger file of a share once, and keeps the monthly totals of its exports."""
 
     output_mode = "append"
+    rereads_batch = True
+    _DIGEST_PARTITIONS = 16
+    _FILE = {"digest": "string", "original": "string"}
     _PLACE = {"file_path": "string", "record_no": "bigint"}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._loaded = BatchTable(folder / "files", {"digest": "string", "original": "string"})
+        by_digest = F.pmod(F.hash("digest"), F.lit(self._DIGEST_PARTITIONS))
+        self._loaded = KeyedTable(folder / "files", self._FILE, ["digest"], by_digest)
         self._records = BatchTable(folder / "records", self._PLACE | LEDGER_FILE)
         self._quarantine = BatchTable(folder / "quarantine", self._PLACE | {"problem": "string", "as_typed": "string"})
-        self._totals = KeyedTable(folder / "totals", COMPANY_MONTH | MEASURES, PAIR)
+        self._totals = KeyedTable(folder / "totals", COMPANY_MONTH | MEASURES, PAIR, "year_month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(share.is_ledger_file()).select("*", content_digest())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._loaded.append(originals(batch).join(self._loaded.read(), "digest", "left_anti"), number)
-        chosen = self._loaded.read([number]).withColumnRenamed("original", "file_path")
+        self._loaded.upsert(originals(batch).join(self._loaded.read_around(batch), "digest", "left_anti"), number)
+        chosen = self._loaded.written_by(number).withColumnRenamed("original", "file_path")
         records = share.ledger_records(batch.join(chosen, ["file_path", "digest"], "left_semi")).persist()
         try:
             self._records.append(share.valid(records), number)

@@ -84,12 +84,17 @@ class Uploads(StreamJob):
 
     Spark's session windows would need a watermark, or else rewrite all uploads with every batch, and
     they sort all rows of a company in one task. Here a batch is first summed into time slots, each too
-    short to hold a pause. The slots are merged with the stored uploads near them, and only the uploads
-    that changed are written.
+    short to hold a pause. The slots are merged with the stored uploads of their own *period* of four weeks,
+    and only the uploads that changed are written. An upload that runs from one period into the next is
+    stored in two pieces, which are joined on reading.
     """
 
     output_mode = "append"
+    rereads_batch = True
+    _PERIOD = 28 * 24 * SECONDS_PER_HOUR
+    _MERGES = {"ended_at": F.max, "row_count": F.sum, "export_rows": F.sum, "oldest_date": F.min}
     _KEY = ["company_code", "started_at"]
+    _SCOPE = ["company_code", "period"]
     _UPLOAD = {
         "company_code": "bigint",
         "started_at": "timestamp_ntz",
@@ -102,45 +107,36 @@ class Uploads(StreamJob):
     def __init__(self, folder: Folder, minutes: int):
         super().__init__(folder)
         self._pause = minutes * SECONDS_PER_MINUTE
-        self._uploads = KeyedTable(folder / "uploads", self._UPLOAD, self._KEY)
+        self._uploads = KeyedTable(folder / "uploads", self._UPLOAD | {"period": "bigint"}, self._KEY, "period")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("company_code")).select("company_code", "loaded_at", "sale_type", "main_date")
+        rows = stream.where(F.isnotnull("company_code")).select("company_code", "loaded_at", "sale_type", "main_date")
+        return rows.withColumn("period", time_slot(F.col("loaded_at"), self._PERIOD))
 
     def _slots(self, batch: DataFrame) -> DataFrame:
-        slots = batch.groupBy("company_code", time_slot(F.col("loaded_at"), self._pause)).agg(
+        slots = batch.groupBy(*self._SCOPE, time_slot(F.col("loaded_at"), self._pause)).agg(
             F.min("loaded_at").alias("started_at"),
             F.max("loaded_at").alias("ended_at"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("sale_type") == EXPORT).alias("export_rows"),
             F.min("main_date").alias("oldest_date"),
         )
-        return slots.selectExpr(*self._UPLOAD, "TRUE AS is_new")
-
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored uploads that the batch may touch. Taken week by week, a late row reaches only a few."""
-        week = time_slot(F.col("loaded_at"), 7 * 24 * SECONDS_PER_HOUR)
-        reach = batch.groupBy(F.col("company_code").alias("sender"), week).agg(
-            (F.min("loaded_at") - seconds(self._pause)).alias("earliest"),
-            (F.max("loaded_at") + seconds(self._pause)).alias("latest"),
-        )
-        within_reach = F.expr("company_code = sender AND ended_at >= earliest AND started_at <= latest")
-        near = self._uploads.read(lambda stored: stored.join(reach, within_reach, "left_semi"))
-        return near.withColumn("is_new", F.lit(False))
+        return slots.selectExpr(*self._UPLOAD, "period", "TRUE AS is_new")
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        pieces = self._slots(batch).unionByName(self._stored_near(batch))
-        in_order = Window.partitionBy("company_code").orderBy("started_at", "is_new")
+    def _grouped(self, pieces: DataFrame, scope: list[str]) -> DataFrame:
+        """Add whether a piece ``opens`` an upload within its scope, and that upload's ``upload_start``."""
+        in_order = Window.partitionBy(scope).orderBy("started_at", "is_new")
         busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.coalesce(F.col("started_at") > busy_until + seconds(self._pause), F.lit(True))
-        grouped = pieces.withColumn("opens", opens).withColumn(
+        return pieces.withColumn("opens", opens).withColumn(
             "upload_start", F.max(F.when(F.col("opens"), F.col("started_at"))).over(in_order)
         )
 
-        upload = Window.partitionBy("company_code", "upload_start")
-        merges = {"ended_at": F.max, "row_count": F.sum, "export_rows": F.sum, "oldest_date": F.min}
-        merged = grouped.withColumns(
-            {name: merge(name).over(upload) for name, merge in merges.items()}
+    def store(self, batch: DataFrame, number: int) -> None:
+        stored = self._uploads.read_matching(batch, self._SCOPE).withColumn("is_new", F.lit(False))
+        upload = Window.partitionBy(*self._SCOPE, "upload_start")
+        merged = self._grouped(self._slots(batch).unionByName(stored), self._SCOPE).withColumns(
+            {name: merge(name).over(upload) for name, merge in self._MERGES.items()}
             | {"changed": F.bool_or("is_new").over(upload)}
         )
         # An upload is kept under its first piece; stored uploads that it swallowed are deleted.
@@ -148,7 +144,15 @@ class Uploads(StreamJob):
         self._uploads.upsert(changes, number, delete=~F.col("opens"))
 
     def result(self) -> DataFrame:
-        return self._uploads.read()
+        pieces, pause = self._uploads.read().withColumn("is_new", F.lit(False)), seconds(self._pause)
+        reach = F.col("started_at") - pause, F.col("ended_at") + pause
+        is_inside = time_slot(reach[0], self._PERIOD).eqNullSafe(time_slot(reach[1], self._PERIOD))
+        joined = (
+            self._grouped(pieces.where(~is_inside), ["company_code"])
+            .groupBy("company_code", F.col("upload_start").alias("started_at"))
+            .agg(*(merge(name).alias(name) for name, merge in self._MERGES.items()))
+        )
+        return pieces.where(is_inside).select(*self._UPLOAD).unionByName(joined)
 
 
 class AnomalyNotices(StreamJob):
@@ -158,13 +162,15 @@ class AnomalyNotices(StreamJob):
     """
 
     output_mode = "append"
+    rereads_batch = True
     _SIGHTING = COMPANY_MONTH | {"run_date": "int"}
     _NOTICE = _SIGHTING | {"notice": "string", "difference": MONEY, "previous_difference": MONEY}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._outbox = BatchTable(folder / "outbox", self._NOTICE)
-        self._last_notified = KeyedTable(folder / "last_notified", self._SIGHTING | {"difference": MONEY}, PAIR)
+        notified = self._SIGHTING | {"difference": MONEY}
+        self._last_notified = KeyedTable(folder / "last_notified", notified, PAIR, "year_month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self._SIGHTING, "difference").where(F.isnotnull("difference"))

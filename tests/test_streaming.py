@@ -1,10 +1,12 @@
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from crossfoot.folders import Folder
 from crossfoot.plans import streams, streams_sql
+from crossfoot.sinks.tables import BatchTable
 from crossfoot.sources.feeds import AFFILIATE, DASHBOARD, DIRECT, REPORT, TABLE_NAMES, stack
 from crossfoot.sources.schemas import TABLES, ddl
 from crossfoot.streaming.checks import MonthlyCheck, NetCheck, OverdueLines
@@ -120,6 +122,40 @@ def test_late_row_merges_two_uploads(folder, deliver):
     assert uploads_after(-30) == [(-30, 5), (120.5, 2)]
 
 
+def test_upload_may_run_through_several_periods(folder, deliver):
+    job, minutes = Uploads(folder, minutes=30), range(0, 60 * 24 * 60, 30)
+    for arrivals in (minutes[::2], minutes[1::2]):
+        stored = deliver(job, **{DIRECT: [line(loaded_at=NOON + timedelta(minutes=at)) for at in arrivals]})
+    assert_rows(stored.select("started_at", "row_count"), [(NOON, len(minutes))])
+
+
+@pytest.mark.parametrize("name", ["stream_reconcile_native", "stream_overdue_lines", "stream_load_sessions"])
+def test_batch_opens_no_state_of_other_months(spark, warehouse, tmp_path, monkeypatch, name):
+    data_dir = Path(warehouse(dashboard_facts=[line(net_amount=5, loaded_at=datetime(2025, 4, 1))]))
+    (table := data_dir / "direct_invoices.parquet").unlink()
+    table.mkdir()
+    april = line(net_amount=1, real_amount=1, loaded_at=datetime(2025, 4, 1))
+    pq.write_table(arrow_table("direct_invoices", [april]), table / "april.parquet")
+    getattr(streams, name)(spark, str(data_dir), str(tmp_path))
+    stored = {path.name for path in tmp_path.rglob("*.parquet")}
+
+    opened, read = set(), BatchTable._read
+
+    def watched(table, paths):
+        rows = read(table, paths)
+        opened.update(path.rpartition("/")[2] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BatchTable, "_read", watched)
+    for job in (MonthlyCheck, OverdueLines, Uploads):
+        monkeypatch.setattr(job, "result", lambda _: None)
+    december = line(main_date=14040910, net_amount=1, real_amount=1, loaded_at=NOON)
+    pq.write_table(arrow_table("direct_invoices", [december]), table / "december.parquet")
+    getattr(streams, name)(spark, str(data_dir), str(tmp_path))
+    assert not opened & stored
+    assert {path.name for path in tmp_path.rglob("*.parquet")} > stored
+
+
 def test_notices_remember_differences_from_an_earlier_start(spark, warehouse, tmp_path):
     runs = [anomaly(1, difference=200), anomaly(2, difference=200), anomaly(3, difference=300)]
     for known in (runs[:1], runs):
