@@ -20,7 +20,7 @@ def _option(default: object) -> dict:
         case date():
             return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
         case tuple():
-            return {"type": int, "nargs": "+"}
+            return {"type": type(default[0]) if default else str, "nargs": "+"}
         case None:
             return {}
     return {"type": type(default)}

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TABLE_CLOSING = "</tbody></table>"
+
 
 def escape(text: Column) -> Column:
     """Text that a browser shows literally."""
@@ -21,8 +23,7 @@ def table_row(columns: Iterable[str]) -> Column:
     return F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
 
 
-def table(headings: Iterable[str], rows: Column) -> Column:
-    """A table around an array of rendered rows."""
+def table_opening(headings: Iterable[str]) -> str:
+    """What stands before the rows of a table; ``TABLE_CLOSING`` follows them."""
     head = "".join(f"<th>{html.escape(heading)}</th>" for heading in headings)
-    opening = f'<table border="1"><thead><tr>{head}</tr></thead><tbody>'
-    return F.concat(F.lit(opening), F.array_join(rows, ""), F.lit("</tbody></table>"))
+    return f'<table border="1"><thead><tr>{head}</tr></thead><tbody>'

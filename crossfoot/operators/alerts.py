@@ -1,13 +1,15 @@
 """The messages that the checks leave for a mailer: an alert with a table, or an all-clear.
 
-A message is one row, so it shows a bounded number of anomalies, the largest. It always states their
-full count and can name an attachment that holds them all.
+The table holds every anomaly, the largest first. Executors render and sort its lines, and the outbox stores
+them as numbered parts beside the message. The body of the message repeats the table's first page.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions import html
@@ -17,6 +19,37 @@ from crossfoot.sources.schemas import ANOMALY_HISTORY
 # The Persian headings that the readers of the net alert know: company name, master code, difference.
 NET_HEADINGS = {"company_name": "نام شرکت", "company_code": "کد مستر شرکت", "difference": "اختلاف"}
 
+# The folder beside a message whose files, in the order of their names, make up its whole table.
+TABLE_FOLDER = "_table"
+_PAGE_ROWS = 1_000
+
+
+@dataclass(frozen=True)
+class Message:
+    """What one run has to say. ``table`` has the lines of an alert's HTML table in order; an all-clear has none."""
+
+    run_date: int
+    anomaly_count: int
+    subject: str
+    body: str
+    table: DataFrame | None
+    staleness_days: int | None = None
+
+    def as_json(self, attachment: str | None = None, to: Sequence[str] = (), cc: Sequence[str] = ()) -> str:
+        """The message as the outbox stores it. Its ``payload`` leaves out what is empty."""
+        payload = {"subject": self.subject, "body": self.body, "to": list(to), "cc": list(cc)}
+        if self.anomaly_count:
+            payload["attachment"] = attachment
+        record = {
+            "run_date": self.run_date,
+            "status": "alert" if self.anomaly_count else "clear",
+            "anomaly_count": self.anomaly_count,
+            "staleness_days": self.staleness_days,
+            "table": TABLE_FOLDER if self.anomaly_count else None,
+            "payload": json.dumps({name: value for name, value in payload.items() if value}, ensure_ascii=False),
+        }
+        return json.dumps(record, ensure_ascii=False)
+
 
 def current_run(history: DataFrame, year: int, as_of: date) -> DataFrame:
     """The newest run's rows about months from ``year`` on, provided that it is the run of ``as_of``."""
@@ -26,62 +59,42 @@ def current_run(history: DataFrame, year: int, as_of: date) -> DataFrame:
     return recent.where((F.col("run_date") == run_date) & (newest_run == run_date))
 
 
-def staleness_days(refresh_log: DataFrame, as_of: date) -> Column:
+def staleness_days(refresh_log: DataFrame, as_of: date) -> int | None:
     """The day of the newest refresh minus ``as_of``: negative when stale, null without any refresh."""
-    return refresh_log.agg(F.datediff(F.max("last_run"), F.lit(as_of))).scalar()
-
-
-def _summary(anomalies: DataFrame, headings: Mapping[str, str], max_rows: int) -> DataFrame:
-    """One row: the ``anomaly_count``, the ``status`` and the ``listing`` of the largest anomalies."""
-    entry = F.struct((-F.col("difference")).alias("rank"), html.table_row(headings).alias("row"))
-    largest = anomalies.orderBy(F.desc("difference"), *headings).limit(max_rows)
-    table = largest.agg(html.table(headings.values(), F.array_sort(F.collect_list(entry))["row"])).scalar()
-    count = F.col("anomaly_count")
-    note = F.when(count > max_rows, f"<p>The {max_rows} largest are shown.</p>").otherwise("")
-    return anomalies.agg(F.count("*").alias("anomaly_count")).withColumns(
-        {"status": F.when(count > 0, "alert").otherwise("clear"), "listing": F.concat(note, table)}
-    )
-
-
-def _payload(check: str, findings: Column, attachment: str | None) -> Column:
-    """The JSON of a message about the rows of a :func:`_summary`."""
-    alert = F.struct(
-        F.lit(f"Alert: the {check} found discrepancies").alias("subject"),
-        F.concat(findings, F.col("listing")).alias("body"),
-        F.lit(attachment).cast("string").alias("attachment"),
-    )
-    all_clear = F.struct(
-        F.lit(f"All clear: the {check} found no discrepancies").alias("subject"),
-        F.lit(f"<p>The {check} ran to its end and flagged nothing.</p>").alias("body"),
-    )
-    return F.when(F.col("status") == "alert", F.to_json(alert)).otherwise(F.to_json(all_clear))
-
-
-def monthly_digest(
-    anomalies: DataFrame, refresh_log: DataFrame, as_of: date, attachment: str | None = None, max_rows: int = 500
-) -> DataFrame:
+    return refresh_log.agg(F.datediff(F.max("last_run"), F.lit(as_of))).first()[0]
+
+
+def _message(check: str, anomalies: DataFrame, headings: Mapping[str, str], as_of: date, findings: str) -> Message:
+    """The alert about ``anomalies``, whose number is put into ``findings``, or else the all-clear."""
+    order = [F.desc("difference"), *headings]
+    rendered = anomalies.select(*headings, html.table_row(headings).alias("line"))
+    page = [row.line for row in rendered.orderBy(*order).limit(_PAGE_ROWS).select("line").collect()]
+    if not page:
+        body = f"<p>The {check} ran to its end and flagged nothing.</p>"
+        return Message(jalali_day(as_of), 0, f"All clear: the {check} found no discrepancies", body, None)
+
+    count = len(page) if len(page) < _PAGE_ROWS else anomalies.count()
+    opening = html.table_opening(headings.values())
+    note = "" if count == len(page) else f"<p>These are the {len(page)} largest. The enclosed table has all.</p>"
+    body = f"<p>{findings.format(count)}</p>{opening}{''.join(page)}{html.TABLE_CLOSING}{note}"
+
+    ends = F.explode(F.create_map(F.lit(-1), F.lit(opening), F.lit(1), F.lit(html.TABLE_CLOSING)))
+    frame = anomalies.sparkSession.range(1, numPartitions=1).select(ends.alias("section", "line"))
+    lines = rendered.withColumn("section", F.lit(0)).unionByName(frame, allowMissingColumns=True)
+    table = lines.orderBy("section", *order).select("line")
+    return Message(jalali_day(as_of), count, f"Alert: the {check} found discrepancies", body, table)
+
+
+def monthly_digest(anomalies: DataFrame, refresh_log: DataFrame, as_of: date) -> Message:
     """The message about the :func:`current_run`, which also says how stale the reporting tables are."""
-    findings = F.format_string(
-        "<p>Flagged company months: %d. Last refresh of the reporting tables, in days from today: %s.</p>",
-        F.col("anomaly_count"),
-        F.coalesce(F.col("staleness_days").cast("string"), F.lit("unknown")),
-    )
-    return (
-        _summary(anomalies, {name: name for name in ANOMALY_HISTORY}, max_rows)
-        .withColumns({"run_date": F.lit(jalali_day(as_of)), "staleness_days": staleness_days(refresh_log, as_of)})
-        .withColumn("payload", _payload("monthly export check", findings, attachment))
-        .select("run_date", "status", "anomaly_count", "staleness_days", "payload")
-    )
-
-
-def net_message(
-    anomalies: DataFrame, as_of: date, attachment: str | None = None, max_rows: int = 20_000
-) -> DataFrame:
+    stale = staleness_days(refresh_log, as_of)
+    refresh = f"Last refresh of the reporting tables, in days from today: {'unknown' if stale is None else stale}."
+    headings = {name: name for name in ANOMALY_HISTORY}
+    message = _message("monthly export check", anomalies, headings, as_of, "Flagged company months: {}. " + refresh)
+    return replace(message, staleness_days=stale)
+
+
+def net_message(anomalies: DataFrame, as_of: date) -> Message:
     """The message about the companies that the net check flagged."""
-    findings = F.format_string("<p>Flagged companies: %d. Differences are in millions.</p>", "anomaly_count")
-    return _summary(anomalies, NET_HEADINGS, max_rows).select(
-        F.lit(jalali_day(as_of)).alias("run_date"),
-        "status",
-        "anomaly_count",
-        _payload("net export check", findings, attachment).alias("payload"),
-    )
+    findings = "Flagged companies: {}. Differences are in millions."
+    return _message("net export check", anomalies, NET_HEADINGS, as_of, findings)

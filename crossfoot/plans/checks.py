@@ -6,21 +6,11 @@ from pyspark.sql import functions as F
 from crossfoot.operators import company_join, gaps, monthly, net
 from crossfoot.plans.currencies import upsert_rates
 from crossfoot.plans.defaults import DOLLAR_THRESHOLD, MONTHLY_THRESHOLD, NET_THRESHOLD, PREVIOUS_YEAR, YEAR
-from crossfoot.plans.files import scan_ledger_files, scan_manual_workbooks
-from crossfoot.sources.feeds import DASHBOARD, FEEDS, LEDGER, MANUAL, REPORT, stack
+from crossfoot.plans.inputs import with_delivered_lines
+from crossfoot.sources.feeds import DASHBOARD, FEEDS, REPORT
 from crossfoot.sources.tables import Tables
 
 
-def _with_delivered_lines(rows: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Add the valid records of the share's ledger files and manual workbooks to their feeds."""
-    spark = rows.sparkSession
-    delivered = {
-        LEDGER: scan_ledger_files(spark, data_dir, output_dir),
-        MANUAL: scan_manual_workbooks(spark, data_dir, output_dir),
-    }
-    return rows.unionByName(stack(delivered), allowMissingColumns=True)
-
-
 def reconcile_net(
     spark: SparkSession, data_dir: str, *, year: int = YEAR, threshold: int = NET_THRESHOLD, two_sided: bool = False
 ) -> DataFrame:
@@ -46,7 +36,7 @@ def reconcile_net_with_files(
     The reporting tables count these lines too. Records that cannot be read go to quarantine.
     """
     tables = Tables(spark, data_dir)
-    totals = net.company_totals(_with_delivered_lines(tables.rows(*FEEDS, DASHBOARD), data_dir, output_dir), year)
+    totals = net.company_totals(with_delivered_lines(tables.rows(*FEEDS, DASHBOARD), data_dir, output_dir), year)
     return net.anomalies(totals, tables.companies, threshold)
 
 
@@ -75,7 +65,7 @@ def reconcile_native_with_files(
     threshold: int = MONTHLY_THRESHOLD,
 ) -> DataFrame:
     """The unconverted monthly check with the share's ledger files and manual workbooks added to their feeds."""
-    rows = _with_delivered_lines(Tables(spark, data_dir).rows(*FEEDS, REPORT), data_dir, output_dir)
+    rows = with_delivered_lines(Tables(spark, data_dir).rows(*FEEDS, REPORT), data_dir, output_dir)
     return monthly.native_anomalies(monthly.native_totals(rows, year), threshold)
 
 
@@ -106,7 +96,7 @@ def reconcile_usd_with_files(
 ) -> DataFrame:
     """The dollar check with the share's files added to their feeds, and its rate sheets laid over the rates."""
     tables = Tables(spark, data_dir)
-    rows = _with_delivered_lines(tables.rows(*monthly.DOLLAR_FEEDS, REPORT), data_dir, output_dir)
+    rows = with_delivered_lines(tables.rows(*monthly.DOLLAR_FEEDS, REPORT), data_dir, output_dir)
     # The merge leaves one rate for each month and currency, so their order of entry no longer matters.
     rates = upsert_rates(spark, data_dir, output_dir).withColumn("rate_id", F.lit(0))
     return monthly.dollar_anomalies(monthly.dollar_totals(rows, tables.aliases, rates, year), threshold)

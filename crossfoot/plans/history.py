@@ -68,14 +68,21 @@ def append_history_once(spark: SparkSession, data_dir: str, output_dir: str | No
     files = tables.share
     stored = History.starting_from(tables.history, job_folder(spark, output_dir) / "history")
     run_dates = history.run_dates(share.snapshot_files(files))
-    records = share.snapshot_records(files, run_dates)
-    appended = stored.append_once(records, run_dates)
-
-    offered = _per_run(records, run_dates, snapshot_rows=F.count("*"))
-    kept = _per_run(stored.read(), run_dates, stored_rows=F.count("*"), stored_difference=total("difference"))
-    status = F.when(F.col("run_date").isin(appended), 1).otherwise(0).alias("status")
+    missing = stored.missing(run_dates)
+    stored.append_once(share.snapshot_records(files, missing), missing)
+
+    # Each snapshot is parsed once: an appended one has as many records as are now stored.
+    skipped = share.snapshot_records(files, [run_date for run_date in run_dates if run_date not in missing])
+    offered = _per_run(skipped, run_dates, snapshot_rows=F.count("*"))
+    since = stored.read(min(run_dates, default=None))
+    kept = _per_run(since, run_dates, stored_rows=F.count("*"), stored_difference=total("difference"))
+    is_appended = F.col("run_date").isin(missing)
     return offered.join(kept, "run_date").select(
-        "run_date", status, "snapshot_rows", "stored_rows", "stored_difference"
+        "run_date",
+        is_appended.cast("int").alias("status"),
+        F.when(is_appended, F.col("stored_rows")).otherwise(F.col("snapshot_rows")).alias("snapshot_rows"),
+        "stored_rows",
+        "stored_difference",
     )
 
 

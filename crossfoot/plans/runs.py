@@ -1,11 +1,12 @@
 """Scheduled runs: they reconcile, keep what they found and leave a message for the mailer.
 
 Every step can be repeated, so the cure for a stopped run is to start it again with the same
-``output_dir``. The message comes last, so a failed run never leaves an all-clear.
+``output_dir``. The message comes last, so a failed run never leaves an all-clear. It is addressed ``to``
+and ``cc`` whoever is given. ``with_files`` adds the share's ledger files and manual workbooks to their feeds.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from crossfoot.functions.jalali import jalali_day
 from crossfoot.operators import alerts, monthly, net
 from crossfoot.plans.checks import reconcile_native, reconcile_native_with_files
 from crossfoot.plans.defaults import AS_OF, MONTHLY_THRESHOLD, PREVIOUS_YEAR, YEAR
+from crossfoot.plans.inputs import with_delivered_lines
 from crossfoot.sinks.files import replace_csv
 from crossfoot.sinks.runs import History, Outbox, Snapshots
 from crossfoot.sources.feeds import DASHBOARD, FEEDS, REPORT
@@ -33,13 +35,14 @@ def daily_reconciliation_run(
     as_of: date = AS_OF,
     with_files: bool = False,
     url: str | None = None,
+    to: Sequence[str] = (),
+    cc: Sequence[str] = (),
 ) -> DataFrame:
     """The daily job: run the monthly check, snapshot and store its anomalies, and prepare the alert.
 
-    It writes ``snapshots``, ``history`` and ``outbox``. The alert and the returned rows come from the
-    stored history, so they show what was kept even if a rerun on the same day finds something else.
-    ``with_files`` adds the share's ledger files and manual workbooks to their feeds. With a JDBC ``url``,
-    the stored day is also appended to that database's table ``anomaly_history``.
+    It writes ``snapshots``, ``history``, ``attachments`` and ``outbox``. The alert, its attachment and the returned
+    rows come from the stored history, so they show what was kept even if a rerun on the same day finds
+    something else. With a JDBC ``url``, the stored day is also appended to that database's ``anomaly_history``.
     """
     tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
     earlier_runs, refresh_log = tables.history, tables.refresh_log
@@ -54,12 +57,13 @@ def daily_reconciliation_run(
     history = History.starting_from(earlier_runs, output / "history")
     history.append_once(snapshots.read([run_date]), [run_date])
     if url:
-        Database(spark, url).append_day_once("anomaly_history", history.read(), run_date)
+        Database(spark, url).append_day_once("anomaly_history", history.read(run_date), run_date)
 
-    stored = alerts.current_run(history.read(), year, as_of)
-    message = alerts.monthly_digest(stored, refresh_log, as_of, attachment=snapshots.path(run_date))
-    Outbox(output / "outbox").put(message, [run_date])
-    return stored.withColumn("staleness_days", alerts.staleness_days(refresh_log, as_of))
+    attachments, name = output / "attachments", f"monthly_anomalies_{run_date}.csv"
+    stored = replace_csv(alerts.current_run(history.read(run_date), year, as_of), attachments, name)
+    message = alerts.monthly_digest(stored, refresh_log, as_of)
+    Outbox(output / "outbox").put(message, (attachments / name).path, to, cc)
+    return stored.withColumn("staleness_days", F.lit(message.staleness_days).cast("int"))
 
 
 def net_alert_run(
@@ -70,6 +74,9 @@ def net_alert_run(
     year: int = PREVIOUS_YEAR,
     threshold: int = 1_000,
     as_of: date = AS_OF,
+    with_files: bool = False,
+    to: Sequence[str] = (),
+    cc: Sequence[str] = (),
 ) -> DataFrame:
     """The coarse net check over two years, from the tables to a message with Persian headings.
 
@@ -77,12 +84,14 @@ def net_alert_run(
     companies as the message's CSV attachment under ``attachments``.
     """
     tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
-    run_date = jalali_day(as_of)
-    totals = net.company_totals(tables.rows(*FEEDS, DASHBOARD), year, Rounding.TRUNCATE)
+    rows = tables.rows(*FEEDS, DASHBOARD)
+    if with_files:
+        rows = with_delivered_lines(rows, data_dir, output.path)
+    totals = net.company_totals(rows, year, Rounding.TRUNCATE)
 
-    attachments, name = output / "attachments", f"net_anomalies_{run_date}.csv"
+    attachments, name = output / "attachments", f"net_anomalies_{jalali_day(as_of)}.csv"
     flagged = replace_csv(net.anomalies(totals, tables.companies, threshold), attachments, name)
-    Outbox(output / "net_outbox").put(alerts.net_message(flagged, as_of, (attachments / name).path), [run_date])
+    Outbox(output / "net_outbox").put(alerts.net_message(flagged, as_of), (attachments / name).path, to, cc)
     return flagged
 
 
@@ -94,14 +103,17 @@ def alert_digest(
     year: int = YEAR,
     as_of: date = AS_OF,
     days: int = 2,
+    to: Sequence[str] = (),
+    cc: Sequence[str] = (),
 ) -> DataFrame:
     """The alert or all-clear that the stored history gives for each of the last ``days``, in ``digest_outbox``."""
     tables = Tables(spark, data_dir)
     history, refresh_log = tables.history, tables.refresh_log
     dates = [as_of - timedelta(days=back) for back in range(days)]
-    digests = (alerts.monthly_digest(alerts.current_run(history, year, day), refresh_log, day) for day in dates)
     outbox = Outbox(job_folder(spark, output_dir) / "digest_outbox")
-    return outbox.put(reduce(DataFrame.unionByName, digests), [jalali_day(day) for day in dates])
+    for day in dates:
+        outbox.put(alerts.monthly_digest(alerts.current_run(history, year, day), refresh_log, day), to=to, cc=cc)
+    return outbox.read([jalali_day(day) for day in dates])
 
 
 def current_anomalies(
@@ -120,11 +132,12 @@ def backfill_history(
     threshold: int = MONTHLY_THRESHOLD,
     as_of: date = AS_OF,
     days: int = 10,
+    with_files: bool = False,
 ) -> DataFrame:
     """Make up the runs that are missing in the ``days`` before ``as_of``, from the data as it then stood.
 
     It writes ``snapshots`` and ``history``, and returns the stored rows of the days that the
-    ``anomaly_history`` table lacks.
+    ``anomaly_history`` table lacks. A file counts from the day on which it was last modified.
     """
     tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
     rows, earlier_runs = tables.rows(*FEEDS, REPORT), tables.history
@@ -133,6 +146,8 @@ def backfill_history(
 
     history = History.starting_from(earlier_runs, output / "history")
     if missing := history.missing(list(calendar)):
+        if with_files:
+            rows = with_delivered_lines(rows, data_dir, output.path, dated=True)
         snapshots = Snapshots(output / "snapshots")
         runs = {run_date: calendar[run_date] for run_date in missing}
         snapshots.write(monthly.past_anomalies(rows, runs, year, threshold), missing)
@@ -140,4 +155,5 @@ def backfill_history(
 
     in_period = F.col("run_date").isin(list(calendar))
     known = earlier_runs.where(in_period).select("run_date").distinct()
-    return history.read().where(in_period).join(known, "run_date", "left_anti").select(*earlier_runs.columns)
+    stored = history.read(min(calendar, default=None)).where(in_period)
+    return stored.join(known, "run_date", "left_anti").select(*earlier_runs.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
+from crossfoot.operators.alerts import TABLE_FOLDER, Message
 from crossfoot.sinks.files import csv_writer, replace_days
 from crossfoot.sinks.tables import BatchTable
 from crossfoot.sources.delimited import read_csv
@@ -17,12 +18,12 @@ _SNAPSHOT_SUFFIX = ".csv"
 
 
 class History:
-    """The append-only history of anomalies. The first rows stored for a run date stay for good."""
+    """The append-only history of anomalies, partitioned by run date. The first rows of a date stay for good."""
 
     _SEED = 0
 
     def __init__(self, folder: Folder):
-        self._table = BatchTable(folder, ANOMALY_HISTORY)
+        self._table = BatchTable(folder, ANOMALY_HISTORY, partition_by="run_date")
 
     @classmethod
     def starting_from(cls, earlier_runs: DataFrame, folder: Folder) -> "History":
@@ -32,13 +33,16 @@ class History:
             history._table.append(earlier_runs, cls._SEED)
         return history
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, since: int | None = None) -> DataFrame:
+        """All stored rows, or those from the run date ``since`` on, for which no other day is listed or opened."""
+        if since is None:
+            return self._table.read()
+        recent = {run_date: batches for run_date, batches in self._table.pieces().items() if run_date >= since}
+        return self._table.read_pieces(recent).drop("batch")
 
     def missing(self, run_dates: Sequence[int]) -> list[int]:
-        """Those of the run dates that have no stored row, whatever later dates are stored."""
-        stored = self.read().select("run_date").where(F.col("run_date").isin(list(run_dates))).distinct()
-        return sorted(set(run_dates) - {row.run_date for row in stored.collect()})
+        """Those of the run dates that have no stored row, whatever later dates are stored. Folder names tell."""
+        return sorted(set(run_dates) - set(self._table.pieces()))
 
     def append_once(self, anomalies: DataFrame, run_dates: Sequence[int]) -> list[int]:
         """Append the rows of those run dates that are missing, all or none, and return these dates."""
@@ -83,15 +87,21 @@ class Outbox:
 
     folder: Folder
 
-    def put(self, messages: DataFrame, run_dates: Sequence[int]) -> DataFrame:
-        """Replace the messages of the given dates, and return them as stored."""
-        name_of = "message_{}.json".format
-        replace_days(
-            messages,
-            run_dates,
-            self.folder,
-            name_of,
-            lambda rows: rows.write.format("json").option("ignoreNullFields", False),
-        )
-        paths = [(self.folder / name_of(run_date)).path for run_date in sorted(set(run_dates))]
-        return self.folder.spark.read.schema(messages.schema).json(paths)
+    def put(
+        self, message: Message, attachment: str | None = None, to: Sequence[str] = (), cc: Sequence[str] = ()
+    ) -> None:
+        """Replace the message of its date. It appears in one step, together with its table."""
+        with self.folder.staging() as staged:
+            if message.table is not None:
+                message.table.write.text((staged / TABLE_FOLDER).path)
+            (staged / "part-00000.json").write_text(message.as_json(attachment, to, cc) + "\n")
+            self.folder.publish(staged, self._name(message.run_date), replace=True)
+
+    @staticmethod
+    def _name(run_date: int) -> str:
+        return f"message_{run_date}.json"
+
+    def read(self, run_dates: Sequence[int]) -> DataFrame:
+        """The stored messages of the given dates."""
+        schema = "run_date int, status string, anomaly_count bigint, staleness_days int, payload string"
+        return self.folder.spark.read.schema(schema).json([(self.folder / self._name(day)).path for day in run_dates])

@@ -7,11 +7,12 @@ import pytest
 
 from crossfoot.operators import alerts
 from crossfoot.plans import feeds, feeds_sql, history, history_sql, quality, runs, runs_sql
+from crossfoot.session import default_settings
 from crossfoot.sinks.runs import History
 from crossfoot.sources.feeds import FEEDS
 from crossfoot.sources.jdbc import Database
 from crossfoot.sources.tables import Tables
-from tests.support import anomaly, assert_rows, line, query, stored_rows, tuples
+from tests.support import anomaly, assert_rows, file, line, query, stored_rows, tuples
 
 
 def messages(folder) -> list[dict]:
@@ -19,6 +20,15 @@ def messages(folder) -> list[dict]:
     return [json.loads(text) for path in paths for text in path.read_text().splitlines()]
 
 
+def payload_of(folder) -> dict:
+    (message,) = messages(folder)
+    return json.loads(message["payload"])
+
+
+def first_cells(table: str) -> list[str]:
+    return [row.partition("<")[0] for row in table.split("<tr><td>")[1:]]
+
+
 def stored_history(spark, output):
     return spark.read.parquet(f"{output}/history").drop("batch")
 
@@ -30,7 +40,7 @@ def earlier_runs(data_dir) -> list[tuple]:
 def test_daily_run_completes_after_a_stop_at_every_step(spark, small_dir, tmp_path, run_with_stops):
     result, stops = run_with_stops(lambda: runs.daily_reconciliation_run(spark, small_dir, str(tmp_path)))
     expected = tuples(query(small_dir, runs_sql.DAILY_RECONCILIATION_RUN))
-    assert stops == 4
+    assert stops == 5
     assert_rows(result, expected)
     assert_rows(stored_history(spark, tmp_path), earlier_runs(small_dir) + [row[:-1] for row in expected])
     assert spark.read.csv(f"{tmp_path}/snapshots/anomalies_14041001.csv", header=True).count() == len(expected)
@@ -46,6 +56,8 @@ def test_second_run_of_a_day_replaces_the_snapshot_but_not_the_history(spark, wa
         assert_rows(result.select("difference", "staleness_days"), [(500, None)])
         snapshot = spark.read.csv(f"{tmp_path}/snapshots/anomalies_14041001.csv", header=True)
         assert_rows(snapshot.select("difference"), [(f"{amount}.0000",)])
+        attachment = spark.read.csv(payload_of(tmp_path / "outbox")["attachment"], header=True)
+        assert_rows(attachment.select("difference"), [("500.0000",)])
 
 
 def test_daily_run_appends_its_day_to_a_database_once(spark, warehouse, tmp_path):
@@ -90,12 +102,38 @@ def test_digest_alerts_only_on_the_day_of_the_newest_run(spark, warehouse, tmp_p
     assert alert["body"].count("<tr><td>") == 3
 
 
-def test_long_digest_shows_the_largest_differences_first(spark, warehouse):
+def test_digest_shows_the_largest_differences_first(spark, warehouse):
     tables = Tables(spark, warehouse(anomaly_history=[anomaly(1, at, at) for at in (200, None, 900, 1_000)]))
-    message = alerts.monthly_digest(tables.history, tables.refresh_log, date(2025, 12, 21), max_rows=2).first()
-    body = json.loads(message.payload)["body"]
-    assert message.anomaly_count == 4
-    assert [row.partition("<")[0] for row in body.split("<tr><td>")[1:]] == ["1000", "900"]
+    message = alerts.monthly_digest(tables.history, tables.refresh_log, date(2025, 12, 21))
+    assert (message.anomaly_count, first_cells(message.body)) == (4, ["1000", "900", "200", ""])
+
+
+def test_long_alert_has_every_row_in_the_parts_of_its_table(spark, warehouse, tmp_path):
+    companies = range(20_500, 0, -1)
+    data_dir = warehouse(dashboard_facts=[line(company_code=at, net_amount=(1_000 + at) * 10**6) for at in companies])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        runs.net_alert_run(spark, data_dir, str(tmp_path), to=["books@example.com"], cc=["audit@example.com"])
+    (message,), payload = messages(tmp_path / "net_outbox"), payload_of(tmp_path / "net_outbox")
+    parts = sorted(tmp_path.glob(f"net_outbox/message_*/{message['table']}/part-*"))
+    table = "".join(part.read_text() for part in parts)
+    assert len(parts) > 1 and table.startswith("<table") and table.endswith("</table>\n")
+    assert first_cells(table.replace("<td>Null</td>", "")) == list(map(str, companies))
+    assert "companies: 20500." in payload["body"]
+    assert (payload["to"], payload["cc"]) == (["books@example.com"], ["audit@example.com"])
+
+
+def test_net_alert_and_backfill_can_count_the_files_of_the_share(spark, warehouse):
+    ledger = "company_code,main_date,origin,net_amount,real_amount\n1,14040105,JameMali,500000000,200\n"
+    data_dir = warehouse(
+        share_files=[file("ledger/site/april.txt", ledger, datetime(2025, 12, 21, 9))],
+        dashboard_facts=[line(net_amount=2_000_000_000)],
+        manual_entries=[line(real_amount=0)],
+        export_report=[line(real_amount=900)],
+    )
+    for with_files, net_gap, last_gap in [(False, 2_000, 900), (True, 1_500, 700)]:
+        assert_rows(runs.net_alert_run(spark, data_dir, with_files=with_files).select("difference"), [(net_gap,)])
+        backfilled = runs.backfill_history(spark, data_dir, days=2, with_files=with_files)
+        assert_rows(backfilled.select("run_date", "difference"), [(14040929, 900), (14040930, last_gap)])
 
 
 def test_net_alert_escapes_names_under_persian_headings(spark, warehouse, tmp_path):
@@ -152,6 +190,14 @@ def test_lines_loaded_later_on_a_merged_day_are_merged_by_the_next_run(spark, wa
         assert_rows(result.select("net_total", "last_loaded_at"), [(expected, known[-1]["loaded_at"])])
 
 
+def test_copies_and_ties_on_merged_days_are_counted_by_the_next_run(spark, warehouse, tmp_path):
+    old, recent = (line(net_amount=10**at, loaded_at=datetime(2025, 12, day)) for at, day in enumerate([1, 20]))
+    tie, later = (line(net_amount=10**at, loaded_at=datetime(2025, 12, day)) for at, day in [(2, 20), (3, 21)])
+    for known, expected in [([old, recent], (2, 11)), *[([old, recent, old, tie, later], (5, 1_112))] * 2]:
+        result = feeds.upsert_monthly_totals(spark, warehouse(manual_entries=known), str(tmp_path))
+        assert_rows(result.select("line_count", "net_total"), [expected])
+
+
 def test_a_conformed_month_can_be_read_alone_after_a_rerun(spark, warehouse, tmp_path):
     for days in ([14040101, 14040301], [14040101, 14040102, 14040201, None]):
         feeds.conform_feeds(spark, warehouse(manual_entries=[line(main_date=day) for day in days]), str(tmp_path))
