@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.catalog import JOBS
 from crossfoot.operators.joins import lookup
-from crossfoot.plans import checks, databases, gaps
+from crossfoot.plans import checks, databases, files, gaps, history
 from crossfoot.session import default_settings
 
 
@@ -44,6 +44,21 @@ def test_largest_gaps_are_cut_to_the_top_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan(gaps.largest_gaps(spark, small_dir)))
 
 
+def test_rates_are_joined_to_sums_and_not_to_the_report(spark, small_dir):
+    steps = plan(checks.reconcile_usd(spark, small_dir))
+    assert steps.index("export_report.parquet") < steps.index("Join") < steps.rindex("partial_sum")
+    assert steps.count("FileScan") == 6
+
+
+def test_only_the_two_newest_snapshots_pass_the_scan(spark, small_dir):
+    scan = scan_of(history.scan_latest_snapshots(spark, small_dir), "share_files")
+    assert len(re.findall(r"StringEndsWith\(file_path,_\d{8}\.csv\)", scan)) == 2
+
+
+def test_audit_does_not_hash_the_files_again(spark, small_dir):
+    assert "sha2" not in plan(files.file_delivery_audit(spark, small_dir))
+
+
 def test_database_receives_the_filter_and_the_column_list(spark, small_dir):
     scan = plan(databases.scan_jdbc_table(spark, small_dir))
     assert "*EqualTo(sale_type,2)" in scan and "net_amount" not in scan
