@@ -1,28 +1,30 @@
 """Replacing stretches of a text. Positions count code points from 0, and ends are exclusive."""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _spliced(text: str, spans: list[dict]) -> str:
-    parts, done = [], 0
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], span["replacement"]]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
+from crossfoot.functions.evaluation import let
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
     """The text with each span from ``start`` to ``end`` swapped for its ``replacement``.
 
-    Overlapping spans go together, for the replacement of the first. Texts without spans stay in the JVM.
+    The spans must be ordered by start. Overlapping ones go together, for the replacement of the first.
     """
 
-    @F.arrow_udf("string")
-    def splice(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), lists.to_pylist())
-        return pa.array([None if one is None else _spliced(one, found) for one, found in pairs], pa.string())
+    def spliced(characters: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
+
+        def step(state: Column, span: Column) -> Column:
+            part = F.concat(stretch(state["done"], span["start"]), span["replacement"])
+            parts = F.array_append(state["parts"], F.when(span["start"] >= state["done"], part))
+            return F.struct(parts.alias("parts"), F.greatest(state["done"], span["end"]).alias("done"))
+
+        def finish(state: Column) -> Column:
+            return F.concat_ws("", state["parts"], stretch(state["done"], F.size(characters)))
+
+        start = F.struct(F.lit([""]).alias("parts"), F.lit(0).cast("long").alias("done"))
+        return F.aggregate(spans, start, step, finish)
 
-    return F.coalesce(splice(F.when(F.size(spans) > 0, text), spans), text)
+    return F.when(F.size(spans) > 0, let(F.split(text, ""), spliced)).otherwise(text)
