@@ -4,9 +4,12 @@ Pivots cut a region into Voronoi cells. Each set is at ``home`` in one cell, and
 where the triangle inequality leaves room for a partner (Jacox and Samet, "Metric Space Similarity Joins",
 2008). So each set meets each of its partners exactly once, as a probe in the partner's home. Spark cuts the
 regions that are too large for a task, and a task goes on cutting its own.
+
+The inequality also proves links: sets within half the join's radius of a pivot are all partners. Such a *clique*
+is only counted, so a huge group of close copies costs no comparisons among its members.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
 from crossfoot.llm.frames import lookup_side
-from crossfoot.llm.jaccard.sets import SetIndex, stored_sets
+from crossfoot.llm.jaccard.sets import SetIndex, majority, stored_sets
+from crossfoot.operators.joins import lookup
 
 TASK_SHINGLES = 1_000_000
 
@@ -30,23 +34,29 @@ _ROUNDING = 1e-9
 _SET_OVERHEAD = 64
 
 
-def _far_apart(candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Pivots that are out of each other's reach; closer ones would have all their sets on the boundary."""
-    index, chosen = SetIndex(candidates), []
-    for at, candidate in enumerate(candidates):
-        if (index.distances(candidate)[chosen] > _REACH).all():
-            chosen.append(at)
-    return [candidates[at] for at in chosen]
+def _pivots(candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One pivot amid each bunch of candidates. Pivots within reach of each other would put all sets on a boundary."""
+    index, is_free, pivots = SetIndex(candidates), np.ones(len(candidates), bool), []
+    while is_free.any():
+        first = candidates[is_free.argmax()]
+        bunch = np.flatnonzero(is_free & (index.distances(first) <= _REACH))
+        pivots.append(majority([candidates[at] for at in bunch]))
+        is_free[bunch] = False
+    return pivots
 
 
-def voronoi_cells(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: float) -> tuple[np.ndarray, ...]:
-    """Two masks of sets by cells: where each set lies, and where a set within ``radius`` of it may lie."""
+def pivot_distances(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) -> np.ndarray:
+    """Each set's distance from each pivot, and last from an imagined one that is equally far from all."""
     index = SetIndex(pivots)
-    distances = np.array([[*index.distances(shingles), _REACH] for shingles in sets])
+    return np.array([[*index.distances(shingles), _REACH] for shingles in sets])
+
+
+def voronoi_cells(distances: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two masks of sets by cells: where each set lies, and where a set within ``radius`` of it may lie."""
     least = distances.min(axis=1)
     window = distances <= np.minimum(least + 2 * radius, _REACH + radius)[:, None] + _ROUNDING
     window[:, -1] = least + radius + _ROUNDING >= _REACH
-    return distances.argmin(axis=1)[:, None] == np.arange(len(pivots) + 1), window
+    return distances.argmin(axis=1)[:, None] == np.arange(distances.shape[1]), window
 
 
 def _leaves(
@@ -57,9 +67,9 @@ def _leaves(
         yield homes, probes
         return
     present = np.union1d(homes, probes)
-    pivots = _far_apart([sets[at] for at in homes[:_PIVOTS]])
-    lies_in, window = voronoi_cells([sets[at] for at in present], pivots, radius)
-    for is_home, is_probe in zip(lies_in[np.searchsorted(present, homes)].T, window[np.searchsorted(present, probes)].T):
+    pivots = _pivots([sets[at] for at in homes[:_PIVOTS]])
+    lies_in, window = voronoi_cells(pivot_distances([sets[at] for at in present], pivots), radius)
+    for is_home, is_probe in zip(lies_in[present.searchsorted(homes)].T, window[present.searchsorted(probes)].T):
         if is_home.mean() <= _PROGRESS:
             yield from _leaves(sets, homes[is_home], probes[is_probe], radius)
         else:
@@ -90,42 +100,60 @@ def _blocks(load: str, task_shingles: int) -> Column:
     return F.greatest(F.ceil(F.col(load) / task_shingles), F.lit(1))
 
 
+def _moved(block: pa.Table, candidates: pa.Table, radius: float) -> pa.Table:
+    """The members of one block in their new ``cell``. Each Voronoi cell is split into a core and a shell.
+
+    All probes visit the shell. The core's homes are there twice: for its own probes as a clique, and for the others.
+    """
+    pivots = _pivots(stored_sets(candidates.sort_by("turn")["pivot"]))
+    distances = pivot_distances(stored_sets(block["shingles"]), pivots)
+    lies_in, window = voronoi_cells(distances, radius)
+    home, probe = lies_in & block["home"].to_numpy()[:, None], window & block["probe"].to_numpy()[:, None]
+    in_core, near_core = distances <= radius / 2 - _ROUNDING, distances <= 1.5 * radius + _ROUNDING
+    home = np.hstack([home & in_core, home & in_core, home & ~in_core])
+    probe = np.hstack([probe & in_core, probe & ~in_core & near_core, probe])
+
+    member, cell = np.nonzero(home | probe)
+    roles = {"home": home[member, cell], "probe": probe[member, cell], "is_clique": cell <= len(pivots), "cell": cell}
+    return pa.table(dict(zip(block.column_names, block.take(member).columns)) | roles)
+
+
 def _cut(members: DataFrame, radius: float, task_shingles: int) -> DataFrame:
-    """Move the members of large regions to their cells. Each block of a region gets the same pivots."""
+    """Move the members of large regions to their cells. Each block of a region gets the same candidates for pivots."""
     blocks = _blocks("home_load", task_shingles) + _blocks("probe_load", task_shingles)
     turn = F.row_number().over(Window.partitionBy("region").orderBy("draw", "row"))
     drawn = members.where("home").withColumn("turn", turn).where(F.col("turn") <= _PIVOTS)
     candidates = drawn.select(
-        F.col("region").alias("of"),
+        F.col("region").alias("of_region"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("for_block"),
         "turn",
         F.col("shingles").alias("pivot"),
     )
-    moving = members.select(
-        "region", "row", "draw", "copies", "load", "home", "probe", "shingles", F.col("home_load").alias("parent_load"),
-        F.pmod("draw", blocks).alias("cell"),
-    )
+    moving = members.withColumns({"parent_load": F.col("home_load"), "cell": F.pmod("draw", blocks)})
+    moving = moving.drop("home_load", "probe_load", "is_cut")
 
     def move(block: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(block):
-            return block
-        pivots = _far_apart(stored_sets(offered.sort_by("turn")["pivot"]))
-        lies_in, window = voronoi_cells(stored_sets(block["shingles"]), pivots, radius)
-        home, probe = lies_in & block["home"].to_numpy()[:, None], window & block["probe"].to_numpy()[:, None]
-        member, cell = np.nonzero(home | probe)
-        moved = dict(zip(block.column_names, block.take(member).columns))
-        return pa.table(moved | {"home": home[member, cell], "probe": probe[member, cell], "cell": cell})
-
-    moved = moving.groupBy("region", "cell").cogroup(candidates.groupBy("of", "for_block")).applyInArrow(move, moving.schema.toNullable())
+        return _moved(block, offered, radius) if len(block) else block
+
+    paired = moving.groupBy("region", "cell").cogroup(candidates.groupBy("of_region", "for_block"))
+    moved = paired.applyInArrow(move, moving.schema.toNullable())
     return moved.withColumn("region", F.concat_ws("/", "region", "cell")).drop("cell")
 
 
+def _counted(cliques: DataFrame) -> DataFrame:
+    """What :func:`_join_in_task` would give for regions whose members are all linked."""
+    own = F.when(F.col("home"), F.col("copies")).otherwise(0)
+    totals = cliques.groupBy("region").agg(F.min("row").alias("anchor"), F.sum(own).alias("at_home"))
+    links = F.when(F.col("probe"), F.col("at_home") - own).otherwise(0)
+    return lookup(cliques, totals, ["region"]).select("row", "anchor", links.alias("links"))
+
+
 def _tiles(members: DataFrame, task_shingles: int) -> DataFrame:
     """Deal out regions by a block of homes and a block of probes. Nearly all regions are a single tile."""
     home_blocks, probe_blocks = _blocks("home_load", task_shingles), _blocks("probe_load", task_shingles)
     own_home, own_probe = F.pmod("draw", home_blocks), F.pmod("draw", probe_blocks)
 
-    def tiles(role: str, blocks: Column, tile) -> Column:
+    def tiles(role: str, blocks: Column, tile: Callable[[Column], Column]) -> Column:
         return F.filter(F.transform(F.sequence(F.lit(0), blocks - 1), tile), lambda _: F.col(role))
 
     as_home = tiles("home", probe_blocks, lambda block: block * home_blocks + own_home)
@@ -141,8 +169,8 @@ def metric_join(sets: DataFrame, percent: int, task_shingles: int = TASK_SHINGLE
 
     A row may come back several times. Its ``links`` add up to the ``copies`` of all its partners, and the
     edges from rows to their ``anchor`` connect exactly what the links connect. A task holds about
-    ``task_shingles`` of homes and as many of probes. A larger region that pivots cannot cut, such as one
-    group of near copies, is joined tile by tile.
+    ``task_shingles`` of homes and as many of probes. A larger region that pivots cannot cut, such as a
+    group of copies that are about as far apart as the threshold allows, is joined tile by tile.
     """
     members = sets.select(
         F.col("neighbourhood").cast("string").alias("region"),
@@ -152,26 +180,29 @@ def metric_join(sets: DataFrame, percent: int, task_shingles: int = TASK_SHINGLE
         (F.col("n_shingles") + _SET_OVERHEAD).alias("load"),
         F.lit(True).alias("home"),
         F.lit(True).alias("probe"),
+        F.lit(False).alias("is_clique"),
         "shingles",
         F.lit(None).cast("long").alias("parent_load"),
     )
     loads = [F.sum(F.when(F.col(role), F.col("load"))).alias(f"{role}_load") for role in ("home", "probe")]
     has_shrunk = F.isnull("parent_load") | (F.col("home_load") <= _PROGRESS * F.col("parent_load"))
-    is_cut = F.coalesce((F.col("home_load") > task_shingles) & has_shrunk, F.lit(False))
-    settled = []
+    is_cut = (F.col("home_load") > task_shingles) & F.isnotnull("probe_load") & has_shrunk
+    members, settled, results = materialise(members), [], []
     while True:
-        members = materialise(members)
         regions = members.groupBy("region", "parent_load").agg(*loads)
         large = regions.where(F.greatest("home_load", "probe_load") > task_shingles)
         large = lookup_side(large.select("region", "home_load", "probe_load", is_cut.alias("is_cut")))
-        weighed = members.join(large, "region", "left")
+        # A large region of only homes or only probes has nothing to join.
+        weighed = members.join(large, "region", "left").where(F.isnull("home_load") == F.isnull("probe_load"))
         settled.append(_tiles(weighed.where("is_cut IS NOT TRUE"), task_shingles))
         if large.where("is_cut").isEmpty():
             break
-        members = _cut(weighed.where("is_cut"), 1 - percent / 100, task_shingles)
+        moved = materialise(_cut(weighed.where("is_cut"), 1 - percent / 100, task_shingles))
+        results.append(_counted(moved.where("is_clique")))
+        members = moved.where("NOT is_clique")
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_in_task(tile, percent)
 
     tiles = reduce(DataFrame.unionByName, settled).groupBy("region", "tile")
-    return tiles.applyInArrow(join, "row long, anchor long, links long")
+    return reduce(DataFrame.unionByName, results, tiles.applyInArrow(join, "row long, anchor long, links long"))

@@ -42,6 +42,13 @@ def stored_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(packed, np.uint64) for packed in column.to_pylist()]
 
 
+def majority(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that more than half of the sets hold."""
+    everything = np.sort(np.concatenate(sets))
+    starts, holders = runs(everything)
+    return everything[starts[2 * holders > len(sets)]]
+
+
 class SetIndex:
     """Gives the overlap of any set with each of some sets.
 
@@ -51,10 +58,7 @@ class SetIndex:
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self._sizes = np.array([len(shingles) for shingles in sets])
-        everything = np.sort(np.concatenate(sets))
-        starts, holders = runs(everything)
-        self._usual = everything[starts[2 * holders > len(sets)]]
-
+        self._usual = majority(sets)
         oddities = [self._oddities(shingles) for shingles in sets]
         self._oddity_counts = np.array([len(shingles) for shingles in oddities])
         postings = np.concatenate(oddities)

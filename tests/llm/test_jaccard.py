@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from crossfoot.llm import queries
 from crossfoot.llm.jaccard.join import near_duplicates
-from crossfoot.llm.jaccard.regions import voronoi_cells
+from crossfoot.llm.jaccard.regions import metric_join, pivot_distances, voronoi_cells
 from crossfoot.llm.jaccard.sets import SetIndex
 from tests.llm import plain
 from tests.llm.corpus import frame, numbered, prose, write_documents
@@ -47,12 +47,19 @@ def test_regions_that_are_cut_and_tiled_lose_and_repeat_no_link(spark, percent):
     passage = prose(9, 200)
     texts = [text for seed, count in enumerate([150, 60, 20, 5]) for text in drifting_copies(seed, count)]
     texts += [f"{passage} {prose(100 + at, at)}" for at in range(60)] + [prose(8, 30)] * 150
-    joined = near_duplicates(frame(spark, numbered(texts)).repartition(5), percent=percent, task_shingles=8_000).collect()
+    docs = frame(spark, numbered(texts)).repartition(5)
+    joined = near_duplicates(docs, percent=percent, task_shingles=8_000).collect()
     found = [(row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in joined]
     assert_rows(found, plain.components(list(enumerate(texts)), percent))
     assert all(row.is_first == (row.doc_id == row.component_id) for row in joined)
 
 
+def test_large_group_of_close_copies_is_counted_and_not_compared(spark):
+    rows = [(0, at, 2, 100, np.array([*range(99), 100 + at], np.uint64).tobytes()) for at in range(2_000)]
+    sets = spark.createDataFrame(rows, "neighbourhood long, row long, copies long, n_shingles long, shingles binary")
+    assert_rows(metric_join(sets, 75, task_shingles=10_000), [(at, 0, 2 * 1_999) for at in range(2_000)])
+
+
 @settings(deadline=None)
 @given(SETS, SETS)
 def test_index_gives_exact_overlaps(sets, probes):
@@ -64,7 +71,7 @@ def test_index_gives_exact_overlaps(sets, probes):
 @settings(deadline=None)
 @given(SETS, SETS, st.sampled_from([0.1, 0.25, 0.6]))
 def test_window_reaches_the_cell_of_every_partner(sets, pivots, radius):
-    lies_in, window = voronoi_cells(as_arrays(sets), as_arrays(pivots), radius)
+    lies_in, window = voronoi_cells(pivot_distances(as_arrays(sets), as_arrays(pivots)), radius)
     for one, reach in zip(sets, window):
         for other, cell in zip(sets, lies_in):
             assert reach[cell].all() or 1 - len(one & other) / len(one | other) > radius
