@@ -55,7 +55,8 @@ def _variants(names: DataFrame) -> DataFrame:
     A text's hash is the exclusive or of those of its characters at their places. Leaving one out moves the later ones
     by a place, so running hashes give all variants in time that is linear in the name's length.
     """
-    characters = names.select("first_code", F.posexplode(F.array_prepend(F.split("name", ""), "")).alias("position", "c"))
+    spelled = F.array_prepend(F.split("name", ""), "")
+    characters = names.select("first_code", F.posexplode(spelled).alias("position", "c"))
     name = Window.partitionBy("first_code").orderBy("position")
     so_far = name.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

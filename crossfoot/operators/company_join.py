@@ -63,7 +63,8 @@ def _fan_out(parts: DataFrame, feeds: Sequence[str], summed: Callable[..., Colum
 
 
 def _multiplied(fanned: DataFrame, feeds: Sequence[str], times: Callable[[Column, Column], Column]) -> DataFrame:
-    return fanned.withColumns({f"{feed}_total": times(F.col(f"{feed}_total"), F.col(f"{feed}_repeats")) for feed in feeds})
+    totals = {f"{feed}_total": times(F.col(f"{feed}_total"), F.col(f"{feed}_repeats")) for feed in feeds}
+    return fanned.withColumns(totals)
 
 
 def native_totals(rows: DataFrame, year: int, threshold: float) -> DataFrame:

@@ -26,7 +26,8 @@ def ranked(rows: DataFrame, group: str, order: Sequence[Column | str], name: str
     stored, so that they keep their task, and each task's share of a group is then offset by the earlier ones.
     """
     in_order = rows.repartitionByRange(task_count(rows.sparkSession), group, *order).sortWithinPartitions(group, *order)
-    numbered = materialise(in_order.withColumns({"task": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    numbers = {"task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialise(in_order.withColumns(numbers))
     shares = numbered.groupBy(group, "task").agg(F.count("*").alias("size"), F.max(name).alias("last"))
     shift = F.sum("size").over(Window.partitionBy(group).orderBy("task")) - F.col("last")
     shifted = lookup(numbered, shares.select(group, "task", shift.alias("shift")), [group, "task"])

@@ -3,6 +3,7 @@
 A table has one writer at a time. Readers may come at any moment, since stored files never change.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ type Pieces = Mapping[int, Sequence[int]]
 
 
 def by_range(column: str, bits: int) -> Column:
-    """A partitioning into ranges of ``2 ** bits`` numbers, which wrap around so that sparse ids make no more of them."""
+    """Partitions of ``2 ** bits`` numbers each. They wrap around, so that sparse ids make no more of them."""
     return F.pmod(F.shiftright(column, bits), F.lit(_RANGES))
 
 
@@ -161,13 +162,13 @@ class KeyedTable:
 
     def _current(self, parts: Collection[int] | None = None) -> tuple[Pieces, Pieces]:
         """The last copy of each of the partitions, and the changes since."""
-        copies = {part: batches[-1:] for part, batches in self._copies.pieces().items() if parts is None or part in parts}
-        changes = {
-            part: [batch for batch in batches if [batch] > copies.get(part, [])]
-            for part, batches in self._changes.pieces().items()
-            if parts is None or part in parts
-        }
-        return copies, changes
+        copies, changes = (
+            {part: batches for part, batches in table.pieces().items() if parts is None or part in parts}
+            for table in (self._copies, self._changes)
+        )
+        last = {part: batches[-1] for part, batches in copies.items()}
+        since = {part: [at for at in batches if at > last.get(part, -math.inf)] for part, batches in changes.items()}
+        return {part: [batch] for part, batch in last.items()}, since
 
     def read(
         self, parts: Collection[int] | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows

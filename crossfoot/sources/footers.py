@@ -51,6 +51,6 @@ def _by_counts(table: Folder, schema: Schema) -> str | None:
 
 
 def missing_columns(table: Folder, schema: Schema) -> str | None:
-    """A description of what any file lacks, or None. The executors read the footers, or where only Spark can, the data."""
+    """What any file lacks, or None. Executors read the footers, or the data if only Spark can open the store."""
     finding = _by_footers(table, schema)
     return _by_counts(table, schema) if finding == "" else finding

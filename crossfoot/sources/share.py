@@ -33,10 +33,10 @@ def read_share_folder(spark: SparkSession, root: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
     unread = listed.select("path", file_path).join(files.select(file_path), "file_path", "left_anti")
     times = [(row.path, Folder(spark, row.path).modified_at()) for row in unread.collect()]
-    empty = spark.createDataFrame(times, "path string, at bigint").select(file_path, F.timestamp_millis("at"), F.lit(b""))
+    empty = spark.createDataFrame(times, "path string, at bigint")
     return (
         files.select(file_path, "modificationTime", "content")
-        .union(empty)
+        .union(empty.select(file_path, F.timestamp_millis("at"), F.lit(b"")))
         .selectExpr("file_path", "CAST(modificationTime AS timestamp_ntz) AS modified_at", "content AS file_bytes")
     )
 

@@ -40,7 +40,8 @@ class InvoiceLanding(StreamJob):
         is_seen = F.col("ids").bitwiseAND(bit_of("line_id")) != 0
         seen = self._seen.read_around(batch)
         self._invoices.append(lookup(batch, seen, ["block"], "left_anti", where=is_seen).distinct(), number)
-        blocks = self._invoices.read([number]).groupBy(block_of("line_id")).agg(F.bit_or(bit_of("line_id")).alias("new"))
+        landed = self._invoices.read([number])
+        blocks = landed.groupBy(block_of("line_id")).agg(F.bit_or(bit_of("line_id")).alias("new"))
         grown = lookup(blocks, seen, ["block"]).withColumn("ids", F.col("new").bitwiseOR(F.zeroifnull("ids")))
         self._seen.upsert(grown, number)
 

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from decimal import Decimal, localcontext
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,9 +25,9 @@ def test_dollar_arithmetic_is_exact_beyond_38_digits(spark):
     cases.append((Decimal("0.3333"), Decimal("0.333333333333"), 10**18 + 1))
     frame = spark.createDataFrame(cases, "amount decimal(32,4), rate decimal(15,12), n bigint")
     frame = frame.withColumn("value", dollars.converted(frame.amount, frame.rate))
+    products = frame.select(dollars.times(frame.value, frame.n.cast("decimal(38,0)"))).collect()
     with localcontext(prec=80):
-        found = [sum(row[0]) for row in frame.select(dollars.times(frame.value, frame.n.cast("decimal(38,0)"))).collect()]
-        assert found == [amount * usd * count for amount, usd, count in cases]
+        assert [sum(row[0]) for row in products] == [amount * usd * count for amount, usd, count in cases]
 
 
 def test_one_extreme_report_row_does_not_stop_the_dollar_check(spark, warehouse):
@@ -83,13 +82,14 @@ def test_store_that_only_spark_can_open_is_checked_by_its_data(spark, tmp_path,
     assert footers.missing_columns(Folder(spark, str(tmp_path)), TABLES[name]) == f"{column} is missing in some files"
 
 
-def test_share_folder_keeps_its_empty_files(spark, tmp_path: Path):
+def test_share_folder_keeps_its_empty_files(spark, tmp_path):
     site = tmp_path / "ledger" / "site one"
     site.mkdir(parents=True)
-    for name, content in {"empty (1).txt": b"", "full.txt": b"x"}.items():
+    contents = {"empty (1).txt": b"", "full.txt": b"x"}
+    for name, content in contents.items():
         (site / name).write_bytes(content)
     files = share.read_share_folder(spark, str(tmp_path)).collect()
-    assert_rows([row[::2] for row in files], [("ledger/site one/empty (1).txt", b""), ("ledger/site one/full.txt", b"x")])
+    assert_rows([row[::2] for row in files], [(f"ledger/site one/{name}", text) for name, text in contents.items()])
     assert all(row.modified_at > datetime(2020, 1, 1) for row in files)
 
 

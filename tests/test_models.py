@@ -163,7 +163,8 @@ def test_planted_oddities_head_their_own_company_s_review_queue(spark, warehouse
 
 
 def test_large_company_shows_all_its_faults_and_is_ranked_throughout(spark, warehouse):
-    usual = [line(company_code=at % 50 or None if at % 3 == 0 else 1, net_amount=500, real_amount=1) for at in range(3_000)]
+    companies = [1] * 2_000 + [None, *range(2, 51)] * 20
+    usual = [line(company_code=company, net_amount=500, real_amount=1) for company in companies]
     faults = [line(net_amount=500, real_amount=10) for _ in range(100)]
     data_dir = warehouse(direct_invoices=usual + faults, currency_aliases=[alias("USD", "101")])
     queue = statistics.unusual_line_scores(spark, data_dir).collect()

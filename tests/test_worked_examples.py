@@ -28,7 +28,7 @@ def lines(columns: str, *rows: tuple) -> list[dict]:
 
 
 def snapshot(name: str, *records: str) -> dict:
-    return file(f"snapshots/{name}.csv", "\n".join(["﻿,company_code,year_month,difference", *records]))
+    return file(f"snapshots/{name}.csv", "\n".join(["\ufeff,company_code,year_month,difference", *records]))
 
 
 def test_pivot_truncates_each_label_and_type_before_adding(run):
@@ -67,9 +67,10 @@ def test_affiliate_days_round_their_net_once_and_away_from_zero(run):
 
 
 def test_currency_totals_strip_labels_and_default_to_rial(run):
-    invoices = lines("currency_label real_amount", *[("\tUSD ", "1.25")] * 2, ("USD‌", None))
-    result = run(feeds.direct_currency_totals, direct_invoices=invoices).select("clean_label", "currency_code", "amount")
-    assert_rows(result, [("USD", "101", Decimal("2.5")), ("USD‌", "108", None)])
+    invoices = lines("currency_label real_amount", *[("\tUSD\u00a0", "1.25")] * 2, ("USD\u200c", None))
+    result = run(feeds.direct_currency_totals, direct_invoices=invoices)
+    expected = [("USD", "101", Decimal("2.5")), ("USD\u200c", "108", None)]
+    assert_rows(result.select("clean_label", "currency_code", "amount"), expected)
 
 
 def test_net_millions_round_once_and_away_from_zero(run):
@@ -173,7 +174,8 @@ def test_key_profile_takes_zero_for_a_company_and_null_for_none(run):
 
 
 def test_duplicates_go_by_signed_amounts_and_nulls_are_equal(run):
-    invoices = lines("line_id invoice_type net_amount", (5, 3, 4), (3, 2, -4), (3, 2, -4), (6, 2, 4), *[(7, 2, None)] * 2)
+    invoices = lines("line_id invoice_type net_amount", (5, 3, 4), (3, 2, -4), (3, 2, -4), (6, 2, 4))
+    invoices += [line(line_id=7)] * 2
     assert_rows(
         run(quality.duplicate_lines, direct_invoices=invoices),
         [("direct", 3, 1, 14040105, -4, 3, 2, -8), ("direct", 7, 1, 14040105, None, 2, 1, 0)],
@@ -240,11 +242,10 @@ def test_return_spikes_are_strictly_above_both_limits_and_look_back_six_months(r
 
 
 def test_gross_sales_take_only_core_labels_while_the_pivot_nets_all_known_ones(run):
-    tables = {
-        "direct_invoices": lines("currency_label invoice_type real_amount", ("USD", 3, 5), (" USD", 2, 7), ("Euro", 2, 1)),
-        "currency_rates": [rate(140401, "101", 2), rate(140401, "102", "0.5")],
-    }
-    assert_rows(run(currencies.rated_export_sales, **tables).select("currency_name", "usd_amount"), [("name 101", 10.0)])
+    invoices = lines("currency_label invoice_type real_amount", ("USD", 3, 5), (" USD", 2, 7), ("Euro", 2, 1))
+    tables = {"direct_invoices": invoices, "currency_rates": [rate(140401, "101", 2), rate(140401, "102", "0.5")]}
+    sales = run(currencies.rated_export_sales, **tables)
+    assert_rows(sales.select("currency_name", "usd_amount"), [("name 101", 10.0)])
     assert_rows(run(currencies.direct_usd_pivot, **tables), [(1, 140401, 14.5, 10.0, 4.5)])
 
 
@@ -258,9 +259,10 @@ def test_file_lines_take_the_last_rate_of_their_exact_label(run):
 
 
 def test_rollup_counts_a_company_once_in_every_subtotal(run):
+    entries = lines("company_code main_date real_amount", (1, 14031201, 1), (None, 14040101, 10), (65, 14040101, 0))
     result = run(
         currencies.usd_rollup,
-        manual_entries=lines("company_code main_date real_amount", (1, 14031201, 1), (None, 14040101, 10), (65, 14040101, 0)),
+        manual_entries=entries,
         direct_invoices=[line(invoice_type=3, real_amount=100), line(company_code=2, real_amount=None)],
         currency_rates=[rate(140312, "101", 1), rate(140401, "101", 2)],
     ).collect()
@@ -283,11 +285,12 @@ def test_rates_are_carried_forward_over_gaps_and_nulls_but_never_back(run):
 def test_growth_covers_only_months_with_a_rate_in_both_years(run):
     rates = [rate(month, "101", usd) for month, usd in {140309: 2, 140409: 3, 140401: 7, 140310: 7, 140410: 7}.items()]
     entries = lines("main_date real_amount", (14030901, 10), (14040930, 100), (14040101, 1), (14041001, 1))
-    assert_rows(run(currencies.constant_currency_growth, manual_entries=entries, currency_rates=rates), [(1, 20.0, 300.0, 200.0)])
+    result = run(currencies.constant_currency_growth, manual_entries=entries, currency_rates=rates)
+    assert_rows(result, [(1, 20.0, 300.0, 200.0)])
 
 
 def test_unconverted_lines_give_the_first_thing_that_they_lack(run):
-    entries = lines("currency_label real_amount net_amount", (None, None, 1), ("Euro", None, 2), ("USD", None, None), ("USD", 1, 8))
+    entries = [*lines("currency_label net_amount", (None, 1), ("Euro", 2), ("USD", None)), line(real_amount=1)]
     result = run(currencies.missing_rate_exposure, manual_entries=entries, currency_rates=[rate(140401, "101", 0)])
     reasons = [(None, "no_code", 1, 1, 1), ("102", "no_rate", 1, 1, 2), ("101", "no_amount", 1, 1, 0)]
     assert_rows(result, [("manual", 140401, *reason) for reason in reasons])
@@ -305,13 +308,15 @@ def test_reported_rate_is_stale_only_if_it_was_official_earlier(run):
     rates = [rate(140311, "101", 2), rate(140312, "102", 2), rate(140401, "101", 3), rate(140402, "101", 4)]
     report = lines("line_id usd_rate", (1, None), (2, 2), (2, 2), (3, 3), (4, 4))
     result = run(currencies.report_rate_audit, export_report=report, currency_rates=rates)
-    assert_rows(result.select("line_id", "status", "rate_month"), [(1, "missing", None), (2, "stale", 140312), (4, "unknown", None)])
+    expected = [(1, "missing", None), (2, "stale", 140312), (4, "unknown", None)]
+    assert_rows(result.select("line_id", "status", "rate_month"), expected)
 
 
 def test_label_coverage_tells_null_from_empty_and_padding_from_case(run):
-    entries = lines("currency_label company_code", (None, 1), ("", None), (" USD", 1), (" USD", 1), ("usd", 1))
-    labels = [(None, None, None, 1, 1), ("", None, None, 1, 0), (" USD", None, "101", 2, 1), ("usd", None, None, 1, 1)]
-    assert_rows(run(currencies.currency_label_coverage, manual_entries=entries), [("manual", *label) for label in labels])
+    entries = lines("currency_label company_code", (None, 1), ("", None), ("\u00a0USD", 1), ("\u00a0USD", 1), ("usd", 1))
+    labels = [(None, None, None, 1, 1), ("", None, None, 1, 0), ("\u00a0USD", None, "101", 2, 1), ("usd", None, None, 1, 1)]
+    result = run(currencies.currency_label_coverage, manual_entries=entries)
+    assert_rows(result, [("manual", *label) for label in labels])
 
 
 def test_snapshots_are_chosen_by_name_and_compared_by_their_greatest_difference(run):
@@ -373,7 +378,8 @@ def test_anomalies_are_current_only_while_their_run_is_the_newest(run):
 
 
 def test_integrity_judges_only_complete_rows_and_exactly(run):
-    rows = [anomaly(1, 1, 100), anomaly(1, 2, "100.0001"), anomaly(1, 3, source_total="0.0001"), *[anomaly(1, None, 5)] * 2]
+    rows = [anomaly(1, 1, 100), anomaly(1, 2, "100.0001"), anomaly(1, 3, source_total="0.0001")]
+    rows += [anomaly(1, None, 5)] * 2
     assert_rows(run(history.history_integrity, anomaly_history=rows), [(1, 5, 1, 2, 1, 1, 1)])
 
 
@@ -391,8 +397,7 @@ def test_staleness_counts_calendar_days_since_the_last_refresh(run):
 
 
 def test_rate_that_doubles_each_month_is_extended_to_the_next(run):
-    invoices = lines(
-        "currency_label main_date net_amount real_amount", ("USD", 14021201, 8, 1), (" USD", 14030101, 32, 2), ("Euro", 14030101, 5, 1)
-    )
+    sales = ("USD", 14021201, 8, 1), (" USD", 14030101, 32, 2), ("Euro", 14030101, 5, 1)
+    invoices = lines("currency_label main_date net_amount real_amount", *sales)
     expected = ("101", 2, -8 * math.log(2), math.log(2), 2.0**25)
     assert_rows(run(statistics.rial_rate_trend, direct_invoices=invoices), [expected])
