@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
-from crossfoot.llm.batches import BATCH_BYTES, balanced, list_sums
+from crossfoot.llm.batches import BATCH_BYTES, balanced, list_sums, send_small_batches
 from crossfoot.llm.frames import with_fields
 from crossfoot.llm.texts import whole_text
 from crossfoot.operators.joins import lookup
@@ -98,6 +98,7 @@ def train(docs: DataFrame, min_share: float = 1e-6, max_entries: int = 10_000_00
     A language keeps the features that make up at least ``min_share`` of their order, so the model does not
     grow with the corpus. One of over ``max_entries`` is refused before it is fetched.
     """
+    send_small_batches(docs.sparkSession)
     labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text")).select("lang", "text")
     words = labelled.mapInArrow(_count_words, "lang string, word string, count long").where("word != ''")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
@@ -165,6 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages = model.languages
     if not languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    send_small_batches(docs.sparkSession)
     gains = docs.sparkSession.sparkContext.broadcast(model.gains)
     budget = BATCH_BYTES * _LANGUAGES_PER_FULL_BATCH // max(len(languages), _LANGUAGES_PER_FULL_BATCH)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
-from crossfoot.llm.batches import matching
+from crossfoot.llm.batches import matching, send_small_batches
 from crossfoot.llm.frames import lookup_side, unused_name
 from crossfoot.llm.pii import entities, surrogates
 from crossfoot.llm.spans import replace_spans
@@ -88,6 +88,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     The values found are kept under ``spark.checkpoint.dir`` until the application ends.
     """
+    send_small_batches(docs.sparkSession)
     text = whole_text()
     found = materialise(docs.select(text_digest(text).alias("digest"), F.inline(mentions(text))).distinct())
     spelled = lookup(found, assign_surrogates(found, key), _ENTITY).withColumn("replacement", _spelled())

@@ -36,7 +36,7 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
 ) -> DataFrame:
     """The bytes and tokens of each text, and whether it overflows a context of ``limit`` tokens."""
-    encoder = token_counts.Encoder.read(vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
+    encoder = token_counts.read_encoder(vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
     return token_counts.count_tokens(read_documents(spark, data_dir), encoder).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),

@@ -4,10 +4,8 @@ Texts are split at safe boundaries, which no token spans, so that the counts of
 count of the text. Equal pieces are encoded once per task, in batches of equal bytes.
 """
 
-import json
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from pathlib import Path
+import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,55 +15,49 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from crossfoot.llm.batches import balanced
+from crossfoot.llm.batches import balanced, send_small_batches
 from crossfoot.llm.texts import whole_text
 
-_ENCODER_BATCH_BYTES = 64 << 10
+_ENCODER_BATCH_BYTES = 32 << 10
 _REMEMBERED_BYTES = 16 << 20
 _SPACE, _DELETE = 0x20, 0x7F
 # The first UTF-8 bytes of all white space outside ASCII, and of the mark that SentencePiece writes for a space.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Pieces of each kind that a tokenizer might treat differently next to a space.
-_PROBE = "New York isn't 1 2 , of the ( x ) ́a a\n b  c\t d 中 文 -- end ."
+_PROBE = "New York isn't 1 2 , of the ( x ) \u0301a a\n b  c\t d 中 文 -- end ."
 
-type Lengths = Callable[[list[str]], list[int]]
+type Encoder = Tokenizer | SentencePieceProcessor
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """The content of a tokenizer file: ``.json`` for the tokenizers library, ``.model`` for SentencePiece."""
+def read_encoder(path: str) -> Encoder:
+    """Load a ``.model`` file with SentencePiece, or a ``.json`` file with the tokenizers library."""
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
-    content: bytes
-    is_sentencepiece: bool
 
-    @classmethod
-    def read(cls, path: str) -> "Encoder":
-        return cls(Path(path).read_bytes(), path.endswith(".model"))
+def encoded_lengths(encoder: Encoder, texts: list[str]) -> list[int]:
+    if isinstance(encoder, Tokenizer):
+        return [len(ids) for ids in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+    return [len(ids) for ids in encoder.encode(texts, num_threads=1)]
 
-    def load(self) -> Lengths:
-        """A function from texts to their numbers of tokens."""
-        if self.is_sentencepiece:
-            model = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
-        tokenizer = Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: [len(ids) for ids in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def can_split(self) -> bool:
-        """Whether no added token holds a space, and the pieces of a probing text add up to its count."""
-        added = [] if self.is_sentencepiece else json.loads(self.content)["added_tokens"]
-        pieces, _ = split_safely(pa.array([_PROBE]), self.is_sentencepiece)
-        whole, *parts = self.load()([_PROBE, *pieces.to_pylist()])
-        spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-        return whole == sum(parts) and not spaced
+def can_split(encoder: Encoder) -> bool:
+    """Whether no added token takes in a space, and the pieces of a probing text add up to its count."""
+    added = encoder.get_added_tokens_decoder().values() if isinstance(encoder, Tokenizer) else []
+    pieces, _ = split_safely(pa.array([_PROBE]), encoder)
+    whole, *parts = encoded_lengths(encoder, [_PROBE, *pieces.to_pylist()])
+    return whole == sum(parts) and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
 
 
-def split_safely(texts: pa.Array, drop_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+def split_safely(texts: pa.Array, encoder: Encoder) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and where each text's pieces begin among them, followed by their number.
 
-    A boundary lies before a space that has no white space on either side. ``drop_spaces`` leaves that
-    space out, for a tokenizer that puts one before every text itself.
+    A boundary lies before a space that has no white space on either side. For SentencePiece that
+    space is left out, since it puts one before every text itself.
     """
     texts = texts.cast(pa.large_string())
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -73,7 +65,7 @@ def split_safely(texts: pa.Array, drop_spaces: bool) -> tuple[pa.Array, np.ndarr
     data, edges = np.frombuffer(content, np.uint8), edges - edges[0]
 
     solid = (data > _SPACE) & (data != _DELETE)
-    doubtful = np.flatnonzero(np.isin(data, _SPACE_LEADS))
+    doubtful = np.flatnonzero(np.isin(data, _SPACE_LEADS, kind="sort"))
     for follower in range(3):
         solid[np.minimum(doubtful + follower, len(data) - 1)] = False
     is_cut = np.zeros(len(data) + 1, bool)
@@ -84,7 +76,7 @@ def split_safely(texts: pa.Array, drop_spaces: bool) -> tuple[pa.Array, np.ndarr
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     firsts = np.searchsorted(cuts, edges)
-    if drop_spaces:
+    if isinstance(encoder, SentencePieceProcessor):
         opens_text = np.isin(np.arange(len(pieces)), firsts)
         pieces = pc.if_else(opens_text, pieces, pc.utf8_slice_codeunits(pieces, 1))
     return pieces, firsts
@@ -94,17 +86,16 @@ class _Counter:
     """Counts tokens in one task, and remembers the lengths of a bounded amount of pieces."""
 
     def __init__(self, encoder: Encoder):
-        self._drop_spaces = encoder.is_sentencepiece
-        self._lengths = encoder.load()
+        self._encoder = encoder
         self._known = pa.array([], pa.large_string())
         self._known_lengths = np.zeros(0, np.int64)
 
     def whole(self, texts: pa.Array) -> np.ndarray:
-        batches = balanced([texts], _ENCODER_BATCH_BYTES)
-        return np.array([length for batch in batches for length in self._lengths(batch.to_pylist())], np.int64)
+        batches = (batch.to_pylist() for batch in balanced([texts], _ENCODER_BATCH_BYTES))
+        return np.array([length for batch in batches for length in encoded_lengths(self._encoder, batch)], np.int64)
 
     def by_pieces(self, texts: pa.Array) -> np.ndarray:
-        pieces, firsts = split_safely(texts, self._drop_spaces)
+        pieces, firsts = split_safely(texts, self._encoder)
         coded = pieces.dictionary_encode()
         lengths = self._of_distinct(coded.dictionary)[coded.indices.to_numpy()]
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[firsts])
@@ -128,13 +119,15 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     Special strings in a text count as the tokenizer's library has them by default. A stretch without a
     safe boundary is encoded in one piece, and so are all texts if the tokenizer's tokens may span spaces.
     """
-    can_split, is_sentencepiece = encoder.can_split(), encoder.is_sentencepiece
-    content = docs.sparkSession.sparkContext.broadcast(encoder.content)
+    send_small_batches(docs.sparkSession)
+    is_split, shared = can_split(encoder), docs.sparkSession.sparkContext.broadcast(encoder)
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(Encoder(content.value, is_sentencepiece))
+        # A task has one core, and every further thread of the tokenizer would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        counter = _Counter(shared.value)
         for texts in balanced(batches):
-            yield pa.array(counter.by_pieces(texts) if can_split else counter.whole(texts))
+            yield pa.array(counter.by_pieces(texts) if is_split else counter.whole(texts))
 
     return docs.withColumn("n_tokens", token_count(whole_text()))

@@ -20,7 +20,7 @@ def round_trip(docs):
 
 
 def counted(docs):
-    return token_counts.count_tokens(docs, token_counts.Encoder.read(vocabulary_path("piece_bpe_32k.model")))
+    return token_counts.count_tokens(docs, token_counts.read_encoder(vocabulary_path("piece_bpe_32k.model")))
 
 
 # Each operator with one of its result columns.

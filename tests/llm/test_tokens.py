@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from crossfoot.llm import bpe, queries, token_counts
 from crossfoot.llm.batches import byte_ranges
 from crossfoot.llm.vocabularies import vocabulary_path
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, frame, numbered
 from tests.support import assert_rows
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
@@ -54,24 +55,23 @@ def test_counts_equal_those_of_whole_texts(spark, corpus_dir, documents):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_no_token_spans_a_safe_boundary(name):
-    encoder = token_counts.Encoder.read(vocabulary_path(name))
-    lengths = encoder.load()
-    parts = st.sampled_from([*"   ab1.'\n\t  \u0085́▁中Σ", "'s", "the", "<|endoftext|>"])
+    encoder = token_counts.read_encoder(vocabulary_path(name))
+    lengths = partial(token_counts.encoded_lengths, encoder)
+    parts = st.sampled_from([*"   ab1.'\n\t\u00a0\u2003\u0085\u0301▁中Σ", "'s", "the", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.lists(parts | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=4))
     def check(texts):
-        pieces, firsts = token_counts.split_safely(pa.array(["ahead", *texts])[1:], encoder.is_sentencepiece)
+        pieces, firsts = token_counts.split_safely(pa.array(["ahead", *texts])[1:], encoder)
         counts = lengths(pieces.to_pylist())
         assert [sum(counts[start:end]) for start, end in zip(firsts, firsts[1:])] == lengths(texts)
 
-    assert encoder.can_split()
+    assert token_counts.can_split(encoder)
     check()
 
 
 def test_tokenizer_whose_tokens_span_spaces_gets_whole_texts(spark):
-    whole_text_tokens = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
-    encoder = token_counts.Encoder(whole_text_tokens.to_str().encode(), is_sentencepiece=False)
+    encoder = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
     counted = token_counts.count_tokens(frame(spark, numbered(["one single token", None])), encoder)
     assert [row.n_tokens for row in counted.collect()] == [1, 0]
 
