@@ -50,11 +50,11 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argpars
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job, and save or print its result."""
     options = vars(build_parser(jobs).parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    job, data_dir, save, show = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("crossfoot").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
+    result = job(build_session(), data_dir, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -3,7 +3,7 @@
 A line explains its own amount of a gap if the report counts it twice; a return also explains the opposite
 amount if the report leaves it out.
 
-Every line opens a set. In each round, a set looks up the one line that would close it; failing that, it takes
+Every line opens a set. Step by step, a set looks up the one line that would close it; failing that, it takes
 a large line that still fits and goes on. So the work grows with the lines and not with their pairs. Every gap
 that one or two lines can close is closed. Longer sets are searched greedily, so a miss is reported as
 ``impossible`` only where the amounts prove it, and else as ``not_found``.

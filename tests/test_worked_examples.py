@@ -313,8 +313,9 @@ def test_reported_rate_is_stale_only_if_it_was_official_earlier(run):
 
 
 def test_label_coverage_tells_null_from_empty_and_padding_from_case(run):
-    entries = lines("currency_label company_code", (None, 1), ("", None), ("\u00a0USD", 1), ("\u00a0USD", 1), ("usd", 1))
-    labels = [(None, None, None, 1, 1), ("", None, None, 1, 0), ("\u00a0USD", None, "101", 2, 1), ("usd", None, None, 1, 1)]
+    padded = "\N{NO-BREAK SPACE}USD"
+    entries = lines("currency_label company_code", (None, 1), ("", None), (padded, 1), (padded, 1), ("usd", 1))
+    labels = [(None, None, None, 1, 1), ("", None, None, 1, 0), (padded, None, "101", 2, 1), ("usd", None, None, 1, 1)]
     result = run(currencies.currency_label_coverage, manual_entries=entries)
     assert_rows(result, [("manual", *label) for label in labels])
 
