@@ -50,7 +50,9 @@ def _groups(sets: DataFrame, joined: DataFrame) -> DataFrame:
     return lookup(linked.drop("first"), linked.groupBy("component").agg(F.min("first").alias("first")), ["component"])
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 75, task_shingles: int = TASK_SHINGLES
+) -> DataFrame:
     """Link all documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
 
     Adds ``n_shingles``, ``n_links`` to other documents, ``component_id``, the least ``doc_id`` that links lead to,
@@ -61,8 +63,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, task_shi
     Equal sets are joined once, however many documents have them. The others are cut into neighbourhoods, and
     those into Voronoi regions; see the modules of these names.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be above 0 and at most 100")
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must be above 0 and at most 100, and width at least 1")
     send_small_batches(docs.sparkSession)
     hot = hot_shingles(docs, width)
     documents = staged(docs, summary=_summary(whole_text(), hot, width)).select("row", "document", "summary.*")

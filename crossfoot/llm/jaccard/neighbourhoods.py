@@ -44,12 +44,13 @@ def hot_shingles(docs: DataFrame, width: int) -> Broadcast:
         return pa.array([found.view(np.int64) for found in shingle_sets(texts, width)], pa.list_(pa.int64()))
 
     held = sampled_texts(docs, _SAMPLED_TEXTS).select(shingles("text").alias("shingles"))
-    counts = held.select(F.explode_outer("shingles").alias("shingle")).groupBy("shingle").agg(F.count("shingle").alias("n"))
+    listed = held.select(F.explode_outer("shingles").alias("shingle"))
+    counts = listed.groupBy("shingle").agg(F.count("shingle").alias("n"))
     hot = counts.where(F.col("n") >= _HOT_HOLDERS).orderBy(F.desc("n"), "shingle").limit(_HOT_SHINGLES).toArrow()
     return docs.sparkSession.sparkContext.broadcast(np.sort(hot["shingle"].to_numpy().view(np.uint64)))
 
 
-def without_hot(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
+def _without_hot(shingles: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return shingles[~find(hot, shingles)[1]]
 
 
@@ -78,7 +79,7 @@ def _postings(texts: DataFrame, hot: Broadcast, width: int, buckets: int) -> Dat
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_ranges(batch["text"], _POSTING_BATCH_BYTES):
-                sets = [without_hot(found, hot.value) for found in shingle_sets(batch["text"][part], width)]
+                sets = [_without_hot(found, hot.value) for found in shingle_sets(batch["text"][part], width)]
                 yield packed(batch["row"][part].to_numpy(), sets)
 
     return texts.mapInArrow(pack, "bucket long, keys binary, steps binary")

@@ -32,7 +32,7 @@ _LANGUAGES_PER_FULL_BATCH = 8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``gains`` has the log frequency, above that of an unknown one, of each ``feature`` of an ``order`` in a ``lang``."""
+    """``gains`` says by how much the log frequency of a ``feature`` in a ``lang`` exceeds that of an unknown one."""
 
     languages: list[str]
     gains: pa.Table

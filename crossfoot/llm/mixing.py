@@ -62,7 +62,8 @@ class Mix:
         """Each document once for every time that the mix takes at least half of it, with that ``epoch``."""
         used = self.documents.join(lookup_side(self._taken().select("row", "taken")), "row")
         times = F.round(F.col("taken") / F.col("size")).cast("int")
-        return unpacked(used.withColumn("epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1)))), "epoch")
+        epochs = F.when(times > 0, F.sequence(F.lit(0), times - 1))
+        return unpacked(used.withColumn("epoch", F.explode(epochs)), "epoch")
 
 
 def _targets(documents: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
@@ -117,17 +118,16 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
 
     got = needs.join(drawn.groupBy("number").count(), "number", "left").fillna(0).where("count < blocks")
     missed = got.select("number", F.posexplode(F.sequence("count", F.col("blocks") - 1)).alias("turn", "block"))
-    late = missed.select("number", "block", (slots + F.col("turn").cast("long") * count + F.col("number")).alias("slot"))
+    late = missed.withColumn("slot", slots + F.col("turn").cast("long") * count + F.col("number")).drop("turn")
     return ranked.select("number", F.col("offset").alias("block"), "slot").unionByName(late)
 
 
 def _blocks(documents: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
     """The part of each document that lies in each ``block`` of its source's stream, up to the quota."""
-    sized = documents.where("size > 0").select(
-        "row", "size", "draw", F.struct("source").alias("stream"), lane(sources.sparkSession, F.col("draw")).alias("lane")
-    )
+    keys = {"stream": F.struct("source"), "lane": lane(sources.sparkSession, F.col("draw"))}
+    sized = documents.where("size > 0").withColumns(keys).select("row", "source", "size", "draw", *keys)
     placed = with_offset(sized, F.col("size"), within=["stream"], pieces=["lane"], order=["draw", "row"])
-    reached = lookup(placed.select("*", "stream.source"), sources, ["source"]).where("offset < quota")
+    reached = lookup(placed, sources, ["source"]).where("offset < quota")
     passes = reached.withColumn("start", F.explode(F.sequence("offset", F.col("quota") - 1, "source_size")))
     passes = passes.withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
 

@@ -41,10 +41,6 @@ _SHAPED = regex.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAP
 _PERSON = regex.compile(rf"\b(?:(?:{_TITLE} )?(?:(?P<given>{_GIVEN}) )+|(?:{_TITLE} )+)(?P<surname>{_CAPITALISED})\b")
 _NAME_LIKE = regex.compile(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{2,}})\b")
 
-# In RE2 syntax: what a text must hold to have shaped data, and to name a person.
-SHAPE_HINT = r"[@\p{Nd}]"
-NAME_HINT = rf"(?:{_GIVEN}|{_TITLE}) \p{{Lu}}"
-
 
 class Mention(NamedTuple):
     """One occurrence. All spellings of an entity have the same ``kind`` and ``value``."""
@@ -96,3 +92,7 @@ def name_mentions(text: str) -> list[Mention]:
         kinds.setdefault(person["surname"].lower(), "surname")
     words = (word for word in _NAME_LIKE.finditer(text) if word[0].lower() in kinds)
     return [Mention(*word.span(), kinds[word[0].lower()], word[0].lower(), word[0]) for word in words]
+
+
+# Each finder, under an RE2 pattern without which a text has nothing for it.
+FINDERS = {r"[@\p{Nd}]": shaped_mentions, rf"(?:{_GIVEN}|{_TITLE}) \p{{Lu}}": name_mentions}

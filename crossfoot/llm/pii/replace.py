@@ -32,7 +32,7 @@ def mentions(text: Column) -> Column:
     @F.arrow_udf("array<struct<start: long, end: long, kind: string, value: string, spelling: string>>")
     def detect(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for hint, find in ((entities.SHAPE_HINT, entities.shaped_mentions), (entities.NAME_HINT, entities.name_mentions)):
+        for hint, find in entities.FINDERS.items():
             for position, one in matching(texts, hint):
                 found[position] += find(one)
         mention = pa.struct(zip(entities.Mention._fields, [pa.int64()] * 2 + [pa.string()] * 3))
@@ -79,12 +79,12 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Rewrite ``text`` with surrogates, and add ``replaced``: the ``start``, ``end``, ``kind`` and ``replacement`` of each.
+    """Rewrite ``text`` with surrogates, and add the spans that were ``replaced``.
 
     Names, e-mail and IP addresses, and phone, card, bank account and social security numbers are found.
     Throughout the corpus, one entity has one surrogate and different entities have different ones. The same
-    ``key`` and corpus give the same result. Positions are code points of the original text. A text without
-    personal data, or a null one, stays as it is and has an empty list.
+    ``key`` and corpus give the same result. A span has a ``kind``, a ``replacement``, and a ``start`` and ``end``
+    in code points of the original. A text without personal data, or a null one, stays as it is and has no spans.
 
     The values found are kept under ``spark.checkpoint.dir`` until the application ends.
     """

@@ -73,7 +73,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             return f"{dice.scramble('x' * extra + address)}.{top_level}"
         case "ip":
             ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
-            return ".".join(str(dice.pick(ranges[len(octet)])) for octet in value.split(".")) + dice.scramble("0" * extra)
+            octets = [str(dice.pick(ranges[len(octet)])) for octet in value.split(".")]
+            return ".".join(octets) + dice.scramble("0" * extra)
         case "card":
             body = value[0] + dice.scramble(value[1:-1] + "0" * extra)
             return body + str((luhn_remainder(value) - luhn_remainder(body + "0")) % 10)

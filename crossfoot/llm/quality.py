@@ -47,7 +47,7 @@ BASE_RULES = (
     Rule("too_short", "n_words", at_least=10),
     Rule("repeated_words", "n_repeat_words", "n_words", at_most=0.2),
 )
-# After Rae et al., "Scaling Language Models", 2021, appendix A. Shares that are noisy in a short text wait for 50 words.
+# After Rae et al., "Scaling Language Models", 2021. Shares that are noisy in a short text wait for 50 words.
 RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", "n_words", at_least=3, at_most=12, from_words=50),

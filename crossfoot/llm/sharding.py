@@ -1,7 +1,7 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013).
 
 Documents are linked if they share a group, such as their text, their host or the two ends of a hyperlink.
-Links are never listed: a group is summed up by its number of members in each shard. In every round, a linked
+Links are never listed: a group is summed up by its number of members in each shard. In every sweep, a linked
 document applies to the shard with most of its neighbours. A shard admits the most attracted applicants up to
 its quota, an even share of all bytes. Those turned away and those without links then level the shards.
 """
@@ -47,7 +47,7 @@ def _cut_links(census: DataFrame) -> float:
     return groups.select(F.sum("cut")).first()[0] or 0.0
 
 
-def _applications(members: DataFrame, placed: DataFrame, census: DataFrame, turn: int) -> DataFrame:
+def _applications(members: DataFrame, placed: DataFrame, census: DataFrame, sweep: int) -> DataFrame:
     """The ``shard`` that draws each linked document most, with that ``pull`` and its ``urgency`` in the queue.
 
     A document counts once as its own neighbour, and ties fall alike for a whole group, so that two linked
@@ -57,13 +57,13 @@ def _applications(members: DataFrame, placed: DataFrame, census: DataFrame, turn
     pull = F.sum(F.col("present") - at_home) + F.max(at_home)
     seen = members.join(placed.withColumnRenamed("shard", "home"), "row").join(census, "group")
     pulls = seen.groupBy("row", "shard").agg(pull.alias("pull"), F.min("group").alias("group"))
-    choice = F.struct("pull", F.xxhash64("group", "shard", F.lit(turn)), "shard", "group")
+    choice = F.struct("pull", F.xxhash64("group", "shard", F.lit(sweep)), "shard", "group")
     best = pulls.groupBy("row").agg(F.max(choice).alias("best")).select("row", "best.pull", "best.shard", "best.group")
     return best.withColumn("urgency", -F.floor(F.log2("pull")))
 
 
 def _propagate(nodes: DataFrame, applications: DataFrame, shards: int, quota: float) -> DataFrame:
-    """The ``shard`` of every ``row`` after one round."""
+    """The ``shard`` of every ``row`` after one sweep."""
     party = F.pmod("draw", F.ceil(F.col("pull") / _PARTY))
     applicants = nodes.join(applications, "row").withColumn("place", F.xxhash64("group", party))
     applicants = materialise(applicants.withColumn("lane", lane(nodes.sparkSession, F.col("place"))))
@@ -82,13 +82,13 @@ def _propagate(nodes: DataFrame, applications: DataFrame, shards: int, quota: fl
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, groups: Column, *, max_rounds: int = 8, columns: Sequence[str] = ("*",)
+    docs: DataFrame, shards: int, groups: Column, *, max_sweeps: int = 8, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
     """The ``columns`` of each document with its ``size``, its ``shard`` and a gapless ``slot`` in that shard.
 
     ``size`` is the text's UTF-8 bytes plus one, so null and empty texts weigh 1. No shard is further from
     the even share than the largest document is long. ``groups`` is an array of keys per document; null keys
-    and a null array link nothing. A group that outweighs a shard is split over several. Rounds end when
+    and a null array link nothing. A group that outweighs a shard is split over several. Sweeps end when
     one cuts no fewer links than the one before, which is then kept. Ties fall by a hash of id and text.
     """
     text = whole_text()
@@ -108,10 +108,10 @@ def assign_shards(
     placed = materialise(_levelled(unplaced, [0] * shards, quota))
     census = _census(members, placed)
     cut = _cut_links(census)
-    for turn in range(max_rounds):
+    for sweep in range(max_sweeps):
         if cut == 0:
             break
-        moved = _propagate(nodes, _applications(members, placed, census, turn), shards, quota)
+        moved = _propagate(nodes, _applications(members, placed, census, sweep), shards, quota)
         census = _census(members, moved)
         if (fewer := _cut_links(census)) >= cut:
             break

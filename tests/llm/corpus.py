@@ -20,11 +20,11 @@ ODD_TEXTS = [
     "a",
     "12345 67",
     "it's  we'll \n\n  I'M x   ",
-    "no break   em space \u0085 \x1c 　 wide",
-    "é ́ ÄÖÜ ßİ ΟΔΟΣ Σ",
+    "no\u00a0break \u00a0 em\u2003space \u0085 \x1c \u3000 wide",
+    "e\u0301 \u0301 ÄÖÜ ßİ ΟΔΟΣ Σ",
     "中文没有空格。 日本語 한국어 فارسی ۱۲۳",
-    "😀 👩‍👩‍👧 \U0001e4d0\U0001e4f1x \U00010d50a",
-    "nul\x00 inside ﻿ � ▁ end",
+    "😀 👩\u200d👩\u200d👧 \U0001e4d0\U0001e4f1x \U00010d50a",
+    "nul\x00 inside \ufeff \ufffd ▁ end",
     "<|endoftext|> and<|startoftext|>more",
     "line\nline\n\nline\r\n line\n \n \n",
 ]

@@ -58,7 +58,7 @@ def targets(sizes: dict, weights: dict, ceiling: float = 3) -> dict:
     while True:
         left = sum(sizes.values()) - ceiling * sum(sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes.keys() - full)
-        shares = {name: ceiling * size if name in full else left * weights[name] / weight for name, size in sizes.items()}
+        shares = {name: ceiling * sizes[name] if name in full else left * weights[name] / weight for name in sizes}
         above = {source for source, share in shares.items() if share > ceiling * sizes[source]}
         if not above:
             return shares

@@ -20,8 +20,10 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_only_texts_without_a_letter_are_undetermined(spark, corpus_dir, documents):
     predicted = queries.language_predictions(spark, corpus_dir)
-    expected = [(row["doc_id"], is_held_out(row["doc_id"]), any(map(str.isalpha, row["text"] or ""))) for row in documents]
-    assert_rows(predicted.where("score BETWEEN 0 AND 1").selectExpr("doc_id", "held_out", "lang_pred != 'und'"), expected)
+    assert_rows(
+        predicted.where("score BETWEEN 0 AND 1").selectExpr("doc_id", "held_out", "lang_pred != 'und'"),
+        [(row["doc_id"], is_held_out(row["doc_id"]), any(map(str.isalpha, row["text"] or ""))) for row in documents],
+    )
 
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
@@ -40,6 +42,7 @@ def test_known_words_outweigh_their_letters_and_unknown_ones_back_off(spark):
 
 def test_model_without_languages_or_too_large(spark):
     unlabelled = frame(spark, [document(1, "word", None), document(2, "123", "en")])
-    assert_rows(language.identify(unlabelled, language.train(unlabelled)).select("lang_pred", "score"), [("und", 0.0)] * 2)
+    identified = language.identify(unlabelled, language.train(unlabelled))
+    assert_rows(identified.select("lang_pred", "score"), [("und", 0.0)] * 2)
     with pytest.raises(ValueError, match="entries"):
         language.train(frame(spark, numbered(["some words"])), max_entries=3)

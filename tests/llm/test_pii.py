@@ -50,7 +50,7 @@ def test_surrogates_keep_format_and_check_digits(spark):
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    english, russian = rewritten(spark, "Mary Quill met Mr. Vane and QUILL left with Mary", "Анна Петрова и Иван Петров")
+    english, russian = rewritten(spark, "Mary Quill met Mr. Vane and QUILL sat with Mary", "Анна Петрова и Иван Петров")
     given, surname, _, title, other, _, shouted, _, _, again = english.split()
     assert given == again != "Mary" and given in entities.GIVEN_NAMES["latin", "female"]
     assert shouted == surname.upper() and title == "Mr." and len({surname, other, "Quill", "Vane"}) == 4
@@ -69,7 +69,7 @@ def test_one_entity_has_one_surrogate_in_all_spellings_and_another_under_another
 
 
 def test_lookalikes_stay(spark):
-    text = "On 2024-05-17 at 10:30, version 1.2.3.4.5 and 300.1.1.1 cost 1234567.89 @home; order 1234567890123, Mark it."
+    text = "On 2024-05-17 at 10:30, version 1.2.3.4.5 and 300.1.1.1 cost 1234567.89 @home; order 1234567890123. Mark It"
     assert rewritten(spark, text) == [text]
 
 

@@ -21,7 +21,8 @@ def assert_even_and_gapless(rows, shards: int) -> None:
 def test_every_document_gets_a_slot(spark, corpus_dir, documents):
     rows = queries.balanced_shards(spark, corpus_dir).collect()
     texts = [(row["doc_id"], (row["text"] or "").encode()) for row in documents]
-    assert_rows([row[:4] for row in rows], [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts]
+    assert_rows([row[:4] for row in rows], expected)
     assert_even_and_gapless(rows, 16)
 
 
@@ -41,10 +42,11 @@ def test_linked_communities_are_cut_less_than_at_the_start(spark):
     chance = random.Random(3)
     edges = [chance.sample(range(first, first + 25), 2) for first in range(0, 200, 25) for _ in range(100)]
     rows = [(at, "text", [number for number, ends in enumerate(edges) if at in ends]) for at in range(200)]
-    docs = spark.createDataFrame([*rows, (200, None, None), (201, "", [None])], "doc_id long, text string, links array<int>")
+    rows += [(200, None, None), (201, "", [None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, links array<int>")
 
-    def cut(max_rounds: int) -> int:
-        placed = sharding.assign_shards(docs, 4, F.col("links"), max_rounds=max_rounds).collect()
+    def cut(max_sweeps: int) -> int:
+        placed = sharding.assign_shards(docs, 4, F.col("links"), max_sweeps=max_sweeps).collect()
         assert_even_and_gapless(placed, 4)
         shard_of = {row.doc_id: row.shard for row in placed}
         return sum(shard_of[one] != shard_of[other] for one, other in edges)
