@@ -8,6 +8,7 @@ columns than ``DOCUMENT_COLUMNS`` are dropped, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.cli import main
 from crossfoot.folders import materialise
 from crossfoot.llm import bpe, mixing, quality, secret_scan
 from crossfoot.llm.jaccard.join import near_duplicates
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
