@@ -5,10 +5,11 @@ stands for the token's id. A pair of tokens is then a slice of the array, and a
 """
 
 import base64
-import re
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.folders import materialise
 from crossfoot.functions.evaluation import let
 from crossfoot.llm.frames import sampled_texts
 from crossfoot.llm.literal_maps import Lookup, as_array, literal, literal_map
@@ -27,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
+# Searching a shorter word for seams costs more than folding it in one piece.
+_LONG_WORD_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -36,9 +40,19 @@ class Vocabulary:
     pieces: pa.Table
     merges: pa.Table
     byte_symbols: str
+    seam: str
     id_count: int
 
 
+def _seam(tokens: Iterable[bytes]) -> str:
+    """A pattern for the places between two bytes that follow each other in no token, and so are never merged."""
+    followers = [set() for _ in range(256)]
+    for first, second in {pair for token in tokens for pair in pairwise(token)}:
+        followers[first].add(rf"\x{second:02x}")
+    unmergeable = (f"[^{''.join(sorted(after))}]" if after else "(?s:.)" for after in followers)
+    return "|".join(rf"(?<=\x{first:02x})(?={second})" for first, second in enumerate(unmergeable))
+
+
 @cache
 def read_vocabulary(path: str) -> Vocabulary:
     """Read a ``.tiktoken`` file, whose lines hold a token in base 64 and its rank.
@@ -63,13 +77,14 @@ def read_vocabulary(path: str) -> Vocabulary:
         pieces=pa.table({"position": list(ranks.values()), "item": list(ranks)}),
         merges=pa.table(merges),
         byte_symbols="".join(symbols[bytes([byte])] for byte in range(256)),
+        seam=_seam(ranks),
         id_count=max(ranks.values()) + 1,
     )
 
 
 @cache
-def _for_jvm(pattern: str) -> str:
-    """A split pattern that means to the JVM what it means to tiktoken.
+def _with_new_characters(pattern: str) -> str:
+    """A split pattern whose letters and numbers are to the JVM what they are to tiktoken.
 
     The JVM knows an older Unicode version. For the code points that it has as unassigned, tiktoken's
     pattern engine is asked once which of them are letters and numbers.
@@ -83,29 +98,42 @@ def _for_jvm(pattern: str) -> str:
         lasts = sorted(point for point in members if point + 1 not in members)
         ranges = "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in zip(firsts, lasts))
         pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{ranges}]]]")
-    return re.sub(r"\\([sS])", lambda space: rf"\{'p' if space[1] == 's' else 'P'}{{IsWhite_Space}}", pattern)
+    return pattern
+
+
+def _words(text: Column, pattern: str) -> Column:
+    """The matches of a split pattern. Only a text with code points that are new to the JVM needs the slow form."""
+    spaced = pattern.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
+    quick, thorough = (F.regexp_extract_all(text, F.lit(form), 0) for form in (spaced, _with_new_characters(spaced)))
+    return F.when(text.rlike(r"\p{Cn}"), thorough).otherwise(quick)
 
 
 def _fold_merges(word: Column, vocabulary: Vocabulary, merge_of: Lookup) -> Column:
     """The ids of one word. Each step applies the merge of the lowest rank wherever it fits, from the left."""
 
     def with_next_merge(symbols: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.octet_length(symbols), F.lit(_SYMBOL_BYTES))
-        merges = F.transform(starts, lambda at: merge_of(F.substring(symbols.cast("binary"), at, 2 * _SYMBOL_BYTES)))
-        return F.struct(symbols.alias("symbols"), F.array_min(merges).alias("merge"))
+        starts = F.sequence(F.lit(1), F.greatest(F.length(symbols) - _SYMBOL_BYTES, F.lit(1)), F.lit(_SYMBOL_BYTES))
+        merges = F.transform(starts, lambda at: merge_of(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
+        return F.struct(symbols.cast("string").alias("symbols"), F.array_min(merges).alias("merge"))
 
     def step(state: Column, _: Column) -> Column:
         merge = state["merge"]
         merged = F.replace(state["symbols"], F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-        return F.when(merge.isNull(), state).otherwise(let(merged, with_next_merge))
+        return F.when(merge.isNull(), state).otherwise(let(merged.cast("binary"), with_next_merge))
 
     def ids(state: Column) -> Column:
         return F.transform(F.split(state["symbols"], ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-    all_bytes = bytes(range(256)).decode("latin-1")
-    symbols = F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), all_bytes, vocabulary.byte_symbols)
-    start = F.struct(symbols.alias("symbols"), F.nullif(F.lit(""), word).alias("merge"))
-    return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step, ids)
+    def folded(stretch: Column) -> Column:
+        symbols = F.translate(stretch, bytes(range(256)).decode("latin-1"), vocabulary.byte_symbols)
+        # The first step applies an empty merge, and so only finds the first real one.
+        start = F.struct(symbols.alias("symbols"), F.lit("").alias("merge"))
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(stretch)), start, step, ids)
+
+    as_bytes = F.decode(word.cast("binary"), "ISO-8859-1")
+    is_long = F.octet_length(word) > _LONG_WORD_BYTES
+    stretches = F.when(is_long, F.split(as_bytes, vocabulary.seam)).otherwise(F.array(as_bytes))
+    return F.flatten(F.transform(stretches, folded))
 
 
 def encode(
@@ -119,29 +147,29 @@ def encode(
 
     The merges are folded once over each of the ``lexicon_words`` distinct words that are most frequent in a
     sample of ``lexicon_documents``. Texts look those up and fold their other words themselves, so no
-    word is shuffled, and the two bounds change only the speed. A word of any length is encoded whole, at a
-    cost of its length times the number of different merges in it.
+    word is shuffled, and the two bounds change only the speed. A word of any length is encoded whole; a long
+    one is folded in stretches that no token can join.
     """
     spark = docs.sparkSession
-    words = F.regexp_extract_all(whole_text(), F.lit(_for_jvm(pattern)), 0)
+    words = _words(whole_text(), pattern)
     counts = sampled_texts(docs, lexicon_documents).select(F.explode(words).alias("key")).groupBy("key").count()
-    frequent = spread(counts.orderBy(F.desc("count"), F.length("key"), "key").limit(lexicon_words), "key")
+    frequent = materialise(counts.orderBy(F.desc("count"), F.length("key"), "key").limit(lexicon_words))
 
-    with literal_map(spark.createDataFrame(vocabulary.merges), len(vocabulary.merges)) as merge_of:
-        lexicon = frequent.select("key", _fold_merges(F.col("key"), vocabulary, merge_of).alias("value"))
-        with literal_map(lexicon, lexicon_words) as ids_of:
-            encoded = F.transform(words, lambda word: F.coalesce(ids_of(word), _fold_merges(word, vocabulary, merge_of)))
-            return docs.withColumn("token_ids", F.flatten(encoded))
+    # Most pairs have no merge, which an empty bucket tells soonest.
+    with literal_map(spark.createDataFrame(vocabulary.merges), 2 * len(vocabulary.merges)) as merge_of:
+        lexicon = spread(frequent, "key").withColumn("value", _fold_merges(F.col("key"), vocabulary, merge_of))
+        with literal_map(lexicon, frequent.count() * 2 // 3) as ids_of:
+            ids = F.transform(words, lambda word: F.coalesce(ids_of(word), _fold_merges(word, vocabulary, merge_of)))
+            return docs.withColumn("token_ids", F.flatten(ids))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the bytes of ``token_ids``, which need not be valid UTF-8.
 
-    No ids give no bytes. The result is null if the list or an id is null, or an id is not in the vocabulary.
+    No ids give no bytes, and a null list gives null. An id that is null or not in the vocabulary becomes U+FFFD.
     """
     # Spark joins only arrays of strings. Casting to and from string leaves any bytes as they are.
     pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces).withColumn("item", F.col("item").cast("string"))
     with literal(as_array(pieces, vocabulary.id_count)) as table:
         found = F.transform("token_ids", lambda token: F.get(table, token))
-        joined = let(found, lambda parts: F.when(~F.exists(parts, F.isnull), F.array_join(parts, "")))
-        return encoded.withColumn("decoded", joined.cast("binary"))
+        return encoded.withColumn("decoded", F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary"))

@@ -29,25 +29,22 @@ def literal(value: DataFrame) -> Iterator[Column]:
 def as_array(items: DataFrame, length: int) -> DataFrame:
     """One array of the given length, with each ``item`` at its ``position`` and null elsewhere."""
     dense = items.sparkSession.range(length).toDF("position").join(items, "position", "left")
-    return dense.agg(F.array_sort(F.collect_list(F.struct("position", "item")), _by_position)["item"].alias("items"))
-
-
-def _by_position(one: Column, other: Column) -> Column:
-    return F.signum(one["position"] - other["position"]).cast("int")
+    return dense.agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias("items"))
 
 
 @contextmanager
-def literal_map(entries: DataFrame, capacity: int) -> Iterator[Lookup]:
-    """A function from ``key`` to ``value``, or to null, over at most ``capacity`` entries with distinct keys.
+def literal_map(entries: DataFrame, buckets: int) -> Iterator[Lookup]:
+    """A function from ``key`` to ``value``, or to null, over a bounded number of entries with distinct keys.
 
     Spark searches a map entry by entry, so the literal is an array of tiny maps, chosen by the key's hash.
+    In each, short keys come first, as they are asked for most.
     """
-    buckets = capacity // 2 + 1
 
     def bucket(key: Column) -> Column:
-        return F.pmod(F.hash(key), F.lit(buckets))
+        return F.pmod(F.hash(key), F.lit(buckets + 1))
 
-    small_map = F.map_from_entries(F.collect_list(F.struct("key", "value")))
-    maps = entries.groupBy(bucket(F.col("key")).cast("long").alias("position")).agg(small_map.alias("item"))
-    with literal(as_array(maps, buckets)) as table:
+    listed = F.sort_array(F.collect_list(F.struct(F.length("key"), "key", "value")))
+    lists = entries.groupBy(bucket(F.col("key")).cast("long").alias("position")).agg(listed.alias("item"))
+    maps = F.transform("items", lambda some: F.map_from_arrays(some["key"], some["value"]))
+    with literal(as_array(lists, buckets + 1).select(maps.alias("maps"))) as table:
         yield lambda key: F.get(table, bucket(key))[key]

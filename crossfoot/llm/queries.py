@@ -27,7 +27,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,5 +1,6 @@
 import random
 from functools import partial
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -31,17 +32,18 @@ def test_words_outside_the_lexicon_and_very_long_ones_are_folded_alike(spark):
     encoding = plain.byte_encoding("byte_bpe_50k.tiktoken")
     tokens = [token.decode(errors="ignore") for token in chance.sample(encoding.token_byte_values(), 3_000)]
     noise = ["".join(chance.choices("abe 'sé中1.\n", k=300)) for _ in range(30)]
-    texts = [*ODD_TEXTS, *noise, "".join(tokens), "a" * 30_001, " " * 999, "".join(chance.choices("etaoin", k=2_000))]
+    letters = ["".join(chance.choices("etaoin", k=2_000)), "".join(chance.choices(ascii_letters + "é中", k=100_000))]
+    texts = [*ODD_TEXTS, *noise, *letters, "".join(tokens), "a" * 30_001, " " * 999]
     vocabulary = bpe.read_vocabulary(vocabulary_path("byte_bpe_50k.tiktoken"))
     encoded = bpe.encode(frame(spark, numbered(texts)), vocabulary, lexicon_words=2)
     assert [row.token_ids for row in encoded.collect()] == [encoding.encode_ordinary(text or "") for text in texts]
 
 
-def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
+def test_decoding_keeps_broken_characters_and_marks_unknown_ids(spark):
     half = plain.byte_encoding(queries.BYTE_VOCABULARY).encode_single_token(b"\xe4")
-    lists = spark.createDataFrame([([half],), ([],), (None,), ([1, 10**6],), ([-1],), ([None],)], "token_ids array<int>")
+    lists = spark.createDataFrame([([half],), ([],), (None,), ([10**6],), ([-1],), ([None],)], "token_ids array<int>")
     decoded = bpe.decode(lists, bpe.read_vocabulary(vocabulary_path(queries.BYTE_VOCABULARY)))
-    assert [row.decoded for row in decoded.collect()] == [b"\xe4", b"", None, None, None, None]
+    assert [row.decoded for row in decoded.collect()] == [b"\xe4", b"", None, *["\ufffd".encode()] * 3]
 
 
 def test_counts_equal_those_of_whole_texts(spark, corpus_dir, documents):
