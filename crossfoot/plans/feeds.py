@@ -11,7 +11,7 @@ from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.plans.defaults import YEAR
 from crossfoot.sinks.files import replace_csv, replace_table
-from crossfoot.sinks.tables import BatchTable, KeyedTable
+from crossfoot.sinks.tables import KeyedTable
 from crossfoot.sources.feeds import AFFILIATE, DIRECT, FEEDS
 from crossfoot.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def upsert_monthly_totals(
     loads = totals.as_totals(lines).withColumns({"last_loaded_at": F.col("loaded_at"), "load_day": load_day})
     folder, key = job_folder(spark, output_dir) / "monthly_totals", list(_TOTALS_KEY)
     table = KeyedTable(folder, _MONTHLY_TOTALS, key, "year_month")
-    tallies = BatchTable(folder / "merged_days", {"load_day": "date", "count": "bigint"})
+    tallies = folder / "merged_days"
 
     def added_up(rows: DataFrame, *further_keys: str) -> DataFrame:
         return totals.add_totals(rows, [*key, *further_keys], F.max("last_loaded_at").alias("last_loaded_at"))
@@ -50,14 +50,15 @@ def upsert_monthly_totals(
 
     def merge(rows: DataFrame, until: date) -> None:
         """A tally counts only once the totals of its number are stored, so a stop between the two is harmless."""
-        batch = max(tallies.batches(), default=-1) + 1
-        tallies.append(counts.where(F.isnull("load_day") | (F.col("load_day") < until)), batch)
+        batch = (table.last_batch() or 0) + 1
+        replace_table(counts.where(F.isnull("load_day") | (F.col("load_day") < until)), tallies, str(batch))
         table.upsert(rows, batch)
 
     counts = materialise(loads.groupBy("load_day").count())
     if table.last_batch() is None:
         merge(added_up(loads.where(loaded_before(merge_from))), merge_from)
-    present, merged = dict(counts.collect()), dict(tallies.read([table.last_batch()]).collect())
+    tally = spark.read.schema(counts.schema).parquet((tallies / str(table.last_batch())).path)
+    present, merged = dict(counts.collect()), dict(tally.collect())
     until = max((day + timedelta(days=1) for day in merged if day), default=merge_from)
 
     if grown := [day for day, count in present.items() if (not day or day < until) and count != merged.get(day)]:
