@@ -26,7 +26,8 @@ _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Pieces of each kind that a tokenizer might treat differently next to a space.
 _PROBE = "New York isn't 1 2 , of the ( x ) \u0301a a\n b  c\t d 中 文 -- end ."
 
-type Encoder = Tokenizer | SentencePieceProcessor
+# A ``type`` statement would be pickled by name, and executors have no copy of this module.
+Encoder = Tokenizer | SentencePieceProcessor
 
 
 def read_encoder(path: str) -> Encoder:
