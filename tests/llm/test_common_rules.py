@@ -1,6 +1,7 @@
 """What holds for all operators: empty tables, clashing columns, and the kind of plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,18 +38,28 @@ OPERATORS = {
     "component_id": near_duplicates,
 }
 WORKING_NAMES = ["row", "document", "FIELDS", "digest", "spans", "count", "key", "draw", "offset", "x", "a.b c"]
+ROWS = [*[document(1, prose(1, 30))] * 2, document(None, None, None, None), document(2, "")]
 
 
-@pytest.mark.parametrize("result", OPERATORS)
-def test_further_columns_pass_through_and_an_empty_table_stays_empty(spark, result):
-    rows = [*[document(1, prose(1, 30))] * 2, document(None, None, None, None), document(2, "")]
-    docs = frame(spark, rows).withColumns({name: F.lit("mine") for name in [*WORKING_NAMES, result.upper()]})
-    full, empty = (OPERATORS[result](table).toArrow() for table in (docs, docs.limit(0)))
+@pytest.fixture(scope="module")
+def outputs(spark):
+    """Each operator's output for ``ROWS`` and for no rows, run side by side: alone, each leaves most cores idle."""
+
+    def run(result: str, rows: list[dict]):
+        docs = frame(spark, rows).withColumns({name: F.lit("mine") for name in [*WORKING_NAMES, result.upper()]})
+        return OPERATORS[result](docs).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {result: [pool.submit(run, result, rows) for rows in (ROWS, [])] for result in OPERATORS}
 
+
+@pytest.mark.parametrize("result", OPERATORS)
+def test_further_columns_pass_through_and_an_empty_table_stays_empty(outputs, result):
+    full, empty = (output.result() for output in outputs[result])
     assert (len(empty), empty.column_names) == (0, full.column_names)
     assert [name for name in full.column_names if name.lower() == result] == [result]
     assert "mine" not in full[result].to_pylist()
-    expected = [(*row.values(), *["mine"] * len(WORKING_NAMES)) for row in rows]
+    expected = [(*row.values(), *["mine"] * len(WORKING_NAMES)) for row in ROWS]
     assert_rows(full.select([*SCHEMA.names, *WORKING_NAMES]), expected)
 
 

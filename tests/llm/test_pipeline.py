@@ -1,4 +1,5 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, documents, tmp_pa
 
 def test_later_stages_take_rows_that_the_first_would_drop(spark):
     docs = frame(spark, [*[document(None, None, None, None)] * 2, document(1, ""), *[document(None, "a b", None)] * 2])
-    assert [stage(spark, docs, "unused").toArrow().num_rows for _, stage in corpus_pipeline.STAGES] == [0, 4, 5, 2, 5]
+    with ThreadPoolExecutor() as pool:
+        sizes = pool.map(lambda named: len(named[1](spark, docs, "unused").collect()), corpus_pipeline.STAGES)
+    assert list(sizes) == [0, 4, 5, 2, 5]
 
 
 def test_empty_corpus_runs_through(spark, tmp_path):
