@@ -8,7 +8,7 @@ import base64
 import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from crossfoot.folders import materialise
 from crossfoot.functions.evaluation import let
 from crossfoot.llm.frames import sampled_texts
-from crossfoot.llm.literal_maps import Lookup, as_array, literal, literal_map
+from crossfoot.llm.literal_maps import Lookup, as_array, literal, literal_map, packed_map
 from crossfoot.llm.texts import whole_text
 from crossfoot.session import spread
 
@@ -29,8 +29,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
+_ALL_BYTES = bytes(range(256)).decode("latin-1")
 # Searching a shorter word for seams costs more than folding it in one piece.
 _LONG_WORD_BYTES = 100
+# The merges of the lowest ranks fit so many words that trying them in turn beats looking them up.
+_OPENING_MERGES = 48
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class Vocabulary:
 
     pieces: pa.Table
     merges: pa.Table
+    opening_merges: list[tuple[str, str]]
     byte_symbols: str
     seam: str
     id_count: int
@@ -73,10 +77,14 @@ def read_vocabulary(path: str) -> Vocabulary:
         "key": pa.array(merged, pa.binary()),
         "value": pa.array([symbol + pair for pair, symbol in merged.items()], pa.string()),
     }
+    byte_symbols = "".join(symbols[bytes([byte])] for byte in range(256))
+    as_bytes = str.maketrans(byte_symbols, _ALL_BYTES)
+    opening = sorted(merged, key=merged.get)[:_OPENING_MERGES]
     return Vocabulary(
         pieces=pa.table({"position": list(ranks.values()), "item": list(ranks)}),
         merges=pa.table(merges),
-        byte_symbols="".join(symbols[bytes([byte])] for byte in range(256)),
+        opening_merges=[(pair.translate(as_bytes), merged[pair]) for pair in opening],
+        byte_symbols=byte_symbols,
         seam=_seam(ranks),
         id_count=max(ranks.values()) + 1,
     )
@@ -125,7 +133,8 @@ def _fold_merges(word: Column, vocabulary: Vocabulary, merge_of: Lookup) -> Colu
         return F.transform(F.split(state["symbols"], ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     def folded(stretch: Column) -> Column:
-        symbols = F.translate(stretch, bytes(range(256)).decode("latin-1"), vocabulary.byte_symbols)
+        opened = reduce(lambda text, merge: F.replace(text, *map(F.lit, merge)), vocabulary.opening_merges, stretch)
+        symbols = F.translate(opened, _ALL_BYTES, vocabulary.byte_symbols)
         # The first step applies an empty merge, and so only finds the first real one.
         start = F.struct(symbols.alias("symbols"), F.lit("").alias("merge"))
         return F.aggregate(F.array_repeat(F.lit(0), F.length(stretch)), start, step, ids)
@@ -156,11 +165,19 @@ def encode(
     frequent = materialise(counts.orderBy(F.desc("count"), F.length("key"), "key").limit(lexicon_words))
 
     # Most pairs have no merge, which an empty bucket tells soonest.
-    with literal_map(spark.createDataFrame(vocabulary.merges), 2 * len(vocabulary.merges)) as merge_of:
-        lexicon = spread(frequent, "key").withColumn("value", _fold_merges(F.col("key"), vocabulary, merge_of))
-        with literal_map(lexicon, frequent.count() * 2 // 3) as ids_of:
-            ids = F.transform(words, lambda word: F.coalesce(ids_of(word), _fold_merges(word, vocabulary, merge_of)))
-            return docs.withColumn("token_ids", F.flatten(ids))
+    with literal_map(spark.createDataFrame(vocabulary.merges), 2 * len(vocabulary.merges) + 1) as merge_of:
+
+        def folded(word: Column) -> Column:
+            return F.array_join(_fold_merges(word, vocabulary, merge_of).cast("array<string>"), ",")
+
+        lexicon = spread(frequent, "key").withColumn("value", folded(F.col("key")))
+        with packed_map(lexicon, frequent.count() + 1) as known:
+
+            def ids_of(word: Column) -> Column:
+                return let(known(word), lambda ids: F.when(ids != "", ids).otherwise(folded(word)))
+
+            listed = F.split(F.array_join(F.transform(words, ids_of), ","), ",").try_cast("array<int>")
+            return docs.withColumn("token_ids", let(listed, lambda ids: F.nvl2(ids[0], ids, F.array())))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -32,19 +32,41 @@ def as_array(items: DataFrame, length: int) -> DataFrame:
     return dense.agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias("items"))
 
 
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def _hashed(entries: DataFrame, buckets: int, content: Column) -> DataFrame:
+    position = _bucket(F.col("key"), buckets).cast("long").alias("position")
+    return as_array(entries.groupBy(position).agg(content.alias("item")), buckets)
+
+
 @contextmanager
 def literal_map(entries: DataFrame, buckets: int) -> Iterator[Lookup]:
     """A function from ``key`` to ``value``, or to null, over a bounded number of entries with distinct keys.
 
     Spark searches a map entry by entry, so the literal is an array of tiny maps, chosen by the key's hash.
-    In each, short keys come first, as they are asked for most.
     """
+    lists = _hashed(entries, buckets, F.collect_list(F.struct("key", "value")))
+    with literal(lists.select(F.transform("items", lambda some: F.map_from_entries(some)).alias("maps"))) as table:
+        yield lambda key: F.get(table, _bucket(key, buckets))[key]
+
+
+@contextmanager
+def packed_map(entries: DataFrame, buckets: int) -> Iterator[Lookup]:
+    """:func:`literal_map` for strings, in well under half the memory. An unknown key gives the empty string or null.
+
+    A bucket is one string, in which two bytes that UTF-8 never uses set off the keys from the values.
+    """
+    opening, closing = (F.lit(mark).cast("string") for mark in (b"\xff", b"\xfe"))
+    packed = F.array_join(F.collect_list(F.concat(opening, "key", closing, "value")), "")
+
+    with literal(_hashed(entries, buckets, packed)) as table:
 
-    def bucket(key: Column) -> Column:
-        return F.pmod(F.hash(key), F.lit(buckets + 1))
+        def lookup(key: Column) -> Column:
+            rest = F.call_function(
+                "substring_index", F.get(table, _bucket(key, buckets)), F.concat(opening, key, closing), F.lit(-1)
+            )
+            return F.call_function("substring_index", rest, opening, F.lit(1))
 
-    listed = F.sort_array(F.collect_list(F.struct(F.length("key"), "key", "value")))
-    lists = entries.groupBy(bucket(F.col("key")).cast("long").alias("position")).agg(listed.alias("item"))
-    maps = F.transform("items", lambda some: F.map_from_arrays(some["key"], some["value"]))
-    with literal(as_array(lists, buckets + 1).select(maps.alias("maps"))) as table:
-        yield lambda key: F.get(table, bucket(key))[key]
+        yield lookup
