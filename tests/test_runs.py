@@ -78,7 +78,7 @@ def test_quiet_day_leaves_an_empty_snapshot_and_an_all_clear(spark, empty_dir, t
 
 
 def test_failed_history_read_gives_no_all_clear(spark, empty_dir, tmp_path, monkeypatch):
-    def fail(_):
+    def fail(_, since=None):
         raise OSError("history is unreachable")
 
     monkeypatch.setattr(History, "read", fail)
