@@ -6,9 +6,10 @@ stands for the token's id. A pair of tokens is then a slice of the array, and a
 
 import base64
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -145,12 +146,38 @@ def _fold_merges(word: Column, vocabulary: Vocabulary, merge_of: Lookup) -> Colu
     return F.flatten(F.transform(stretches, folded))
 
 
+@contextmanager
+def _encoder(lexicon: DataFrame, size: int, fold: Lookup) -> Iterator[Lookup]:
+    """A function from an array of words to their ids, which folds only those that the lexicon lacks."""
+    with literal_map(lexicon, size * 2 // 3 + 1) as known:
+        yield lambda words: F.flatten(F.transform(words, lambda word: F.coalesce(known(word), fold(word))))
+
+
+@contextmanager
+def _packed_encoder(lexicon: DataFrame, size: int, fold: Lookup) -> Iterator[Lookup]:
+    """:func:`_encoder` with the ids kept as text until a document is complete."""
+
+    def as_text(ids: Column) -> Column:
+        return F.array_join(ids.cast("array<string>"), ",")
+
+    def of_word(word: Column) -> Column:
+        return let(known(word), lambda ids: F.when(ids != "", ids).otherwise(as_text(fold(word))))
+
+    def of_words(words: Column) -> Column:
+        listed = F.split(F.array_join(F.transform(words, of_word), ","), ",").try_cast("array<int>")
+        return let(listed, lambda ids: F.nvl2(ids[0], ids, F.array()))
+
+    with packed_map(lexicon.withColumn("value", as_text(F.col("value"))), size + 1) as known:
+        yield of_words
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     pattern: str = SPLIT_PATTERN,
     lexicon_words: int = 400_000,
     lexicon_documents: int = 20_000,
+    packed: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, as tiktoken gives them without special tokens. A null or empty text has none.
 
@@ -158,6 +185,9 @@ def encode(
     sample of ``lexicon_documents``. Texts look those up and fold their other words themselves, so no
     word is shuffled, and the two bounds change only the speed. A word of any length is encoded whole; a long
     one is folded in stretches that no token can join.
+
+    The lexicon is part of the plan, at about 90 bytes a word. ``packed`` more than halves that and takes about a
+    third longer, for an application that is short of memory.
     """
     spark = docs.sparkSession
     words = _words(whole_text(), pattern)
@@ -166,18 +196,10 @@ def encode(
 
     # Most pairs have no merge, which an empty bucket tells soonest.
     with literal_map(spark.createDataFrame(vocabulary.merges), 2 * len(vocabulary.merges) + 1) as merge_of:
-
-        def folded(word: Column) -> Column:
-            return F.array_join(_fold_merges(word, vocabulary, merge_of).cast("array<string>"), ",")
-
-        lexicon = spread(frequent, "key").withColumn("value", folded(F.col("key")))
-        with packed_map(lexicon, frequent.count() + 1) as known:
-
-            def ids_of(word: Column) -> Column:
-                return let(known(word), lambda ids: F.when(ids != "", ids).otherwise(folded(word)))
-
-            listed = F.split(F.array_join(F.transform(words, ids_of), ","), ",").try_cast("array<int>")
-            return docs.withColumn("token_ids", let(listed, lambda ids: F.nvl2(ids[0], ids, F.array())))
+        fold = partial(_fold_merges, vocabulary=vocabulary, merge_of=merge_of)
+        lexicon = spread(frequent, "key").withColumn("value", fold(F.col("key")))
+        with (_packed_encoder if packed else _encoder)(lexicon, frequent.count(), fold) as ids_of:
+            return docs.withColumn("token_ids", ids_of(words))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

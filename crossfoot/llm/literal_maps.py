@@ -46,9 +46,11 @@ def literal_map(entries: DataFrame, buckets: int) -> Iterator[Lookup]:
     """A function from ``key`` to ``value``, or to null, over a bounded number of entries with distinct keys.
 
     Spark searches a map entry by entry, so the literal is an array of tiny maps, chosen by the key's hash.
+    In each, short keys come first, as they are asked for most.
     """
-    lists = _hashed(entries, buckets, F.collect_list(F.struct("key", "value")))
-    with literal(lists.select(F.transform("items", lambda some: F.map_from_entries(some)).alias("maps"))) as table:
+    lists = _hashed(entries, buckets, F.sort_array(F.collect_list(F.struct(F.length("key"), "key", "value"))))
+    maps = F.transform("items", lambda some: F.map_from_arrays(some["key"], some["value"]))
+    with literal(lists.select(maps.alias("maps"))) as table:
         yield lambda key: F.get(table, _bucket(key, buckets))[key]
 
 

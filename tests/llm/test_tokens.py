@@ -27,7 +27,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, corpus_dir, d
     assert_rows(queries.bpe_round_trip(spark, corpus_dir), expected)
 
 
-def test_words_outside_the_lexicon_and_very_long_ones_are_folded_alike(spark):
+@pytest.mark.parametrize("packed", [False, True])
+def test_words_outside_the_lexicon_and_very_long_ones_are_folded_alike(spark, packed):
     chance = random.Random(1)
     encoding = plain.byte_encoding("byte_bpe_50k.tiktoken")
     tokens = [token.decode(errors="ignore") for token in chance.sample(encoding.token_byte_values(), 3_000)]
@@ -35,7 +36,7 @@ def test_words_outside_the_lexicon_and_very_long_ones_are_folded_alike(spark):
     letters = ["".join(chance.choices("etaoin", k=2_000)), "".join(chance.choices(ascii_letters + "é中", k=100_000))]
     texts = [*ODD_TEXTS, *noise, *letters, "".join(tokens), "a" * 30_001, " " * 999]
     vocabulary = bpe.read_vocabulary(vocabulary_path("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(frame(spark, numbered(texts)), vocabulary, lexicon_words=2)
+    encoded = bpe.encode(frame(spark, numbered(texts)), vocabulary, lexicon_words=2, packed=packed)
     assert [row.token_ids for row in encoded.collect()] == [encoding.encode_ordinary(text or "") for text in texts]
 
 
