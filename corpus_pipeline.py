@@ -46,7 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``token_ids`` of every row, none for a null text, and whether decoding them gives the text back."""
     vocabulary = bpe.read_vocabulary(vocabulary_path(BYTE_VOCABULARY))
-    return bpe.decode(bpe.encode(docs.select(DOCUMENT_COLUMNS), vocabulary), vocabulary).select(
+    # By now the application also holds the plans and generated code of all earlier stages.
+    encoded = bpe.encode(docs.select(DOCUMENT_COLUMNS), vocabulary, packed=True)
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         "lang",
         "source",
