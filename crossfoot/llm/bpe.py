@@ -25,11 +25,13 @@ from crossfoot.llm.literal_maps import Lookup, as_array, literal, literal_map, p
 from crossfoot.llm.texts import whole_text
 from crossfoot.session import spread
 
-# The words of a text, as the public 50,000-token byte-level vocabularies define them.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The words of a text, as the public 50,000-token byte-level vocabularies define them, the commonest kind first.
+SPLIT_PATTERN = r""" ?+\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
+# Leads a word in which no merge is left, and sorts before every symbol.
+_FINISHED = b"."
 _ALL_BYTES = bytes(range(256)).decode("latin-1")
 # Searching a shorter word for seams costs more than folding it in one piece.
 _LONG_WORD_BYTES = 100
@@ -114,31 +116,32 @@ def _words(text: Column, pattern: str) -> Column:
     """The matches of a split pattern. Only a text with code points that are new to the JVM needs the slow form."""
     spaced = pattern.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
     quick, thorough = (F.regexp_extract_all(text, F.lit(form), 0) for form in (spaced, _with_new_characters(spaced)))
-    return F.when(text.rlike(r"\p{Cn}"), thorough).otherwise(quick)
+    return F.when(text.rlike(r"\A\P{Cn}*\z"), quick).otherwise(thorough)
 
 
 def _fold_merges(word: Column, vocabulary: Vocabulary, merge_of: Lookup) -> Column:
     """The ids of one word. Each step applies the merge of the lowest rank wherever it fits, from the left."""
 
-    def with_next_merge(symbols: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(symbols) - _SYMBOL_BYTES, F.lit(1)), F.lit(_SYMBOL_BYTES))
-        merges = F.transform(starts, lambda at: merge_of(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
-        return F.struct(symbols.cast("string").alias("symbols"), F.array_min(merges).alias("merge"))
+    def step(symbols: Column, _: Column) -> Column:
+        def earlier(merge: Column, at: Column) -> Column:
+            return F.least(merge, merge_of(F.substring(symbols, at, 2 * _SYMBOL_BYTES)))
+
+        def applied(merge: Column) -> Column:
+            merged = F.replace(symbols.cast("string"), F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+            return F.coalesce(merged.cast("binary"), F.concat(F.lit(_FINISHED), symbols))
 
-    def step(state: Column, _: Column) -> Column:
-        merge = state["merge"]
-        merged = F.replace(state["symbols"], F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-        return F.when(merge.isNull(), state).otherwise(let(merged.cast("binary"), with_next_merge))
+        starts = F.sequence(F.lit(1), F.greatest(F.length(symbols) - _SYMBOL_BYTES, F.lit(1)), F.lit(_SYMBOL_BYTES))
+        advanced = F.aggregate(starts, F.lit(None).cast("string"), earlier, applied)
+        return F.when(symbols < F.lit(chr(_FIRST_SYMBOL).encode()), symbols).otherwise(advanced)
 
-    def ids(state: Column) -> Column:
-        return F.transform(F.split(state["symbols"], ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+    def ids(finished: Column) -> Column:
+        symbols = F.substr(finished, F.lit(len(_FINISHED) + 1)).cast("string")
+        return F.transform(F.split(symbols, ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     def folded(stretch: Column) -> Column:
         opened = reduce(lambda text, merge: F.replace(text, *map(F.lit, merge)), vocabulary.opening_merges, stretch)
-        symbols = F.translate(opened, _ALL_BYTES, vocabulary.byte_symbols)
-        # The first step applies an empty merge, and so only finds the first real one.
-        start = F.struct(symbols.alias("symbols"), F.lit("").alias("merge"))
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(stretch)), start, step, ids)
+        symbols = F.translate(opened, _ALL_BYTES, vocabulary.byte_symbols).cast("binary")
+        return F.aggregate(F.array_repeat(F.lit(0), F.length(stretch)), symbols, step, ids)
 
     as_bytes = F.decode(word.cast("binary"), "ISO-8859-1")
     is_long = F.octet_length(word) > _LONG_WORD_BYTES
@@ -210,5 +213,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # Spark joins only arrays of strings. Casting to and from string leaves any bytes as they are.
     pieces = encoded.sparkSession.createDataFrame(vocabulary.pieces).withColumn("item", F.col("item").cast("string"))
     with literal(as_array(pieces, vocabulary.id_count)) as table:
-        found = F.transform("token_ids", lambda token: F.get(table, token))
-        return encoded.withColumn("decoded", F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary"))
+        unknown = F.lit("\N{REPLACEMENT CHARACTER}")
+        joined = F.concat_ws("", F.transform("token_ids", lambda token: F.coalesce(F.get(table, token), unknown)))
+        return encoded.withColumn("decoded", F.when(F.isnotnull("token_ids"), joined.cast("binary")))

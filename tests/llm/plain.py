@@ -11,9 +11,11 @@ from pathlib import Path
 
 import tiktoken
 
-from crossfoot.llm.bpe import SPLIT_PATTERN
 from crossfoot.llm.vocabularies import vocabulary_path
 
+# The split pattern of the byte-level vocabularies, as it is published.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -4,6 +4,7 @@ from string import ascii_letters
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
@@ -27,6 +28,12 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, corpus_dir, d
     assert_rows(queries.bpe_round_trip(spark, corpus_dir), expected)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"  ''stmdé中1.\n\u00a0", "re", "ve", "ll"])).map("".join))
+def test_split_pattern_finds_the_words_of_the_published_one(text):
+    assert regex.findall(bpe.SPLIT_PATTERN, text) == regex.findall(plain.SPLIT_PATTERN, text)
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_words_outside_the_lexicon_and_very_long_ones_are_folded_alike(spark, packed):
     chance = random.Random(1)
