@@ -143,6 +143,14 @@ def job_folder(spark: SparkSession, output_dir: str | None = None) -> Folder:
     return Folder(spark, str(output_dir)) if output_dir else _shared_root(spark) / uuid4().hex
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
+    scratch = job_folder(spark)
+    scratch.create()
+    scratch._remove_on_exit()
+    return scratch
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder, where it survives lost executors.
 

@@ -6,12 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Split a hot join key even where that costs a further shuffle.
-_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-# Results do not depend on any of these settings; they only make the jobs faster.
+# Results do not depend on any of these settings; they only make the jobs faster or leaner.
+_AT_SCALE = {
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hand Python 8 MB of files or texts at a time instead of 64.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _SETTINGS = {
-    _SPLIT_HOT_KEYS: "true",
+    **_AT_SCALE,
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,10 +28,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_hot_keys(spark: SparkSession) -> None:
-    """Have a session that was built elsewhere split hot join keys too, unless its owner has decided on that."""
-    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+def adopt_session(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the settings for large data, unless its owner has decided on them.
+
+    They stay, since a job's result is computed after the job has returned. All jobs set the same ones when they open
+    their input, so no plan depends on which job ran before. Operators change no setting for good.
+    """
+    for key, value in _AT_SCALE.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crossfoot.folders import Folder
-from crossfoot.session import split_hot_keys
+from crossfoot.session import adopt_session
 from crossfoot.sources.feeds import TABLE_NAMES, stack
 from crossfoot.sources.footers import missing_columns
 from crossfoot.sources.schemas import TABLES, SchemaMismatch, check_schema, ddl
@@ -27,7 +27,7 @@ class Tables:
     data_dir: str
 
     def __post_init__(self) -> None:
-        split_hot_keys(self.spark)
+        adopt_session(self.spark)
 
     def location(self, name: str) -> Folder:
         """Where the named table is stored."""
