@@ -6,18 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 BATCH_BYTES = 2 << 20
 
-_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def send_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python 8 MB of texts at a time instead of 64, unless the session's owner has chosen a size."""
-    if spark.conf.get(_TRANSFER_BYTES, None) is None:
-        spark.conf.set(_TRANSFER_BYTES, "8m")
-
 
 def byte_ranges(texts: pa.Array, budget: int = BATCH_BYTES) -> list[slice]:
     """Consecutive ranges of about ``budget`` bytes each. No text is cut, so a long one stretches its range."""

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
-from crossfoot.llm.batches import send_small_batches
 from crossfoot.llm.frames import lookup_side, staged, unpacked
 from crossfoot.llm.jaccard.neighbourhoods import hot_shingles, neighbourhoods
 from crossfoot.llm.jaccard.regions import TASK_SHINGLES, metric_join
@@ -65,7 +64,6 @@ def near_duplicates(
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be above 0 and at most 100, and width at least 1")
-    send_small_batches(docs.sparkSession)
     hot = hot_shingles(docs, width)
     documents = staged(docs, summary=_summary(whole_text(), hot, width)).select("row", "document", "summary.*")
 
