@@ -44,14 +44,14 @@ def unpacked(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*(F.col("document")[name].alias(name) for name in kept), *results)
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
+def lookup_side(table: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Store a table that is to be joined to whole texts, and have it broadcast if it measures small.
 
-    That spares the texts a shuffle. Beyond ``BROADCAST_BYTES`` both sides are shuffled, with the same result.
+    That spares the texts a shuffle. Beyond ``BROADCAST_BYTES`` it is joined ``otherwise``, with the same result.
     """
     stored = materialise(table)
     size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else otherwise)
 
 
 def sampled_texts(docs: DataFrame, size: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from crossfoot.session import default_settings
 from tests.llm.corpus import odd_documents, write_documents
 from tests.support import stored_rows
 
@@ -13,3 +14,11 @@ def documents(small_dir) -> list[dict]:
 @pytest.fixture(scope="session")
 def corpus_dir(tmp_path_factory, documents) -> str:
     return write_documents(tmp_path_factory.mktemp("corpus"), documents)
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Has every join run as it would on a corpus whose findings are too many to broadcast."""
+    monkeypatch.setattr("crossfoot.llm.frames.BROADCAST_BYTES", -1)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
