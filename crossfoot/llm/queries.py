@@ -1,16 +1,22 @@
-"""Each operator applied to the whole ``documents`` table of a folder, with one result row per document."""
+"""Each operator applied to the whole ``documents`` or ``conversations`` table of a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.llm import bpe, language, mixing, quality, secret_scan, sharding, token_counts
+from crossfoot.llm.alignment import links
+from crossfoot.llm.alignment.aligner import Aligner
 from crossfoot.llm.jaccard.join import near_duplicates
+from crossfoot.llm.minhash.dedup import deduplicate
 from crossfoot.llm.pii.replace import replace_personal_data
 from crossfoot.llm.texts import whole_text
+from crossfoot.llm.trie.prefixes import build_trie
 from crossfoot.llm.vocabularies import vocabulary_path
+from crossfoot.session import adopt_session
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHTS = (5, 2, 1)
 # Anyone who knows the key can test guesses against the surrogates. Pass a secret one for real data.
 PUBLIC_KEY = "public key for trials"
@@ -18,9 +24,16 @@ PUBLIC_KEY = "public key for trials"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    adopt_session(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    adopt_session(spark)
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each text and decode it again; returns the number of tokens and digests of both results."""
     vocabulary = bpe.read_vocabulary(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
@@ -122,3 +135,23 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of shingles, its group of near duplicates, and its number of links."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def minhash_components(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
+    """Each document's number of shingles, its group of close copies, and whether it is the one to keep."""
+    found = deduplicate(read_documents(spark, data_dir).select("doc_id", "text"), percent=percent)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, and how much text is saved by processing shared turns once."""
+    return build_trie(read_conversations(spark, data_dir)).report()
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each text's tokens line up in two tokenizers, and how usual its links are in the corpus."""
+    docs = read_documents(spark, data_dir)
+    aligner = Aligner(*(vocabulary_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = links.align(docs, aligner, links.count_links(docs, aligner))
+    return aligned.select("doc_id", *links.MEASURES, digest.alias("groups_sha256"))

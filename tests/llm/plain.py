@@ -6,10 +6,12 @@ import re
 import string
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import accumulate, combinations
 from pathlib import Path
 
 import tiktoken
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from crossfoot.llm.vocabularies import vocabulary_path
 
@@ -92,3 +94,66 @@ def components(docs: list[tuple[int | None, str | None]], percent: int = 75) ->
         return min((docs[at][0] for at in group if docs[at][0] is not None), default=None)
 
     return [(docs[at][0], len(sets[at]), least(groups[at]), links[at]) for at in range(len(docs))]
+
+
+def trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """One row per distinct opening, from a list of the members of every opening."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, leaves, saved = Counter(opening[:-1] for opening in members if opening), Counter(), Counter()
+    for opening, ids in members.items():
+        for depth in range(len(opening) + 1):
+            leaves[opening[:depth]] += not children[opening]
+            saved[opening[:depth]] += (len(ids) - 1) * len(opening[-1][1] if opening else "")
+
+    def row(opening: tuple, ids: list[int]) -> tuple:
+        parent = members[opening[:-1]][0] if opening else None
+        ends = sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(opening)))
+        return ids[0], len(opening), parent, len(ids), children[opening], leaves[opening], saved[opening], ends
+
+    return [row(opening, ids) for opening, ids in members.items()]
+
+
+def token_groups(texts: list[str | None]) -> list[list[tuple[list[int], list[int]]]]:
+    """Each whole text's groups of A ids and B ids, as the two libraries encode it."""
+    a_side = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    a_side.encode_special_tokens = True
+    b_side = SentencePieceProcessor(model_file=vocabulary_path("piece_bpe_32k.model"))
+
+    def b_bytes(piece: str) -> bytes:
+        return bytes.fromhex(piece[3:5]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+
+    def groups(text: str) -> list[tuple[list[int], list[int]]]:
+        ids = a_side.encode(f" {text}", add_special_tokens=False).ids, b_side.encode(text)
+        a_tokens = byte_encoding("byte_bpe_50k.tiktoken").decode_tokens_bytes(ids[0])
+        tokens = a_tokens, [b_bytes(b_side.id_to_piece(token_id)) for token_id in ids[1]]
+        if any(b"".join(side) != f" {text}".encode() for side in tokens):
+            return []
+        ending_at = [dict(zip(accumulate(map(len, side)), own)) for side, own in zip(tokens, ids)]
+        found = [([], [])]
+        for offset in sorted({*ending_at[0], *ending_at[1]}):
+            for side, ends in zip(found[-1], ending_at):
+                side += [ends[offset]] if offset in ends else []
+            if all(offset in ends for ends in ending_at):
+                found.append(([], []))
+        return found[:-1]
+
+    return [groups(text or "") for text in texts]
+
+
+def alignments(grouped: list[list[tuple[list[int], list[int]]]]) -> list[tuple]:
+    """The measures and the digest of each text's groups."""
+    counts, highest = Counter((a[-1], b[-1]) for groups in grouped for a, b in groups), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+
+    def row(groups: list) -> tuple:
+        found = [(counts[a[-1], b[-1]], highest[b[-1]]) for a, b in groups]
+        written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        sizes = sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(found)
+        n_best, count_sum = sum(count == most for count, most in found), sum(count for count, _ in found)
+        return *sizes, n_best, count_sum, written and sha256(written)
+
+    return list(map(row, grouped))

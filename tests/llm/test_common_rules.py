@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.llm import bpe, fingerprints, language, mixing, quality, queries, secret_scan, sharding, token_counts
+from crossfoot.llm.alignment import links
+from crossfoot.llm.alignment.aligner import Aligner
 from crossfoot.llm.frames import lookup_side
 from crossfoot.llm.jaccard.join import near_duplicates
+from crossfoot.llm.minhash.dedup import deduplicate
 from crossfoot.llm.pii.replace import replace_personal_data
 from crossfoot.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import SCHEMA, document, frame, prose
@@ -24,6 +27,11 @@ def counted(docs):
     return token_counts.count_tokens(docs, token_counts.read_encoder(vocabulary_path("piece_bpe_32k.model")))
 
 
+def aligned(docs):
+    aligner = Aligner(*map(vocabulary_path, queries.ALIGNED_VOCABULARIES))
+    return links.align(docs, aligner, links.count_links(docs, aligner))
+
+
 # Each operator with one of its result columns.
 OPERATORS = {
     "token_ids": round_trip,
@@ -36,8 +44,10 @@ OPERATORS = {
     "secrets": lambda docs: secret_scan.scan(docs, secret_scan.train(secret_scan.labelled_samples(docs, words=50))),
     "replaced": lambda docs: replace_personal_data(docs, b"key"),
     "component_id": near_duplicates,
+    "n_shingles": deduplicate,
+    "groups": aligned,
 }
-WORKING_NAMES = ["row", "document", "FIELDS", "digest", "spans", "count", "key", "draw", "offset", "x", "a.b c"]
+WORKING_NAMES = ["row", "document", "FIELDS", "digest", "spans", "count", "key", "draw", "offset", "task", "a.b c"]
 ROWS = [*[document(1, prose(1, 30))] * 2, document(None, None, None, None), document(2, "")]
 
 

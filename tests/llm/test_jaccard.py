@@ -1,5 +1,3 @@
-import random
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -10,7 +8,7 @@ from crossfoot.llm.jaccard.join import near_duplicates
 from crossfoot.llm.jaccard.regions import metric_join, pivot_distances, voronoi_cells
 from crossfoot.llm.jaccard.sets import SetIndex
 from tests.llm import plain
-from tests.llm.corpus import frame, numbered, prose, write_documents
+from tests.llm.corpus import drifting_copies, frame, numbered, prose, write_documents
 from tests.support import assert_rows
 
 SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=12)
@@ -20,17 +18,6 @@ def as_arrays(sets: list[set[int]]) -> list[np.ndarray]:
     return [np.array(sorted(members), np.uint64) for members in sets]
 
 
-def drifting_copies(seed: int, count: int) -> list[str]:
-    """Texts that each differ a little from an earlier one, so that many pairs lie near the threshold."""
-    chance, family = random.Random(seed), [prose(seed, 90).split()]
-    for at in range(count):
-        words = list(chance.choice(family))
-        for _ in range(chance.randint(0, 3)):
-            words[chance.randrange(len(words))] = f"edit{at % 7}"
-        family.append(words[: len(words) - chance.randint(0, 2)])
-    return [" ".join(words) for words in family]
-
-
 def test_components_equal_those_of_all_pairs(spark, documents, tmp_path):
     words = [f"w{at}" for at in range(104)]
     at_the_threshold = [" ".join(words[:size]) for size in (104, 79, 60)]
