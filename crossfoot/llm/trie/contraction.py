@@ -5,76 +5,91 @@ hands its weights to its parent, so at all times a node's total is its weight pl
 children. Each round takes away a fixed share of the nodes, whatever the shape of the tree. The rounds are then undone
 in reverse: a raked node's total is its last weight, and a compressed one adds the total of the child that it left.
 
-Every step is written to the shared folder, so a lost executor repeats at most a part of one step.
+The nodes are written to the shared folder every few rounds, so a lost executor repeats no more than these.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
 
+_ROUNDS_PER_TABLE = 3
 
-def _handed_up(nodes: DataFrame, goes: Column, weights: Sequence[str]) -> DataFrame:
-    """The nodes that stay, with the weights and children of their own children that go.
 
-    ``child`` is the XOR of a node's children. It needs no list, and names the child when just one is left.
+def with_children(tree: DataFrame) -> DataFrame:
+    """Add each node's number of ``children``, and their XOR, which names the ``child`` when just one is left."""
+    families = tree.groupBy(F.col("parent").alias("node"))
+    families = families.agg(F.count("*").alias("children"), F.bit_xor("node").alias("child"))
+    return tree.join(families, "node", "left").fillna({"children": 0, "child": 0})
+
+
+def _remove(nodes: DataFrame, chosen: Column, weights: Sequence[str]) -> DataFrame:
+    """One ``step``, after which the chosen nodes are ``gone``. They have at most one child, and no two are adjacent.
+
+    Each sends a change to its parent and to its child, and one shuffle joins every node with its changes. These add
+    up before they are moved, so a parent of very many leaves costs no more than any other.
     """
-    sums = {name: F.sum(name) for name in weights} | {"children": F.sum(F.col("children") - 1)}
-    gifts = nodes.where(goes).groupBy(F.col("parent").alias("node"))
-    swapped = F.bit_xor(F.col("node").bitwiseXOR(F.col("child"))).alias("child")
-    gifts = gifts.agg(F.struct(swapped, *(value.alias(name) for name, value in sums.items())).alias("gift"))
-    received = {name: F.col(name) + F.zeroifnull(F.col("gift")[name]) for name in sums}
-    received["child"] = F.col("child").bitwiseXOR(F.zeroifnull("gift.child"))
-    return nodes.where(~goes).join(gifts, "node", "left").withColumns(received).drop("gift")
+    node, parent, child, children, gone = map(F.col, ("node", "parent", "child", "children", "gone"))
+    goes = chosen & ~gone
 
+    def change(**fields: Column) -> Column:
+        return F.struct(*(fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in nodes.dtypes))
 
-def _is_compressed(round_number: int) -> Column:
-    """Whether a node has one child and draws less than it and than its parent. No two neighbours do."""
-    own, above, below = (F.xxhash64(F.lit(round_number), name) for name in ("node", "parent", "child"))
-    return (F.col("children") == 1) & (own < above) & (own < below)
+    own = {name: F.col(name) for name in nodes.columns}
+    handed_up = {name: own[name] for name in weights}
+    changes = F.array(
+        change(**own | {"gone": gone | goes, "step": own["step"] + (~gone).cast("int")}),
+        change(node=F.when(goes, parent), children=children - 1, child=node.bitwiseXOR(child), **handed_up),
+        change(node=F.when(goes & (children == 1), child), parent=node.bitwiseXOR(parent)),
+    )
+    merges = dict.fromkeys([*weights, "children"], F.sum) | dict.fromkeys(["parent", "child"], F.bit_xor)
+    merged = (merges.get(name, F.max)(name).alias(name) for name in nodes.columns if name != "node")
+    return nodes.select(F.inline(changes)).where(node.isNotNull()).groupBy(node).agg(*merged)
 
 
-def _compress(nodes: DataFrame, goes: Column, weights: Sequence[str]) -> DataFrame:
-    orphans = nodes.where(goes).select(F.col("child").alias("node"), F.struct("parent").alias("adopted"))
-    parent = F.when(F.isnull("adopted"), F.col("parent")).otherwise(F.col("adopted.parent"))
-    return _handed_up(nodes, goes, weights).join(orphans, "node", "left").withColumn("parent", parent).drop("adopted")
+def _rake(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    return _remove(nodes, F.col("children") == 0, weights)
 
 
-def with_children(tree: DataFrame) -> DataFrame:
-    """Add each node's number of ``children``, and the ``child`` itself where that is 1."""
-    families = tree.groupBy(F.col("parent").alias("node"))
-    families = families.agg(F.count("*").alias("children"), F.bit_xor("node").alias("child"))
-    return tree.join(families, "node", "left").fillna({"children": 0, "child": 0})
+def _compress(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Remove each node between a parent and an only child that draws a lower number than both."""
+    own, above, below = (F.xxhash64("step", name) for name in ("node", "parent", "child"))
+    return _remove(nodes, F.expr("children = 1 AND parent IS NOT NULL") & (own < above) & (own < below), weights)
+
+
+def _expand(totals: DataFrame, compressed: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Add the nodes of one compress step to the ``totals`` of all nodes that outlasted it."""
+    joined = totals.join(compressed.select("child", F.struct("node", *weights)).toDF("node", "above"), "node", "left")
+    above = F.struct("above.node", *((F.col(name) + F.col("above")[name]).alias(name) for name in weights))
+    return joined.select(F.inline(F.array(F.struct("node", *weights), above))).where(F.isnotnull("node"))
 
 
 def subtree_totals(tree: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Every ``node`` with each of its whole-numbered ``weights`` summed over its subtree, itself included.
 
-    ``tree`` is a stored result of :func:`with_children`. Its nodes are distinct longs, and ``parent`` is one of them
-    or, for any number of roots, null. A cycle is an error.
+    ``tree`` comes from :func:`with_children`. Its nodes are distinct longs, and ``parent`` is one of them or, for any
+    number of roots, null. A cycle is an error.
     """
-    is_leaf, total = F.col("children") == 0, ["node", *weights]
-    nodes, rounds = tree.select(*total, "parent", "children", "child"), []
-    for round_number in count():
-        leaves, inner = nodes.select(F.count_if(is_leaf), F.count_if(~is_leaf)).first()
-        if not inner:
+    nodes = tree.selectExpr("node", *weights, "parent", "children", "child", "FALSE AS gone", "0 AS step")
+    tables, is_leaf = [], F.col("children") == 0
+    while True:
+        for _ in range(_ROUNDS_PER_TABLE):
+            nodes = _compress(_rake(nodes, weights), weights)
+        table, gone = materialise(nodes), F.col("gone")
+        compress_steps = F.sort_array(F.collect_set(F.when(gone & ~is_leaf, F.col("step"))), asc=False)
+        steps, left, leaves = table.select(compress_steps, F.count_if(~gone), F.count_if(~gone & is_leaf)).first()
+        tables.append((table.where(gone), steps))
+        nodes = table.where(~gone)
+        if left == leaves:
             break
         if not leaves:
             raise ValueError("the parents form a cycle")
-        raked, goes = materialise(_handed_up(nodes, is_leaf, weights)), _is_compressed(round_number)
-        compressed = None if raked.where(goes).isEmpty() else raked.where(goes)
-        rounds.append((nodes.where(is_leaf), compressed))
-        nodes = raked if compressed is None else materialise(_compress(raked, goes, weights))
-
-    known = [nodes.select(total)]
-    for leaves, compressed in reversed(rounds):
-        if compressed is not None:
-            below = reduce(DataFrame.union, known).select("node", F.struct(*weights)).toDF("child", "below")
-            sums = {name: F.col(name) + F.col("below")[name] for name in weights}
-            known.append(materialise(compressed.join(below, "child").withColumns(sums).select(total)))
-        known.append(leaves.select(total))
-    return reduce(DataFrame.union, known)
+
+    totals = nodes.select("node", *weights)
+    for removed, steps in reversed(tables):
+        totals = totals.union(removed.where(is_leaf).select(totals.columns))
+        for step in steps:
+            totals = _expand(totals, removed.where(F.col("step") == step), weights)
+    return totals
