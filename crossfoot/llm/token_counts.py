@@ -5,6 +5,7 @@ count of the text. Equal pieces are encoded once per task, in batches of equal b
 """
 
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,9 @@ from crossfoot.llm.texts import whole_text
 _ENCODER_BATCH_BYTES = 32 << 10
 _REMEMBERED_BYTES = 16 << 20
 _SPACE, _DELETE = 0x20, 0x7F
-# The first UTF-8 bytes of all white space outside ASCII, and of the mark that SentencePiece writes for a space.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-# Pieces of each kind that a tokenizer might treat differently next to a space.
-_PROBE = "New York isn't 1 2 , of the ( x ) \u0301a a\n b  c\t d 中 文 -- end ."
+_LINE_ENDS = tuple(b"\n\r")
+# Pieces of each kind that a tokenizer might treat differently next to a space or a line end.
+_PROBE = "New York isn't 1 2 , of the ( x ) \u0301a a\n b  c\t d 中 文 -- end .\nA\n\nb;\r\n1\n2。\n中}\n\n\tx\n"
 
 # A ``type`` statement would be pickled by name, and executors have no copy of this module.
 Encoder = Tokenizer | SentencePieceProcessor
@@ -46,31 +46,51 @@ def encoded_lengths(encoder: Encoder, texts: list[str]) -> list[int]:
     return [len(ids) for ids in encoder.encode(texts, num_threads=1)]
 
 
-def can_split(encoder: Encoder) -> bool:
-    """Whether no added token takes in a space, and the pieces of a probing text add up to its count."""
+def can_split(encoder: Encoder, at_line_ends: bool = False) -> bool:
+    """Whether no added token takes in white space, and the pieces of a probing text add up to its count."""
     added = encoder.get_added_tokens_decoder().values() if isinstance(encoder, Tokenizer) else []
-    pieces, _ = split_safely(pa.array([_PROBE]), encoder)
+    takes_space = (any(map(str.isspace, token.content)) or token.lstrip or token.rstrip for token in added)
+    pieces, _ = split_safely(pa.array([_PROBE]), encoder, at_line_ends)
     whole, *parts = encoded_lengths(encoder, [_PROBE, *pieces.to_pylist()])
-    return whole == sum(parts) and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    return whole == sum(parts) and not any(takes_space)
 
 
-def split_safely(texts: pa.Array, encoder: Encoder) -> tuple[pa.Array, np.ndarray]:
+def _is_like_space(character: str) -> bool:
+    """Whether a tokenizer may take a character for white space, turn it into some, or drop it."""
+    is_invisible = unicodedata.category(character) in ("Cc", "Cf", "Zs", "Zl", "Zp")
+    return is_invisible or character == "▁" or " " in unicodedata.normalize("NFKC", character)
+
+
+# The UTF-8 bytes of each such character beyond ASCII, as one number.
+_LIKE_SPACE = np.array([int.from_bytes(one.encode()) for one in map(chr, range(0x80, 0x10000)) if _is_like_space(one)])
+
+
+def _solid_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to characters that are nothing like white space."""
+    solid = (data > _SPACE) & (data != _DELETE)
+    leads = np.flatnonzero(data >= 0xC0)
+    codes = data[leads].astype(np.int64)
+    for length in (2, 3):
+        codes = codes << 8 | data.take(leads + length - 1, mode="clip")
+        solid[leads[np.isin(codes, _LIKE_SPACE), None] + np.arange(length)] = False
+    return solid
+
+
+def split_safely(texts: pa.Array, encoder: Encoder, at_line_ends: bool = False) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and where each text's pieces begin among them, followed by their number.
 
-    A boundary lies before a space that has no white space on either side. For SentencePiece that
-    space is left out, since it puts one before every text itself.
+    A boundary lies before a space that has no white space on either side. For SentencePiece that space is left out,
+    since it puts one before every text itself. Other tokenizers may be cut ``at_line_ends`` after a word, too.
     """
     texts = texts.cast(pa.large_string())
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     content = texts.buffers()[2][edges[0] : edges[-1]]
     data, edges = np.frombuffer(content, np.uint8), edges - edges[0]
 
-    solid = (data > _SPACE) & (data != _DELETE)
-    doubtful = np.flatnonzero(np.isin(data, _SPACE_LEADS, kind="sort"))
-    for follower in range(3):
-        solid[np.minimum(doubtful + follower, len(data) - 1)] = False
-    is_cut = np.zeros(len(data) + 1, bool)
+    solid, is_cut = _solid_bytes(data), np.zeros(len(data) + 1, bool)
     is_cut[1 : len(data) - 1] = solid[:-2] & (data[1:-1] == _SPACE) & solid[2:]
+    if at_line_ends and isinstance(encoder, Tokenizer):
+        is_cut[1 : len(data)] |= solid[:-1] & np.isin(data[1:], _LINE_ENDS, kind="sort")
     is_cut[edges - 1] = False
     is_cut[edges] = True
 
@@ -86,8 +106,8 @@ def split_safely(texts: pa.Array, encoder: Encoder) -> tuple[pa.Array, np.ndarra
 class _Counter:
     """Counts tokens in one task, and remembers the lengths of a bounded amount of pieces."""
 
-    def __init__(self, encoder: Encoder):
-        self._encoder = encoder
+    def __init__(self, encoder: Encoder, at_line_ends: bool):
+        self._encoder, self._at_line_ends = encoder, at_line_ends
         self._known = pa.array([], pa.large_string())
         self._known_lengths = np.zeros(0, np.int64)
 
@@ -96,7 +116,7 @@ class _Counter:
         return np.array([length for batch in batches for length in encoded_lengths(self._encoder, batch)], np.int64)
 
     def by_pieces(self, texts: pa.Array) -> np.ndarray:
-        pieces, firsts = split_safely(texts, self._encoder)
+        pieces, firsts = split_safely(texts, self._encoder, self._at_line_ends)
         coded = pieces.dictionary_encode()
         lengths = self._of_distinct(coded.dictionary)[coded.indices.to_numpy()]
         return np.diff(np.concatenate([[0], np.cumsum(lengths)])[firsts])
@@ -120,13 +140,14 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     Special strings in a text count as the tokenizer's library has them by default. A stretch without a
     safe boundary is encoded in one piece, and so are all texts if the tokenizer's tokens may span spaces.
     """
-    is_split, shared = can_split(encoder), docs.sparkSession.sparkContext.broadcast(encoder)
+    is_split, at_line_ends = can_split(encoder), can_split(encoder, at_line_ends=True)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A task has one core, and every further thread of the tokenizer would keep memory of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        counter = _Counter(shared.value)
+        counter = _Counter(shared.value, at_line_ends)
         for texts in balanced(batches):
             yield pa.array(counter.by_pieces(texts) if is_split else counter.whole(texts))
 

@@ -7,7 +7,7 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crossfoot.llm import bpe, queries, token_counts
 from crossfoot.llm.batches import byte_ranges
@@ -67,19 +67,29 @@ def test_counts_equal_those_of_whole_texts(spark, corpus_dir, documents):
 def test_no_token_spans_a_safe_boundary(name):
     encoder = token_counts.read_encoder(vocabulary_path(name))
     lengths = partial(token_counts.encoded_lengths, encoder)
-    parts = st.sampled_from([*"   ab1.'\n\t\u00a0\u2003\u0085\u0301▁中Σ", "'s", "the", "<|endoftext|>"])
+    parts = st.sampled_from([*"   ab1.。'\n\r\t\u00a0\u2003\u0085\u0301▁中Σ", "'s", "the", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.lists(parts | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=4))
     def check(texts):
-        pieces, firsts = token_counts.split_safely(pa.array(["ahead", *texts])[1:], encoder)
+        pieces, firsts = token_counts.split_safely(pa.array(["ahead", *texts])[1:], encoder, at_line_ends=True)
         counts = lengths(pieces.to_pylist())
         assert [sum(counts[start:end]) for start, end in zip(firsts, firsts[1:])] == lengths(texts)
 
-    assert token_counts.can_split(encoder)
+    assert token_counts.can_split(encoder) and token_counts.can_split(encoder, at_line_ends=True)
     check()
 
 
+def test_texts_without_spaces_are_cut_at_line_ends_unless_tokens_span_these():
+    encoder = token_counts.read_encoder(vocabulary_path(queries.WORD_VOCABULARY))
+    pieces, _ = token_counts.split_safely(pa.array(["word\n" * 5_000, "中文。\r\n" * 5_000]), encoder, at_line_ends=True)
+    assert max(map(len, pieces.to_pylist())) <= 6
+
+    by_spaces = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    by_spaces.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+    assert token_counts.can_split(by_spaces) and not token_counts.can_split(by_spaces, at_line_ends=True)
+
+
 def test_tokenizer_whose_tokens_span_spaces_gets_whole_texts(spark):
     encoder = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
     counted = token_counts.count_tokens(frame(spark, numbered(["one single token", None])), encoder)
