@@ -5,26 +5,30 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.evaluation import let
 
+# In this encoding every code point has four bytes, so a stretch is found without reading what lies before it.
+_FIXED_WIDTH = "UTF-32"
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span from ``start`` to ``end`` swapped for its ``replacement``.
+    """The text with each span from ``start`` to ``end`` swapped for its ``replacement``, in one pass over the text.
 
-    The spans must be ordered by start. Overlapping ones go together, for the replacement of the first.
+    The spans must be ordered by start and not empty. Overlapping ones go together, for the replacement of the first.
+    A span overlaps none before it exactly if as many spans have ended at its start as have begun before.
     """
 
-    def spliced(characters: Column) -> Column:
+    def spliced(encoded: Column, ends: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
-
-        def step(state: Column, span: Column) -> Column:
-            part = F.concat(stretch(state["done"], span["start"]), span["replacement"])
-            parts = F.array_append(state["parts"], F.when(span["start"] >= state["done"], part))
-            return F.struct(parts.alias("parts"), F.greatest(state["done"], span["end"]).alias("done"))
+            # The decoder drops a leading mark, which must not be one of the text's own.
+            part = F.substring(encoded, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), _FIXED_WIDTH)
 
-        def finish(state: Column) -> Column:
-            return F.concat_ws("", state["parts"], stretch(state["done"], F.size(characters)))
+        def up_to(span: Column, at: Column) -> Column:
+            done = F.zeroifnull(F.get(ends, at - 1))
+            return F.when(span["start"] >= done, F.concat(stretch(done, span["start"]), span["replacement"]))
 
-        start = F.struct(F.lit([""]).alias("parts"), F.lit(0).cast("long").alias("done"))
-        return F.aggregate(spans, start, step, finish)
+        return F.concat_ws("", F.transform(spans, up_to), stretch(F.element_at(ends, -1), F.length(text)))
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), spliced)).otherwise(text)
+    in_order = F.sort_array(spans["end"])
+    result = let(F.encode(text, _FIXED_WIDTH), lambda encoded: let(in_order, lambda ends: spliced(encoded, ends)))
+    return F.when(F.size(spans) > 0, result).otherwise(text)

@@ -2,14 +2,19 @@
 
 import base64
 import hashlib
+import math
 import re
 import string
+from bisect import bisect
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, islice, product
 from pathlib import Path
+from statistics import fmean
 
+import regex
 import tiktoken
+import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -29,6 +34,14 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of several columns, given as their little-endian bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
 @cache
 def byte_encoding(name: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(vocabulary_path(name)).read_bytes().splitlines())
@@ -69,6 +82,73 @@ def targets(sizes: dict, weights: dict, ceiling: float = 3) -> dict:
         full |= above
 
 
+def words_taken(docs: list[dict], targets: dict, block: int, ratio: float = (5**0.5 - 1) / 2) -> Counter:
+    """By ``doc_id``, from a walk over the slots in which the drawn source gives its next block, word by word."""
+
+    def draw(doc: dict) -> int:
+        return spark_hash(bytes(4), doc["doc_id"].to_bytes(8, "little"), doc["text"].encode())
+
+    streams = {source: [] for source in sorted(targets)}
+    for doc in sorted(docs, key=draw):
+        streams[doc["source"]] += [doc["doc_id"]] * len(words(doc["text"]))
+    epochs = [iter(stream * 3) for stream in streams.values()]
+    bounds, taken = list(accumulate(math.floor(targets[source] + 0.5) for source in streams)), Counter()
+    for slot in range(round(bounds[-1] / block)):
+        taken.update(islice(epochs[bisect(bounds, slot * ratio % 1 * bounds[-1])], block))
+    return taken
+
+
+def languages(training: list[dict], texts: list[str | None]) -> list[tuple[str, float]]:
+    """Each text's language and score, from log frequencies of its words or else of their longest known n-grams."""
+
+    def letter_runs(text: str | None) -> list[str]:
+        return regex.findall(r"[\pL\pM]+", "".join(character.lower()[0] for character in text or ""))
+
+    def features(word: str, order: int) -> list[str]:
+        return [f" {word} "[at : at + order] for at in range(len(word) + 3 - order)] if order else [word]
+
+    counts = {order: defaultdict(Counter) for order in (0, 4, 3, 2, 1)}
+    for doc in training:
+        for word, order in product(letter_runs(doc["text"]), counts):
+            counts[order][doc["lang"]].update(features(word, order))
+    totals = {order: {lang: seen.total() for lang, seen in by_lang.items()} for order, by_lang in counts.items()}
+    names = sorted(totals[0], key=lambda lang: (-totals[0][lang], lang))
+
+    def log_frequency(feature: str, order: int, lang: str) -> float:
+        return math.log(counts[order][lang][feature] / totals[order][lang] or 0.1 / max(totals[order].values()))
+
+    @cache
+    def word_score(word: str, lang: str) -> float:
+        for order, by_lang in counts.items():
+            if known := [one for one in features(word, order) if any(one in seen for seen in by_lang.values())]:
+                return fmean(log_frequency(feature, order, lang) for feature in known)
+        return 0
+
+    def verdict(text: str) -> tuple[str, float]:
+        scores = [fmean(word_score(word, lang) for word in letter_runs(text)) for lang in names]
+        return names[scores.index(max(scores))], 1 / sum(math.exp(score - max(scores)) for score in scores)
+
+    return [verdict(text) if any(map(str.isalpha, text or "")) else ("und", 0.0) for text in texts]
+
+
+def fingerprint_lanes(text: str | None, uniform: int, signs: int) -> list[int]:
+    """The sum of the paragraphs' vectors, before it is reduced."""
+    sums = [0] * (uniform + signs)
+    for paragraph in filter(None, (text or "").split("\n")):
+        for lane in range(len(sums)):
+            bits = spark_hash(lane.to_bytes(4, "little"), hashlib.md5(paragraph.encode()).digest())
+            sums[lane] += bits if lane < uniform else -1 if bits < 0 else 1
+    return sums
+
+
+def spliced(text: str, spans: list[tuple[int, int, str]]) -> str:
+    parts, done = [], 0
+    for start, end, replacement in spans:
+        parts += [text[done:start], replacement] if start >= done else []
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
 def shingles(text: str | None) -> set[tuple[str, ...]]:
     found = words((text or "").translate(_LOWER))
     return {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, 1))} if found else set()
