@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from string import ascii_letters
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from crossfoot.llm.texts import WORD, whole_text, words_of
 REPEAT_WINDOW = 5
 
 # The most common function words of English, German, French and Spanish.
+STOP_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = frozenset(
     """
     the of and to a in is that it for was on with as be by this are at from have not or an
@@ -21,13 +23,17 @@ STOP_WORDS = frozenset(
     el y los se del las por con no su una para es al lo
     """.split()
 )
+# Scripts that put no spaces between words: Thai to Myanmar, Khmer, and Chinese and Japanese.
+_UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3000-\u9FFF]"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document of at least ``from_words`` words must have ``count``, or ``count / per``, within the bounds.
+    """A document must have ``count``, or ``count / per``, within the bounds. Both name columns of :func:`text_counts`.
 
-    Both name columns of :func:`text_counts`. The bounds themselves pass, and so does a ratio per nothing.
+    A ratio is noisy in a short text, so it is taken as if the text had ``prior`` more of ``per`` at the ``usual``
+    ratio. The bounds themselves pass, and so does a ratio per nothing. A rule with ``languages`` passes over documents
+    whose ``lang`` is known to be another.
     """
 
     name: str
@@ -35,29 +41,33 @@ class Rule:
     per: str | None = None
     at_least: float = 0
     at_most: float = float("inf")
-    from_words: int = 0
+    usual: float = 0
+    prior: float = 0
+    languages: tuple[str, ...] = ()
 
-    def is_broken(self, counts: Column) -> Column:
-        value = F.try_divide(counts[self.count], counts[self.per] if self.per else F.lit(1))
+    def is_broken(self, counts: Column, lang: Column) -> Column:
+        per = counts[self.per] + self.prior if self.per else F.lit(1)
+        value = F.try_divide(counts[self.count] + self.prior * self.usual, per)
         outside = F.coalesce(~value.between(self.at_least, self.at_most), F.lit(False))
-        return outside & (counts["n_words"] >= self.from_words)
+        return outside & (lang.isNull() | lang.isin(*self.languages)) if self.languages else outside
 
 
 BASE_RULES = (
     Rule("too_short", "n_words", at_least=10),
     Rule("repeated_words", "n_repeat_words", "n_words", at_most=0.2),
 )
-# After Rae et al., "Scaling Language Models", 2021. Shares that are noisy in a short text wait for 50 words.
+# After Rae et al., "Scaling Language Models", 2021.
 RULES = (
     *BASE_RULES,
-    Rule("word_length", "word_chars", "n_words", at_least=3, at_most=12, from_words=50),
+    Rule("short_words", "word_chars", "n_words", at_least=3, usual=5, prior=10),
+    Rule("long_words", "spaced_chars", "n_words", at_most=12, usual=5, prior=10),
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
-    Rule("letterless_words", "n_letterless_words", "n_words", at_most=0.2, from_words=50),
+    Rule("letterless_words", "n_letterless_words", "n_words", at_most=0.2, prior=10),
     Rule("capitals", "n_capitals", "word_chars", at_most=0.4),
-    Rule("stop_words", "n_stop_words", "n_words", at_least=0.03, from_words=50),
+    Rule("stop_words", "n_stop_words", "n_latin_words", at_least=0.03, usual=0.3, prior=6, languages=STOP_LANGUAGES),
     Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.4),
-    Rule("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9, from_words=50),
-    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", at_most=0.3, from_words=50),
+    Rule("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9, prior=1),
+    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", at_most=0.3, prior=3),
 )
 
 
@@ -88,19 +98,25 @@ def _repeat_words(words: Column) -> Column:
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
-    """A struct of all counts that rules can name. Lines end at ``\\n`` and count only if they have a word."""
+    """A struct of all counts that rules can name. Lines end at ``\\n`` and count only if they have a word.
+
+    ``spaced_chars`` leaves out the scripts without spaces, and ``n_latin_words`` begin with a letter from A to Z.
+    """
 
     def how_many(items: Column, test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(items, test))
 
     def counts(words: Column, lines: Column) -> Column:
+        word_chars = F.length(F.array_join(words, ""))
         named = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": word_chars,
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
+            "spaced_chars": word_chars - F.regexp_count(text, F.lit(_UNSPACED)),
+            "n_latin_words": how_many(words, lambda word: F.substring(word, 1, 1).isin(*ascii_letters)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": how_many(words, lambda word: word.isin(spellings)),
             "n_letterless_words": how_many(words, lambda word: ~(word.between("a", "z") | word.rlike(r"\p{L}"))),
@@ -117,12 +133,13 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Add the counts of :func:`text_counts`, the names of the ``broken_rules``, and ``kept`` if there are none.
 
-    A null or empty text has all counts 0 and is too short. There is no upper limit on length. For other
-    languages than those of ``STOP_WORDS``, pass their words or leave that rule out.
+    Every rule holds at every length. A null or empty text has all counts 0 and is too short. Stop words are expected
+    only among Latin words, and not where a ``lang`` column names a language outside the rule's.
     """
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
 
     def judged(counts: Column) -> Column:
-        broken = F.array(*(F.when(rule.is_broken(counts), rule.name) for rule in rules)).cast("array<string>")
+        broken = F.array(*(F.when(rule.is_broken(counts, lang), rule.name) for rule in rules)).cast("array<string>")
         return let(
             F.array_compact(broken),
             lambda names: counts.withField("broken_rules", names).withField("kept", F.size(names) == 0),

@@ -2,7 +2,7 @@ import random
 
 from crossfoot.llm import quality, queries
 from tests.llm import plain
-from tests.llm.corpus import frame, numbered, prose, write_documents
+from tests.llm.corpus import document, frame, numbered, prose, write_documents
 from tests.support import assert_rows, stored_rows
 
 
@@ -25,7 +25,8 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
         prose(2, 9): ["too_short"],
         f"{prose(3, 40)} a b c d e a b c d e": [],
         f"{prose(3, 39)} a b c d e a b c d e": ["repeated_words"],
-        clean.replace("a", "a" * 30): ["word_length"],
+        clean.replace("a", "a" * 30): ["long_words"],
+        " ".join(f"{first}{second} of" for first in "bcdfghjklm" for second in "aeiouy"): ["short_words"],
         clean.replace(" the ", "### the "): ["symbols"],
         f"{clean} {' '.join(map(str, range(100, 140)))}": ["letterless_words"],
         f"{clean.upper()} the of and to in": ["capitals"],
@@ -38,6 +39,23 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
     assert [(row.broken_rules, row.kept) for row in judged] == [(broken, not broken) for broken in cases.values()]
 
 
+def test_no_rule_waits_for_a_length_and_a_few_odd_words_break_none(spark):
+    numbers = [" ".join(map(str, range(100, 100 + count))) for count in (10, 49, 50)]
+    texts = [*numbers, f"{prose(1, 8)} 17 30 2024", f"- {prose(2, 11)}..."]
+    judged = quality.apply_rules(frame(spark, numbered(texts))).collect()
+    assert [row.broken_rules for row in judged] == [["letterless_words"]] * 3 + [[], []]
+
+
+def test_rules_for_other_scripts_and_languages_pass_clean_prose(spark):
+    # Invented words, without any listed stop word, in three scripts.
+    latin = " ".join(word for word in prose(1, 120).split() if len(word) > 3)
+    cyrillic, chinese = (latin.translate({ord("a") + at: first + at for at in range(26)}) for first in (0x430, 0x4E00))
+    unspaced = "\n".join(chinese[at : at + 40].replace(" ", "") for at in range(0, len(chinese), 40))
+    cases = [(cyrillic, None), (cyrillic, "en"), (unspaced, "zh"), (latin, "fi"), (latin, "en"), (latin, None)]
+    judged = quality.apply_rules(frame(spark, [document(1, *case) for case in cases])).collect()
+    assert [row.broken_rules for row in judged] == [[]] * 4 + [["stop_words"]] * 2
+
+
 def test_own_threshold_table(spark):
     docs = frame(spark, numbered(["one two", "one two three", None]))
     judged = quality.apply_rules(docs, [quality.Rule("too_long", "n_words", at_most=2)])
