@@ -1,12 +1,12 @@
 """Homomorphic multiset hashes of the paragraphs of a text, in built-in functions.
 
-Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these vectors modulo 2^16 in
+Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these vectors modulo 2^32 in
 every lane (Bellare and Micciancio, "A New Paradigm for Collision-free Hashing", 1997). So the order of
 paragraphs does not matter, and a paragraph can be added or taken away without the rest of the text.
 
-The first lanes take all 2^16 values and decide equality. In the others a paragraph is +1 or -1, so that the
-angle between two sums estimates how many paragraphs are shared. The width guards against chance
-collisions, not against an attacker.
+The first lanes take all 2^32 values and decide equality. In the others a paragraph is +1 or -1, so that the
+angle between two sums estimates how many paragraphs are shared. No text has the 2^31 paragraphs at which a
+lane would wrap. The width guards against chance collisions, not against an attacker.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from crossfoot.functions.evaluation import let
 from crossfoot.llm.texts import whole_text
 
-UNIFORM_LANES = 32
+UNIFORM_LANES = 16
 SIGN_LANES = 64
 _LANES = UNIFORM_LANES + SIGN_LANES
-_HEX_DIGITS = 4
+_HEX_DIGITS = 8
 _MASK = 16**_HEX_DIGITS - 1
+_NEARLY_EQUAL = 0.9999
 
 
 def paragraphs_of(text: Column) -> Column:
@@ -83,7 +84,7 @@ def likeness(one: Column, other: Column) -> Column:
         return F.try_divide(dot(pair[0], pair[1]), F.sqrt(dot(pair[0], pair[0]) * dot(pair[1], pair[1])))
 
     estimate = let(F.array(_lanes(one, UNIFORM_LANES), _lanes(other, UNIFORM_LANES)), cosine)
-    return F.when(one == other, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1 - 1 / _MASK)))
+    return F.when(one == other, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(_NEARLY_EQUAL)))
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
@@ -94,5 +95,6 @@ def with_fingerprint(docs: DataFrame) -> DataFrame:
 def combined(fingerprints: DataFrame, *keys: str) -> DataFrame:
     """The ``fingerprint`` of all paragraphs of each group, such as a source or a shard. Sums start in the scan."""
     lanes = fingerprints.select(F.struct(*keys).alias("keys"), _lanes(F.col("fingerprint")).alias("lanes"))
-    sums = F.array(*(F.coalesce(F.sum(F.col("lanes")[lane]), F.lit(0)) for lane in range(_LANES)))
+    totals = (F.sum(F.col("lanes")[lane].cast("decimal(10)")) for lane in range(_LANES))
+    sums = F.array(*(F.zeroifnull((total % (_MASK + 1)).cast("long")) for total in totals))
     return lanes.groupBy("keys").agg(sums.alias("sums")).select("keys.*", _written(F.col("sums")).alias("fingerprint"))

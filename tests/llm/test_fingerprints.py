@@ -1,8 +1,11 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.llm import fingerprints
-from tests.llm.corpus import document, frame, numbered, prose
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, document, frame, numbered, prose
 
 
 def of(text: str | None):
@@ -47,3 +50,23 @@ def test_group_fingerprint_is_that_of_all_its_paragraphs(spark):
     rows = [document(1, "a\nb"), document(2, "b"), document(3, None), document(4, "b\nb\na", source=None)]
     groups = dict(fingerprints.combined(fingerprints.with_fingerprint(frame(spark, rows)), "source").collect())
     assert groups["web"] == groups[None] == spark.range(1).select(of("a\nb\nb").alias("whole")).first()[0]
+
+
+def test_hash_and_likeness_equal_those_of_plain_sums(spark):
+    texts = [*ODD_TEXTS, *(prose(1, length) for length in (12, 120, 240))]
+    stamped = fingerprints.with_fingerprint(frame(spark, numbered(texts)))
+    found = stamped.select("fingerprint", fingerprints.likeness(stamped.fingerprint, of(prose(1, 180))).alias("near"))
+    split = fingerprints.UNIFORM_LANES, fingerprints.SIGN_LANES
+    other = plain.fingerprint_lanes(prose(1, 180), *split)[split[0] :]
+    for text, row in zip(texts, found.collect()):
+        lanes = plain.fingerprint_lanes(text, *split)
+        signs = lanes[split[0] :]
+        cosine = math.sumprod(signs, other) / (math.hypot(*signs) * math.hypot(*other) or 1)
+        assert row.fingerprint == "".join(f"{lane % 2**32:08X}" for lane in lanes)
+        assert row.near == pytest.approx(max(cosine, 0))
+
+
+def test_very_many_equal_lines_do_not_wrap(spark):
+    one, other = (fingerprints.fingerprint(F.repeat(F.lit("x\n"), count)) for count in (65_536, 33_000))
+    checks = (one != of("")).alias("differs"), fingerprints.likeness(one, other).alias("near")
+    assert tuple(spark.range(1).select(*checks).first()) == (True, pytest.approx(1, abs=0.001))
