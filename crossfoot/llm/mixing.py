@@ -3,7 +3,7 @@
 Each source's documents are shuffled into one stream of words, which starts again at its end and is cut
 into blocks of equal size. Slot ``k`` of the mix goes to the source in whose share of the unit interval the
 point ``k / golden ratio (mod 1)`` falls, and a source's ``r``-th slot takes its ``r``-th block. As these
-points are spread evenly from the start, every stretch of the mix has nearly the target shares.
+points are spread evenly from the start, the mix and every stretch of it miss the target shares by a few blocks at most.
 """
 
 import math
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
-from crossfoot.llm.frames import lane, lookup_side, staged, unpacked, with_offset
+from crossfoot.llm.frames import lane, unpacked, with_offset
+from crossfoot.llm.staging import attach, bucketed
 from crossfoot.llm.texts import whole_text, word_count
 from crossfoot.operators.joins import lookup
 from crossfoot.session import task_count
@@ -22,6 +23,9 @@ from crossfoot.session import task_count
 # The inverse of the golden ratio, with enough places for 10^12 slots.
 _GOLDEN = "0.618033988749894848204587"
 _STRETCHES_PER_TASK = 4
+# The smallest source gets this many blocks, unless the schedule would then outgrow these numbers of slots.
+_LEAST_BLOCKS = 1_000
+_SLOTS_PER_DOCUMENT, _FURTHER_SLOTS = 16, 100_000
 
 type Weights = Callable[[Column, Column], Column]
 
@@ -43,31 +47,34 @@ class Mix:
     """A planned mix.
 
     ``pieces`` is the mix itself: in ``slot`` and then ``position`` order, it takes ``words`` words from
-    ``first_word`` on of the document in ``row`` of ``documents``.
+    ``first_word`` on of the document in ``row`` of ``documents``, in the ``epoch``-th pass over its source.
+    A slot holds ``block_words`` words.
     """
 
     documents: DataFrame
     sources: DataFrame
     pieces: DataFrame
-
-    def _taken(self) -> DataFrame:
-        return self.pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    block_words: int
 
     def usage(self) -> DataFrame:
         """Every document with ``size``, ``source_size``, ``target``, the words ``taken`` and its ``first_slot``."""
-        sized = lookup(self.documents.join(self._taken(), "row", "left"), self.sources, ["source"])
+        taken = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+        sized = lookup(self.documents.join(taken, "row", "left"), self.sources, ["source"])
         return unpacked(sized.fillna({"taken": 0}), "size", "source_size", "target", "taken", "first_slot")
 
     def whole_documents(self) -> DataFrame:
-        """Each document once for every time that the mix takes at least half of it, with that ``epoch``."""
-        used = self.documents.join(lookup_side(self._taken().select("row", "taken")), "row")
-        times = F.round(F.col("taken") / F.col("size")).cast("int")
-        epochs = F.when(times > 0, F.sequence(F.lit(0), times - 1))
-        return unpacked(used.withColumn("epoch", F.explode(epochs)), "epoch")
+        """Each document once for every ``epoch`` in which the mix takes at least half of it.
+
+        It begins at ``position`` in ``slot``. Ordered by these two, the rows interleave the sources.
+        """
+        start = F.min(F.struct("slot", "position")).alias("start")
+        passes = self.pieces.groupBy("row", "epoch").agg(F.sum("words").alias("taken"), start)
+        used = attach(self.documents, passes.select("row", "epoch", "taken", "start.*")).where("2 * taken >= size")
+        return unpacked(used, "slot", "position", "epoch")
 
 
 def _targets(documents: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
-    """One row per source with its ``number``, ``source_size``, ``target`` and whole ``quota`` of words.
+    """One row per source with its ``number``, ``source_size``, ``target``, and whole ``quota`` and ``ceiling``.
 
     Sources are filled like vessels: all get ``level`` words per unit of weight, except those that are full
     below it. If just the sources before some source were full, the rest would reach a level that is at
@@ -87,49 +94,39 @@ def _targets(documents: DataFrame, weights: Weights, share: float, max_epochs: f
 
     target = F.least(ceiling, weight * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
     targets = levels.select("source", "number", "source_size", target.alias("target"))
-    return targets.withColumn("quota", F.least(F.round("target").cast("long"), F.floor(ceiling)))
+    return targets.withColumns({"quota": F.round("target").cast("long"), "ceiling": F.floor(ceiling)})
 
 
-def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
-    """The ``slot`` of each ``block`` of each source ``number``.
-
-    The points miss a source's quota by a few blocks at most. Slots that it does not need stay empty, and
-    blocks that got no slot follow at the end.
-    """
-    spark = sources.sparkSession
-    needs = sources.where("quota > 0").select("number", F.ceil(F.col("quota") / block_words).alias("blocks"))
-    slots, count = needs.select(F.sum("blocks"), F.max("number") + 1).first()
-    slots, count = slots or 0, count or 1
+def _schedule(sources: DataFrame, slots: int) -> DataFrame:
+    """The source ``number`` that each ``slot`` draws, and the ``block`` that this source has come to."""
+    spark, wanted = sources.sparkSession, sources.where("quota > 0")
+    words, count = wanted.select(F.zeroifnull(F.sum("quota")), F.count("*")).first()
 
     # A grid with a cell per source turns the search among the cumulative weights into an equi-join.
     def cell(point: Column) -> Column:
-        return F.floor(point / max(slots / count, 1))
+        return F.floor(point / max(words / max(count, 1), 1))
 
-    high = F.sum("blocks").over(Window.orderBy("number"))
-    shares = needs.select("number", (high - F.col("blocks")).alias("low"), high.alias("high"))
+    high = F.sum("quota").over(Window.orderBy("number"))
+    shares = wanted.select("number", (high - F.col("quota")).alias("low"), high.alias("high"))
     cells = shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high") - 1))))
     fraction = F.expr(f"CAST(slot AS DECIMAL(13)) * {_GOLDEN}BD % 1").cast("double")
-    points = spark.range(slots).toDF("slot").withColumn("point", F.floor(fraction * slots))
+    points = spark.range(slots).toDF("slot").withColumn("point", F.floor(fraction * words))
     drawn = points.withColumn("cell", cell(F.col("point"))).join(cells, "cell").where("low <= point AND point < high")
 
     stretch = math.ceil((slots + 1) / (_STRETCHES_PER_TASK * task_count(spark)))
     drawn = drawn.select("number", "slot", F.floor(F.col("slot") / stretch).alias("stretch"))
     ranked = with_offset(drawn, F.lit(1), within=["number"], pieces=["stretch"], order=["slot"])
-
-    got = needs.join(drawn.groupBy("number").count(), "number", "left").fillna(0).where("count < blocks")
-    missed = got.select("number", F.posexplode(F.sequence("count", F.col("blocks") - 1)).alias("turn", "block"))
-    late = missed.withColumn("slot", slots + F.col("turn").cast("long") * count + F.col("number")).drop("turn")
-    return ranked.select("number", F.col("offset").alias("block"), "slot").unionByName(late)
+    return ranked.select("number", F.col("offset").alias("block"), "slot")
 
 
 def _blocks(documents: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
-    """The part of each document that lies in each ``block`` of its source's stream, up to the quota."""
+    """The part of each document that lies in each ``block`` of its source's stream, up to the source's ``reach``."""
     keys = {"stream": F.struct("source"), "lane": lane(sources.sparkSession, F.col("draw"))}
     sized = documents.where("size > 0").withColumns(keys).select("row", "source", "size", "draw", *keys)
     placed = with_offset(sized, F.col("size"), within=["stream"], pieces=["lane"], order=["draw", "row"])
-    reached = lookup(placed, sources, ["source"]).where("offset < quota")
-    passes = reached.withColumn("start", F.explode(F.sequence("offset", F.col("quota") - 1, "source_size")))
-    passes = passes.withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
+    reached = lookup(placed, sources, ["source"]).where("offset < reach")
+    starts = F.posexplode(F.sequence("offset", F.col("reach") - 1, "source_size")).alias("epoch", "start")
+    passes = reached.select("*", starts).withColumn("end", F.least(F.col("start") + F.col("size"), "reach"))
 
     blocks = F.sequence(F.expr(f"start DIV {block_words}"), F.expr(f"(end - 1) DIV {block_words}"))
     opening = F.col("block") * block_words
@@ -140,6 +137,7 @@ def _blocks(documents: DataFrame, sources: DataFrame, block_words: int) -> DataF
         "block",
         (first - opening).alias("position"),
         "row",
+        "epoch",
         (first - F.col("start")).alias("first_word"),
         (last - first).alias("words"),
     )
@@ -157,14 +155,25 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` times the corpus's words, in which each ``source`` has its weight.
 
-    No source is repeated more than ``max_epochs`` times; what it lacks is shared among the others by weight.
-    Every source gives its target to the nearest word. Null is a source like any other, a null or negative
-    weight is 0, and a text without words is never taken. A long text spans many blocks. The shuffle depends
-    on ``seed``, ``doc_id`` and text alone, so reruns agree. Only ``columns`` are carried into the result.
+    No source is repeated more than ``max_epochs`` times; what it lacks is shared among the others by weight. A source
+    gives one block for each slot that draws it, and a slot beyond its last epoch stays empty. Blocks have at most
+    ``block_words`` words, and fewer where the smallest source would otherwise miss its target by much.
+
+    Null is a source like any other, a null or negative weight is 0, and a text without words is never taken. A long
+    text spans many blocks. The shuffle depends on ``seed``, ``doc_id`` and text alone, so reruns agree. Only
+    ``columns`` are carried into the result.
     """
     text = whole_text()
     draw = F.xxhash64(F.lit(seed), "doc_id", text)
-    documents = staged(docs, columns, source=F.col("source"), size=word_count(text), draw=draw)
+    documents = bucketed(docs, columns, source=F.col("source"), size=word_count(text), draw=draw)
     sources = materialise(_targets(documents, weights, share, max_epochs))
-    pieces = _blocks(documents, sources, block_words).join(_schedule(sources, block_words), ["number", "block"])
-    return Mix(documents, sources, pieces.select("slot", "position", "source", "row", "first_word", "words"))
+
+    words, smallest = sources.where("quota > 0").select(F.sum("quota"), F.min("quota")).fillna(0).first()
+    finest = words // (_SLOTS_PER_DOCUMENT * documents.count() + _FURTHER_SLOTS) + 1
+    block_words = min(block_words, max(smallest // _LEAST_BLOCKS, finest))
+    schedule = materialise(_schedule(sources, round(words / block_words)))
+
+    drawn = sources.join(schedule.groupBy("number").count(), "number")
+    drawn = drawn.withColumn("reach", F.least(F.col("count") * block_words, "ceiling"))
+    pieces = _blocks(documents, drawn, block_words).join(schedule, ["number", "block"]).drop("number", "block")
+    return Mix(documents, sources, pieces, block_words)

@@ -3,10 +3,10 @@ from itertools import cycle
 
 import pytest
 
-from crossfoot.llm import mixing
+from crossfoot.llm import mixing, queries
 from tests.llm import plain
 from tests.llm.corpus import document, frame, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, stored_rows
 
 
 def test_every_source_gives_its_target_whatever_the_row_order(spark, documents):
@@ -17,10 +17,9 @@ def test_every_source_gives_its_target_whatever_the_row_order(spark, documents):
     targets = plain.targets(sizes, dict(zip(in_order, cycle([5, 2, 1]))))
     assert any(target == 3 * sizes[source] for source, target in targets.items())
 
-    usage, again = (
-        mixing.mix_sources(docs, mixing.repeating(5, 2, 1)).usage().collect()
-        for docs in (frame(spark, documents), frame(spark, documents[::-1]).repartition(3))
-    )
+    orders = frame(spark, documents), frame(spark, documents[::-1]).repartition(3)
+    mixes = [mixing.mix_sources(docs, mixing.repeating(5, 2, 1)) for docs in orders]
+    usage, again = (mix.usage().collect() for mix in mixes)
     assert_rows(usage, again)
     assert_rows([row[:5] for row in usage], [row.values() for row in documents])
     taken = Counter()
@@ -28,10 +27,29 @@ def test_every_source_gives_its_target_whatever_the_row_order(spark, documents):
         assert (row.size, row.source_size) == (len(plain.words(row.text)), sizes[row.source])
         assert row.target == pytest.approx(targets[row.source]) and 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    assert dict(taken) == pytest.approx(targets, abs=0.5)
+    assert mixes[0].block_words == 1 and dict(taken) == pytest.approx(targets, abs=4)
 
 
-def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
+def test_drawn_slots_decide_what_is_taken(spark, small_dir):
+    docs, sizes = stored_rows(small_dir, "documents"), Counter()
+    for row in docs:
+        sizes[row["source"]] += len(plain.words(row["text"]))
+    targets = plain.targets(sizes, dict(zip(sorted(sizes), cycle(queries.SOURCE_WEIGHTS))))
+    taken = Counter({row.doc_id: row.taken for row in queries.source_mix(spark, small_dir).collect()})
+    assert taken == plain.words_taken(docs, targets, block=1)
+    assert all(taken != plain.words_taken(docs, targets, 1, ratio) for ratio in (0, 2**0.5 - 1))
+
+
+def test_blocks_grow_with_the_smallest_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_LEAST_BLOCKS", 50)
+    docs = [document(at, prose(at, 100), source="ab"[at % 2]) for at in range(80)]
+    mix = mixing.mix_sources(frame(spark, docs), mixing.by_name({"a": 3, "b": 1}))
+    taken = Counter({row.doc_id: row.taken for row in mix.usage().collect()})
+    assert mix.block_words == 40 and taken == plain.words_taken(docs, {"a": 6_000, "b": 2_000}, block=40)
+
+
+def test_every_stretch_of_the_schedule_has_the_target_shares(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_LEAST_BLOCKS", 50)
     rows = [document(at, prose(at, 20 + at % 50), source="abc"[at % 3]) for at in range(300)]
     shares = {"a": 0.6, "b": 0.3, "c": 0.1}
     pieces = mixing.mix_sources(frame(spark, rows), mixing.by_name(shares), block_words=16).pieces
@@ -44,7 +62,7 @@ def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
         assert all(abs(seen[name] - share * count) <= 4 for name, share in shares.items())
 
 
-def test_whole_documents_are_repeated_up_to_the_ceiling_and_weightless_sources_left_out(spark):
+def test_whole_documents_are_repeated_up_to_the_ceiling_and_weightless_sources_left_out(spark, without_broadcasts):
     rows = [document(1, "a b", source="rare"), document(2, None, source="rare"), document(3, prose(1, 50), source=None)]
     mixed = mixing.mix_sources(frame(spark, rows), mixing.by_name({"rare": 1})).whole_documents()
-    assert_rows(mixed.select("doc_id", "epoch"), [(1, 0), (1, 1), (1, 2)])
+    assert_rows(mixed.select("doc_id", "epoch", "slot", "position"), [(1, 0, 0, 0), (1, 1, 2, 0), (1, 2, 4, 0)])
