@@ -2,40 +2,55 @@
 
 A word that any language knows is scored by its log frequency in each. For any other word, the n-grams of the
 greatest length of which some are known are averaged (Jauhiainen, Lindén and Jauhiainen, "HeLI", 2016).
+
+The model is a table of all features, however rare. Its frequent ones are broadcast, and score nearly all words in
+the scan; only a text's other words are joined to the table. Scores are whole numbers, so the result is the same
+wherever that line is drawn.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
+from crossfoot.functions.evaluation import let
 from crossfoot.llm.batches import BATCH_BYTES, balanced, list_sums
-from crossfoot.llm.frames import with_fields
+from crossfoot.llm.frames import literal_array, unpacked
+from crossfoot.llm.staging import attach, bucketed
 from crossfoot.llm.texts import whole_text
 from crossfoot.operators.joins import lookup
 
 UNDETERMINED = "und"
+BROADCAST_ENTRIES = 2_000_000
 
 _WORDS = 0
-# Whole words, then n-grams of these lengths.
-_BACKOFF = (_WORDS, 4, 3, 2, 1)
-# A feature that a language lacks counts as this many times rarer than the rarest that it keeps.
+_GRAM_LENGTHS = (4, 3, 2, 1)
+# A feature that a language lacks counts as this many times rarer than one that the largest language has once.
 _PENALTY = 10
+# The units of a score that make up a factor of e.
+_UNIT = 1 << 16
 _LANGUAGES_PER_FULL_BATCH = 8
+# With this seed, the hash of a word is what Spark's ``xxhash64`` gives.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``gains`` says by how much the log frequency of a ``feature`` in a ``lang`` exceeds that of an unknown one."""
+    """The ``languages``, largest first, and a table of every ``feature`` with its ``count`` and its ``gains``.
+
+    These map the number of each language that has the feature to how much likelier that makes it than lacking it.
+    """
 
     languages: list[str]
-    gains: pa.Table
+    features: DataFrame
 
 
 class _Words:
@@ -58,17 +73,29 @@ class _Words:
         """Sum a row of values per distinct word over the words of each text."""
         return list_sums(list_sums(values[self._word_codes], self._parts)[self._chunk_codes], self._chunks)
 
+    def listed(self, is_wanted: np.ndarray) -> pa.ListArray:
+        """For each text, every ``word`` of it that is among the wanted distinct ones, and its ``times``."""
+        is_kept = is_wanted[self._word_codes]
+        sizes = list_sums(is_kept.astype(np.int64), self._parts)
+        of_chunks = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), self._word_codes[is_kept])
+        chunks = np.flatnonzero(sizes[self._chunk_codes])
+        texts = np.repeat(pc.list_parent_indices(self._chunks).to_numpy()[chunks], sizes[self._chunk_codes[chunks]])
+        codes = of_chunks.take(self._chunk_codes[chunks]).flatten().to_numpy()
+        pairs, times = np.unique(texts << 32 | codes, return_counts=True)
+        found = pa.StructArray.from_arrays([self.distinct.take(pairs % (1 << 32)), times], ["word", "times"])
+        return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(self._chunks) + 1)), found)
+
 
 def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words or of their n-grams, with a space on either side, and the word that each belongs to."""
     spelled = words.to_numpy(zero_copy_only=False)
     if order == _WORDS:
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(word.encode()) for word in spelled), np.uint64)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(word.encode(), _SPARK_SEED) for word in spelled), np.uint64)
         return hashes.view(np.int64), np.arange(len(words))
     points = np.frombuffer("".join(f" {word} " for word in spelled).encode("utf-32-le"), np.uint32)
     owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
     starts = np.flatnonzero(owners[order - 1 :] == owners[: max(len(owners) - order + 1, 0)])
-    hashes = np.zeros(len(starts), np.int64)
+    hashes = np.full(len(starts), order, np.int64)
     for step in range(order):
         hashes = hashes * 0x5851F42D4C957F2D + points[starts + step]
     return hashes, owners[starts]
@@ -85,91 +112,144 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for order in _BACKOFF:
+        for order in (_WORDS, *_GRAM_LENGTHS):
             hashes, owners = _features(batch["word"], order)
             found = pa.table({"lang": batch["lang"].take(owners), "feature": hashes, "n": batch["count"].take(owners)})
             counts = found.group_by(["lang", "feature"], use_threads=False).aggregate([("n", "sum")])
             yield from counts.append_column("order", pa.repeat(order, len(counts))).to_batches()
 
 
-def train(docs: DataFrame, min_share: float = 1e-6, max_entries: int = 10_000_000) -> LanguageModel:
-    """Count the words and n-grams of all documents that have a ``lang``.
-
-    A language keeps the features that make up at least ``min_share`` of their order, so the model does not
-    grow with the corpus. One of over ``max_entries`` is refused before it is fetched.
-    """
+def train(docs: DataFrame) -> LanguageModel:
+    """Count the words and n-grams of all documents that have a ``lang``. None is dropped, however rare."""
     labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text")).select("lang", "text")
     words = labelled.mapInArrow(_count_words, "lang string, word string, count long").where("word != ''")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    features = words.mapInArrow(_count_features, "lang string, feature long, n_sum long, order long")
-    features = materialise(features.groupBy("lang", "order", "feature").agg(F.sum("n_sum").alias("count")))
-
-    totals = features.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-    share = F.col("count") / F.col("total")
-    gain = F.log(share * _PENALTY / min_share).cast("float")
-    kept = materialise(lookup(features, totals, ["lang", "order"]).where(share >= min_share).withColumn("gain", gain))
-    if (entries := kept.count()) > max_entries:
-        raise ValueError(f"the model has {entries} entries; raise min_share or max_entries")
-    by_size = kept.groupBy("lang").agg(F.max("total").alias("total")).orderBy(F.desc("total"), "lang")
-    gains = kept.select("order", "feature", "lang", "gain").toArrow().sort_by("feature")
-    return LanguageModel([row.lang for row in by_size.collect()], gains)
-
-
-class _Scorer:
-    """Scores texts in one task."""
-
-    def __init__(self, model: LanguageModel):
-        self._languages = pa.array(model.languages, pa.string())
-        self._orders = {}
-        for order in _BACKOFF:
-            entries = model.gains.filter(pc.equal(model.gains["order"], order))
-            columns = (entries["feature"], pc.index_in(entries["lang"], self._languages), entries["gain"])
-            self._orders[order] = [column.to_numpy() for column in columns]
-
-    def _mean_gains(self, words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's gain per language, averaged over its known features of an order, and whether it has any."""
-        features, langs, gains = self._orders[order]
-        hashes, owners = _features(words, order)
-        ascending = np.argsort(hashes)
-        hashes, owners = hashes[ascending], owners[ascending]
-        starts = np.searchsorted(features, hashes)
-        lengths = np.searchsorted(features, hashes, "right") - starts
-        entries = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-        width = len(self._languages)
-        sums = np.bincount(np.repeat(owners, lengths) * width + langs[entries], gains[entries], len(words) * width)
-        known = np.bincount(owners[lengths > 0], minlength=len(words))
-        return sums.reshape(-1, width) / np.maximum(known, 1)[:, None], known > 0
-
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    counts = words.mapInArrow(_count_features, "lang string, feature long, n_sum long, order long")
+    counts = materialise(counts.groupBy("lang", "order", "feature").agg(F.sum("n_sum").alias("count")))
+
+    totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
+    totals = materialise(totals.withColumn("largest", F.max("total").over(Window.partitionBy("order"))))
+    languages = [row.lang for row in totals.where(F.col("order") == _WORDS).orderBy(F.desc("total"), "lang").collect()]
+    number = F.array_position(literal_array(languages or [UNDETERMINED]), F.col("lang")) - 1
+    gain = F.round(_UNIT * F.log(F.col("count") / F.col("total") * F.col("largest") * _PENALTY)).cast("long")
+    gains = F.map_from_entries(F.collect_list(F.struct(number, gain))).alias("gains")
+    features = lookup(counts, totals, ["lang", "order"]).groupBy("feature").agg(F.sum("count").alias("count"), gains)
+    return LanguageModel(languages, materialise(features))
+
+
+class _Frequent:
+    """The most frequent features of a model, which every task holds."""
+
+    def __init__(self, features: pa.Table, width: int):
+        features = features.sort_by("feature")
+        gains = features["gains"].combine_chunks()
+        self._width, self._features, self._edges = width, features["feature"].to_numpy(), gains.offsets.to_numpy()
+        self._langs, self._gains = (column.to_numpy().astype(np.int32) for column in (gains.keys, gains.items))
+
+    def _sums(self, hashes: np.ndarray, owners: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's gain per language from those of its features that are held here, and which these are."""
+        starts, ends = (self._edges[np.searchsorted(self._features, hashes, side)] for side in ("left", "right"))
+        lengths = ends - starts
+        entries = np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        cells = np.repeat(owners, lengths) * self._width + self._langs[entries]
+        sums = np.bincount(cells, self._gains[entries], words * self._width)
+        return sums.astype(np.int64).reshape(words, self._width), lengths > 0
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``n_words``, 0 without a letter, the ``sums`` of its frequent words, and the ``rest``."""
         words = _Words(texts)
-        gains = np.zeros((len(words.distinct), len(self._languages)))
-        unknown = np.flatnonzero(pc.binary_length(words.distinct).to_numpy())
-        for order in _BACKOFF:
-            gains[unknown], is_known = self._mean_gains(words.distinct.take(unknown), order)
-            unknown = unknown[~is_known]
-
-        scores = words.per_text(gains)
-        posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        best = pc.if_else(has_letter, self._languages.take(scores.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, posterior, 0.0)], ["lang_pred", "score"])
-
-
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its probability among the model's languages, from the whole text alone.
-
-    A null text, one without a letter, and any text under a model without languages get ``und`` and 0.
-    Ties go to the language with most training text.
+        sums, is_held = self._sums(*_features(words.distinct, _WORDS), len(words.distinct))
+        is_word = pc.binary_length(words.distinct).to_numpy() > 0
+        totals = words.per_text(np.column_stack([is_word, sums]))
+        fields = {
+            "n_words": pc.if_else(pc.match_substring_regex(texts, r"\pL"), pa.array(totals[:, 0]), 0),
+            "sums": pa.ListArray.from_arrays(self._width * np.arange(len(texts) + 1), totals[:, 1:].ravel()),
+            "rest": words.listed(is_word & ~is_held),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    def back_off(self, unseen: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """A row for each word and ``length``, down to the first at which n-grams of the word are held here.
+
+        It has how many are ``known``, their summed ``gains``, and the ``others``, which may be rare or unknown.
+        """
+        for length in _GRAM_LENGTHS:
+            hashes, owners = _features(unseen["word"], length)
+            sums, is_held = self._sums(hashes, owners, len(unseen))
+            known, (words, langs) = np.bincount(owners[is_held], minlength=len(unseen)), np.nonzero(sums)
+            numbers = np.arange(len(unseen) + 1)
+            found = {
+                "length": np.full(len(unseen), length),
+                "known": known,
+                "gains": pa.MapArray.from_arrays(np.searchsorted(words, numbers), langs, sums[words, langs]),
+                "others": pa.ListArray.from_arrays(np.searchsorted(owners[~is_held], numbers), hashes[~is_held]),
+            }
+            yield pa.record_batch(dict(zip(unseen.column_names, unseen.columns)) | found)
+            unseen = unseen.filter(known == 0)
+
+
+def _least_frequent(features: DataFrame, entries: int) -> int:
+    """The least power of two such that the features counted as often have at most ``entries`` gains."""
+    by_size = features.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.sum(F.size("gains")).alias("entries"))
+    rows = by_size.orderBy(F.desc("bits")).collect()
+    running = accumulate(row.entries for row in rows)
+    return next((1 << row.bits for row, so_far in zip(rows, running) if so_far > entries), 1)
+
+
+def _backed_off(unseen: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The ``gain`` for each ``row`` and ``lang`` from the ``times`` of an unseen ``word``."""
+
+    def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for batch in batches for found in frequent.value.back_off(batch))
+
+    schema = "row long, word string, times long, length long, known long, gains map<long, long>, others array<long>"
+    word, probed = ["row", "word", "times"], materialise(unseen.mapInArrow(back_off, schema))
+    asked = probed.select(*word, "length", F.lit(1).alias("known"), F.explode("others").alias("feature"))
+    grams = lookup(asked, rare, ["feature"], "inner").drop("feature").unionByName(probed.drop("others"))
+
+    longest = F.rank().over(Window.partitionBy(word).orderBy(F.desc("length"))) == 1
+    grams = grams.where("known > 0").withColumn("is_longest", longest).where("is_longest")
+    grams = grams.withColumn("known", F.sum("known").over(Window.partitionBy(word)))
+    by_lang = grams.select(*word, "known", F.explode("gains").alias("lang", "gain")).groupBy(*word, "known", "lang")
+    return by_lang.agg(F.expr("times * (sum(gain) DIV known)").alias("gain")).select("row", "lang", "gain")
+
+
+def _rest_gains(documents: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The ``gains`` of each ``row`` from the words that the scan has left."""
+    rest = documents.select("row", F.inline("scan.rest")).withColumn("feature", F.xxhash64("word"))
+    rest = materialise(lookup(rest, rare, ["feature"]).drop("feature"))
+    seen = rest.select("row", "times", F.explode("gains")).selectExpr("row", "key AS lang", "times * value AS gain")
+    unseen = _backed_off(rest.where(F.isnull("gains")).drop("gains"), rare, frequent)
+    sums = seen.unionByName(unseen).groupBy("row", "lang").agg(F.sum("gain").alias("gain"))
+    return sums.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains"))
+
+
+def identify(
+    docs: DataFrame, model: LanguageModel, columns: Sequence[str] = ("*",), broadcast_entries: int = BROADCAST_ENTRIES
+) -> DataFrame:
+    """Add ``lang_pred``, from the whole text alone, and ``score``, its probability for an average word of the text.
+
+    A null text, one without a letter, and any text under a model without languages get ``und`` and 0. Ties go to the
+    language with most training words. Only ``columns`` are carried into the result.
     """
-    languages = model.languages
-    if not languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    gains = docs.sparkSession.sparkContext.broadcast(model.gains)
-    budget = BATCH_BYTES * _LANGUAGES_PER_FULL_BATCH // max(len(languages), _LANGUAGES_PER_FULL_BATCH)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_Scorer(LanguageModel(languages, gains.value)).predict, balanced(batches, budget))
-
-    return with_fields(docs, language(whole_text()))
+    if not (width := len(model.languages)):
+        return docs.select(*columns).withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    is_frequent = F.col("count") >= _least_frequent(model.features, broadcast_entries)
+    held, rare = (model.features.where(side).drop("count") for side in (is_frequent, ~is_frequent))
+    frequent = docs.sparkSession.sparkContext.broadcast(_Frequent(held.toArrow(), width))
+    budget = BATCH_BYTES * _LANGUAGES_PER_FULL_BATCH // max(width, _LANGUAGES_PER_FULL_BATCH)
+
+    @F.arrow_udf("n_words long, sums array<long>, rest array<struct<word: string, times: long>>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(frequent.value.scan, balanced(batches, budget))
+
+    def verdict(scores: Column) -> Column:
+        best, n_words = F.array_max(scores), F.nullif(F.col("scan.n_words"), F.lit(0))
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / (_UNIT * n_words)))
+        lang = F.when(n_words > 0, literal_array(model.languages)[F.array_position(scores, best) - 1])
+        return F.struct(lang.otherwise(UNDETERMINED).alias("lang_pred"), F.zeroifnull(1 / odds).alias("score"))
+
+    documents = bucketed(docs, columns, scan=scan(whole_text()))
+    scored = attach(documents, _rest_gains(documents, rare, frequent), "left")
+    scores = F.transform("scan.sums", lambda own, lang: own + F.zeroifnull(F.try_element_at("gains", lang)))
+    return unpacked(scored.select("document", F.inline(F.array(let(scores, verdict)))), "lang_pred", "score")

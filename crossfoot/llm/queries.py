@@ -65,7 +65,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    identified = language.identify(docs, language.train(docs.where(~held_out)))
+    identified = language.identify(docs, language.train(docs.where(~held_out)), columns=["doc_id"])
     return identified.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score")
 
 

@@ -18,12 +18,27 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.99 * len(held_out)
 
 
-def test_only_texts_without_a_letter_are_undetermined(spark, corpus_dir, documents):
-    predicted = queries.language_predictions(spark, corpus_dir)
+def test_predictions_equal_those_of_a_plain_loop_however_much_is_broadcast(spark, corpus_dir, documents):
+    labelled = [row for row in documents if row["lang"] and row["doc_id"] is not None]
+    training = [row for row in labelled if not is_held_out(row["doc_id"])]
+    expected = plain.languages(training, [row["text"] for row in documents])
+    predicted = queries.language_predictions(spark, corpus_dir).collect()
     assert_rows(
-        predicted.where("score BETWEEN 0 AND 1").selectExpr("doc_id", "held_out", "lang_pred != 'und'"),
-        [(row["doc_id"], is_held_out(row["doc_id"]), any(map(str.isalpha, row["text"] or ""))) for row in documents],
+        [row[:3] for row in predicted],
+        [(row["doc_id"], is_held_out(row["doc_id"]), lang) for row, (lang, _) in zip(documents, expected)],
     )
+    assert sorted(row.score for row in predicted) == pytest.approx(sorted(score for _, score in expected), abs=1e-4)
+
+    model = language.train(frame(spark, training))
+    for entries in (0, 3_000):
+        joined = language.identify(frame(spark, documents), model, ["doc_id"], broadcast_entries=entries)
+        assert_rows(joined, [(row.doc_id, row.lang_pred, row.score) for row in predicted])
+
+
+def test_word_seen_once_in_millions_is_scored_as_a_word(spark):
+    training = [document(1, "zuzuzu zuzuzuzu " * 50, "zu"), document(2, "ka " * 2_000_000 + "zuzu", "ka")]
+    model = language.train(frame(spark, training))
+    assert language.identify(frame(spark, numbered(["zuzu"])), model, broadcast_entries=20).first().lang_pred == "ka"
 
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
@@ -35,14 +50,13 @@ def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
 def test_known_words_outweigh_their_letters_and_unknown_ones_back_off(spark):
     training = [document(1, "zuzuzu zuzuzuzu " * 50, "zu"), document(2, "kaka kakaka " * 60 + "zuzu", "ka")]
     model = language.train(frame(spark, training))
-    identified = language.identify(frame(spark, numbered(["Zuzu!", "zuzuzuzuzu", "xaxa", "qq"])), model).collect()
+    identified = language.identify(frame(spark, numbered(["Zuzu!", "zuzuzuzuzu", "xaxa", "qq"])), model)
+    identified = identified.orderBy("doc_id").collect()
     assert [row.lang_pred for row in identified] == ["ka", "zu", "ka", "ka"]
     assert identified[1].score > 0.9 > identified[3].score
 
 
-def test_model_without_languages_or_too_large(spark):
+def test_model_without_languages(spark):
     unlabelled = frame(spark, [document(1, "word", None), document(2, "123", "en")])
     identified = language.identify(unlabelled, language.train(unlabelled))
     assert_rows(identified.select("lang_pred", "score"), [("und", 0.0)] * 2)
-    with pytest.raises(ValueError, match="entries"):
-        language.train(frame(spark, numbered(["some words"])), max_entries=3)
