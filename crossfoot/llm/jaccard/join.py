@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
-from crossfoot.llm.frames import lookup_side, staged, unpacked
+from crossfoot.llm.frames import unpacked
 from crossfoot.llm.jaccard.neighbourhoods import hot_shingles, neighbourhoods
 from crossfoot.llm.jaccard.regions import TASK_SHINGLES, metric_join
 from crossfoot.llm.jaccard.sets import find, shingle_sets
+from crossfoot.llm.staging import attach, bucketed, in_place
 from crossfoot.llm.texts import whole_text
 from crossfoot.operators.graphs import connected_components
 from crossfoot.operators.joins import lookup
@@ -65,22 +66,24 @@ def near_duplicates(
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be above 0 and at most 100, and width at least 1")
     hot = hot_shingles(docs, width)
-    documents = staged(docs, summary=_summary(whole_text(), hot, width)).select("row", "document", "summary.*")
+    documents = bucketed(docs, summary=_summary(whole_text(), hot, width)).select("*", "summary.*")
 
     doc_id = F.col("document.doc_id")
     order = F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), "row")
     sets = documents.where("n_shingles > 0").groupBy("digest", "n_shingles", "n_hot")
     sets = materialise(sets.agg(F.count("*").alias("copies"), F.min(order).alias("first")).select("*", "first.row"))
 
-    texts = documents.select("row", "document.text")
-    distinct = texts.join(lookup_side(documents.select("row").join(sets, "row", "left_anti")), "row", "left_anti")
-    placed = neighbourhoods(sets, distinct, hot, width, percent).join(sets.select("row", "copies", "n_shingles"), "row")
-    candidates = texts.join(lookup_side(placed), "row").withColumn("shingles", _packed_shingles(F.col("text"), width))
-    groups = _groups(sets, materialise(metric_join(candidates, percent, task_shingles)))
+    copies = documents.select("row").join(sets, "row", "left_anti")
+    with in_place(docs.sparkSession):
+        distinct = attach(documents, copies, "left_anti").select("row", "document.text")
+        placed = neighbourhoods(sets, distinct, hot, width, percent).join(sets.select("row", "copies"), "row")
+        candidates = attach(documents, placed).withColumn("shingles", _packed_shingles(F.col("document.text"), width))
+        joined = materialise(metric_join(candidates, percent, task_shingles))
+    groups = _groups(sets, joined)
 
     linked = lookup(documents.select("row", "digest"), groups, ["digest"], "inner").selectExpr(
         "row", "n_links", "first.doc_id AS component_id", "row = first.row AS is_first"
     )
-    result = documents.join(lookup_side(linked), "row", "left").fillna({"n_links": 0, "is_first": True})
+    result = attach(documents, linked, "left").fillna({"n_links": 0, "is_first": True})
     result = result.withColumn("component_id", F.coalesce("component_id", doc_id))
     return unpacked(result, "n_shingles", "component_id", "n_links", "is_first")

@@ -9,21 +9,25 @@ The inequality also proves links: sets within half the join's radius of a pivot
 is only counted, so a huge group of close copies costs no comparisons among its members.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
 from crossfoot.llm.frames import lookup_side
 from crossfoot.llm.jaccard.sets import SetIndex, majority, stored_sets
 from crossfoot.operators.joins import lookup
+from crossfoot.session import task_count
 
 TASK_SHINGLES = 1_000_000
 
+# A tile's work grows with its homes times its probes, so it has between these many sets of each, however small.
+_LEAST_SIDE, _LONGEST_SIDE = 128, 1_024
 _PIVOTS = 32
 _LEAF_SETS = 4
 # Sets farther than this from all pivots form a cell of their own, instead of lying on every boundary.
@@ -32,6 +36,7 @@ _REACH = 0.5
 _PROGRESS = 0.9
 _ROUNDING = 1e-9
 _SET_OVERHEAD = 64
+_TILE_COLUMNS = ["region", "tile", "row", "draw", "copies", "shingles", "home", "probe"]
 
 
 def _pivots(candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -76,10 +81,19 @@ def _leaves(
             yield homes[is_home], probes[is_probe]
 
 
+def _toggled(shingles: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """How a set differs from the usual one; and from that difference, the set again."""
+    return np.setxor1d(shingles, usual, assume_unique=True)
+
+
 def _join_in_task(members: pa.Table, percent: int) -> pa.Table:
-    """Each member's links to the homes, counted with their ``copies``, and the least row that they connect it to."""
-    members = members.sort_by("draw")
-    sets = stored_sets(members["shingles"])
+    """Each member's links to the homes, counted with their ``copies``, and the least row that they connect it to.
+
+    If there is an entry without a ``row``, the members are given by their differences from its shingles.
+    """
+    usual = stored_sets(members.filter(members["row"].is_null())["shingles"])
+    members = members.filter(members["row"].is_valid()).sort_by("draw")
+    sets = [reduce(_toggled, usual, stored) for stored in stored_sets(members["shingles"])]
     rows, copies, is_home, is_probe = (members[name].to_numpy() for name in ("row", "copies", "home", "probe"))
     anchors, links = rows.copy(), np.zeros(len(rows), np.int64)
     for homes, probes in _leaves(sets, np.flatnonzero(is_home), np.flatnonzero(is_probe), 1 - percent / 100):
@@ -96,8 +110,31 @@ def _join_in_task(members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"row": rows, "anchor": anchors, "links": links})
 
 
-def _blocks(load: str, task_shingles: int) -> Column:
-    return F.greatest(F.ceil(F.col(load) / task_shingles), F.lit(1))
+def _large_regions(members: DataFrame, task_shingles: int) -> DataFrame:
+    """The regions that need several ``home_blocks`` or ``probe_blocks``, and whether each ``is_cut`` further.
+
+    Every set is copied once for each block of the other role, so blocks grow once there is a tile for every task.
+    """
+
+    def blocks(role: str) -> Column:
+        sets, load = F.count_if(role), F.sum(F.when(F.col(role), F.col("load")))
+        side = sets / math.sqrt(task_count(members.sparkSession))
+        side = F.least(F.greatest(side, F.lit(_LEAST_SIDE)), F.lit(_LONGEST_SIDE))
+        return F.greatest(F.ceil(load / task_shingles), F.ceil(sets / side)).alias(f"{role}_blocks")
+
+    load = F.sum(F.when(F.col("home"), F.col("load")))
+    has_shrunk = F.isnull("parent_load") | (load <= _PROGRESS * F.col("parent_load"))
+    is_cut = ((load > task_shingles) | (F.count_if("home") > _LONGEST_SIDE)) & F.bool_or("probe") & has_shrunk
+    regions = members.groupBy("region", "parent_load")
+    regions = regions.agg(load.alias("home_load"), blocks("home"), blocks("probe"), is_cut.alias("is_cut"))
+    return regions.where("home_blocks > 1 OR probe_blocks > 1").drop("parent_load")
+
+
+def _drawn(members: DataFrame) -> DataFrame:
+    """The shingles of a few homes of each region, as ``pivot``. Each ``turn`` is drawn apart, starting in the scan."""
+    turn = F.pmod("draw", F.lit(_PIVOTS)).alias("turn")
+    lots = members.where("home").groupBy("region", "home_blocks", "probe_blocks", turn)
+    return lots.agg(F.min_by("shingles", "draw").alias("pivot"))
 
 
 def _moved(block: pa.Table, candidates: pa.Table, radius: float) -> pa.Table:
@@ -118,19 +155,13 @@ def _moved(block: pa.Table, candidates: pa.Table, radius: float) -> pa.Table:
     return pa.table(dict(zip(block.column_names, block.take(member).columns)) | roles)
 
 
-def _cut(members: DataFrame, radius: float, task_shingles: int) -> DataFrame:
+def _cut(members: DataFrame, radius: float) -> DataFrame:
     """Move the members of large regions to their cells. Each block of a region gets the same candidates for pivots."""
-    blocks = _blocks("home_load", task_shingles) + _blocks("probe_load", task_shingles)
-    turn = F.row_number().over(Window.partitionBy("region").orderBy("draw", "row"))
-    drawn = members.where("home").withColumn("turn", turn).where(F.col("turn") <= _PIVOTS)
-    candidates = drawn.select(
-        F.col("region").alias("of_region"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("for_block"),
-        "turn",
-        F.col("shingles").alias("pivot"),
-    )
+    blocks = F.col("home_blocks") + F.col("probe_blocks")
+    for_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("for_block")
+    candidates = _drawn(members).select(F.col("region").alias("of_region"), for_block, "turn", "pivot")
     moving = members.withColumns({"parent_load": F.col("home_load"), "cell": F.pmod("draw", blocks)})
-    moving = moving.drop("home_load", "probe_load", "is_cut")
+    moving = moving.drop("home_load", "home_blocks", "probe_blocks", "is_cut")
 
     def move(block: pa.Table, offered: pa.Table) -> pa.Table:
         return _moved(block, offered, radius) if len(block) else block
@@ -148,9 +179,28 @@ def _counted(cliques: DataFrame) -> DataFrame:
     return lookup(cliques, totals, ["region"]).select("row", "anchor", links.alias("links"))
 
 
-def _tiles(members: DataFrame, task_shingles: int) -> DataFrame:
-    """Deal out regions by a block of homes and a block of probes. Nearly all regions are a single tile."""
-    home_blocks, probe_blocks = _blocks("home_load", task_shingles), _blocks("probe_load", task_shingles)
+def _usual_set(drawn: pa.Table) -> pa.Table:
+    usual = majority(stored_sets(drawn["pivot"])).tobytes()
+    return drawn.select(["region", "home_blocks", "probe_blocks"])[:1].append_column("usual", [[usual]])
+
+
+def _oddities() -> Column:
+    @F.arrow_udf("binary")
+    def oddities(shingles: pa.Array, usual: pa.Array) -> pa.Array:
+        return pa.array([odd.tobytes() for odd in map(_toggled, *map(stored_sets, (shingles, usual)))], pa.binary())
+
+    return oddities("shingles", "usual")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal out large regions by a block of homes and a block of probes.
+
+    Such sets have most of their shingles in common. Those go to each tile once, and a set brings only its oddities.
+    """
+    schema = "region string, home_blocks long, probe_blocks long, usual binary"
+    usual = materialise(_drawn(members).groupBy("region").applyInArrow(_usual_set, schema))
+    members = lookup(members, usual.select("region", "usual"), ["region"]).withColumn("shingles", _oddities())
+    home_blocks, probe_blocks = F.col("home_blocks"), F.col("probe_blocks")
     own_home, own_probe = F.pmod("draw", home_blocks), F.pmod("draw", probe_blocks)
 
     def tiles(role: str, blocks: Column, tile: Callable[[Column], Column]) -> Column:
@@ -161,15 +211,18 @@ def _tiles(members: DataFrame, task_shingles: int) -> DataFrame:
     tiled = members.withColumn("tile", F.explode(F.array_union(as_home, as_probe)))
     home = F.col("home") & (F.col("tile") % home_blocks == own_home)
     probe = F.col("probe") & (F.floor(F.col("tile") / home_blocks) == own_probe)
-    return tiled.select("region", "tile", "row", "draw", "copies", "shingles", home.alias("home"), probe.alias("probe"))
+    every_tile = F.explode(F.sequence(F.lit(0), home_blocks * probe_blocks - 1)).alias("tile")
+    shared = usual.select("region", every_tile, F.col("usual").alias("shingles"))
+    tiled = tiled.withColumns({"home": home, "probe": probe}).select(_TILE_COLUMNS)
+    return tiled.unionByName(shared, allowMissingColumns=True)
 
 
 def metric_join(sets: DataFrame, percent: int, task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """Join the ``shingles`` of each ``row`` with those of its ``neighbourhood`` at a similarity of ``percent``.
 
     A row may come back several times. Its ``links`` add up to the ``copies`` of all its partners, and the
-    edges from rows to their ``anchor`` connect exactly what the links connect. A task holds about
-    ``task_shingles`` of homes and as many of probes. A larger region that pivots cannot cut, such as a
+    edges from rows to their ``anchor`` connect exactly what the links connect. A task holds at most about a thousand
+    homes with ``task_shingles`` shingles, and as many probes. A larger region that pivots cannot cut, such as a
     group of copies that are about as far apart as the threshold allows, is joined tile by tile.
     """
     members = sets.select(
@@ -184,25 +237,27 @@ def metric_join(sets: DataFrame, percent: int, task_shingles: int = TASK_SHINGLE
         "shingles",
         F.lit(None).cast("long").alias("parent_load"),
     )
-    loads = [F.sum(F.when(F.col(role), F.col("load"))).alias(f"{role}_load") for role in ("home", "probe")]
-    has_shrunk = F.isnull("parent_load") | (F.col("home_load") <= _PROGRESS * F.col("parent_load"))
-    is_cut = (F.col("home_load") > task_shingles) & F.isnotnull("probe_load") & has_shrunk
     members, settled, results = materialise(members), [], []
     while True:
-        regions = members.groupBy("region", "parent_load").agg(*loads)
-        large = regions.where(F.greatest("home_load", "probe_load") > task_shingles)
-        large = lookup_side(large.select("region", "home_load", "probe_load", is_cut.alias("is_cut")))
+        large = lookup_side(_large_regions(members, task_shingles))
+        weighed = members.join(large, "region", "left")
+        settled.append(weighed.where(F.isnull("home_blocks")).withColumn("tile", F.lit(0)).select(_TILE_COLUMNS))
         # A large region of only homes or only probes has nothing to join.
-        weighed = members.join(large, "region", "left").where(F.isnull("home_load") == F.isnull("probe_load"))
-        settled.append(_tiles(weighed.where("is_cut IS NOT TRUE"), task_shingles))
-        if large.where("is_cut").isEmpty():
+        is_tiled = F.expr("home_blocks > 0 AND probe_blocks > 0 AND NOT is_cut")
+        any_tiled, any_cut = large.select(F.bool_or(is_tiled), F.bool_or("is_cut")).first()
+        if any_tiled:
+            settled.append(_tiles(weighed.where(is_tiled)))
+        if not any_cut:
             break
-        moved = materialise(_cut(weighed.where("is_cut"), 1 - percent / 100, task_shingles))
+        moved = materialise(_cut(weighed.where("is_cut"), 1 - percent / 100))
         results.append(_counted(moved.where("is_clique")))
         members = moved.where("NOT is_clique")
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_in_task(tile, percent)
 
-    tiles = reduce(DataFrame.unionByName, settled).groupBy("region", "tile")
+    # The tiles of a region go to the tasks in turn.
+    tasks, tiles = task_count(sets.sparkSession), reduce(DataFrame.unionByName, settled)
+    tiles = tiles.withColumn("task", F.pmod(F.hash("region") + F.col("tile").cast("long"), F.lit(tasks)).cast("int"))
+    tiles = tiles.repartitionById(tasks, "task").groupBy("task", "region", "tile")
     return reduce(DataFrame.unionByName, results, tiles.applyInArrow(join, "row long, anchor long, links long"))

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crossfoot.llm import queries
 from crossfoot.llm.jaccard.join import near_duplicates
@@ -30,7 +31,7 @@ def test_components_equal_those_of_all_pairs(spark, documents, tmp_path):
 
 
 @pytest.mark.parametrize("percent", [75, 40])
-def test_regions_that_are_cut_and_tiled_lose_and_repeat_no_link(spark, percent):
+def test_regions_that_are_cut_and_tiled_lose_and_repeat_no_link(spark, without_broadcasts, percent):
     passage = prose(9, 200)
     texts = [text for seed, count in enumerate([150, 60, 20, 5]) for text in drifting_copies(seed, count)]
     texts += [f"{passage} {prose(100 + at, at)}" for at in range(60)] + [prose(8, 30)] * 150
@@ -47,6 +48,17 @@ def test_large_group_of_close_copies_is_counted_and_not_compared(spark):
     assert_rows(metric_join(sets, 75, task_shingles=10_000), [(at, 0, 2 * 1_999) for at in range(2_000)])
 
 
+def test_region_of_many_small_sets_is_shared_out_over_tiles(spark):
+    chance = np.random.default_rng(2)
+    sets = [{*chance.choice(24, chance.integers(18, 25), replace=False).tolist(), 100 + at} for at in range(1_200)]
+    rows = [(0, at, 1, len(found), found.tobytes()) for at, found in enumerate(as_arrays(sets))]
+    members = spark.createDataFrame(rows, "neighbourhood long, row long, copies long, n_shingles long, shingles binary")
+    joined = metric_join(members, 75).groupBy("row").agg(F.sum("links"), F.count("*")).orderBy("row").collect()
+    expected = [sum(4 * len(one & other) >= 3 * len(one | other) for other in sets) - 1 for one in sets]
+    assert [links for _, links, _ in joined] == expected
+    assert min(tiles for *_, tiles in joined) > 2
+
+
 @settings(deadline=None)
 @given(SETS, SETS)
 def test_index_gives_exact_overlaps(sets, probes):
