@@ -1,55 +1,45 @@
-"""Recognising personal data in one text."""
+"""Recognising addresses and numbers in one text."""
 
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 import regex
 
-# Common given names by script and gender, without those that are also everyday words.
-GIVEN_NAMES = {
-    ("latin", "female"): """
-        Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Emily Maria Laura Julia Sophie Emma
-        Ursula Monika Petra Sabine Nathalie Isabelle Sylvie Françoise Carmen Lucía Dolores Fatima Zahra Maryam
-        """.split(),
-    ("latin", "male"): """
-        James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Peter Paul George Kevin
-        Wolfgang Klaus Jürgen Stefan Philippe Jacques Pierre François José Javier Carlos Mohammad Reza Hossein
-        """.split(),
-    ("cyrillic", "female"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия".split(),
-    ("cyrillic", "male"): "Александр Сергей Дмитрий Андрей Алексей Иван Михаил Николай Владимир Павел".split(),
-    ("greek", "female"): "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική".split(),
-    ("greek", "male"): "Γιώργος Δημήτρης Κώστας Γιάννης Νίκος Παναγιώτης".split(),
-}
-# Forms of address that stand before a surname.
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Señor", "Señora")
+# An RE2 pattern without which a text has no address and no number.
+HINT = r"[@\p{Nd}]"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # The shapes of personal data, in the order in which they are tried.
 _SHAPES = {
     "email": r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.\pL{2,}",
-    "iban": r"\b[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?\b",
+    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"(?<!\w|\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
+    "ipv6": r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?!\w|:\w)",
     "card": r"(?<![\w+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "phone": r"(?<!\w)(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}\b"
-    r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\w|[.-]\d))",
+    r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\w|[.-]\d)"
+    r"|(?<!\d[ .,:/-])(?:0[1-9](?:\.\d\d){4}|\(?[0۰][1-9۱-۹]\d{0,3}(?:\) ?|/)?(?:[ -]?\d){5,10})(?!\w|[.:-]\d))",
 }
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-
 _SHAPED = regex.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape in _SHAPES.items()))
-_PERSON = regex.compile(rf"\b(?:(?:{_TITLE} )?(?:(?P<given>{_GIVEN}) )+|(?:{_TITLE} )+)(?P<surname>{_CAPITALISED})\b")
-_NAME_LIKE = regex.compile(rf"\b(?:{_CAPITALISED}|\p{{Lu}}{{2,}})\b")
+_REST_OF_LINE = regex.compile(rf"{HINT}[^\n]*+")
+# The digits of a national phone number after its leading zero, and of the shortest bank account number.
+_PHONE_DIGITS, _ACCOUNT_LENGTH = 8, 15
 
 
 class Mention(NamedTuple):
-    """One occurrence. All spellings of an entity have the same ``kind`` and ``value``."""
+    """One occurrence. All spellings of an entity have the same ``kind`` and ``value``.
+
+    A name may show a ``gender``. If it ``hangs_on`` a word, it counts only where the corpus takes that for a name.
+    """
 
     start: int
     end: int
     kind: str
     value: str
     spelling: str
+    gender: str | None = None
+    hangs_on: str | None = None
 
 
 def luhn_remainder(digits: str) -> int:
@@ -69,30 +59,31 @@ def _value(kind: str, spelling: str) -> str | None:
     match kind:
         case "email" | "ip":
             return plain.lower()
+        case "ipv6":
+            try:
+                return IPv6Address(plain).compressed
+            except ValueError:
+                return None
         case "iban":
-            return compact if iban_remainder(compact) == 1 else None
+            return compact if len(compact) >= _ACCOUNT_LENGTH and iban_remainder(compact) == 1 else None
         case "card":
             return compact if len(compact) == 16 or luhn_remainder(compact) == 0 else None
+        case "phone" if compact[0] == "0":
+            return compact[1:] if len(compact) > _PHONE_DIGITS else None
         case "phone":
             return "".join(filter(str.isdecimal, regex.sub(r"^\+(?:\d{1,3}\b|[17]|\d\d)", "", plain)))
     return compact
 
 
-def shaped_mentions(text: str) -> list[Mention]:
-    """Addresses and numbers. Any 16 digits count as a card, since a mistyped number still gives one away."""
-    found = ((match, _value(match.lastgroup, match[0])) for match in _SHAPED.finditer(text))
-    return [Mention(*match.span(), match.lastgroup, value, match[0]) for match, value in found if value]
+def _checked(match: "regex.Match") -> Mention | None:
+    """What a match stands for. An account number may have run on into words that follow it."""
+    kind, spelling = match.lastgroup, match[0]
+    while not (value := _value(kind, spelling)) and kind == "iban" and " " in spelling:
+        spelling = spelling.rpartition(" ")[0]
+    return Mention(match.start(), match.start() + len(spelling), kind, value, spelling) if value else None
 
 
-def name_mentions(text: str) -> list[Mention]:
-    """The parts of each name that a title or a known given name opens, and wherever else the text repeats them."""
-    kinds = {}
-    for person in _PERSON.finditer(text):
-        kinds |= dict.fromkeys(map(str.lower, person.captures("given")), "given_name")
-        kinds.setdefault(person["surname"].lower(), "surname")
-    words = (word for word in _NAME_LIKE.finditer(text) if word[0].lower() in kinds)
-    return [Mention(*word.span(), kinds[word[0].lower()], word[0].lower(), word[0]) for word in words]
-
-
-# Each finder, under an RE2 pattern without which a text has nothing for it.
-FINDERS = {r"[@\p{Nd}]": shaped_mentions, rf"(?:{_GIVEN}|{_TITLE}) \p{{Lu}}": name_mentions}
+def shaped_mentions(text: str) -> list[Mention]:
+    """Addresses and numbers. Any 16 digits count as a card, since a mistyped number still gives one away."""
+    lines = ((text.rfind("\n", 0, rest.start()) + 1, rest.end()) for rest in _REST_OF_LINE.finditer(text))
+    return [mention for line in lines for mention in map(_checked, _SHAPED.finditer(text, *line)) if mention]

@@ -4,18 +4,25 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from crossfoot.folders import materialise
 from crossfoot.llm.batches import matching
-from crossfoot.llm.frames import lookup_side, unused_name
-from crossfoot.llm.pii import entities, surrogates
+from crossfoot.llm.frames import unpacked
+from crossfoot.llm.pii import entities, names, surrogates
+from crossfoot.llm.pii.usage import accepted_pairs
 from crossfoot.llm.spans import replace_spans
-from crossfoot.llm.texts import text_digest, whole_text
+from crossfoot.llm.staging import attach, bucketed
+from crossfoot.llm.texts import whole_text
 from crossfoot.operators.joins import lookup
 
 _ENTITY = ["kind", "value"]
+_MENTION = pa.struct(zip(entities.Mention._fields, [pa.int64()] * 2 + [pa.string()] * 5))
+_PAIR = pa.struct({"first": pa.string(), "second": pa.string()})
+_FINDINGS = pa.struct({"mentions": pa.list_(_MENTION), "pairs": pa.list_(_PAIR)})
 
 
 def _without_overlaps(found: list[entities.Mention]) -> list[entities.Mention]:
@@ -26,28 +33,52 @@ def _without_overlaps(found: list[entities.Mention]) -> list[entities.Mention]:
     return kept
 
 
-def mentions(text: Column) -> Column:
-    """The personal data of a text as an array of ``start``, ``end``, ``kind``, ``value`` and ``spelling``."""
+def _is_suspect(text: Column) -> Column:
+    """A quick test that every text with personal data passes."""
 
-    @F.arrow_udf("array<struct<start: long, end: long, kind: string, value: string, spelling: string>>")
+    @F.arrow_udf("boolean")
+    def is_suspect(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, f"{entities.HINT}|{names.HINT}")
+
+    return is_suspect(text)
+
+
+def findings(text: Column) -> Column:
+    """A text's ``mentions`` of personal data, and the ``pairs`` of words that may be names."""
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
     def detect(texts: pa.Array) -> pa.Array:
-        found = [[] for _ in range(len(texts))]
-        for hint, find in entities.FINDERS.items():
-            for position, one in matching(texts, hint):
-                found[position] += find(one)
-        mention = pa.struct(zip(entities.Mention._fields, [pa.int64()] * 2 + [pa.string()] * 3))
-        return pa.array(map(_without_overlaps, found), pa.list_(mention))
+        found = [names.Names([], []) for _ in range(len(texts))]
+        for position, one in matching(texts, names.HINT):
+            found[position] = names.find_names(one)
+        for position, one in matching(texts, entities.HINT):
+            found[position].mentions.extend(entities.shaped_mentions(one))
+        return pa.array([(_without_overlaps(mentions), pairs) for mentions, pairs in found], _FINDINGS)
 
     return detect(text)
 
 
+def _confirmed(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """The mentions of each ``row``, without those of pairs that the corpus does not take for names.
+
+    Given names are learned from what follows a title, and from addresses of the form ``given.surname@``.
+    """
+    found, pairs = (suspects.select("row", F.inline(f"findings.{field}")) for field in ("mentions", "pairs"))
+    sure = found.where(F.isnull("hangs_on"))
+    if pairs.isEmpty():
+        return sure
+    in_address = F.when(F.col("kind") == "email", F.regexp_extract("value", r"^(\p{L}+)[._]\p{L}", 1))
+    given = sure.select(F.when(F.col("kind") == names.GIVEN_NAME, F.col("value")).otherwise(in_address))
+    words = accepted_pairs(pairs, given, docs).select("row", F.explode(F.array("first", "second")).alias("hangs_on"))
+    return materialise(sure.unionByName(found.join(words, ["row", "hangs_on"], "left_semi")))
+
+
 def _proposal(key: bytes, attempt: int) -> Column:
     @F.arrow_udf("string")
-    def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        pairs = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([surrogates.propose(key, kind, value, attempt) for kind, value in pairs], pa.string())
+    def propose(found: pa.Array) -> pa.Array:
+        return pa.array([surrogates.propose(key, attempt, **entity) for entity in found.to_pylist()], pa.string())
 
-    return propose(*_ENTITY)
+    return propose(F.struct("*"))
 
 
 def _spelled() -> Column:
@@ -58,15 +89,16 @@ def _spelled() -> Column:
     return spell(F.struct("spelling", *_ENTITY, "surrogate"))
 
 
-def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
-    """One ``surrogate`` for each distinct ``kind`` and ``value``, which no other value of that kind has.
+def _claim(pending: DataFrame, key: bytes) -> DataFrame:
+    """One ``surrogate`` for each entity, which no other of its kind has.
 
     A proposal fails if it is itself a value of the corpus, is already given away, or is also proposed for a
-    lesser value; the entity then draws again. Given names only trade places within their lists, which
-    keeps them distinct.
+    lesser value; the entity then draws again. Initials and listed given names only trade places, which keeps
+    them distinct.
     """
-    pending = materialise(found.select(_ENTITY).distinct())
-    taken = [pending.where("kind != 'given_name'").withColumnRenamed("value", "surrogate")]
+    pending = materialise(pending)
+    is_listed = (F.col("kind") == names.GIVEN_NAME) & F.col("value").isin(*names.LISTED)
+    taken = [pending.where(~is_listed & (F.col("kind") != names.INITIAL)).selectExpr("kind", "value AS surrogate")]
     given, claim = [], ["kind", "surrogate"]
     for attempt in count():
         proposed = pending.withColumn("surrogate", _proposal(key, attempt))
@@ -78,6 +110,23 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
         pending = materialise(pending.join(given[-1], _ENTITY, "left_anti"))
 
 
+def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
+    """One ``surrogate`` for each distinct ``kind`` and ``value``, whose ``gender`` is the one that most mentions show.
+
+    E-mail addresses come last, since the names in them are to get the surrogates of those names.
+    """
+    distinct = found.groupBy(_ENTITY).agg(F.mode("gender", deterministic=True).alias("gender"))
+    others, addresses = _claim(distinct.where("kind != 'email'"), key), distinct.where("kind = 'email'")
+
+    words = F.regexp_extract_all(F.substring_index("value", "@", 1), F.lit(r"\p{L}+"), 0)
+    forms = F.flatten(F.transform(words, lambda word: F.array(word, F.substr(word, F.lit(2)))))
+    parts = addresses.select(F.col("value").alias("address"), F.explode(F.array_distinct(forms)).alias("value"))
+    persons = others.where(F.col("kind").isin(*names.NAME_KINDS))
+    known = F.sort_array(F.collect_list(F.array("kind", "value", "surrogate"))).alias("names")
+    named = lookup(parts, persons, ["value"], "inner").groupBy(F.col("address")).agg(known)
+    return others.unionByName(_claim(addresses.join(named.withColumnRenamed("address", "value"), "value", "left"), key))
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add the spans that were ``replaced``.
 
@@ -85,16 +134,19 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Throughout the corpus, one entity has one surrogate and different entities have different ones. The same
     ``key`` and corpus give the same result. A span has a ``kind``, a ``replacement``, and a ``start`` and ``end``
     in code points of the original. A text without personal data, or a null one, stays as it is and has no spans.
+    The work on a text is linear in its length and its spans.
 
-    The values found are kept under ``spark.checkpoint.dir`` until the application ends.
+    Texts that show no sign of personal data pass straight through. The others, and the values found in them, are kept
+    under ``spark.checkpoint.dir`` until the application ends.
     """
     text = whole_text()
-    found = materialise(docs.select(text_digest(text).alias("digest"), F.inline(mentions(text))).distinct())
+    suspects = bucketed(docs.where(_is_suspect(text)), findings=findings(text))
+    found = _confirmed(suspects, docs)
     spelled = lookup(found, assign_surrogates(found, key), _ENTITY).withColumn("replacement", _spelled())
 
-    digest, spans = unused_name(docs, "digest"), unused_name(docs, "spans")
-    listed = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "replacement")))
-    by_text = lookup_side(spelled.groupBy(F.col("digest").alias(digest)).agg(listed.alias(spans)))
-    joined = docs.join(by_text, text_digest(text) == F.col(digest), "left")
-    rewritten = {"text": replace_spans(F.col("text"), F.col(spans)), "replaced": F.coalesce(spans, F.array())}
-    return joined.withColumns(rewritten).drop(digest, spans)
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "replacement"))).alias("replaced")
+    joined = attach(suspects, spelled.groupBy("row").agg(spans), "left").select("document", "replaced")
+    passing = docs.where(~_is_suspect(text)).select(F.struct("*").alias("document"))
+    result = unpacked(joined.unionByName(passing, allowMissingColumns=True), "replaced")
+    replaced = F.col("replaced")
+    return result.withColumns({"text": replace_spans(F.col("text"), replaced), "replaced": F.nvl(replaced, F.array())})

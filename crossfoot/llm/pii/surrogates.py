@@ -2,14 +2,16 @@
 
 import hmac
 import string
+import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import count
 
 import regex
 
-from crossfoot.llm.pii.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
+from crossfoot.llm.pii.entities import iban_remainder, luhn_remainder
+from crossfoot.llm.pii.names import GIVEN_NAME, GIVEN_NAMES, LISTED, NAME_KINDS, SURNAME
 
-# A character is replaced by another of its own alphabet, so that names stay pronounceable.
+# A character is replaced by another of its own alphabet, so that words stay pronounceable.
 _ALPHABETS = (
     string.digits,
     "aeiou",
@@ -21,8 +23,44 @@ _ALPHABETS = (
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχ",
 )
-# Endings that show the gender of a Russian or Greek surname.
+# What invented names are put together from in each script: a stem, any number of middles, and an ending.
+_NAME_PARTS = {
+    "latin": {
+        GIVEN_NAME: "al bel cor dar el fel gal hel is jor kar lor mar nor or per ros sel tal val",
+        SURNAME: "ash black brad cald dal east fair gar hal kings lang mill north oak pen red stan thorn wake whit",
+        "middle": "an er il in or am id en",
+        "female": "a ia ina ella ette",
+        "male": "o us ian ard on",
+        "family": "worth field ton ley wood ford by croft well stone",
+    },
+    "cyrillic": {
+        GIVEN_NAME: "ал вел гал дар зор кир люб мил рад свет",
+        SURNAME: "бел волк гром дуб жар зим крыл лист мороз орл",
+        "middle": "ан ен ил ур ич ят",
+        "female": "ина ана ия ена",
+        "male": "ий ан ослав имир",
+        "family": "енко ук ович ых",
+    },
+    "greek": {
+        GIVEN_NAME: "αλεξ δημ θεοδ καλλ λεων μελ",
+        SURNAME: "παπαδ μαυρ καλογ σταθ βλαχ λαμπρ",
+        "middle": "αν ερ ιλ οκ ατ ιδ",
+        "female": "ία ίνα ώρα ούλα",
+        "male": "ίνος ήτρης άνδρος ίδας",
+        "family": "άκη ίδη έλη ίδου",
+    },
+    "arabic": {
+        GIVEN_NAME: "مهر گل شهر فر نیک به آذر پری",
+        SURNAME: "روشن فرهاد کیان سپهر بهمن دانش شاد رستم",
+        "middle": "ان ین ار ور ام ید",
+        "female": "ناز دخت نوش رخ",
+        "male": "داد یار زاد رام",
+        "family": "ی زاده پور نژاد فر",
+    },
+}
+# Endings that show the gender of a Russian or Greek surname, and those that suggest a woman's given name.
 _GENDERED_ENDING = regex.compile(r"(?<=..)(?:[ое]ва?|ина?|ский|ская|ος|ου|ης|ας)$")
+_FEMALE_ENDINGS = ("a", "e", "а", "я", "α", "η", "ή", "ه", "ا")
 _ATTEMPTS_IN_FORMAT = 8
 
 
@@ -51,26 +89,67 @@ def _alphabet(character: str) -> str:
     return "".join(letter for letter in block if letter.isalpha() and not letter.isupper()) or character
 
 
-def _given_name(key: bytes, name: str) -> str:
-    """The next name of the same script and gender in a keyed order, so no two names get the same one."""
-    peers = next(names for names in GIVEN_NAMES.values() if name.capitalize() in names)
+def _script(character: str) -> str:
+    return unicodedata.name(character, "").partition(" ")[0].lower()
+
+
+def _next_in_ring(key: bytes, value: str, peers: Sequence[str]) -> str:
+    """The next of its peers in a keyed order, so no two values get the same one."""
     ring = sorted(map(str.lower, peers), key=lambda peer: hmac.digest(key, peer.encode(), "sha256"))
-    return ring[ring.index(name) - 1]
+    return ring[ring.index(value) - 1] if value in ring else value
+
+
+def _invented_name(dice: _Dice, kind: str, value: str, gender: str | None, middles: int) -> str:
+    """A name in the script of ``value``. Without a ``gender``, its ending has to tell. It is no listed given name."""
+    if (parts := _NAME_PARTS.get(_script(value[0]))) is None:
+        return dice.scramble(value + value[0] * middles)
+    if kind == GIVEN_NAME:
+        endings = parts[gender or ("female" if value.endswith(_FEMALE_ENDINGS) else "male")].split()
+    else:
+        endings = _GENDERED_ENDING.findall(value) or parts["family"].split()
+    while True:
+        name = "".join(map(dice.pick, [parts[kind].split(), *[parts["middle"].split()] * middles, endings]))
+        if name not in LISTED:
+            return name
+
+
+def _address(dice: _Dice, host_dice: _Dice, value: str, names: Sequence[Sequence[str]]) -> str:
+    """An address whose names, also after an initial, are their surrogates. The first word prefers a given name."""
+    local, _, domain = value.rpartition("@")
+    host, _, top_level = domain.rpartition(".")
+
+    def word(match: regex.Match) -> str:
+        known = {name: surrogate for _, name, surrogate in sorted(names, reverse=not match.start())}
+        if match[0] in known or match[0][1:] in known and len(match[0]) > 3:
+            name = known.get(match[0]) or known.get(match[0][0], dice.scramble(match[0][0])) + known[match[0][1:]]
+            return regex.sub(r"\pM", "", unicodedata.normalize("NFD", name)) if match[0].isascii() else name
+        return dice.scramble(match[0])
+
+    return f"{regex.sub(r'\pL+|[0-9]+', word, local)}@{host_dice.scramble(host)}.{top_level}"
+
 
+def propose(
+    key: bytes, attempt: int, kind: str, value: str, gender: str | None = None, names: Sequence | None = None
+) -> str:
+    """A surrogate for an entity. Late attempts grow longer, as a short format may have no free values left.
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A surrogate for an entity. Late attempts grow longer, as a short format may have no free values left."""
+    ``names`` has the kind, value and surrogate of each name that an e-mail address holds.
+    """
     dice = _Dice(key, f"{kind}/{attempt}/{value}")
     extra = max(attempt - _ATTEMPTS_IN_FORMAT + 1, 0)
     match kind:
-        case "given_name":
-            return _given_name(key, value)
-        case "surname":
-            stem = _GENDERED_ENDING.sub("", value)
-            return dice.scramble(stem + (stem * extra)[:extra]) + value[len(stem) :]
+        case "given_name" if value in LISTED:
+            return _next_in_ring(key, value, GIVEN_NAMES[LISTED[value]])
+        case "given_name" | "surname":
+            return _invented_name(dice, kind, value, gender, attempt + dice.pick((0, 1)))
+        case "initial":
+            return _next_in_ring(key, value, next((letters for letters in _ALPHABETS if value in letters), ""))
         case "email":
-            address, _, top_level = value.rpartition(".")
-            return f"{dice.scramble('x' * extra + address)}.{top_level}"
+            host_dice = _Dice(key, f"host/{attempt}/{value.rpartition('@')[2]}")
+            return dice.scramble("x" * extra) + _address(dice, host_dice, value, names or [])
+        case "ipv6":
+            digits = regex.sub(r"\B[0-9a-f]", lambda _: dice.pick("0123456789abcdef"), value)
+            return regex.sub(r"\b[1-9a-f]", lambda _: dice.pick("123456789abcdef"), digits) + dice.scramble("0" * extra)
         case "ip":
             ranges = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
             octets = [str(dice.pick(ranges[len(octet)])) for octet in value.split(".")]
@@ -86,10 +165,10 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def spelled_like(spelling: str, kind: str, value: str, surrogate: str) -> str:
     """The surrogate with the case of a mention, or with its separators, country code and script of digits."""
-    if kind in ("given_name", "surname", "email", "ip"):
+    if kind in (*NAME_KINDS, "email", "ip", "ipv6"):
         if spelling.isupper():
             return surrogate.upper()
-        return surrogate.title() if spelling[0].isupper() and kind != "email" else surrogate
+        return surrogate.title() if kind in NAME_KINDS else surrogate
     characters = list(spelling)
     places = [at for at, character in enumerate(spelling) if character.isalnum()][-len(value) :]
     for at, new in zip(places, surrogate):

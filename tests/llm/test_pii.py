@@ -1,11 +1,13 @@
 """All persons, addresses and numbers here are made up for the tests."""
 
 import re
+from ipaddress import IPv6Address
 
 from crossfoot.llm import queries
-from crossfoot.llm.pii import entities
+from crossfoot.llm.pii import entities, names
 from crossfoot.llm.pii.replace import assign_surrogates, replace_personal_data
-from tests.llm.corpus import frame, numbered, prose
+from tests.llm import plain
+from tests.llm.corpus import frame, numbered, prose, write_documents
 
 PLANTED = r"[\w.]+@[\w.]+\.\w+|\d{16}|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}"
 
@@ -18,9 +20,10 @@ def shape(text: str) -> str:
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", re.sub("[۰-۹]", "۹", text))))
 
 
-def test_planted_data_goes_and_clean_texts_stay(spark, corpus_dir, documents):
-    rows = queries.surrogate_texts(spark, corpus_dir).collect()
-    assert [row.doc_id for row in rows] == [row["doc_id"] for row in documents]
+def test_planted_data_goes_and_clean_texts_stay(spark, documents, tmp_path):
+    data_dir = write_documents(tmp_path, numbered(row["text"] for row in documents))
+    rows = queries.surrogate_texts(spark, data_dir).orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows] == list(range(len(documents)))
     assert sum(row.n_replaced for row in rows) > 10
     for row, original in zip(rows, documents):
         planted = re.findall(PLANTED, original["text"] or "")
@@ -39,23 +42,29 @@ def test_surrogates_keep_format_and_check_digits(spark):
         "+1 (202) 555-0143",
         "+49 30 5550 1234",
         "۴۱۱۱۱۱۱۱۱۱۱۱۱۱۱۲",
+        "FR14 2004 1010 0505 0001 3M02 606",
+        "030 55501234",
+        "(0171) 555-0123",
+        "01.99.00.12.34",
+        "۰۹۱۲۵۵۵۰۱۲۳",
     ]
     (text,) = rewritten(spark, "😀 " + "; ".join(values) + ".")
     surrogates = text[2:-1].split("; ")
     assert list(map(shape, surrogates)) == list(map(shape, values))
     assert not set(surrogates) & set(values)
     assert entities.luhn_remainder(surrogates[2].replace(" ", "")) == 0
-    assert entities.iban_remainder(surrogates[3].replace(" ", "")) == 1
+    assert [entities.iban_remainder(surrogates[at].replace(" ", "")) for at in (3, 8)] == [1, 1]
+    assert surrogates[6].replace(" ", "")[3:] == surrogates[9].replace(" ", "")[1:]
     assert surrogates[5].startswith("+1 ") and surrogates[6].startswith("+49 ")
 
 
 def test_names_keep_gender_script_and_coreference(spark):
     english, russian = rewritten(spark, "Mary Quill met Mr. Vane and QUILL sat with Mary", "Анна Петрова и Иван Петров")
     given, surname, _, title, other, _, shouted, _, _, again = english.split()
-    assert given == again != "Mary" and given in entities.GIVEN_NAMES["latin", "female"]
+    assert given == again != "Mary" and given in names.GIVEN_NAMES["latin", "female"]
     assert shouted == surname.upper() and title == "Mr." and len({surname, other, "Quill", "Vane"}) == 4
     woman, her_surname, _, man, his_surname = russian.split()
-    assert woman in entities.GIVEN_NAMES["cyrillic", "female"] and man in entities.GIVEN_NAMES["cyrillic", "male"]
+    assert woman in names.GIVEN_NAMES["cyrillic", "female"] and man in names.GIVEN_NAMES["cyrillic", "male"]
     assert re.fullmatch("[А-Я][а-я]+ова", her_surname) and re.fullmatch("[А-Я][а-я]+ов", his_surname)
     assert "Петров" not in russian
 
@@ -73,9 +82,46 @@ def test_lookalikes_stay(spark):
     assert rewritten(spark, text) == [text]
 
 
+def test_whole_names_go_and_an_address_follows_its_owner(spark, without_broadcasts):
+    secrets = {
+        "Dr. Alice Thornberry wrote.": ["Alice", "Thornberry"],
+        "Ask John F. Marlowe, MARY QUILL or Mr. van der Berg": ["John", "F", "Marlowe", "MARY", "QUILL", "Berg"],
+        "Then Angela Brightwater left New York. Brightwater!": ["Angela", "Brightwater", "Brightwater"],
+        "آقای رضا احمدی و خانم کریمی رفتند": ["رضا", "احمدی", "کریمی"],
+        "at 2001:db8::8a2e:370:7334": ["2001:db8::8a2e:370:7334"],
+        "Mary Quill mary.quill@example.org": ["Mary", "Quill", "mary.quill@example.org"],
+    }
+    rows = replace_personal_data(frame(spark, numbered(secrets)), b"one").orderBy("doc_id").collect()
+    for row, (text, expected) in zip(rows, secrets.items()):
+        assert [text[span.start : span.end] for span in row.replaced] == expected
+        assert all(span.replacement != old for span, old in zip(row.replaced, expected))
+        assert row.text == plain.spliced(text, [(span.start, span.end, span.replacement) for span in row.replaced])
+    assert IPv6Address(rows[4].replaced[0].replacement)
+    given, surname, address = rows[5].text.lower().replace("í", "i").replace("ç", "c").split()
+    assert address.startswith(f"{given}.{surname}@")
+
+
+def test_corpus_tells_unlisted_names_from_ordinary_words(spark):
+    given = "Angela Kwame Priya Tomasz Yuki Ingrid Omar Chiara Diego Nkechi Lars Mei Anil Farah Viktor Ayşe".split()
+    surnames = "Okafor Nakamura Kowalski Haddad Lindqvist Rossi Patel Nguyen McAllister Öztürk Brown".split()
+    planted = [f"{first} {last}" for first in given for last in surnames]
+    ordinary = ["a brown annual report on the green valley", "See The Annual Report of Green Valley"]
+    texts = [f"{prose(at, 9)} {name} {prose(at, 5)}" for at, name in enumerate(planted)]
+    result = rewritten(spark, *texts, "write to priya.patel@example.org", "Mr. Omar Haddad", *ordinary)
+    missed = [name for name, text in zip(planted, result) if set(name.split()) & set(text.split())]
+    assert missed == [f"{first} Brown" for first in given if first not in ("Priya", "Omar")]
+    assert len(missed) <= 0.1 * len(planted) and result[-2:] == ordinary
+
+
+def test_title_gives_an_unlisted_name_its_gender_in_all_texts(spark):
+    his, hers, bare = rewritten(spark, "Mr. Andrea Vane", "Mrs. Ingrid Vane", "with Andrea Vane")
+    assert re.search("(o|us|ian|ard|on)$", his.split()[1]) and re.search("(a|ette)$", hers.split()[1])
+    assert bare.split()[1:] == his.split()[1:]
+
+
 def test_crowded_format_still_gives_distinct_surrogates(spark):
-    values = [first + second for first in "aeiou" for second in "aei"]
-    found = spark.createDataFrame([("surname", value) for value in values * 2], "kind string, value string")
-    given = {row.value: row.surrogate for row in assign_surrogates(found, b"one").collect()}
+    values = [("surname", f"name{at}") for at in range(400)] + [("ssn", str(at)) for at in range(10, 60)]
+    found = spark.createDataFrame([(*one, None) for one in values * 2], "kind string, value string, gender string")
+    given = {(row.kind, row.value): (row.kind, row.surrogate) for row in assign_surrogates(found, b"one").collect()}
     assert set(given) == set(values)
     assert len(set(given.values()) - set(values)) == len(values)
