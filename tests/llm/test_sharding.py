@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -5,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from crossfoot.llm import queries, sharding
+from tests.llm import plain
 from tests.llm.corpus import frame, numbered, prose
 from tests.support import assert_rows
 
@@ -52,3 +54,20 @@ def test_linked_communities_are_cut_less_than_at_the_start(spark):
         return sum(shard_of[one] != shard_of[other] for one, other in edges)
 
     assert cut(8) < cut(0) / 2
+
+
+def test_unlinked_documents_are_poured_into_the_shards_in_the_order_of_their_draws(spark):
+    rows = numbered(prose(at, 5 + at % 30) for at in range(200))
+    rows.sort(key=lambda row: plain.spark_hash(row["doc_id"].to_bytes(8, "little"), row["text"].encode()))
+    quota, poured, members = sum(row["n_chars"] + 1 for row in rows) / 4, 0, defaultdict(list)
+    for row in rows:
+        members[math.ceil((poured + (row["n_chars"] + 1) / 2) / quota) - 1].append(row["doc_id"])
+        poured += row["n_chars"] + 1
+    found = sharding.assign_shards(frame(spark, rows), 4, sharding.equal_texts()).select("doc_id", "shard", "slot")
+    assert_rows(found, [(doc_id, shard, slot) for shard, ids in members.items() for slot, doc_id in enumerate(ids)])
+
+
+def test_row_order_leaves_shards_and_slots_unchanged(spark):
+    rows = numbered(prose(at % 40, 10) for at in range(120))
+    orders = frame(spark, rows), frame(spark, rows[::-1]).repartition(3)
+    assert_rows(*(sharding.assign_shards(docs, 4, sharding.equal_texts(), max_sweeps=1) for docs in orders))
