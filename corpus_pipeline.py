@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables. Each
 row is a document, whatever its columns hold, a null text counts as empty, and no text is shortened. Other
-columns than ``DOCUMENT_COLUMNS`` are dropped, and an empty table stays empty.
+columns than ``DOCUMENT_COLUMNS`` are dropped, and an empty table stays empty. From the mix on, ``ORDER_COLUMNS``
+follow them, by which a trainer reads the sources interleaved.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,15 @@ from crossfoot.cli import main
 from crossfoot.folders import materialise
 from crossfoot.llm import bpe, mixing, quality, secret_scan
 from crossfoot.llm.jaccard.join import near_duplicates
+from crossfoot.llm.pii.replace import replace_personal_data
 from crossfoot.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, read_documents
+from crossfoot.llm.staging import in_place
 from crossfoot.llm.texts import whole_text
 from crossfoot.llm.vocabularies import vocabulary_path
+from crossfoot.session import adopt_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+ORDER_COLUMNS = ["slot", "position", "epoch"]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,32 +31,40 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, with its least ``doc_id``. Texts without words all stay."""
+    adopt_session(spark)
     return near_duplicates(docs.select(DOCUMENT_COLUMNS)).where("is_first").select(DOCUMENT_COLUMNS)
 
 
+def _rewritten(docs: DataFrame, spans: str) -> DataFrame:
+    n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return docs.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct ``n_chars`` where the text has changed. All rows stay."""
+    adopt_session(spark)
     model = secret_scan.train(secret_scan.labelled_samples(docs))
-    masked = secret_scan.redact(secret_scan.scan(docs.select(DOCUMENT_COLUMNS), model))
-    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+    return _rewritten(secret_scan.redact(secret_scan.scan(docs.select(DOCUMENT_COLUMNS), model)), "secrets")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, up to three times, to reach the source weights. Wordless ones go."""
+    adopt_session(spark)
     planned = mixing.mix_sources(docs, mixing.repeating(*SOURCE_WEIGHTS), columns=DOCUMENT_COLUMNS)
-    return planned.whole_documents().select(DOCUMENT_COLUMNS)
+    return planned.whole_documents().select(*DOCUMENT_COLUMNS, *ORDER_COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``token_ids`` of every row, none for a null text, and whether decoding them gives the text back."""
     vocabulary = bpe.read_vocabulary(vocabulary_path(BYTE_VOCABULARY))
+    order = [name for name in ORDER_COLUMNS if name in docs.columns]
     # By now the application also holds the plans and generated code of all earlier stages.
-    encoded = bpe.encode(docs.select(DOCUMENT_COLUMNS), vocabulary, packed=True)
+    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS, *order), vocabulary, packed=True)
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         "lang",
         "source",
+        *order,
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == whole_text().cast("binary")).alias("round_trips"),
@@ -67,11 +80,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads the Parquet table that the one before it wrote."""
+def _stored(docs: DataFrame) -> DataFrame:
+    with in_place(docs.sparkSession):
+        return materialise(docs)
+
+
+def run(spark: SparkSession, sf_dir: str, surrogate_key: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each reads the Parquet table that the one before it wrote.
+
+    With a secret ``surrogate_key``, personal data is replaced too, before the mix.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        if stage is mix and surrogate_key:
+            docs = _stored(_rewritten(replace_personal_data(docs, surrogate_key.encode()), "replaced"))
+        docs = _stored(stage(spark, docs, sf_dir))
     return docs
 
 
