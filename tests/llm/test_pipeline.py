@@ -1,5 +1,6 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -15,13 +16,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, documents, tmp_pa
     leaky = document(7_000, f"{prose(70, 60)} password=correct-horse-battery")
     docs, kept = frame(spark, [*documents, leaky]), {}
     for name, stage in corpus_pipeline.STAGES:
-        clashing = docs.withColumns(dict.fromkeys(["kept", "is_first", "secrets", "epoch", "token_ids"], F.lit("mine")))
+        clashing = docs.withColumns(dict.fromkeys(["kept", "is_first", "secrets", "taken", "token_ids"], F.lit("mine")))
         stage(spark, clashing, "unused").write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         kept[name] = docs.collect()
     good, distinct, masked, mixed, encoded = kept.values()
 
-    assert all(list(rows[0].asDict()) == SCHEMA.names for rows in (good, distinct, masked, mixed))
+    assert all(list(rows[0].asDict()) == SCHEMA.names for rows in (good, distinct, masked))
+    assert list(mixed[0].asDict()) == SCHEMA.names + corpus_pipeline.ORDER_COLUMNS
     assert 0.7 * len(documents) < len(good) and not any(plain.base_counts(row.text)[-1] for row in good)
     good.sort(key=lambda row: (row.doc_id is None, row.doc_id))
     components = plain.components([(at, row.text) for at, row in enumerate(good)])
@@ -29,11 +31,23 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, documents, tmp_pa
     assert_rows([row[:1] for row in masked], [row[:1] for row in distinct])
     assert any(plain.shaped_secrets(row.text) for row in distinct)
     assert all(not plain.shaped_secrets(row.text) and row.n_chars == len(row.text) for row in masked)
-    assert set(mixed) < set(masked) and max(Counter(mixed).values()) == 3
+    repeats = Counter(row[:5] for row in mixed)
+    assert set(repeats) < set(masked) and max(repeats.values()) == 3
+    assert len({(row.slot, row.position) for row in mixed}) == len(mixed)
+    in_order = [row.source for row in sorted(mixed, key=lambda row: (row.slot, row.position))]
+    assert sum(one != other for one, other in pairwise(in_order)) > len(in_order) / 2
 
     encode = plain.byte_encoding(queries.BYTE_VOCABULARY).encode_ordinary
-    expected = [(row.doc_id, tuple(encode(row.text)), True) for row in mixed]
-    assert_rows([(row.doc_id, tuple(row.token_ids), row.round_trips) for row in encoded], expected)
+    expected = [(row.doc_id, row.slot, row.epoch, tuple(encode(row.text)), True) for row in mixed]
+    assert_rows([(row.doc_id, row.slot, row.epoch, tuple(row.token_ids), row.round_trips) for row in encoded], expected)
+
+
+def test_with_a_key_no_address_is_tokenised(spark, tmp_path):
+    # The address is made up for the test.
+    data_dir = write_documents(tmp_path, [document(1, f"{prose(1, 60)} jo.doe@example.org")])
+    (row,) = corpus_pipeline.run(spark, data_dir, surrogate_key="a key").collect()
+    text = plain.byte_encoding(queries.BYTE_VOCABULARY).decode(row.token_ids)
+    assert text.startswith(prose(1, 60)) and "@" in text and "jo.doe" not in text and "example" not in text
 
 
 def test_later_stages_take_rows_that_the_first_would_drop(spark):
