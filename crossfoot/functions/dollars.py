@@ -1,10 +1,10 @@
 """Exact dollar amounts of any size.
 
 Money times a rate has 16 places, which leave a decimal too few digits for very large sums. Such *dollars* are
-therefore a struct of a ``whole`` number and a ``fraction`` from 0 up to 1. Structs compare like the amounts.
+therefore a struct of a ``whole`` number and a ``fraction``, which are added up apart. Whole dollars are moved out of
+the fraction only where that is needed, since every such step repeats the expression before it three times.
 """
 
-import math
 from collections.abc import Iterable
 from decimal import Decimal
 
@@ -14,32 +14,42 @@ from pyspark.sql import functions as F
 from crossfoot.functions import amounts
 from crossfoot.functions.amounts import WHOLE_TOTAL, add_up, quotient
 
-_FRACTION = "decimal(17,16)"
+# Five of these can be added without losing a place.
+_FRACTION = "decimal(34,16)"
 
 
-def _dollars(whole: Column, rest: Column) -> Column:
-    """A whole number plus a decimal of at most 16 places and 36 digits."""
+def _dollars(whole: Column, fraction: Column, fraction_type: str = _FRACTION) -> Column:
+    return F.struct(whole.cast(WHOLE_TOTAL).alias("whole"), fraction.cast(fraction_type).alias("fraction"))
+
+
+def _carried(whole: Column, rest: Column) -> Column:
     carry = F.floor(rest)
-    return F.struct((whole + carry).cast(WHOLE_TOTAL).alias("whole"), (rest - carry).cast(_FRACTION).alias("fraction"))
+    return _dollars(whole + carry, rest - carry, "decimal(17,16)")
 
 
-def constant(amount: float) -> Column:
-    whole = math.floor(amount)
-    return _dollars(F.lit(Decimal(whole)), F.lit(Decimal(str(amount)) - whole).cast(_FRACTION))
+def carried(dollars: Column) -> Column:
+    """The same amount with a fraction from 0 up to 1. In this form, structs are ordered like their amounts."""
+    return _carried(dollars["whole"], dollars["fraction"])
 
 
 def converted(amount: Column, rate: Column) -> Column:
     """A sum of money times a rate. Its trillions give whole dollars, since a rate has twelve places."""
     trillion = 10**12
     whole = quotient(amount, trillion) * (rate * trillion).cast("decimal(15,0)")
-    return _dollars(whole, (amount % trillion).cast("decimal(16,4)") * rate)
+    return _carried(whole, (amount % trillion).cast("decimal(16,4)") * rate)
 
 
 def times(dollars: Column, count: Column) -> Column:
-    """Dollars times a whole number."""
-    unit = 10**16
-    whole = dollars["whole"] * count + quotient(count, unit) * (dollars["fraction"] * unit).cast("decimal(16,0)")
-    return _dollars(whole, (count % unit).cast("decimal(16,0)") * dollars["fraction"])
+    """Dollars times a whole number of any size."""
+    unit, fraction = 10**16, (dollars["fraction"] % 1).cast("decimal(16,16)")
+    whole = (dollars["whole"] + quotient(dollars["fraction"], 1)) * count
+    units = quotient(count, unit) * (fraction * unit).cast("decimal(16,0)")
+    return _dollars(whole + units, (count % unit).cast("decimal(16,0)") * fraction)
+
+
+def scaled(dollars: Column, factor: int) -> Column:
+    """:func:`carried` dollars times a constant of up to 18 digits."""
+    return _dollars(dollars["whole"] * factor, dollars["fraction"] * factor)
 
 
 def balance(added: Iterable[Column], subtracted: Iterable[Column] = ()) -> Column:
@@ -51,11 +61,21 @@ def balance(added: Iterable[Column], subtracted: Iterable[Column] = ()) -> Colum
 
 def total(dollars: Column, over: WindowSpec | None = None) -> Column:
     """The sum over a group or a window, in which nulls add nothing and an empty sum is 0."""
-    whole = amounts.total(dollars["whole"], WHOLE_TOTAL, over)
-    return _dollars(whole, amounts.total(dollars["fraction"], "decimal(27,16)", over))
+    whole = amounts.total(dollars["whole"], WHOLE_TOTAL, over).alias("whole")
+    return F.struct(whole, amounts.total(dollars["fraction"], _FRACTION, over).alias("fraction"))
+
+
+def _as_decimal(dollars: Column) -> Column:
+    """The exact amount, or null from 10^20 on."""
+    return dollars["whole"].try_cast("decimal(20,0)") + dollars["fraction"]
+
+
+def exceeds(dollars: Column, threshold: float) -> Column:
+    """Whether the exact amount is greater than a threshold of up to 18 digits."""
+    return F.coalesce(_as_decimal(dollars) > F.lit(Decimal(str(threshold))), dollars["whole"] > 0)
 
 
-def as_double(dollars: Column, places: int = 16) -> Column:
-    """The nearest double, after rounding half away from zero. From 10^20 on, a double has no room for a fraction."""
-    exact = dollars["whole"].try_cast("decimal(20,0)") + dollars["fraction"]
-    return F.coalesce(F.round(exact, places).cast("double"), dollars["whole"].cast("double"))
+def as_double(dollars: Column, places: int | None = None) -> Column:
+    """The nearest double, after rounding half away from zero to any ``places``."""
+    exact = _as_decimal(dollars) if places is None else F.round(_as_decimal(dollars), places)
+    return F.coalesce(exact.cast("double"), dollars["whole"].cast("double") + dollars["fraction"].cast("double"))

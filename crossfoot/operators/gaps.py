@@ -31,7 +31,7 @@ def largest_per_month(totals: DataFrame, companies: DataFrame, threshold: float,
     The rank filter lets every task keep only its own ``top`` rows of a month before the shuffle.
     """
     flagged = totals.where(is_compared() & exceeds_dollars(threshold) & F.isnotnull("year_month"))
-    by_size = Window.partitionBy("year_month").orderBy(F.desc("difference"), "company_code")
+    by_size = Window.partitionBy("year_month").orderBy(dollars.carried(F.col("difference")).desc(), "company_code")
     largest = flagged.withColumn("gap_rank", F.row_number().over(by_size)).where(F.col("gap_rank") <= top)
     month_totals = flagged.groupBy("year_month").agg(dollars.total(F.col("difference")).alias("month_total"))
     difference = dollars.as_double(F.col("difference"))

@@ -166,7 +166,7 @@ def dollar_totals(rows: DataFrame, aliases: DataFrame, rates: DataFrame, year: i
 
 def exceeds_dollars(threshold: float) -> Column:
     """Whether the exact ``difference`` in dollars is greater than the threshold."""
-    return F.col("difference") > dollars.constant(threshold)
+    return dollars.exceeds(F.col("difference"), threshold)
 
 
 def is_compared() -> Column:
@@ -191,8 +191,8 @@ def as_history_rows(anomalies: DataFrame, run_date: Column | int) -> DataFrame:
     return stamped.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in ANOMALY_HISTORY.items()))
 
 
-def past_anomalies(rows: DataFrame, runs: Mapping[int, date], year: int, threshold: float) -> DataFrame:
-    """The history rows of several runs, each from the rows loaded by the end of its calendar day.
+def past_totals(rows: DataFrame, runs: Mapping[int, date], year: int) -> DataFrame:
+    """:func:`native_totals` for each ``run_date``, from the rows loaded by the end of its calendar day.
 
     The tables are read once for all runs: a row is summed under the first run that sees it, and only
     the sums are repeated for the later ones.
@@ -203,14 +203,19 @@ def past_anomalies(rows: DataFrame, runs: Mapping[int, date], year: int, thresho
     seen = rows.where(loaded_on <= runs[run_dates[-1]]).withColumn("first_run", first_run)
     parts = (
         native_parts(seen, year, "first_run")
+        .repartition(*PAIR)
         .withColumn("run_date", F.explode(F.lit(run_dates)))
         .where("run_date >= first_run")
         .groupBy("run_date", *PART_KEY)
         .agg(F.sum("amount").alias("amount"))
     )
-    keys = [*PAIR, "run_date"]
-    totals = side_by_side(settle(parts), keys)
-    return as_history_rows(native_anomalies(totals, threshold, keys), F.col("run_date"))
+    return side_by_side(settle(parts), [*PAIR, "run_date"])
+
+
+def past_anomalies(rows: DataFrame, runs: Mapping[int, date], year: int, threshold: float) -> DataFrame:
+    """The history rows that several past runs would have stored."""
+    anomalies = native_anomalies(past_totals(rows, runs, year), threshold, [*PAIR, "run_date"])
+    return as_history_rows(anomalies, F.col("run_date"))
 
 
 def direct_currency_totals(parts: DataFrame, aliases: DataFrame) -> DataFrame:
