@@ -46,6 +46,18 @@ class Folder:
         """The time of the last change, in milliseconds since 1970."""
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
+    def uri(self) -> str:
+        """The full, encoded URI at which the data lies, behind any link or mount table."""
+        return self._file_system.resolvePath(self._hadoop_path).toUri().toASCIIString()
+
+    def parquet_columns(self) -> set[str]:
+        """The names of a Parquet file's top-level columns. Only its footer is read, by the reader that Spark uses."""
+        parquet = self.spark._jvm.org.apache.parquet
+        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        settings = self.spark._jsc.hadoopConfiguration()
+        footer = parquet.hadoop.ParquetFileReader.readFooter(settings, self._hadoop_path, schema_only)
+        return {field.getName() for field in footer.getFileMetaData().getSchema().getFields()}
+
     def local_path(self) -> str | None:
         """The path as the operating system knows it, or None if it lies on another file system."""
         uri = self._file_system.makeQualified(self._hadoop_path).toUri()

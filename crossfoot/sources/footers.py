@@ -1,56 +1,54 @@
 """Finding the files of a Parquet table that lack a column. Spark would read it as nulls without a word."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.folders import Folder
-from crossfoot.sources.schemas import Schema, ddl
+from crossfoot.sources.schemas import Schema
 
-# A value of each type that cannot be cast from a number.
-_ANY_VALUE = {"binary": "X'00'", "timestamp_ntz": "TIMESTAMP_NTZ '1970-01-01'", "array<int>": "array(0)"}
+_READERS = 16
+_FILES_AT_ONCE = 1_024
 
 
-def _by_footers(table: Folder, schema: Schema) -> str | None:
-    """What the first incomplete file lacks; None if there is none, and empty if Arrow cannot open the store."""
-    names = list(schema)
+def _doubtful(spark: SparkSession, paths: Sequence[str], names: list[str]) -> DataFrame:
+    """The ``file_path`` of each file that the executors cannot show to be complete, from its footer."""
 
-    def inspect(path: str) -> str | None:
+    def is_doubtful(uri: str) -> bool:
         try:
-            store, name = FileSystem.from_uri(path)
-            stored = set(pq.read_schema(name, filesystem=store).names)
+            store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            stored = pq.read_schema(path, filesystem=store).names
         except (OSError, pa.ArrowException):
-            return ""
-        lacking = [column for column in names if column not in stored and f"/{column}=" not in name]
-        return f"{', '.join(lacking)} is missing in {unquote(path)}" if lacking else None
+            return True
+        return any(name not in stored and f"/{name}=" not in path for name in names)
 
-    def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"finding": pa.array(map(inspect, batch[0].to_pylist()), pa.string())})
+            yield batch.filter(pa.array(map(is_doubtful, batch[0].to_pylist()), pa.bool_()))
 
-    paths = table.spark.read.format("binaryFile").load(table.path).select("_metadata.file_path")
-    return paths.mapInArrow(inspect_all, "finding string").agg(F.max("finding")).first()[0]
+    files = spark.read.format("binaryFile").load(list(paths)).select("_metadata.file_path")
+    return files.mapInArrow(inspect, "file_path string")
 
 
-def _by_counts(table: Folder, schema: Schema) -> str | None:
-    """The same from two scans: a column is missing somewhere if a default for it yields more values."""
-    plain, defaulted = StructType.fromDDL(ddl(schema)), StructType.fromDDL(ddl(schema))
-    for field in defaulted:
-        field.metadata = {"EXISTS_DEFAULT": _ANY_VALUE.get(schema[field.name], f"CAST(0 AS {schema[field.name]})")}
-    stored, filled = (
-        table.spark.read.schema(read_as).parquet(table.path).select(*map(F.count, schema)).first()
-        for read_as in (plain, defaulted)
-    )
-    lacking = [name for name, before, after in zip(schema, stored, filled) if before != after]
-    return f"{', '.join(lacking)} is missing in some files" if lacking else None
+def missing_columns(spark: SparkSession, paths: Sequence[str], schema: Schema) -> str | None:
+    """What some file under ``paths`` lacks, or None. No data is read, only footers.
 
+    Executors read them with Arrow. The files that they cannot clear, which on a store that only Spark can open are all,
+    are streamed to the application, and their footers are fetched through Hadoop, many at a time.
+    """
 
-def missing_columns(table: Folder, schema: Schema) -> str | None:
-    """What any file lacks, or None. Executors read the footers, or the data if only Spark can open the store."""
-    finding = _by_footers(table, schema)
-    return _by_counts(table, schema) if finding == "" else finding
+    def finding(path: str) -> str | None:
+        stored = Folder(spark, path).parquet_columns()
+        lacking = [name for name in schema if name not in stored and f"/{name}=" not in path]
+        return f"{', '.join(lacking)} is missing in {path}" if lacking else None
+
+    doubtful = _doubtful(spark, paths, list(schema)).hint("rebalance").toLocalIterator()
+    with ThreadPoolExecutor(_READERS) as pool:
+        lots = batched((unquote(row.file_path) for row in doubtful), _FILES_AT_ONCE)
+        return next((found for lot in lots for found in pool.map(finding, lot) if found), None)

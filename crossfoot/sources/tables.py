@@ -1,5 +1,7 @@
 """The warehouse: a folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -33,15 +35,30 @@ class Tables:
         """Where the named table is stored."""
         return Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """Open a table. A missing table, a column that any of its files lacks, or a changed type is an error.
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``size`` and ``modified_at`` of each file of a table. None of them is opened."""
+        listed = self.spark.read.format("binaryFile").load(self.location(name).path)
+        return listed.selectExpr(
+            "path", "_metadata.file_size AS size", "unix_millis(_metadata.file_modification_time) AS modified_at"
+        )
 
-        Spark alone would fill a missing column with nulls, and a check would then find nothing wrong.
+    def read(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
+        """Open a table, or ``only`` some of its :meth:`files`.
+
+        A missing table, a column that any file lacks, or a changed type is an error. Spark alone would fill a missing
+        column with nulls, and a check would then find nothing wrong.
         """
-        table = self.location(name)
-        frame = self.spark.read.schema(ddl(TABLES[name])).parquet(table.path)
-        check_schema(name, _stored_schema(table, table.modified_at()), TABLES[name])
-        if not table.is_file() and (finding := missing_columns(table, TABLES[name])):
+        table, declared = self.location(name), TABLES[name]
+        reader = self.spark.read.schema(ddl(declared))
+        if only is None or table.is_file():
+            paths = [table.path]
+            frame, stored = reader.parquet(*paths), _stored_schema(table, table.modified_at())
+        else:
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in only]
+            frame = reader.option("basePath", table.path).parquet(*paths)
+            stored = self.spark.read.option("basePath", table.path).parquet(paths[0]).schema
+        check_schema(name, stored, declared)
+        if not table.is_file() and (finding := missing_columns(self.spark, paths, declared)):
             raise SchemaMismatch(f"{name}: {finding}")
         return frame
 
