@@ -15,9 +15,16 @@ def _load(records: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return share.valid(clean)
 
 
-def scan_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the ledger's text files into ``ledger_records``, quarantining the records that do not fit."""
-    return _load(share.ledger_records(Tables(spark, data_dir).share), output_dir, "ledger_records")
+def scan_ledger_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, paths: str | None = None
+) -> DataFrame:
+    """Load the ledger's text files into ``ledger_records``, quarantining the records that do not fit.
+
+    ``paths`` may name files outside the warehouse instead, which can be of any size.
+    """
+    tables = Tables(spark, data_dir)
+    records = share.read_ledger_files(spark, paths) if paths else share.ledger_records(tables.share)
+    return _load(records, output_dir, "ledger_records")
 
 
 def scan_manual_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ CSV_DIALECT = {
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: Schema, **options: str | bool) -> DataFrame:
@@ -44,6 +44,23 @@ def _field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``width`` of the first of a file's ``records``, and the ``places`` at which it names the columns."""
+    header = F.transform(_split_record(F.get("records", 0)), _field_value)
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    return files.withColumn("header", header).withColumns({"width": F.size("header"), "places": places})
+
+
+def named_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split each ``record`` into the columns, by the layout of its file."""
+    return records.withColumn("fields", computed_once(_split_record(F.col("record")))).select(
+        "file_path",
+        F.col("record_no").cast("bigint"),
+        F.when(F.size("fields") != F.col("width"), "field_count").alias("problem"),
+        *(_field_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(columns)),
+    )
+
+
 def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split UTF-8 CSV files, held in ``file_bytes``, into records with the named text columns.
 
@@ -53,25 +70,10 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     (from 1) and ``problem``, which is ``field_count`` if a record is not as wide as its header.
 
     One task finds the records of a file. They are then spread over all tasks to be split into fields,
-    so that a very large file does not hold up the rest.
+    so that a large file does not hold up the rest. For files too large for a row, see :mod:`crossfoot.sources.ranges`.
     """
     text = F.regexp_replace(F.col("file_bytes").cast("string"), rf"\A{BYTE_ORDER_MARK}", "")
-    header = F.transform(_split_record(F.get("records", 0)), _field_value)
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    records = (
-        files.select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-        .withColumn("header", header)
-        .withColumns({"width": F.size("header"), "places": places})
-        .selectExpr("file_path", "width", "places", "posexplode_outer(records) AS (record_no, record)")
-        .where("record_no > 0")
-    )
-    return (
-        spread(records, "file_path", "record_no")
-        .withColumn("fields", computed_once(_split_record(F.col("record"))))
-        .select(
-            "file_path",
-            F.col("record_no").cast("bigint"),
-            F.when(F.size("fields") != F.col("width"), "field_count").alias("problem"),
-            *(_field_value(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(columns)),
-        )
-    )
+    split = files.select("file_path", F.regexp_extract_all(text, F.lit(RECORD), 0).alias("records"))
+    numbered = "posexplode_outer(records) AS (record_no, record)"
+    records = with_layout(split, columns).selectExpr("file_path", "width", "places", numbered).where("record_no > 0")
+    return named_fields(spread(records, "file_path", "record_no"), columns)

@@ -4,9 +4,6 @@ A *share* is a table or stream with one row per file: ``file_path``, ``modified_
 Readers return every record with a ``problem``, which is null for the valid ones.
 """
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +11,8 @@ from crossfoot.folders import Folder
 from crossfoot.functions.evaluation import computed_once
 from crossfoot.functions.parsing import parse
 from crossfoot.sources.delimited import text_records
+from crossfoot.sources.listing import list_files
+from crossfoot.sources.ranges import read_records
 from crossfoot.sources.schemas import ANOMALY_HISTORY, LEDGER_FILE, MANUAL_WORKBOOK, RATE_SHEET, Schema
 from crossfoot.sources.workbooks import sheet_records
 
@@ -23,21 +22,20 @@ MANUAL_FOLDER = "manual/"
 RATE_SHEET_NAME = "CurrencyParityRate"
 
 
-def read_share_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_share_folder(spark: SparkSession, root: str, *, empty_files: bool = True) -> DataFrame:
     """Open a real folder of ``<folder>/<site>/<name>`` files as a share.
 
-    Spark lists files of zero bytes but reads no row from them, so these are added from its listing.
+    Spark reads no row from a file of zero bytes, so executors list the sites to find these ``empty_files``. Go without
+    them on a store that Arrow cannot open.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/*/*")
-    file_path = F.substring_index("path", "/", -3).alias("file_path")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-    unread = listed.select("path", file_path).join(files.select(file_path), "file_path", "left_anti")
-    times = [(row.path, Folder(spark, row.path).modified_at()) for row in unread.collect()]
-    empty = spark.createDataFrame(times, "path string, at bigint")
-    return (
-        files.select(file_path, "modificationTime", "content")
-        .union(empty.select(file_path, F.timestamp_millis("at"), F.lit(b"")))
-        .selectExpr("file_path", "CAST(modificationTime AS timestamp_ntz) AS modified_at", "content AS file_bytes")
+    files = spark.read.format("binaryFile").load(f"{root}/*/*").select("path", "modificationTime", "content")
+    if empty_files:
+        empty = list_files(Folder(spark, root), depth=3).where("size = 0")
+        files = files.union(empty.select("path", F.timestamp_millis("modified_at"), F.lit(b"")))
+    return files.selectExpr(
+        "substring_index(path, '/', -3) AS file_path",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "content AS file_bytes",
     )
 
 
@@ -91,6 +89,11 @@ def ledger_records(share: DataFrame) -> DataFrame:
     return _validated(ledger_texts(share, list(LEDGER_FILE)), LEDGER_FILE)
 
 
+def read_ledger_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """:func:`ledger_records` for files where they lie, of any size: many tasks read each of them."""
+    return _validated(read_records(spark, paths, list(LEDGER_FILE)), LEDGER_FILE)
+
+
 def manual_records(share: DataFrame) -> DataFrame:
     """The rows of the first sheet of every manual workbook, and one row per unreadable workbook."""
     records = sheet_records(share.where(is_manual_workbook()), list(MANUAL_WORKBOOK))

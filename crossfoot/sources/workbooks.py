@@ -1,14 +1,16 @@
-"""XLSX workbooks as a table. This is the only place where Python runs on the executors."""
+"""XLSX workbooks as a table. A workbook cannot be split, so whole ones are packed into tasks by their bytes."""
 
+import heapq
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crossfoot.session import spread
+from crossfoot.session import task_count
 from crossfoot.sources import xlsx
 
 # Executors then need no copy of this package.
@@ -17,6 +19,30 @@ cloudpickle.register_pickle_by_value(xlsx)
 _ROWS_PER_BATCH = 10_000
 
 
+def packed_by_size(files: DataFrame) -> DataFrame:
+    """Share files out so that all tasks get about equally many ``file_bytes``.
+
+    Each task of the scan gives its files, the largest first, to the task to which it has given least, and each starts
+    with another. That needs no second reading of the files, and a recomputed task deals as before.
+    """
+    tasks, size = task_count(files.sparkSession), F.length("file_bytes")
+
+    @F.arrow_udf("int")
+    def least_loaded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first, loads = TaskContext.get().partitionId(), [(0, turn) for turn in range(tasks)]
+
+        def place(length: int) -> int:
+            load, turn = loads[0]
+            heapq.heapreplace(loads, (load + length + 1, turn))
+            return (first + turn) % tasks
+
+        return (pa.array(map(place, lengths.to_pylist()), pa.int32()) for lengths in batches)
+
+    in_order = files.sortWithinPartitions(size.desc(), "file_path")
+    dealt = in_order.withColumn("task", least_loaded.asNondeterministic()(size))
+    return dealt.repartitionById(tasks, "task").drop("task")
+
+
 def sheet_records(files: DataFrame, columns: Sequence[str], sheet: str | None = None) -> DataFrame:
     """Read the named sheet, or the first, of the workbooks in ``file_bytes`` as text columns.
 
@@ -39,4 +65,4 @@ def sheet_records(files: DataFrame, columns: Sequence[str], sheet: str | None =
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), schema)
 
-    return spread(files.select("file_path", "file_bytes"), "file_path").mapInArrow(unpack, from_arrow_schema(schema))
+    return packed_by_size(files.select("file_path", "file_bytes")).mapInArrow(unpack, from_arrow_schema(schema))

@@ -7,10 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from crossfoot.folders import Folder
 from crossfoot.functions import dollars
 from crossfoot.plans import checks, currencies, history, quality
-from crossfoot.sources import footers, share
+from crossfoot.sources import share
 from crossfoot.sources.schemas import TABLES, SchemaMismatch
 from crossfoot.sources.tables import Tables
 from tests.support import alias, arrow_table, assert_rows, file, line, rate
@@ -74,21 +73,37 @@ def test_any_file_that_lacks_a_column_fails_its_table(spark, tmp_path, incomplet
 
 
 @pytest.mark.parametrize(("name", "column"), [("share_files", "modified_at"), ("companies", "account_codes")])
-def test_store_that_only_spark_can_open_is_checked_by_its_data(spark, tmp_path, monkeypatch, name, column):
-    monkeypatch.setattr(footers, "_by_footers", lambda *_: "")
-    pq.write_table(arrow_table(name, [{}]), tmp_path / "0.parquet")
-    assert footers.missing_columns(Folder(spark, str(tmp_path)), TABLES[name]) is None
-    pq.write_table(arrow_table(name, [{}]).drop_columns(column), tmp_path / "1.parquet")
-    assert footers.missing_columns(Folder(spark, str(tmp_path)), TABLES[name]) == f"{column} is missing in some files"
+def test_store_that_only_spark_can_open_is_checked_by_its_footers(spark, tmp_path, name, column):
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{column[:5]}.link./store", tmp_path.as_uri())
+    tables, folder = Tables(spark, f"viewfs://{column[:5]}/store"), tmp_path / f"{name}.parquet"
+    folder.mkdir()
 
+    def write_footer_only(rows, path):
+        # The data pages are corrupted on purpose, so that any scan would fail.
+        pq.write_table(rows, path)
+        whole, footer = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+        path.write_bytes(whole[:4] + bytes(len(whole) - footer - 4) + whole[-footer:])
 
-def test_share_folder_keeps_its_empty_files(spark, tmp_path):
+    write_footer_only(arrow_table(name, [{}]), folder / "0.parquet")
+    assert tables.read(name).columns == list(TABLES[name])
+    write_footer_only(arrow_table(name, [{}]).rename_columns({column: "renamed"}), folder / "1 a.parquet")
+    with pytest.raises(SchemaMismatch, match=rf"{column} is missing in viewfs:.*1 a\.parquet"):
+        tables.read(name)
+
+
+def test_share_folder_keeps_its_empty_files_without_fetching_a_list(spark, tmp_path, monkeypatch):
     site = tmp_path / "ledger" / "site one"
     site.mkdir(parents=True)
     contents = {"empty (1).txt": b"", "full.txt": b"x"}
     for name, content in contents.items():
         (site / name).write_bytes(content)
-    files = share.read_share_folder(spark, str(tmp_path)).collect()
+    (site / "_SUCCESS").touch()
+    (tmp_path / "manual" / "idle site").mkdir(parents=True)
+    with monkeypatch.context() as patch:
+        for fetch in ("collect", "inputFiles", "toArrow", "toLocalIterator"):
+            patch.setattr(type(spark.range(0)), fetch, None)
+        opened = share.read_share_folder(spark, str(tmp_path))
+    files = opened.collect()
     assert_rows([row[::2] for row in files], [(f"ledger/site one/{name}", text) for name, text in contents.items()])
     assert all(row.modified_at > datetime(2020, 1, 1) for row in files)
 
