@@ -15,6 +15,7 @@ from crossfoot.plans import (
     gaps,
     history,
     quality,
+    repairs,
     runs,
     statistics,
     streams,
@@ -31,4 +32,4 @@ def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = jobs_of(runs, checks, gaps, quality, feeds, currencies, files, databases, history, streams, statistics)
+JOBS = jobs_of(runs, checks, gaps, repairs, quality, feeds, currencies, files, databases, history, streams, statistics)

@@ -21,6 +21,14 @@ def originals(delivered: DataFrame) -> DataFrame:
     return delivered.groupBy("digest").agg(earliest.alias("original"))
 
 
+def repeated_deliveries(share: DataFrame) -> DataFrame:
+    """The ``file_path`` of each ledger file and manual workbook that has the bytes of an earlier one of its feed."""
+    digest = F.struct(files.is_ledger_file().alias("is_ledger"), content_digest()).alias("digest")
+    in_feeds = share.where(files.is_ledger_file() | files.is_manual_workbook())
+    delivered = in_feeds.select("file_path", "modified_at", digest)
+    return in_feeds.select("file_path").join(originals(delivered), F.expr("file_path = original"), "left_anti")
+
+
 def _feed_records(share: DataFrame) -> DataFrame:
     manual = files.manual_records(share).withColumnRenamed("row_no", "record_no")
     return files.ledger_records(share).unionByName(manual, allowMissingColumns=True)

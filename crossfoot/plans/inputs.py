@@ -1,25 +1,41 @@
-"""The rows that the checks start from."""
+"""The rows and rates that the checks start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crossfoot.folders import materialise
+from crossfoot.operators.deliveries import repeated_deliveries
+from crossfoot.plans.currencies import upsert_rates
 from crossfoot.plans.files import scan_ledger_files, scan_manual_workbooks
 from crossfoot.sources.feeds import LEDGER, MANUAL, stack
 from crossfoot.sources.tables import Tables
 
 
-def with_delivered_lines(rows: DataFrame, data_dir: str, output_dir: str | None, *, dated: bool = False) -> DataFrame:
+def with_delivered_lines(
+    rows: DataFrame, data_dir: str, output_dir: str | None, *, dated: bool = False, once: bool = False
+) -> DataFrame:
     """Add the valid records of the share's ledger files and manual workbooks to their feeds.
 
-    With ``dated``, a record counts as loaded when its file was last modified.
+    They have a ``file_path`` and ``record_no`` in place of a line id. With ``dated``, a record counts as loaded when
+    its file was last modified. With ``once``, a file counts only if no earlier one of its feed has the same bytes.
     """
     spark = rows.sparkSession
+    share = Tables(spark, data_dir).share
     delivered = stack(
         {
             LEDGER: scan_ledger_files(spark, data_dir, output_dir),
-            MANUAL: scan_manual_workbooks(spark, data_dir, output_dir),
+            MANUAL: scan_manual_workbooks(spark, data_dir, output_dir).withColumnRenamed("row_no", "record_no"),
         }
     )
+    if once:
+        delivered = delivered.join(materialise(repeated_deliveries(share)), "file_path", "left_anti")
     if dated:
-        files = Tables(spark, data_dir).share.selectExpr("file_path", "modified_at AS loaded_at")
+        files = share.selectExpr("file_path", "modified_at AS loaded_at")
         delivered = delivered.drop("loaded_at").join(files, "file_path")
     return rows.unionByName(delivered, allowMissingColumns=True)
+
+
+def merged_rates(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The official rates with the share's rate sheets laid over them."""
+    # The merge leaves one rate for each month and currency, so their order of entry no longer matters.
+    return upsert_rates(spark, data_dir, output_dir).withColumn("rate_id", F.lit(0))
