@@ -1,12 +1,10 @@
 """The reconciliations: do the reporting tables show more exports than the feeds delivered?"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crossfoot.operators import company_join, gaps, monthly, net
-from crossfoot.plans.currencies import upsert_rates
+from crossfoot.operators import company_join, gaps, monthly, net, three_way
 from crossfoot.plans.defaults import DOLLAR_THRESHOLD, MONTHLY_THRESHOLD, NET_THRESHOLD, PREVIOUS_YEAR, YEAR
-from crossfoot.plans.inputs import with_delivered_lines
+from crossfoot.plans.inputs import merged_rates, with_delivered_lines
 from crossfoot.sources.feeds import DASHBOARD, FEEDS, REPORT
 from crossfoot.sources.tables import Tables
 
@@ -97,11 +95,22 @@ def reconcile_usd_with_files(
     """The dollar check with the share's files added to their feeds, and its rate sheets laid over the rates."""
     tables = Tables(spark, data_dir)
     rows = with_delivered_lines(tables.rows(*monthly.DOLLAR_FEEDS, REPORT), data_dir, output_dir)
-    # The merge leaves one rate for each month and currency, so their order of entry no longer matters.
-    rates = upsert_rates(spark, data_dir, output_dir).withColumn("rate_id", F.lit(0))
+    rates = merged_rates(spark, data_dir, output_dir)
     return monthly.dollar_anomalies(monthly.dollar_totals(rows, tables.aliases, rates, year), threshold)
 
 
+def three_way_reconciliation(
+    spark: SparkSession, data_dir: str, *, year: int = YEAR, tolerance: int = DOLLAR_THRESHOLD, percent: float = 5.0
+) -> DataFrame:
+    """Feeds, dashboard and report against each other in dollars, naming the one that is out of line.
+
+    Two of them agree within ``tolerance`` dollars or within ``percent`` of the greater.
+    """
+    tables = Tables(spark, data_dir)
+    months = three_way.totals(tables.rows(*FEEDS, DASHBOARD, REPORT), tables.rates, year)
+    return three_way.verdicts(months, tolerance, percent)
+
+
 def reconcile_native_company_join(
     spark: SparkSession, data_dir: str, *, year: int = YEAR, threshold: int = MONTHLY_THRESHOLD
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`crossfoot.plans.checks`, stated for DuckDB."""
 
-from crossfoot.plans.shared_sql import COMPANY_NAME, DOLLAR_MONTHS, NATIVE_MONTHS, net_terms
+from crossfoot.plans.shared_sql import COMPANY_NAME, DOLLAR_MONTHS, LINES, NATIVE_MONTHS, RATES, net_terms
 
 RECONCILE_NET = f"""
 WITH {net_terms(1404, "round_even")}
@@ -91,3 +91,38 @@ SELECT company_code, year_month, CAST(COLUMNS('_total') AS DOUBLE),
     CAST(round(gap, 2) AS DOUBLE) AS difference, gap > 10 AS flagged
 FROM joined
 """
+
+
+def _agree(one: str, other: str) -> str:
+    return f"(abs({one} - {other}) <= 10 OR 20 * abs({one} - {other}) <= greatest(abs({one}), abs({other})))"
+
+
+THREE_WAY_RECONCILIATION = f"""
+WITH {LINES}, {RATES},
+amounts AS (
+    SELECT company_code, year_month, net_amount AS feed_rials FROM lines
+    UNION ALL BY NAME
+    SELECT company_code, year_month, net_amount AS dashboard_rials FROM all_lines WHERE feed = 'dashboard'
+    UNION ALL BY NAME
+    SELECT company_code, year_month, real_amount * usd_rate AS reported FROM export_report
+),
+totals AS (
+    SELECT company_code, year_month, coalesce(sum(feed_rials), 0) * usd_rate AS feeds,
+        coalesce(sum(dashboard_rials), 0) * usd_rate AS dashboard, coalesce(sum(reported), 0) AS report
+    FROM amounts LEFT JOIN (FROM rates WHERE currency_code = '108' AND usd_rate > 0) USING (year_month)
+    WHERE company_code IS NOT NULL AND year_month > 140400
+    GROUP BY company_code, year_month, usd_rate
+),
+votes AS (
+    SELECT *, concat(
+        if({_agree("dashboard", "report")}, 'feeds', ''),
+        if({_agree("feeds", "report")}, 'dashboard', ''),
+        if({_agree("feeds", "dashboard")}, 'report', '')) AS outsiders
+    FROM totals
+)
+SELECT company_code, year_month, CAST(feeds AS DOUBLE) AS feeds_usd, CAST(dashboard AS DOUBLE) AS dashboard_usd,
+    CAST(report AS DOUBLE) AS report_usd,
+    CASE WHEN feeds IS NULL THEN 'unrated' WHEN outsiders = '' THEN 'all_differ'
+        WHEN outsiders IN ('feeds', 'dashboard', 'report') THEN outsiders ELSE 'agreed' END AS verdict
+FROM votes
+"""

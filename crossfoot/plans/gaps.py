@@ -1,13 +1,16 @@
 """Following up on an alert: which gaps matter most, where they arose and what caused them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.folders import job_folder
 from crossfoot.functions.amounts import MILLION
-from crossfoot.operators import companies, gaps, matching, monthly, subsets
+from crossfoot.operators import companies, explanations, gaps, matching, monthly, subsets
 from crossfoot.operators.lines import export_lines
-from crossfoot.plans.defaults import DOLLAR_THRESHOLD, MONTHLY_THRESHOLD, NET_THRESHOLD, PREVIOUS_YEAR, YEAR
+from crossfoot.plans.defaults import DOLLAR_THRESHOLD, MONTH_ENDS, MONTHLY_THRESHOLD, NET_THRESHOLD, PREVIOUS_YEAR, YEAR
+from crossfoot.sinks.files import replace_csv
 from crossfoot.sources.feeds import DASHBOARD, FEEDS, REPORT
 from crossfoot.sources.tables import Tables
 
@@ -92,3 +95,32 @@ def group_gap_rollup(spark: SparkSession, data_dir: str, *, year: int = YEAR) ->
     """Net gaps rolled up the ownership tree, which shows those that cancel within a group."""
     lines = _feed_and_dashboard_lines(spark, data_dir, year)
     return companies.group_gaps(lines, Tables(spark, data_dir).companies)
+
+
+def gap_roll_forward(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    opening: date = MONTH_ENDS[0],
+    closing: date = MONTH_ENDS[1],
+    year: int = YEAR,
+    threshold: int = MONTHLY_THRESHOLD,
+) -> DataFrame:
+    """Why each anomaly opened, moved or resolved between two days, by what arrived in the report and in each feed."""
+    return explanations.roll_forward(Tables(spark, data_dir).rows(*FEEDS, REPORT), opening, closing, year, threshold)
+
+
+def anomaly_evidence(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = YEAR,
+    threshold: int = MONTHLY_THRESHOLD,
+) -> DataFrame:
+    """Write every feed and report line behind each monthly anomaly to ``anomaly_evidence.csv``, if they add up."""
+    found = explanations.evidence(Tables(spark, data_dir).rows(*FEEDS, REPORT), year, threshold)
+    in_order = found.orderBy(*monthly.PAIR, "source", "line_id")
+    replace_csv(in_order, job_folder(spark, output_dir), "anomaly_evidence.csv")
+    # CSV cannot tell an empty label from a missing one, so the result is not read back from it.
+    return found

@@ -1,6 +1,7 @@
 """The results of :mod:`crossfoot.plans.gaps`, stated for DuckDB."""
 
-from crossfoot.plans.shared_sql import CALENDAR, COMPANY_NAME, DOLLAR_MONTHS, LINES, NATIVE_MONTHS
+from crossfoot.operators.monthly import RIAL_WORD
+from crossfoot.plans.shared_sql import CALENDAR, COMPANY_NAME, DOLLAR_MONTHS, LINES, NATIVE_MONTHS, as_loaded
 
 _RECENT = f"""{LINES},
 recent AS (
@@ -147,3 +148,53 @@ SELECT owner AS company_code, sum(gap) FILTER (member = owner) AS own_gap, count
     sum(gap) AS group_gap
 FROM members JOIN own ON own.company_code = member GROUP BY owner
 """
+
+
+def _state(day: str) -> str:
+    return f"""(
+WITH {as_loaded(f"DATE '{day}'")}, {NATIVE_MONTHS}
+SELECT *, coalesce(target_total - source_total > 100, FALSE) AS flagged
+FROM sources FULL JOIN targets USING (company_code, year_month)
+)"""
+
+
+def _change(name: str) -> str:
+    return f"coalesce(c.{name}_total, 0) - coalesce(o.{name}_total, 0)"
+
+
+GAP_ROLL_FORWARD = f"""
+SELECT company_code, year_month,
+    CASE WHEN o.flagged AND c.flagged THEN 'carried' WHEN o.flagged THEN 'resolved' ELSE 'opened' END AS status,
+    coalesce(o.target_total, 0) - coalesce(o.source_total, 0) AS opening_difference,
+    {_change("target")} AS report_change, {_change("direct")} AS direct_change,
+    {_change("affiliate")} AS affiliate_change, {_change("ledger")} AS ledger_change,
+    {_change("manual")} AS manual_change,
+    coalesce(c.target_total, 0) - coalesce(c.source_total, 0) AS closing_difference
+FROM {_state("2025-11-21")} o FULL JOIN {_state("2025-12-21")} c USING (company_code, year_month)
+WHERE o.flagged OR c.flagged
+"""
+
+ANOMALY_EVIDENCE = f"""
+WITH {LINES}, {NATIVE_MONTHS},
+flagged AS (FROM compared WHERE difference > 100),
+kept AS (
+    SELECT company_code, year_month, feed AS source, line_id, main_date, currency_label,
+        if(feed = 'direct' AND coalesce(contains(currency_label, '{RIAL_WORD}'), TRUE), net_amount, real_amount)
+            * CASE invoice_type WHEN 2 THEN 1 WHEN 3 THEN -1 END AS amount
+    FROM feed_rows
+    WHERE (is_export OR feed = 'affiliate') AND if(feed = 'direct', main_date > 14040000, year_month >= 140400)
+    UNION ALL
+    SELECT company_code, year_month, 'report', line_id, NULL, NULL, real_amount FROM export_report
+),
+listed AS (
+    SELECT * EXCLUDE (amount), count(*) AS row_count, coalesce(sum(amount), 0) AS amount
+    FROM kept SEMI JOIN flagged USING (company_code, year_month) GROUP BY ALL
+),
+roundings AS (
+    SELECT company_code, year_month, source || '_rounding' AS source, 0 AS row_count,
+        any_value(if(source = 'direct', direct_total, affiliate_total)) - sum(amount) AS amount
+    FROM listed JOIN flagged USING (company_code, year_month)
+    WHERE listed.source IN ('direct', 'affiliate') GROUP BY company_code, year_month, listed.source
+)
+FROM listed UNION ALL BY NAME FROM roundings WHERE amount <> 0
+"""

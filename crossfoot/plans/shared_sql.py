@@ -177,6 +177,12 @@ terms AS (
 )"""
 
 
+def as_loaded(day: str) -> str:
+    """The tables of the monthly check under their own names, as they stood at the end of the SQL date ``day``."""
+    tables = ("direct_invoices", "affiliate_invoices", "ledger_entries", "manual_entries", "export_report")
+    return ", ".join(f"{table} AS (FROM main.{table} WHERE CAST(loaded_at AS DATE) <= {day})" for table in tables)
+
+
 SIGHTINGS = """
 sightings AS (
     SELECT company_code, year_month, run_date, max(difference) AS difference
