@@ -1,6 +1,6 @@
 """The feeds as the checks see them: conformed lines, and the totals that go into each comparison."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,16 @@ from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.plans.defaults import YEAR
 from crossfoot.sinks.files import replace_csv, replace_table
+from crossfoot.sinks.intake import Intake
+from crossfoot.sinks.releases import Release
 from crossfoot.sinks.tables import KeyedTable
 from crossfoot.sources.feeds import AFFILIATE, DIRECT, FEEDS
 from crossfoot.sources.tables import Tables
 
 _TOTALS_KEY = {"feed": "string", "company_code": "bigint", "year_month": "int"}
 _MONTHLY_TOTALS = _TOTALS_KEY | totals.MEASURES | {"last_loaded_at": "timestamp_ntz"}
+# More than there are days in the calendar, so that batch numbers rise from delivery to delivery.
+_BATCHES_PER_DELIVERY = 10**9
 
 
 def conform_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,44 +35,32 @@ def upsert_monthly_totals(
 ) -> DataFrame:
     """Keep ``monthly_totals`` current by merging each day's newly loaded lines into their own months.
 
-    On first use the table is built from the lines loaded before ``merge_from``; every later load day is
-    one batch. Each batch also stores how many lines of each load day are merged. If a merged day has gained lines,
-    as when a copy is delivered again under its old load time, the totals that it has lines in are counted afresh.
+    A run opens only the files that no earlier one has merged. Their lines from before ``merge_from`` are one batch, and
+    every later load day is another. If a merged file has changed or gone, all totals are counted afresh.
     """
-    lines = export_lines(Tables(spark, data_dir).rows(*FEEDS))
-    load_day = F.col("loaded_at").cast("date")
-    loads = totals.as_totals(lines).withColumns({"last_loaded_at": F.col("loaded_at"), "load_day": load_day})
     folder, key = job_folder(spark, output_dir) / "monthly_totals", list(_TOTALS_KEY)
     table = KeyedTable(folder, _MONTHLY_TOTALS, key, "year_month")
-    tallies = folder / "merged_days"
 
-    def added_up(rows: DataFrame, *further_keys: str) -> DataFrame:
+    def added_up(rows: DataFrame, *further_keys: Column) -> DataFrame:
         return totals.add_totals(rows, [*key, *further_keys], F.max("last_loaded_at").alias("last_loaded_at"))
 
-    def loaded_before(day: date) -> Column:
-        return F.isnull("loaded_at") | (F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
-
-    def merge(rows: DataFrame, until: date) -> None:
-        """A tally counts only once the totals of its number are stored, so a stop between the two is harmless."""
-        batch = (table.last_batch() or 0) + 1
-        replace_table(counts.where(F.isnull("load_day") | (F.col("load_day") < until)), tallies, str(batch))
-        table.upsert(rows, batch)
-
-    counts = materialise(loads.groupBy("load_day").count())
-    if table.last_batch() is None:
-        merge(added_up(loads.where(loaded_before(merge_from))), merge_from)
-    tally = spark.read.schema(counts.schema).parquet((tallies / str(table.last_batch())).path)
-    present, merged = dict(counts.collect()), dict(tally.collect())
-    until = max((day + timedelta(days=1) for day in merged if day), default=merge_from)
-
-    if grown := [day for day, count in present.items() if (not day or day < until) and count != merged.get(day)]:
-        touched = loads.where(load_day.isNull() | load_day.isin(grown)).select(key).distinct()
-        merge(added_up(lookup(loads.where(loaded_before(until)), touched, key, "left_semi")), until)
-
-    pending = materialise(added_up(loads.where(~loaded_before(until)), "load_day"))
-    for day in sorted(day for day in present if day and day >= until):
-        arrived = pending.where(F.col("load_day") == day).drop("load_day")
-        merge(added_up(table.read_matching(arrived).unionByName(arrived)), day + timedelta(days=1))
+    def sum_by_day(rows: DataFrame, release: Release) -> None:
+        loads = totals.as_totals(export_lines(rows)).withColumn("last_loaded_at", F.col("loaded_at"))
+        day = F.greatest(F.datediff("loaded_at", F.lit(merge_from)) + 1, F.lit(0)).alias("day")
+        release.write("sums", added_up(loads, day))
+
+    for delivery in Intake(folder / "intake", Tables(spark, data_dir), FEEDS).deliveries(sum_by_day):
+        sums = delivery.release.read("sums", _MONTHLY_TOTALS | {"day": "int"})
+        first, done = delivery.number * _BATCHES_PER_DELIVERY, table.last_batch() or 0
+        if not delivery.afresh:
+            days = sums.where(F.col("day") > done - first).agg(F.sort_array(F.collect_set("day"))).first()[0]
+            for day in days:
+                arrived = sums.where(F.col("day") == day).drop("day")
+                table.upsert(added_up(table.read_matching(arrived).unionByName(arrived)), first + day)
+        elif first > done:
+            recounted = added_up(sums)
+            void = lookup(table.read(), recounted.select(key), key, "left_anti").withColumn("line_count", F.lit(0))
+            table.upsert(recounted.unionByName(void), first, delete=F.col("line_count") == 0)
     return table.read()
 
 
