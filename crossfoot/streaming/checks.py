@@ -91,6 +91,7 @@ class OverdueLines(StreamJob):
 
     Both sides are matched within *periods* of a few slots. That splits up a sale that is often repeated,
     and both tables are partitioned by *seasons* of a few periods, so a batch opens only those that it has rows in.
+    Once a season's confirmations lie in ``compact_after`` batches, the next batch takes them over.
     """
 
     output_mode = "append"
@@ -102,9 +103,9 @@ class OverdueLines(StreamJob):
     _CONFIRMATION = _MATCH | {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "season": "bigint"}
     _LINE = {"line_id": "bigint", **_MATCH, "net_amount": MONEY, "loaded_at": "timestamp_ntz"}
 
-    def __init__(self, folder: Folder, hours: int, as_of: date):
+    def __init__(self, folder: Folder, hours: int, as_of: date, compact_after: int = 8):
         super().__init__(folder)
-        self._wait, self._as_of = hours * SECONDS_PER_HOUR, as_of
+        self._wait, self._as_of, self._compact_after = hours * SECONDS_PER_HOUR, as_of, compact_after
         self._season = F.floor(F.col("period") / self._PERIODS_PER_SEASON)
         self._confirmations = BatchTable(folder / "confirmations", self._CONFIRMATION, "season")
         self._waiting = KeyedTable(folder / "waiting", self._LINE, ["line_id"], self._season)
@@ -137,8 +138,22 @@ class OverdueLines(StreamJob):
         in_time = F.col("first_at").between(*waiting_time) | F.col("last_at").between(*waiting_time)
         return lookup(lines, confirmations, list(self._MATCH), how, where=in_time)
 
+    def _store_confirmations(self, confirmations: DataFrame, number: int) -> None:
+        """A stop before the old pieces are set aside leaves some confirmations twice, which confirms nothing more."""
+        earlier = {season: [at for at in held if at < number] for season, held in self._confirmations.pieces().items()}
+        due = {season: batches for season, batches in earlier.items() if len(batches) >= self._compact_after}
+        if due:
+            confirmations = (
+                confirmations.unionByName(self._confirmations.read_pieces(due), allowMissingColumns=True)
+                .groupBy(*self._MATCH, "season", time_slot(F.col("first_at"), self._wait))
+                .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+            )
+        self._confirmations.append(confirmations, number)
+        if due:
+            self._confirmations.set_aside_pieces(dict.fromkeys(due, number))
+
     def store(self, batch: DataFrame, number: int) -> None:
-        self._confirmations.append(self._confirmations_in(batch), number)
+        self._store_confirmations(self._confirmations_in(batch).select(*self._CONFIRMATION), number)
         pieces = self._confirmations.pieces()
 
         arrived = batch.where(is_feed(DIRECT)).drop("feed")

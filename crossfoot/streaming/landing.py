@@ -1,8 +1,8 @@
 """Landing invoices and ledger files so that whatever is delivered twice is stored once.
 
-A copy may come any time later, so what has been seen can never be forgotten. ``dropDuplicates`` would hold
-all of it in the state store and send every copy of a row to the same task. These jobs keep it in a small
-table, of which a batch reads its own partitions, and merge copies before the shuffle.
+A copy may come any time later, so what has been seen can never be forgotten. Line ids are dense and mostly rise, so
+they are kept as bit masks in a table, of which a batch reads its own ranges. Digests of files are scattered, so they are
+kept in the state store, where a batch looks up only its own.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
 from crossfoot.functions.bits import bit_of, block_of
-from crossfoot.operators.deliveries import content_digest, originals
+from crossfoot.operators.deliveries import content_digest
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.operators.monthly import PAIR
@@ -53,26 +53,23 @@ class LedgerFileLanding(StreamJob):
     """Loads each distinct ledger file of a share once, and keeps the monthly totals of its exports."""
 
     output_mode = "append"
-    rereads_batch = True
-    _DIGEST_PARTITIONS = 16
-    _FILE = {"digest": "string", "original": "string"}
+    # Copies meet in two steps, so that those of one file are first thinned out by this many tasks.
+    _LANES = 16
     _PLACE = {"file_path": "string", "record_no": "bigint"}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        by_digest = F.pmod(F.hash("digest"), F.lit(self._DIGEST_PARTITIONS))
-        self._loaded = KeyedTable(folder / "files", self._FILE, ["digest"], by_digest)
         self._records = BatchTable(folder / "records", self._PLACE | LEDGER_FILE)
         self._quarantine = BatchTable(folder / "quarantine", self._PLACE | {"problem": "string", "as_typed": "string"})
         self._totals = KeyedTable(folder / "totals", COMPANY_MONTH | MEASURES, PAIR, "year_month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(share.is_ledger_file()).select("*", content_digest())
+        lane = F.pmod(F.hash("file_path"), F.lit(self._LANES)).alias("lane")
+        files = stream.where(share.is_ledger_file()).select("*", content_digest(), lane)
+        return files.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._loaded.upsert(originals(batch).join(self._loaded.read_around(batch), "digest", "left_anti"), number)
-        chosen = self._loaded.written_by(number).withColumnRenamed("original", "file_path")
-        records = share.ledger_records(batch.join(chosen, ["file_path", "digest"], "left_semi")).persist()
+        records = share.ledger_records(batch).persist()
         try:
             self._records.append(share.valid(records), number)
             self._quarantine.append(share.rejected(records), number)

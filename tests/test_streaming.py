@@ -110,6 +110,15 @@ def test_confirmation_counts_whichever_side_arrives_first(folder, deliver):
     assert_rows(overdue.select("line_id"), [(0,), (3,), (4,), (7,)])
 
 
+def test_confirmations_of_a_season_are_compacted_and_still_count(folder, deliver, tmp_path):
+    job = OverdueLines(folder, hours=48, as_of=date(2025, 12, 22), compact_after=2)
+    for amount, hours in [(0, 1), (0, 2), (1, 1)]:
+        deliver(job, **{DIRECT: [], DASHBOARD: [line(net_amount=amount, loaded_at=NOON + timedelta(hours=hours))]})
+    assert len(list(tmp_path.glob("job/confirmations/batch=*"))) == 1
+    invoices = [line(line_id=at, net_amount=at, loaded_at=NOON) for at in range(3)]
+    assert_rows(deliver(job, **{DIRECT: invoices, DASHBOARD: []}).select("line_id"), [(2,)])
+
+
 def test_late_row_merges_two_uploads(folder, deliver):
     job = Uploads(folder, minutes=30)
 
