@@ -16,7 +16,7 @@ from crossfoot.functions.amounts import Rounding
 from crossfoot.functions.jalali import jalali_day
 from crossfoot.operators import alerts, monthly, net
 from crossfoot.plans.checks import reconcile_native, reconcile_native_with_files
-from crossfoot.plans.defaults import AS_OF, MONTHLY_THRESHOLD, PREVIOUS_YEAR, YEAR
+from crossfoot.plans.defaults import AS_OF, CONTROLLER, MONTHLY_THRESHOLD, PREVIOUS_YEAR, READERS, YEAR
 from crossfoot.plans.inputs import with_delivered_lines
 from crossfoot.sinks.files import replace_csv
 from crossfoot.sinks.runs import History, Outbox, Snapshots
@@ -95,6 +95,28 @@ def net_alert_run(
     return flagged
 
 
+def net_alert_from_share(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = PREVIOUS_YEAR,
+    threshold: int = 1_000,
+    as_of: date = AS_OF,
+    to: Sequence[str] = CONTROLLER,
+    cc: Sequence[str] = READERS,
+) -> DataFrame:
+    """The net alert as it is scheduled: with the share's files, to the controller, with copies to its other readers.
+
+    It returns what the stored message holds: a row for each flagged company, or a single one for an all-clear.
+    """
+    output = job_folder(spark, output_dir)
+    options = {"year": year, "threshold": threshold, "as_of": as_of, "to": to, "cc": cc}
+    flagged = net_alert_run(spark, data_dir, output.path, with_files=True, **options)
+    contents = Outbox(output / "net_outbox").contents(jalali_day(as_of), dict(flagged.dtypes))
+    return contents.select("company_code", "company_name", "difference", "status", "recipient", "copies")
+
+
 def alert_digest(
     spark: SparkSession,
     data_dir: str,
@@ -157,3 +179,18 @@ def backfill_history(
     known = earlier_runs.where(in_period).select("run_date").distinct()
     stored = history.read(min(calendar, default=None)).where(in_period)
     return stored.join(known, "run_date", "left_anti").select(*earlier_runs.columns)
+
+
+def backfill_from_share(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = YEAR,
+    threshold: int = MONTHLY_THRESHOLD,
+    first: date = AS_OF - timedelta(days=10),
+    last: date = AS_OF - timedelta(days=1),
+) -> DataFrame:
+    """Make up the missing runs from ``first`` to ``last`` from the tables and the share's files as they then stood."""
+    period = {"as_of": last + timedelta(days=1), "days": (last - first).days + 1}
+    return backfill_history(spark, data_dir, output_dir, year=year, threshold=threshold, with_files=True, **period)

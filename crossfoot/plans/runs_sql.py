@@ -1,9 +1,8 @@
 """The results of :mod:`crossfoot.plans.runs`, stated for DuckDB."""
 
-from crossfoot.plans.shared_sql import COMPANY_NAME, NATIVE_MONTHS, net_terms
+from crossfoot.plans.shared_sql import COMPANY_NAME, NATIVE_MONTHS, as_loaded, net_terms
 
 _HISTORY_COLUMNS = "company_code, year_month, CAST(COLUMNS('_total|difference') AS DECIMAL(22, 4))"
-_CHECKED_TABLES = ("direct_invoices", "affiliate_invoices", "ledger_entries", "manual_entries", "export_report")
 
 DAILY_RECONCILIATION_RUN = f"""
 WITH {NATIVE_MONTHS},
@@ -36,12 +35,8 @@ QUALIFY run_date = 14040930 AND max(run_date) OVER () = 14040930
 
 def _run_if_missing(day_of_month: int) -> str:
     """The run of a day of month 140409, which began on 2025-11-22."""
-    as_loaded = ", ".join(
-        f"{table} AS (FROM main.{table} WHERE CAST(loaded_at AS DATE) <= DATE '2025-11-21' + {day_of_month})"
-        for table in _CHECKED_TABLES
-    )
     return f"""(
-WITH {as_loaded}, {NATIVE_MONTHS}
+WITH {as_loaded(f"DATE '2025-11-21' + {day_of_month}")}, {NATIVE_MONTHS}
 SELECT {_HISTORY_COLUMNS}, 140409{day_of_month} AS run_date FROM compared
 WHERE compared.difference > 100 AND NOT EXISTS (FROM anomaly_history h WHERE h.run_date = 140409{day_of_month})
 )"""

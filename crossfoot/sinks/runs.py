@@ -1,5 +1,6 @@
 """What a daily run leaves behind: its snapshot, its rows in the history and its message."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from crossfoot.operators.alerts import TABLE_FOLDER, Message
 from crossfoot.sinks.files import csv_writer, replace_days
 from crossfoot.sinks.tables import BatchTable
 from crossfoot.sources.delimited import read_csv
-from crossfoot.sources.schemas import ANOMALY_HISTORY
+from crossfoot.sources.schemas import ANOMALY_HISTORY, Schema
 
 _SNAPSHOT_PREFIX = "anomalies_"
 _SNAPSHOT_SUFFIX = ".csv"
@@ -105,3 +106,15 @@ class Outbox:
         """The stored messages of the given dates."""
         schema = "run_date int, status string, anomaly_count bigint, staleness_days int, payload string"
         return self.folder.spark.read.schema(schema).json([(self.folder / self._name(day)).path for day in run_dates])
+
+    def contents(self, run_date: int, schema: Schema) -> DataFrame:
+        """The rows of a message's attachment, or one of nulls for an all-clear, with its status and its addressees."""
+        message = self.read([run_date])
+        status, written = message.select("status", "payload").first()
+        payload = json.loads(written)
+        if status == "alert":
+            rows = read_csv(self.folder.spark, payload["attachment"], schema)
+        else:
+            rows = message.select(*(F.lit(None).cast(kind).alias(name) for name, kind in schema.items()))
+        recipient, copies = (F.lit(",".join(payload.get(field, []))) for field in ("to", "cc"))
+        return rows.withColumns({"status": F.lit(status), "recipient": recipient, "copies": copies})

@@ -1,8 +1,11 @@
 """The scheduled jobs: what they write, and that stopping or repeating them does no harm."""
 
 import json
+import os
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from crossfoot.operators import alerts
@@ -12,7 +15,7 @@ from crossfoot.sinks.runs import History
 from crossfoot.sources.feeds import FEEDS
 from crossfoot.sources.jdbc import Database
 from crossfoot.sources.tables import Tables
-from tests.support import anomaly, assert_rows, file, line, query, stored_rows, tuples
+from tests.support import anomaly, arrow_table, assert_rows, file, line, query, stored_rows, tuples
 
 
 def messages(folder) -> list[dict]:
@@ -136,6 +139,38 @@ def test_net_alert_and_backfill_can_count_the_files_of_the_share(spark, warehous
         assert_rows(backfilled.select("run_date", "difference"), [(14040929, 900), (14040930, last_gap)])
 
 
+def test_alert_from_the_share_returns_what_its_one_message_holds(spark, warehouse, tmp_path):
+    ledger = "company_code,main_date,origin,net_amount\n1,14040105,JameMali,300400000\n"
+    data_dir = warehouse(
+        share_files=[file("ledger/a/april.txt", ledger), file("ledger/a/again.txt", ledger)],
+        ledger_entries=[line(net_amount=400_000)],
+        dashboard_facts=[line(net_amount=2 * 10**9), line(company_code=None, net_amount=1_001 * 10**6)],
+    )
+    addressees = "controller@example.org", "audit@example.org,exports@example.org"
+    for _ in range(2):
+        alert = runs.net_alert_from_share(spark, data_dir, str(tmp_path))
+        assert_rows(alert, [(1, "Null", 1_399, "alert", *addressees), (None, "Null", 1_001, "alert", *addressees)])
+    assert payload_of(tmp_path / "net_outbox")["cc"] == addressees[1].split(",")
+
+    all_clear = runs.net_alert_from_share(spark, data_dir, str(tmp_path), threshold=1_399, cc=())
+    assert_rows(all_clear, [(None, None, None, "clear", addressees[0], "")])
+    assert all_clear.dtypes == alert.dtypes and len(messages(tmp_path / "net_outbox")) == 1
+
+
+def test_backfill_from_the_share_counts_each_copy_of_a_file_from_its_own_day(spark, warehouse, tmp_path):
+    ledger = "company_code,main_date,origin,real_amount\n1,14040105,JameMali,200\n"
+    data_dir = warehouse(
+        share_files=[file(f"ledger/a/{day}.txt", ledger, datetime(2025, 12, day, 23, 59)) for day in (13, 15, 16)],
+        manual_entries=[line(real_amount=0)],
+        export_report=[line(real_amount=900)],
+        anomaly_history=[anomaly(14040923)],
+    )
+    for _ in range(2):
+        stored = runs.backfill_from_share(spark, data_dir, str(tmp_path), last=date(2025, 12, 15))
+        assert_rows(stored.select("run_date", "difference"), [(14040921, 900), (14040922, 700), (14040924, 500)])
+    assert stored_history(spark, tmp_path).count() == 4
+
+
 def test_net_alert_escapes_names_under_persian_headings(spark, warehouse, tmp_path):
     data_dir = warehouse(
         dashboard_facts=[line(net_amount=1_001_000_000)],
@@ -198,6 +233,28 @@ def test_copies_and_ties_on_merged_days_are_counted_by_the_next_run(spark, wareh
         assert_rows(result.select("line_count", "net_total"), [expected])
 
 
+def test_merge_opens_only_added_files_and_recounts_when_one_goes(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("crossfoot.sinks.intake.FILES_PER_DELIVERY", 3)
+    data_dir = warehouse()
+    (table := Path(data_dir) / "manual_entries.parquet").unlink()
+    table.mkdir()
+
+    def totals_after(name: str | None, **values) -> list[tuple]:
+        if name:
+            pq.write_table(arrow_table("manual_entries", [line(**values)]), table / name)
+        return tuples(feeds.upsert_monthly_totals(spark, data_dir, str(tmp_path)).select("company_code", "net_total"))
+
+    assert totals_after("a.parquet", net_amount=1, company_code=2) == [(2, 1)]
+    # The merged file is corrupted on purpose, with its size and time kept, so that opening it would fail.
+    status = (table / "a.parquet").stat()
+    (table / "a.parquet").write_bytes(bytes(status.st_size))
+    os.utime(table / "a.parquet", ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert_rows(totals_after("b [1].parquet", net_amount=10), [(2, 1), (1, 10)])
+
+    (table / "a.parquet").unlink()
+    assert totals_after(None) == totals_after(None) == [(1, 10)]
+
+
 def test_a_conformed_month_can_be_read_alone_after_a_rerun(spark, warehouse, tmp_path):
     for days in ([14040101, 14040301], [14040101, 14040102, 14040201, None]):
         feeds.conform_feeds(spark, warehouse(manual_entries=[line(main_date=day) for day in days]), str(tmp_path))

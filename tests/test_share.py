@@ -13,11 +13,13 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from crossfoot.operators.joins import require_unique
-from crossfoot.plans import checks, checks_sql, currencies, files, runs, streams
-from crossfoot.sources import share, xlsx
-from crossfoot.sources.delimited import BYTE_ORDER_MARK
+from crossfoot.plans import checks, checks_sql, currencies, files, repairs, repairs_sql, runs, runs_sql, streams
+from crossfoot.session import default_settings
+from crossfoot.sources import ranges, share, workbooks, xlsx
+from crossfoot.sources.delimited import BYTE_ORDER_MARK, text_records
 from crossfoot.sources.schemas import LEDGER_FILE, MANUAL_WORKBOOK, TABLES
 from tests.files import sheet_rows, workbook
 from tests.support import assert_rows, file, query, rate, stored_rows, write_warehouse
@@ -178,6 +180,39 @@ def test_a_real_folder_serves_as_a_share(spark, tmp_path):
     assert_rows(records.select("file_path", "company_code", "net_amount"), expected)
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 3])
+def test_files_read_in_ranges_give_the_same_numbered_records(spark, awkward_dir, tmp_path, chunk_lines):
+    chance = random.Random(chunk_lines)
+    # Stray and unclosed quotes are corruption that is made up for the test.
+    soups = ["memo,origin\n" + "".join(chance.choices('aé,""\n\n\r', k=chance.randint(1, 80))) for _ in range(80)]
+    contents = [stored["file_bytes"] for stored in stored_rows(awkward_dir, "share_files")[:25]]
+    delivered = {tmp_path / f"{at} +%.txt": content for at, content in enumerate([*contents, *map(str.encode, soups)])}
+    for path, content in delivered.items():
+        path.write_bytes(content)
+    whole = [(f"file:{path}", content) for path, content in delivered.items()]
+    expected = text_records(spark.createDataFrame(whole, "file_path string, file_bytes binary"), list(LEDGER_FILE))
+    assert_rows(ranges.read_records(spark, str(tmp_path), list(LEDGER_FILE), chunk_lines), expected)
+
+
+def test_many_tasks_read_one_quoted_file(spark, tmp_path):
+    memos = [["plain", 'two\n"quoted",\nlines', "7,a\n" * 9_000][at % 2 + (at == 501)] for at in range(3_000)]
+    with (tmp_path / "large.txt").open("w", newline="") as out:
+        csv.writer(out).writerows([["company_code", "memo"], *enumerate(memos, start=1)])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert ranges._chunks(spark, f"{tmp_path}/*.txt", ranges.CHUNK_LINES).select("range").distinct().count() > 10
+        loaded = files.scan_ledger_files(spark, "unused", paths=f"{tmp_path}/*.txt")
+    expected = [(at, at, memo) for at, memo in enumerate(memos, start=1)]
+    assert_rows(loaded.select("record_no", "company_code", "memo"), expected)
+
+
+def test_skewed_files_give_even_tasks(spark):
+    sizes = [10_000] * 5 + [3_000] * 4 + [50] * 400
+    books = [(f"{at}.xlsx", bytes(size)) for at, size in enumerate(random.Random(1).sample(sizes, len(sizes)))]
+    packed = workbooks.packed_by_size(spark.createDataFrame(books, "file_path string, file_bytes binary").coalesce(1))
+    loads = packed.groupBy(F.spark_partition_id().alias("task")).agg(F.sum(F.length("file_bytes"))).collect()
+    assert_rows(loads, [(task, sum(sizes) // 8) for task in range(8)])
+
+
 def test_cells_of_every_kind():
     strings = ["<t>memo</t>", "<r><t>ri</t></r><r><t xml:space='preserve'>ch </t></r><rPh><t>hint</t></rPh>", "<t/>"]
     rows = (
@@ -250,15 +285,40 @@ def test_rejected_records_are_all_that_are_not_loaded(spark, medium_dir):
     assert_rows(rejected.select("file_path", "record_no"), places([*ledger_fields(medium_dir), *manual]) - loaded)
 
 
-def test_checks_with_files_equal_the_checks_on_tables_that_hold_the_files_rows(spark, medium_dir, warehouse):
-    tables = {name: stored_rows(medium_dir, name) for name in TABLES}
-    tables["ledger_entries"] += [row for *_, row in valid_ledger_records(medium_dir)]
-    tables["manual_entries"] += [row for *_, row in valid_records(sheet_fields(medium_dir, "manual/"), MANUAL_WORKBOOK)]
-    sheets = sorted((book["modified_at"], book["file_path"], *rest) for book, *rest in rate_sheet_rows(medium_dir))
+def with_file_records(data_dir: str, once: bool = False) -> dict[str, list[dict]]:
+    """A warehouse's tables with the records of its files added; ``once`` for files of equal bytes."""
+    tables = {name: stored_rows(data_dir, name) for name in TABLES}
+    delivered = {
+        "ledger_entries": valid_ledger_records(data_dir),
+        "manual_entries": valid_records(sheet_fields(data_dir, "manual/"), MANUAL_WORKBOOK),
+    }
+    for name, records in delivered.items():
+        identity = "file_bytes" if once else "file_path"
+        dated = {(stored[identity], at): row | {"loaded_at": stored["modified_at"]} for stored, at, row in records}
+        tables[name] += [row | {"line_id": -at} for at, row in enumerate(dated.values(), start=1)]
+    sheets = sorted((book["modified_at"], book["file_path"], *rest) for book, *rest in rate_sheet_rows(data_dir))
     updates = [row for *_, row in sheets if (row["usd_rate"] or 0) > 0]
     tables["currency_rates"] += [row | {"rate_id": at} for at, row in enumerate(updates, start=10**9)]
+    return tables
+
+
+def test_runs_from_the_share_equal_the_runs_on_tables_that_hold_the_files_rows(spark, medium_dir, warehouse):
+    merged_dir = warehouse(**with_file_records(medium_dir))
+    flagged = query(merged_dir, runs_sql.NET_ALERT_RUN)
+    assert_rows(runs.net_alert_from_share(spark, medium_dir).select(flagged.column_names), flagged)
+    assert_rows(runs.backfill_from_share(spark, medium_dir), query(merged_dir, runs_sql.BACKFILL_HISTORY))
+
+
+def test_repairs_equal_those_of_tables_that_hold_each_distinct_files_rows(spark, medium_dir, warehouse):
+    tables = with_file_records(medium_dir, once=True)
+    assert len(tables["ledger_entries"]) < len(with_file_records(medium_dir)["ledger_entries"])
     merged_dir = warehouse(**tables)
+    assert_rows(repairs.rebuild_export_report(spark, medium_dir), query(merged_dir, repairs_sql.REPORT_FROM_TABLES))
+    assert_rows(repairs.repair_dashboard(spark, medium_dir), query(merged_dir, repairs_sql.JOURNAL_FROM_TABLES))
+
 
+def test_checks_with_files_equal_the_checks_on_tables_that_hold_the_files_rows(spark, medium_dir, warehouse):
+    merged_dir = warehouse(**with_file_records(medium_dir))
     native = query(merged_dir, checks_sql.RECONCILE_NATIVE)
     assert_rows(checks.reconcile_native_with_files(spark, medium_dir), native)
     assert_rows(runs.daily_reconciliation_run(spark, medium_dir, with_files=True).select(native.column_names), native)

@@ -15,6 +15,7 @@ def statement(name: str) -> str | None:
 
 WITH_SQL = [name for name in JOBS if statement(name)]
 WITHOUT_SQL = [name for name in JOBS if not statement(name)]
+ALL_CLEARS = {"alert_digest": 2, "net_alert_from_share": 1}
 
 
 @pytest.fixture(scope="module")
@@ -47,4 +48,4 @@ def test_job_agrees_with_its_sql(request, results, tables, name):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_job_without_sql_finds_nothing_in_empty_tables(results, tables, name):
     rows = results[name, tables].result().to_pylist()
-    assert [row.get("status") for row in rows] == (["clear", "clear"] if name == "alert_digest" else [])
+    assert [row.get("status") for row in rows] == ["clear"] * ALL_CLEARS.get(name, 0)
