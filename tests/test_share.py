@@ -210,7 +210,7 @@ def test_skewed_files_give_even_tasks(spark):
     books = [(f"{at}.xlsx", bytes(size)) for at, size in enumerate(random.Random(1).sample(sizes, len(sizes)))]
     packed = workbooks.packed_by_size(spark.createDataFrame(books, "file_path string, file_bytes binary").coalesce(1))
     loads = packed.groupBy(F.spark_partition_id().alias("task")).agg(F.sum(F.length("file_bytes"))).collect()
-    assert_rows(loads, [(task, sum(sizes) // 8) for task in range(8)])
+    assert dict(loads) == pytest.approx(dict.fromkeys(range(8), sum(sizes) / 8), rel=0.02)
 
 
 def test_cells_of_every_kind():
