@@ -17,7 +17,3 @@ DOLLAR_THRESHOLD = 10
 
 # The last days of the two latest complete months, 14040830 and 14040930.
 MONTH_ENDS = date(2025, 11, 21), date(2025, 12, 21)
-
-# Stand-ins for those who get the scheduled net alert, and a copy of it.
-CONTROLLER = ("controller@example.org",)
-READERS = ("audit@example.org", "exports@example.org")

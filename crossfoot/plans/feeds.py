@@ -39,7 +39,7 @@ def upsert_monthly_totals(
     every later load day is another. If a merged file has changed or gone, all totals are counted afresh.
     """
     folder, key = job_folder(spark, output_dir) / "monthly_totals", list(_TOTALS_KEY)
-    table = KeyedTable(folder, _MONTHLY_TOTALS, key, "year_month")
+    table = KeyedTable(folder / "totals", _MONTHLY_TOTALS, key, "year_month")
 
     def added_up(rows: DataFrame, *further_keys: Column) -> DataFrame:
         return totals.add_totals(rows, [*key, *further_keys], F.max("last_loaded_at").alias("last_loaded_at"))

@@ -16,7 +16,7 @@ from crossfoot.functions.amounts import Rounding
 from crossfoot.functions.jalali import jalali_day
 from crossfoot.operators import alerts, monthly, net
 from crossfoot.plans.checks import reconcile_native, reconcile_native_with_files
-from crossfoot.plans.defaults import AS_OF, CONTROLLER, MONTHLY_THRESHOLD, PREVIOUS_YEAR, READERS, YEAR
+from crossfoot.plans.defaults import AS_OF, MONTHLY_THRESHOLD, PREVIOUS_YEAR, YEAR
 from crossfoot.plans.inputs import with_delivered_lines
 from crossfoot.sinks.files import replace_csv
 from crossfoot.sinks.runs import History, Outbox, Snapshots
@@ -103,10 +103,10 @@ def net_alert_from_share(
     year: int = PREVIOUS_YEAR,
     threshold: int = 1_000,
     as_of: date = AS_OF,
-    to: Sequence[str] = CONTROLLER,
-    cc: Sequence[str] = READERS,
+    to: Sequence[str] = (),
+    cc: Sequence[str] = (),
 ) -> DataFrame:
-    """The net alert as it is scheduled: with the share's files, to the controller, with copies to its other readers.
+    """The net alert in full, from the feeds and the share's files to one message for ``to`` and ``cc``.
 
     It returns what the stored message holds: a row for each flagged company, or a single one for an all-clear.
     """

@@ -1,8 +1,8 @@
 """Landing invoices and ledger files so that whatever is delivered twice is stored once.
 
 A copy may come any time later, so what has been seen can never be forgotten. Line ids are dense and mostly rise, so
-they are kept as bit masks in a table, of which a batch reads its own ranges. Digests of files are scattered, so they are
-kept in the state store, where a batch looks up only its own.
+they are kept as bit masks in a table, of which a batch reads its own ranges. Digests of files are scattered, so they
+are kept in the state store, where a batch looks up only its own.
 """
 
 from pyspark.sql import DataFrame

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crossfoot.operators import alerts
-from crossfoot.plans import feeds, feeds_sql, history, history_sql, quality, runs, runs_sql
+from crossfoot.plans import feeds, feeds_sql, history, history_sql, quality, runs, runs_sql, schedule
 from crossfoot.session import default_settings
 from crossfoot.sinks.runs import History
 from crossfoot.sources.feeds import FEEDS
@@ -148,12 +148,12 @@ def test_alert_from_the_share_returns_what_its_one_message_holds(spark, warehous
     )
     addressees = "controller@example.org", "audit@example.org,exports@example.org"
     for _ in range(2):
-        alert = runs.net_alert_from_share(spark, data_dir, str(tmp_path))
+        alert = schedule.net_alert_for_controller(spark, data_dir, str(tmp_path))
         assert_rows(alert, [(1, "Null", 1_399, "alert", *addressees), (None, "Null", 1_001, "alert", *addressees)])
     assert payload_of(tmp_path / "net_outbox")["cc"] == addressees[1].split(",")
 
-    all_clear = runs.net_alert_from_share(spark, data_dir, str(tmp_path), threshold=1_399, cc=())
-    assert_rows(all_clear, [(None, None, None, "clear", addressees[0], "")])
+    all_clear = runs.net_alert_from_share(spark, data_dir, str(tmp_path), threshold=1_399)
+    assert_rows(all_clear, [(None, None, None, "clear", "", "")])
     assert all_clear.dtypes == alert.dtypes and len(messages(tmp_path / "net_outbox")) == 1
 
 
