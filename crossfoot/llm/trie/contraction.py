@@ -8,7 +8,7 @@ in reverse: a raked node's total is its last weight, and a compressed one adds t
 The nodes are written to the shared folder every few rounds, so a lost executor repeats no more than these.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,38 +25,34 @@ def with_children(tree: DataFrame) -> DataFrame:
     return tree.join(families, "node", "left").fillna({"children": 0, "child": 0})
 
 
-def _remove(nodes: DataFrame, chosen: Column, weights: Sequence[str]) -> DataFrame:
+def _removal(chosen: Column, weights: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """One ``step``, after which the chosen nodes are ``gone``. They have at most one child, and no two are adjacent.
 
     Each sends a change to its parent and to its child, and one shuffle joins every node with its changes. These add
     up before they are moved, so a parent of very many leaves costs no more than any other.
     """
-    node, parent, child, children, gone = map(F.col, ("node", "parent", "child", "children", "gone"))
-    goes = chosen & ~gone
+    merges = dict.fromkeys([*weights, "children"], F.sum) | dict.fromkeys(["parent", "child"], F.bit_xor)
+    merges |= dict.fromkeys(["gone", "step"], F.max)
+    own = {name: F.col(name) for name in ("node", *merges)}
+    node, parent, child, children, gone = (own[name] for name in ("node", "parent", "child", "children", "gone"))
+    goes, handed_up = chosen & ~gone, {name: own[name] for name in weights}
 
     def change(**fields: Column) -> Column:
-        return F.struct(*(fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in nodes.dtypes))
+        return F.struct(*(fields.get(name, F.lit(None)).alias(name) for name in own))
 
-    own = {name: F.col(name) for name in nodes.columns}
-    handed_up = {name: own[name] for name in weights}
     changes = F.array(
         change(**own | {"gone": gone | goes, "step": own["step"] + (~gone).cast("int")}),
         change(node=F.when(goes, parent), children=children - 1, child=node.bitwiseXOR(child), **handed_up),
         change(node=F.when(goes & (children == 1), child), parent=node.bitwiseXOR(parent)),
     )
-    merges = dict.fromkeys([*weights, "children"], F.sum) | dict.fromkeys(["parent", "child"], F.bit_xor)
-    merged = (merges.get(name, F.max)(name).alias(name) for name in nodes.columns if name != "node")
-    return nodes.select(F.inline(changes)).where(node.isNotNull()).groupBy(node).agg(*merged)
-
-
-def _rake(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
-    return _remove(nodes, F.col("children") == 0, weights)
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    return lambda nodes: nodes.select(F.inline(changes)).where(node.isNotNull()).groupBy(node).agg(*merged)
 
 
-def _compress(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Remove each node between a parent and an only child that draws a lower number than both."""
+def _is_compressed() -> Column:
+    """Whether a node lies between a parent and an only child, and draws a lower number than both."""
     own, above, below = (F.xxhash64("step", name) for name in ("node", "parent", "child"))
-    return _remove(nodes, F.expr("children = 1 AND parent IS NOT NULL") & (own < above) & (own < below), weights)
+    return F.expr("children = 1 AND parent IS NOT NULL") & (own < above) & (own < below)
 
 
 def _expand(totals: DataFrame, compressed: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -74,9 +70,10 @@ def subtree_totals(tree: DataFrame, weights: Sequence[str]) -> DataFrame:
     """
     nodes = tree.selectExpr("node", *weights, "parent", "children", "child", "FALSE AS gone", "0 AS step")
     tables, is_leaf = [], F.col("children") == 0
+    rake, compress = _removal(is_leaf, weights), _removal(_is_compressed(), weights)
     while True:
         for _ in range(_ROUNDS_PER_TABLE):
-            nodes = _compress(_rake(nodes, weights), weights)
+            nodes = compress(rake(nodes))
         table, gone = materialise(nodes), F.col("gone")
         compress_steps = F.sort_array(F.collect_set(F.when(gone & ~is_leaf, F.col("step"))), asc=False)
         steps, left, leaves = table.select(compress_steps, F.count_if(~gone), F.count_if(~gone & is_leaf)).first()

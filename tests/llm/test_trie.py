@@ -65,8 +65,8 @@ def test_no_conversations_have_no_root(spark):
 
 
 def test_forest_of_any_shape_contracts_in_few_rounds(spark, monkeypatch):
-    chance, rounds, rake = random.Random(3), [], contraction._rake
-    monkeypatch.setattr(contraction, "_rake", lambda nodes, weights: rounds.append(nodes) or rake(nodes, weights))
+    chance, tables, store = random.Random(3), [], contraction.materialise
+    monkeypatch.setattr(contraction, "materialise", lambda nodes: tables.append(nodes) or store(nodes))
     chain = {at: at - 1 for at in range(1, 300)}
     caterpillar = {at: (at - 1) // 2 * 2 for at in range(301, 600)}
     star = dict.fromkeys(range(600, 900), 150)
@@ -81,7 +81,7 @@ def test_forest_of_any_shape_contracts_in_few_rounds(spark, monkeypatch):
     tree = spark.createDataFrame(list(parents.items()), "node long, parent long").selectExpr("*", "1L n", "node AS sum")
     totals = contraction.subtree_totals(contraction.with_children(tree), ["n", "sum"])
     assert_rows(totals, [(node, sizes[node], sums[node]) for node in parents])
-    assert len(rounds) <= 24
+    assert len(tables) * contraction._ROUNDS_PER_TABLE <= 24
 
 
 def test_cycle_is_an_error(spark):
