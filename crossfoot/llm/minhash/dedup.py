@@ -123,8 +123,8 @@ def deduplicate(docs: DataFrame, width: int = 5, percent: int = 85, block_member
     same ``doc_id`` in one component are all kept or all not. Null ids come last: ``component_id`` is null, and such a
     row kept, only if its component has no other id.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must be above 0 and at most 100, and width at least 1")
+    if not 50 <= percent <= 100 or width < 1:
+        raise ValueError("odd sketches serve a percent from 50 to 100, and width must be at least 1")
     spark, doc_id = docs.sparkSession, F.col("document.doc_id")
     documents = bucketed(docs, signature=signature(whole_text(), width, percent / 100)).select("*", "signature.*")
     sets = documents.where("n_shingles > 0").groupBy("digest", "bands", "sketch")

@@ -71,6 +71,6 @@ def test_sets_are_confirmed_exactly_also_without_what_the_pivots_share(sets, piv
         assert [mask.tolist() for mask in relation.links(form)] == expected
 
 
-def test_threshold_must_be_positive(spark):
+def test_threshold_must_be_high(spark):
     with pytest.raises(ValueError, match="percent"):
-        deduplicate(frame(spark, []), percent=0)
+        deduplicate(frame(spark, []), percent=49)
