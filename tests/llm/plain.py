@@ -5,6 +5,7 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from bisect import bisect
 from collections import Counter, defaultdict
 from functools import cache
@@ -12,7 +13,6 @@ from itertools import accumulate, combinations, islice, product
 from pathlib import Path
 from statistics import fmean
 
-import regex
 import tiktoken
 import xxhash
 from sentencepiece import SentencePieceProcessor
@@ -102,7 +102,7 @@ def languages(training: list[dict], texts: list[str | None]) -> list[tuple[str,
     """Each text's language and score, from log frequencies of its words or else of their longest known n-grams."""
 
     def letter_runs(text: str | None) -> list[str]:
-        return regex.findall(r"[\pL\pM]+", "".join(character.lower()[0] for character in text or ""))
+        return "".join(one.lower()[0] if unicodedata.category(one)[0] in "LM" else " " for one in text or "").split()
 
     def features(word: str, order: int) -> list[str]:
         return [f" {word} "[at : at + order] for at in range(len(word) + 3 - order)] if order else [word]

@@ -73,12 +73,12 @@ def test_further_columns_pass_through_and_an_empty_table_stays_empty(outputs, re
     assert_rows(full.select([*SCHEMA.names, *WORKING_NAMES]), expected)
 
 
-@pytest.mark.parametrize("result", ["token_ids", "fingerprint", "kept"])
-def test_projections_neither_shuffle_nor_call_python(spark, small_dir, capsys, result):
+@pytest.mark.parametrize(("result", "further"), [("token_ids", ""), ("fingerprint", ""), ("kept", ",lang:string")])
+def test_projections_neither_shuffle_nor_call_python(spark, small_dir, capsys, result, further):
     OPERATORS[result](queries.read_documents(spark, small_dir)).select(result).explain()
     plan = capsys.readouterr().out
     assert not re.search("Exchange|Python|Arrow|Join", plan)
-    assert "ReadSchema: struct<text:string>" in plan
+    assert f"ReadSchema: struct<text:string{further}>" in plan
 
 
 def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch, capsys):

@@ -27,7 +27,7 @@ def test_every_source_gives_its_target_whatever_the_row_order(spark, documents):
         assert (row.size, row.source_size) == (len(plain.words(row.text)), sizes[row.source])
         assert row.target == pytest.approx(targets[row.source]) and 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    assert mixes[0].block_words == 1 and dict(taken) == pytest.approx(targets, abs=4)
+    assert mixes[0].block_words == 2 and dict(taken) == pytest.approx(targets, abs=4 * 2)
 
 
 def test_drawn_slots_decide_what_is_taken(spark, small_dir):

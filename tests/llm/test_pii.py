@@ -6,6 +6,7 @@ from ipaddress import IPv6Address
 from crossfoot.llm import queries
 from crossfoot.llm.pii import entities, names
 from crossfoot.llm.pii.replace import assign_surrogates, replace_personal_data
+from crossfoot.llm.pii.surrogates import propose
 from tests.llm import plain
 from tests.llm.corpus import frame, numbered, prose, write_documents
 
@@ -105,7 +106,7 @@ def test_corpus_tells_unlisted_names_from_ordinary_words(spark):
     given = "Angela Kwame Priya Tomasz Yuki Ingrid Omar Chiara Diego Nkechi Lars Mei Anil Farah Viktor Ayşe".split()
     surnames = "Okafor Nakamura Kowalski Haddad Lindqvist Rossi Patel Nguyen McAllister Öztürk Brown".split()
     planted = [f"{first} {last}" for first in given for last in surnames]
-    ordinary = ["a brown annual report on the green valley", "See The Annual Report of Green Valley"]
+    ordinary = ["a brown annual report on the brown, green and brown valley", "See The Annual Report of Green Valley"]
     texts = [f"{prose(at, 9)} {name} {prose(at, 5)}" for at, name in enumerate(planted)]
     result = rewritten(spark, *texts, "write to priya.patel@example.org", "Mr. Omar Haddad", *ordinary)
     missed = [name for name, text in zip(planted, result) if set(name.split()) & set(text.split())]
@@ -119,9 +120,17 @@ def test_title_gives_an_unlisted_name_its_gender_in_all_texts(spark):
     assert bare.split()[1:] == his.split()[1:]
 
 
-def test_crowded_format_still_gives_distinct_surrogates(spark):
+def test_crowded_format_gives_the_distinct_surrogates_of_a_plain_loop(spark):
     values = [("surname", f"name{at}") for at in range(400)] + [("ssn", str(at)) for at in range(10, 60)]
     found = spark.createDataFrame([(*one, None) for one in values * 2], "kind string, value string, gender string")
     given = {(row.kind, row.value): (row.kind, row.surrogate) for row in assign_surrogates(found, b"one").collect()}
     assert set(given) == set(values)
     assert len(set(given.values()) - set(values)) == len(values)
+
+    expected, attempt = {}, 0
+    while pending := sorted(set(values) - set(expected)):
+        for kind, value in pending:
+            if (proposal := (kind, propose(b"one", attempt, kind, value))) not in {*values, *expected.values()}:
+                expected[kind, value] = proposal
+        attempt += 1
+    assert attempt > 8 and given == expected
