@@ -6,22 +6,34 @@ are too many to broadcast are shuffled to the buckets of their rows.
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.folders import scratch_folder
-from crossfoot.llm.frames import lookup_side
+from crossfoot.llm.frames import literal_array, lookup_side
 from crossfoot.session import default_settings, task_count
 
 # ``monotonically_increasing_id`` counts a task's rows in this many bits, and puts the task above them.
 _POSITION_BITS = 33
+_TRIALS_PER_BUCKET = 32
 _BUCKETS_BY_PART_OF_KEY = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
-def _with_task(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("task", F.shiftright("row", _POSITION_BITS))
+@lru_cache(maxsize=16)
+def _bucket_keys(spark: SparkSession, buckets: int) -> list[int]:
+    """One number for each bucket that hashes to it. The tasks' own numbers would pile up in some buckets."""
+    trials = spark.range(_TRIALS_PER_BUCKET * buckets, numPartitions=1)
+    return sorted(key for _, key in trials.groupBy(F.pmod(F.hash("id"), F.lit(buckets))).min("id").collect())
+
+
+def _with_task(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the key by which the tasks that numbered the rows take the buckets in turn."""
+    keys = _bucket_keys(rows.sparkSession, buckets)
+    key = literal_array(keys)[F.shiftright("row", _POSITION_BITS) % len(keys)]
+    return rows.select("*", key.cast("long").alias("task", metadata={"buckets": buckets}))
 
 
 def bucketed(docs: DataFrame, columns: Sequence[str] = ("*",), **derived: Column) -> DataFrame:
@@ -32,9 +44,9 @@ def bucketed(docs: DataFrame, columns: Sequence[str] = ("*",), **derived: Column
     """
     spark, name = docs.sparkSession, f"crossfoot_{uuid4().hex}"
     numbered = [F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("document")]
-    rows = _with_task(docs.select(*numbered, *(value.alias(column) for column, value in derived.items())))
-    path = (scratch_folder(spark) / name).path
-    rows.write.bucketBy(task_count(spark), "task").saveAsTable(name, "parquet", path=path)
+    rows = docs.select(*numbered, *(value.alias(column) for column, value in derived.items()))
+    path, buckets = (scratch_folder(spark) / name).path, task_count(spark)
+    _with_task(rows, buckets).write.bucketBy(buckets, "task").saveAsTable(name, "parquet", path=path)
     try:
         return spark.table(name)
     finally:
@@ -43,7 +55,8 @@ def bucketed(docs: DataFrame, columns: Sequence[str] = ("*",), **derived: Column
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Join narrow ``findings`` to :func:`bucketed` documents by ``row``. Compute the result :func:`in_place`."""
-    return documents.join(lookup_side(_with_task(findings), otherwise="shuffle_hash"), ["task", "row"], how)
+    keyed = _with_task(findings, documents.schema["task"].metadata["buckets"])
+    return documents.join(lookup_side(keyed, otherwise="shuffle_hash"), ["task", "row"], how)
 
 
 def in_place(spark: SparkSession) -> AbstractContextManager[None]:

@@ -15,3 +15,8 @@ def test_findings_too_many_to_broadcast_go_to_the_texts(spark, without_broadcast
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
     assert "Sort" not in plan and not spark.catalog.listTables(pattern="crossfoot_*")
+
+
+def test_tasks_fill_the_buckets_evenly(spark):
+    documents = bucketed(spark.range(160, numPartitions=16))
+    assert_rows(documents.groupBy(F.pmod(F.hash("task"), F.lit(8))).count(), [(bucket, 20) for bucket in range(8)])
