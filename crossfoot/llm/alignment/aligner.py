@@ -4,18 +4,21 @@ Both tokenizers end a token before a lone space, so a text's alignment is that o
 other. Each distinct piece of a few dozen megabytes of text is therefore encoded and aligned only once.
 """
 
+import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from crossfoot.llm.batches import balanced
+from crossfoot.llm.bpe import SPLIT_PATTERN
 from crossfoot.llm.token_counts import can_split, read_encoder, split_safely
 
 ID_BITS = 32
@@ -26,6 +29,9 @@ _ENCODER_BATCH_BYTES = 64 << 10
 # Byte-level vocabularies write these bytes as the code points of their values, and the others as those from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _SPACE_MARK = "▁"
+_USUAL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# Short Latin, Greek or Cyrillic text, whose letters and spaces are the same in the Unicode tables of every library.
+_SETTLED_TEXT = r"^[\x00-\x{52F}]{0,64}$"
 
 
 def _byte_level_spellings(tokenizer: Tokenizer) -> pa.Array:
@@ -47,6 +53,29 @@ def _piece_spellings(processor: SentencePieceProcessor) -> pa.Array:
     return pa.array(map(spelling, range(processor.get_piece_size())), pa.binary())
 
 
+def _quick_twin(tokenizer: Tokenizer, spellings: pa.Array) -> tiktoken.Encoding | None:
+    """The tokenizer in tiktoken, which is several times as fast, or None unless that is sure to give the same ids.
+
+    It is, if ids follow the order of the merges and every merged token is encoded as itself.
+    """
+    settings, model = json.loads(tokenizer.to_str()), tokenizer.model
+    ids, merged = settings["model"]["vocab"], ["".join(pair) for pair in settings["model"].get("merges", [])]
+    single = [entry for entry in ids if len(entry) == 1]
+    is_alike = (
+        settings["normalizer"] is None
+        and _USUAL_SPLIT.items() <= (settings["pre_tokenizer"] or {}).items()
+        and all(token["special"] for token in settings["added_tokens"])
+        and (len(single), settings["model"].get("ignore_merges")) == (256, False)
+        and all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+        and all(len(model.tokenize(entry)) == 1 for entry in merged)
+    )
+    if not is_alike:
+        return None
+    ranks = [ids[entry] for entry in single + merged]
+    by_bytes = dict(zip(spellings.take(ranks).to_pylist(), ranks))
+    return tiktoken.Encoding("twin", pat_str=SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={})
+
+
 def joined(values: pa.Array, edges: np.ndarray | pa.Array, separator: str) -> pa.Array:
     """The ``values`` from each edge to the next, joined into one."""
     return pc.binary_join(pa.LargeListArray.from_arrays(edges, values), pa.scalar(separator, values.type))
@@ -88,6 +117,7 @@ class Aligner:
     def __init__(self, byte_level_path: str, sentence_piece_path: str):
         self._a, self._b = read_encoder(byte_level_path), read_encoder(sentence_piece_path)
         self._a_spellings, self._b_spellings = _byte_level_spellings(self._a), _piece_spellings(self._b)
+        self._quick_a = _quick_twin(self._a, self._a_spellings)
         if not (can_split(self._a) and can_split(self._b)):
             raise ValueError("both tokenizers must end a token before a space between two words")
 
@@ -99,13 +129,18 @@ class Aligner:
         """
         return 2 * sum(pc.sum(pc.binary_length(side)).as_py() for side in (self._a_spellings, self._b_spellings))
 
+    def _a_ids(self, texts: pa.Array) -> list[list[int]]:
+        is_quick = pc.and_(pc.match_substring_regex(texts, _SETTLED_TEXT), self._quick_a is not None)
+        unsettled = texts.filter(pc.invert(is_quick)).to_pylist()
+        others = iter(self._a.encode_batch_fast(unsettled, add_special_tokens=False))
+        choices = zip(texts.to_numpy(zero_copy_only=False), is_quick.to_numpy(zero_copy_only=False))
+        return [self._quick_a.encode_ordinary(text) if quick else next(others).ids for text, quick in choices]
+
     def _align(self, pieces: pa.Array) -> pa.RecordBatch:
-        texts, id_lists = pieces.to_pylist(), pa.list_(pa.int64())
-        spaced = [" " + text for text in texts]
-        encodings = self._a.encode_batch_fast(spaced, add_special_tokens=False)
-        a = _Tokens(pa.array([encoding.ids for encoding in encodings], id_lists), self._a_spellings)
-        b = _Tokens(pa.array(self._b.encode(texts, num_threads=1), id_lists), self._b_spellings)
-        original = pa.array(spaced, pa.binary())
+        spaced, id_lists = pc.binary_replace_slice(pieces, 0, 0, " "), pa.list_(pa.int64())
+        a = _Tokens(pa.array(self._a_ids(spaced), id_lists), self._a_spellings)
+        b = _Tokens(pa.array(self._b.encode(pieces.to_pylist(), num_threads=1), id_lists), self._b_spellings)
+        original = spaced.cast(pa.binary())
         is_faithful = pc.and_(a.spell(original), b.spell(original))
         a, b = a.only(is_faithful), b.only(is_faithful)
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, normalizers
 
 from crossfoot.llm import queries
 from crossfoot.llm.alignment import links
@@ -64,6 +65,17 @@ def test_windows_keep_every_text_in_order(aligner, monkeypatch):
     assert lengths == [sum(len(a) for a, _ in groups) for groups in plain.token_groups(texts)]
 
 
+def test_quick_encoder_splits_like_the_library_and_serves_only_plain_tokenizers(aligner, tmp_path):
+    a_path, b_path = map(vocabulary_path, queries.ALIGNED_VOCABULARIES)
+    library = Tokenizer.from_file(a_path)
+    texts = [f" a{one}'s 1{one}'t .{one}'d {one}{one}  x\n\n{one}" for one in map(chr, range(0x530))]
+    assert list(map(aligner._quick_a.encode_ordinary, texts)) == [found.ids for found in library.encode_batch(texts)]
+
+    library.normalizer = normalizers.NFC()
+    library.save(f"{tmp_path}/normalising.json")
+    assert Aligner(f"{tmp_path}/normalising.json", b_path)._quick_a is None
+
+
 @settings(deadline=None)
 @given(KEYS, KEYS)
 def test_hash_is_minimal_and_perfect_and_turns_strangers_away(keys, others):
