@@ -38,6 +38,8 @@ _PENALTY = 10
 # The units of a score that make up a factor of e.
 _UNIT = 1 << 16
 _LANGUAGES_PER_FULL_BATCH = 8
+# A feature that was counted less often is cheaper to join than to send to every task, however small the model.
+_WORTH_BROADCASTING = 4
 # With this seed, the hash of a word is what Spark's ``xxhash64`` gives.
 _SPARK_SEED = 42
 
@@ -189,11 +191,11 @@ class _Frequent:
 
 
 def _least_frequent(features: DataFrame, entries: int) -> int:
-    """The least power of two such that the features counted as often have at most ``entries`` gains."""
+    """The count from which features are broadcast: a power of two at which they have at most ``entries`` gains."""
     by_size = features.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.sum(F.size("gains")).alias("entries"))
     rows = by_size.orderBy(F.desc("bits")).collect()
     running = accumulate(row.entries for row in rows)
-    return next((1 << row.bits for row, so_far in zip(rows, running) if so_far > entries), 1)
+    return max([_WORTH_BROADCASTING, *(1 << row.bits for row, so_far in zip(rows, running) if so_far > entries)])
 
 
 def _backed_off(unseen: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
