@@ -11,7 +11,7 @@ HINT = r"[@\p{Nd}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # The shapes of personal data, in the order in which they are tried.
 _SHAPES = {
-    "email": r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.\pL{2,}",
+    "email": r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@[\w-]+(?:\.[\w-]+){0,125}\.\pL{2,}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": rf"(?<!\w|\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "ipv6": r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?!\w|:\w)",

@@ -37,13 +37,14 @@ TITLES = {
     "male": "Mr, Sir, Herr, Herrn, Monsieur, Señor, господин, آقای".split(", "),
     None: "Dr, Doctor, Prof, Professor, My name is, my name is, دکتر, مهندس".split(", "),
 }
-# Small words inside surnames, the longer ones first.
-_PARTICLES = "van der|van den|van de|von der|de la|della|van|von|del|dos|bin|ibn|ter|de|di|da|du"
+# Small words inside surnames, the longer ones first. Only the first kind is rare enough in prose to need no cue.
+_TELLING_PARTICLES = "van der|van den|van de|van|ibn"
+_PARTICLES = f"{_TELLING_PARTICLES}|von der|de la|della|von|del|dos|bin|ter|de|di|da|du"
 # Words that are often capitalised next to a name, and are no part of it.
 _FUNCTION_WORDS = """
     A An The And But Or If As At By For From In Of On To With I He She It We You They This That His Her Our My
     Is Was Are Has Had When Then Dear Hello Hi Thanks Please Ask Call Contact Today Yesterday Tomorrow
-    Der Die Das Und Le La Les Et El Y
+    Der Die Das Und Le La Les Et El Y Jr Sr
     """.split()
 # Words that make a run of capitalised words the name of a place, a body or a document.
 _NOT_PERSONS = frozenset(
@@ -64,22 +65,23 @@ def _either(words) -> str:
 _GENDER_OF_TITLE = {title.lower(): gender for gender, titles in TITLES.items() for title in titles}
 _TITLE = _either(title for titles in TITLES.values() for title in titles)
 _GIVEN = _either(name for names in GIVEN_NAMES.values() for name in names)
+_SPACE = r"[ \xa0]"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
 _ANY_CASE = rf"(?:{_CAPITALISED}|\p{{Lu}}{{2,}}+|[\p{{Arabic}}&&\pL]++)\b"
 _IS_PLAIN = rf"(?!(?:{_either(_FUNCTION_WORDS)}|{_TITLE})\b)"
 _LEAD = rf"(?:(?P<initial>\p{{Lu}})\. ?|(?:{_PARTICLES}) |[ae]l-){{0,3}}"
 _PART = rf"{_LEAD}{_IS_PLAIN}(?P<word>{_ANY_CASE})"
-_FURTHER = rf" {_PART}(?<=[^\p{{Arabic}}]|\b(?:{_GIVEN})|\pL\pL(?:{_PERSIAN_ENDINGS}))"
+_FURTHER = rf"{_SPACE}{_PART}(?<=[^\p{{Arabic}}]|\b(?:{_GIVEN})|\pL\pL(?:{_PERSIAN_ENDINGS}))"
 
-_CUES = rf"(?:(?P<title>{_TITLE})\.? ){{1,3}}{_PART}(?:{_FURTHER}){{0,3}}|(?P<word>{_GIVEN})(?:{_FURTHER}){{1,3}}"
-_CUED = regex.compile(rf"\b(?:{_CUES})", regex.V1)
-_NEXT_IN_RUN = rf" (?:(?P<initial>\p{{Lu}})\. ?){{0,2}}(?P<word>{_CAPITALISED})\b"
+_AFTER_TITLE = rf"(?:(?P<title>{_TITLE})(?:\.\s{{0,2}}|{_SPACE})){{1,3}}{_PART}(?:{_FURTHER}){{0,3}}"
+_CUED = regex.compile(rf"\b(?:{_AFTER_TITLE}|(?P<word>{_GIVEN})(?:{_FURTHER}){{1,3}})", regex.V1)
+_NEXT_IN_RUN = rf"{_SPACE}(?:(?P<initial>\p{{Lu}})\. ?|(?:{_TELLING_PARTICLES}) ){{0,2}}(?P<word>{_CAPITALISED})\b"
 _RUN = regex.compile(rf"\b(?P<word>{_CAPITALISED})(?:{_NEXT_IN_RUN}){{1,7}}")
 _NAME_LIKE = regex.compile(rf"\b{_ANY_CASE}", regex.V1)
 _NO_NAMES = frozenset(map(str.lower, _FUNCTION_WORDS)) | _GENDER_OF_TITLE.keys()
 
 # An RE2 pattern without which a text has no name.
-HINT = rf"(?:{_TITLE}|{_GIVEN})\.? |\p{{Lu}}\p{{Ll}}+ \p{{Lu}}"
+HINT = rf"(?:{_TITLE}|{_GIVEN})(?:\.|{_SPACE})|\p{{Lu}}\p{{Ll}}+{_SPACE}(?:\p{{Lu}}|(?:{_TELLING_PARTICLES}) )"
 
 
 class Names(NamedTuple):

@@ -23,6 +23,7 @@ _ALPHABETS = (
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχ",
 )
+_IN_ALPHABETS = frozenset("".join(_ALPHABETS))
 # What invented names are put together from in each script: a stem, any number of middles, and an ending.
 _NAME_PARTS = {
     "latin": {
@@ -79,14 +80,15 @@ class _Dice:
 
 
 def _alphabet(character: str) -> str:
-    """What may stand for a character: its alphabet, else the small letters of its Unicode block, else itself."""
+    """What may stand for a character: its alphabet, else the other small letters of its Unicode block, or itself."""
     for alphabet in _ALPHABETS:
         if character in alphabet:
             return alphabet
     if not character.isalpha():
         return character
     block = map(chr, range(ord(character) & ~0x7F, (ord(character) | 0x7F) + 1))
-    return "".join(letter for letter in block if letter.isalpha() and not letter.isupper()) or character
+    small = (letter for letter in block if letter.isalpha() and letter == letter.lower())
+    return "".join(letter for letter in small if letter not in _IN_ALPHABETS) or character
 
 
 def _script(character: str) -> str:
@@ -143,7 +145,7 @@ def propose(
         case "given_name" | "surname":
             return _invented_name(dice, kind, value, gender, attempt + dice.pick((0, 1)))
         case "initial":
-            return _next_in_ring(key, value, next((letters for letters in _ALPHABETS if value in letters), ""))
+            return _next_in_ring(key, value, _alphabet(value[0]))
         case "email":
             host_dice = _Dice(key, f"host/{attempt}/{value.rpartition('@')[2]}")
             return dice.scramble("x" * extra) + _address(dice, host_dice, value, names or [])

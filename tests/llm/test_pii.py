@@ -89,6 +89,7 @@ def test_whole_names_go_and_an_address_follows_its_owner(spark, without_broadcas
         "Ask John F. Marlowe, MARY QUILL or Mr. van der Berg": ["John", "F", "Marlowe", "MARY", "QUILL", "Berg"],
         "Then Angela Brightwater left New York. Brightwater!": ["Angela", "Brightwater", "Brightwater"],
         "آقای رضا احمدی و خانم کریمی رفتند": ["رضا", "احمدی", "کریمی"],
+        "Mr.\nŻak, Ms.\u00a0Ł. Vane and Ludo van Beek Jr.": ["Żak", "Ł", "Vane", "Ludo", "Beek"],
         "at 2001:db8::8a2e:370:7334": ["2001:db8::8a2e:370:7334"],
         "Mary Quill mary.quill@example.org": ["Mary", "Quill", "mary.quill@example.org"],
     }
@@ -97,8 +98,8 @@ def test_whole_names_go_and_an_address_follows_its_owner(spark, without_broadcas
         assert [text[span.start : span.end] for span in row.replaced] == expected
         assert all(span.replacement != old for span, old in zip(row.replaced, expected))
         assert row.text == plain.spliced(text, [(span.start, span.end, span.replacement) for span in row.replaced])
-    assert IPv6Address(rows[4].replaced[0].replacement)
-    given, surname, address = rows[5].text.lower().replace("í", "i").replace("ç", "c").split()
+    assert IPv6Address(rows[-2].replaced[0].replacement)
+    given, surname, address = rows[-1].text.lower().replace("í", "i").replace("ç", "c").split()
     assert address.startswith(f"{given}.{surname}@")
 
 
