@@ -37,6 +37,8 @@ TITLES = {
     "male": "Mr, Sir, Herr, Herrn, Monsieur, Señor, господин, آقای".split(", "),
     None: "Dr, Doctor, Prof, Professor, My name is, my name is, دکتر, مهندس".split(", "),
 }
+# The titles after which a full stop does not end the sentence.
+_SHORT_TITLES = ("Mr", "Mrs", "Ms", "Mme", "Mlle", "Sra", "Dr", "Prof")
 # Small words inside surnames, the longer ones first. Only the first kind is rare enough in prose to need no cue.
 _TELLING_PARTICLES = "van der|van den|van de|van|ibn"
 _PARTICLES = f"{_TELLING_PARTICLES}|von der|de la|della|von|del|dos|bin|ter|de|di|da|du"
@@ -73,7 +75,8 @@ _LEAD = rf"(?:(?P<initial>\p{{Lu}})\. ?|(?:{_PARTICLES}) |[ae]l-){{0,3}}"
 _PART = rf"{_LEAD}{_IS_PLAIN}(?P<word>{_ANY_CASE})"
 _FURTHER = rf"{_SPACE}{_PART}(?<=[^\p{{Arabic}}]|\b(?:{_GIVEN})|\pL\pL(?:{_PERSIAN_ENDINGS}))"
 
-_AFTER_TITLE = rf"(?:(?P<title>{_TITLE})(?:\.\s{{0,2}}|{_SPACE})){{1,3}}{_PART}(?:{_FURTHER}){{0,3}}"
+_TITLE_END = rf"(?:(?<={_either(_SHORT_TITLES)})\.\s{{0,2}}|{_SPACE})"
+_AFTER_TITLE = rf"(?:(?P<title>{_TITLE}){_TITLE_END}){{1,3}}{_PART}(?:{_FURTHER}){{0,3}}"
 _CUED = regex.compile(rf"\b(?:{_AFTER_TITLE}|(?P<word>{_GIVEN})(?:{_FURTHER}){{1,3}})", regex.V1)
 _NEXT_IN_RUN = rf"{_SPACE}(?:(?P<initial>\p{{Lu}})\. ?|(?:{_TELLING_PARTICLES}) ){{0,2}}(?P<word>{_CAPITALISED})\b"
 _RUN = regex.compile(rf"\b(?P<word>{_CAPITALISED})(?:{_NEXT_IN_RUN}){{1,7}}")

@@ -80,7 +80,8 @@ def test_one_entity_has_one_surrogate_in_all_spellings_and_another_under_another
 
 def test_lookalikes_stay(spark):
     text = "On 2024-05-17 at 10:30, version 1.2.3.4.5 and 300.1.1.1 cost 1234567.89 @home; order 1234567890123. Mark It"
-    assert rewritten(spark, text) == [text]
+    texts = [text, "She saw the Doctor. Nothing helped under the Apache License."]
+    assert rewritten(spark, *texts) == texts
 
 
 def test_whole_names_go_and_an_address_follows_its_owner(spark, without_broadcasts):
