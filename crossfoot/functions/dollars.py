@@ -2,7 +2,7 @@
 
 Money times a rate has 16 places, which leave a decimal too few digits for very large sums. Such *dollars* are
 therefore a struct of a ``whole`` number and a ``fraction``, which are added up apart. Whole dollars are moved out of
-the fraction only where that is needed, since every such step repeats the expression before it three times.
+the fraction only where that is needed, since dividing decimals is slow and repeats the expression before it.
 """
 
 from collections.abc import Iterable
@@ -18,13 +18,18 @@ from crossfoot.functions.amounts import WHOLE_TOTAL, add_up, quotient
 _FRACTION = "decimal(34,16)"
 
 
-def _dollars(whole: Column, fraction: Column, fraction_type: str = _FRACTION) -> Column:
-    return F.struct(whole.cast(WHOLE_TOTAL).alias("whole"), fraction.cast(fraction_type).alias("fraction"))
+def _dollars(whole: Column, fraction: Column) -> Column:
+    return F.struct(whole.cast(WHOLE_TOTAL).alias("whole"), fraction.cast(_FRACTION).alias("fraction"))
 
 
 def _carried(whole: Column, rest: Column) -> Column:
     carry = F.floor(rest)
-    return _dollars(whole + carry, rest - carry, "decimal(17,16)")
+    return _dollars(whole + carry, rest - carry)
+
+
+def _if_short(number: Column, digits: int, places: int) -> Column:
+    """The number in a narrow type, or null if it has more digits before the point."""
+    return F.when(F.abs(number) < 10**digits, number.cast(f"decimal({digits + places},{places})"))
 
 
 def carried(dollars: Column) -> Column:
@@ -34,22 +39,24 @@ def carried(dollars: Column) -> Column:
 
 def converted(amount: Column, rate: Column) -> Column:
     """A sum of money times a rate. Its trillions give whole dollars, since a rate has twelve places."""
-    trillion = 10**12
+    trillion, product = 10**12, _if_short(amount, 14, 4) * rate
     whole = quotient(amount, trillion) * (rate * trillion).cast("decimal(15,0)")
-    return _carried(whole, (amount % trillion).cast("decimal(16,4)") * rate)
+    divided = _carried(whole, (amount % trillion).cast("decimal(16,4)") * rate)
+    return F.when(F.abs(product) < 10**9, _dollars(F.lit(0), product)).otherwise(divided)
 
 
 def times(dollars: Column, count: Column) -> Column:
     """Dollars times a whole number of any size."""
-    unit, fraction = 10**16, (dollars["fraction"] % 1).cast("decimal(16,16)")
-    whole = (dollars["whole"] + quotient(dollars["fraction"], 1)) * count
-    units = quotient(count, unit) * (fraction * unit).cast("decimal(16,0)")
-    return _dollars(whole + units, (count % unit).cast("decimal(16,0)") * fraction)
+    whole, fraction, unit = dollars["whole"], dollars["fraction"], 10**16
+    product, rest = _if_short(fraction, 9, 16) * _if_short(count, 8, 0), (fraction % 1).cast("decimal(16,16)")
+    wholes = (whole + quotient(fraction, 1)) * count + quotient(count, unit) * (rest * unit).cast("decimal(16,0)")
+    divided = _dollars(wholes, (count % unit).cast("decimal(16,0)") * rest)
+    return F.when(product.isNotNull(), _dollars(whole * count, product)).otherwise(divided)
 
 
 def scaled(dollars: Column, factor: int) -> Column:
-    """:func:`carried` dollars times a constant of up to 18 digits."""
-    return _dollars(dollars["whole"] * factor, dollars["fraction"] * factor)
+    """:func:`carried` dollars times a constant of up to 17 digits."""
+    return _dollars(dollars["whole"] * factor, dollars["fraction"].cast("decimal(16,16)") * factor)
 
 
 def balance(added: Iterable[Column], subtracted: Iterable[Column] = ()) -> Column:
