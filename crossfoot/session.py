@@ -18,6 +18,8 @@ _SETTINGS = {
     **_AT_SCALE,
     # Exact decimals, and a file for every day or month, are far more work per byte than Spark expects of a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One batch of a stream or one pass of a loop can need more than the 100 generated classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
