@@ -1,45 +1,40 @@
 """Accounting for the files that sites deliver to the share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
 from crossfoot.functions.parsing import clean_number
 from crossfoot.operators.joins import lookup
 from crossfoot.sources import share as files
+from crossfoot.sources.share import Share
 from crossfoot.sources.xlsx import UNREADABLE
 
 
-def content_digest() -> Column:
-    """What identifies a file's bytes, so that double deliveries are found without moving the bytes."""
-    return F.sha2("file_bytes", 256).alias("digest")
-
-
 def originals(delivered: DataFrame) -> DataFrame:
     """For each ``digest``, the path of the ``original``: the earliest file with these bytes."""
     earliest = F.min_by("file_path", F.struct("modified_at", "file_path"))
     return delivered.groupBy("digest").agg(earliest.alias("original"))
 
 
-def repeated_deliveries(share: DataFrame) -> DataFrame:
+def repeated_deliveries(share: Share) -> DataFrame:
     """The ``file_path`` of each ledger file and manual workbook that has the bytes of an earlier one of its feed."""
-    digest = F.struct(files.is_ledger_file().alias("is_ledger"), content_digest()).alias("digest")
-    in_feeds = share.where(files.is_ledger_file() | files.is_manual_workbook())
-    delivered = in_feeds.select("file_path", "modified_at", digest)
-    return in_feeds.select("file_path").join(originals(delivered), F.expr("file_path = original"), "left_anti")
+    digest = F.struct(files.is_ledger_file().alias("is_ledger"), "digest")
+    in_feeds = share.deliveries(files.is_ledger_file() | files.is_manual_workbook())
+    delivered = materialise(in_feeds.withColumn("digest", digest))
+    return delivered.select("file_path").join(originals(delivered), F.expr("file_path = original"), "left_anti")
 
 
-def _feed_records(share: DataFrame) -> DataFrame:
-    manual = files.manual_records(share).withColumnRenamed("row_no", "record_no")
-    return files.ledger_records(share).unionByName(manual, allowMissingColumns=True)
+def _feed_records(share: Share) -> DataFrame:
+    manual = files.manual_records(share.files).withColumnRenamed("row_no", "record_no")
+    return share.ledger_records().unionByName(manual, allowMissingColumns=True)
 
 
-def audit(share: DataFrame) -> DataFrame:
+def audit(share: Share) -> DataFrame:
     """Each ledger and manual file with what became of its records and the earlier file that it copies."""
     path = F.col("file_path")
-    in_feeds = share.where(path.startswith(files.LEDGER_FOLDER) | path.startswith(files.MANUAL_FOLDER))
-    has_bytes = (F.length("file_bytes") > 0).alias("has_bytes")
-    delivered = materialise(in_feeds.select(path, "modified_at", content_digest(), has_bytes))
+    is_in_feed = path.startswith(files.LEDGER_FOLDER) | path.startswith(files.MANUAL_FOLDER)
+    delivered = materialise(share.deliveries(is_in_feed))
     outcomes = _feed_records(share).groupBy(path).agg(
         F.count_if(F.isnull("problem")).alias("valid_rows"),
         F.count_if(F.col("problem") != UNREADABLE).alias("rejected_rows"),
@@ -60,19 +55,19 @@ def audit(share: DataFrame) -> DataFrame:
             status.alias("status"),
             F.zeroifnull("valid_rows").alias("valid_rows"),
             F.zeroifnull("rejected_rows").alias("rejected_rows"),
-            F.when(F.col("has_bytes"), F.nullif("original", path)).alias("copy_of"),
+            F.when(F.col("size") > 0, F.nullif("original", path)).alias("copy_of"),
         )
     )
 
 
-def rejected_records(share: DataFrame) -> DataFrame:
+def rejected_records(share: Share) -> DataFrame:
     """Every ledger record, workbook row and whole workbook that cannot be loaded, and why."""
     return files.rejected(_feed_records(share)).select("file_path", "record_no", "problem", "as_typed")
 
 
-def scrubbed_amounts(share: DataFrame) -> DataFrame:
+def scrubbed_amounts(share: Share) -> DataFrame:
     """The net amount of every complete ledger record as typed and as scrubbed, 0 where nothing is left."""
-    records = files.valid(files.ledger_texts(share, ["net_amount"]))
+    records = files.valid(share.ledger_texts(["net_amount"]))
     return records.withColumn("number", clean_number(F.col("net_amount"))).selectExpr(
         "file_path",
         "record_no",

@@ -1,5 +1,6 @@
 """The jobs. Each takes a session and the warehouse folder, and returns its result as a DataFrame.
 
-Jobs that write also take an ``output_dir``. Beside each module lies a ``*_sql`` module that states the
-same results in plain DuckDB SQL; the tests compare the two.
+Jobs that write also take an ``output_dir``. Jobs that read delivered files take them from the table ``share_files``,
+or from the real folder that ``share_dir`` names. Beside each module lies a ``*_sql`` module that states the same
+results in plain DuckDB SQL; the tests compare the two.
 """

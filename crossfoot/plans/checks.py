@@ -28,13 +28,14 @@ def reconcile_net_with_files(
     *,
     year: int = YEAR,
     threshold: int = NET_THRESHOLD,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """The net check with the share's ledger files and manual workbooks added to their feeds.
 
     The reporting tables count these lines too. Records that cannot be read go to quarantine.
     """
-    tables = Tables(spark, data_dir)
-    totals = net.company_totals(with_delivered_lines(tables.rows(*FEEDS, DASHBOARD), data_dir, output_dir), year)
+    tables = Tables(spark, data_dir, share_dir)
+    totals = net.company_totals(with_delivered_lines(tables.rows(*FEEDS, DASHBOARD), tables.share, output_dir), year)
     return net.anomalies(totals, tables.companies, threshold)
 
 
@@ -61,9 +62,11 @@ def reconcile_native_with_files(
     *,
     year: int = YEAR,
     threshold: int = MONTHLY_THRESHOLD,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """The unconverted monthly check with the share's ledger files and manual workbooks added to their feeds."""
-    rows = with_delivered_lines(Tables(spark, data_dir).rows(*FEEDS, REPORT), data_dir, output_dir)
+    tables = Tables(spark, data_dir, share_dir)
+    rows = with_delivered_lines(tables.rows(*FEEDS, REPORT), tables.share, output_dir)
     return monthly.native_anomalies(monthly.native_totals(rows, year), threshold)
 
 
@@ -91,11 +94,12 @@ def reconcile_usd_with_files(
     *,
     year: int = PREVIOUS_YEAR,
     threshold: int = DOLLAR_THRESHOLD,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """The dollar check with the share's files added to their feeds, and its rate sheets laid over the rates."""
-    tables = Tables(spark, data_dir)
-    rows = with_delivered_lines(tables.rows(*monthly.DOLLAR_FEEDS, REPORT), data_dir, output_dir)
-    rates = merged_rates(spark, data_dir, output_dir)
+    tables = Tables(spark, data_dir, share_dir)
+    rows = with_delivered_lines(tables.rows(*monthly.DOLLAR_FEEDS, REPORT), tables.share, output_dir)
+    rates = merged_rates(tables, output_dir)
     return monthly.dollar_anomalies(monthly.dollar_totals(rows, tables.aliases, rates, year), threshold)
 
 

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.folders import job_folder
 from crossfoot.operators import currency, dollars, labels, monthly
-from crossfoot.operators.joins import require_unique
 from crossfoot.plans.defaults import LAST_MONTH, PREVIOUS_YEAR, YEAR
-from crossfoot.plans.files import scan_rate_sheets
-from crossfoot.sinks.files import replace_table
+from crossfoot.plans.inputs import upserted_rates
 from crossfoot.sources.feeds import DIRECT, FEEDS, LEDGER, MANUAL
 from crossfoot.sources.tables import Tables
 
@@ -83,13 +80,11 @@ def rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.rate_table(tables.rates, tables.aliases)
 
 
-def upsert_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share_dir: str | None = None
+) -> DataFrame:
     """Merge the share's rate sheets into the official rates, and write the result to ``rates``."""
-    tables = Tables(spark, data_dir)
-    stored = currency.official_rates(tables.rates)
-    merged = currency.merge_rates(stored, scan_rate_sheets(spark, data_dir, output_dir), tables.share)
-    # A second rate for a month would double every sale that is joined to it, so it fails the write.
-    return replace_table(require_unique(merged, currency.RATE_KEY), job_folder(spark, output_dir), "rates")
+    return upserted_rates(Tables(spark, data_dir, share_dir), output_dir)
 
 
 def report_rate_audit(spark: SparkSession, data_dir: str, *, year: int = PREVIOUS_YEAR) -> DataFrame:

@@ -1,55 +1,59 @@
 """Jobs on the files that sites deliver to the share, and files for spreadsheet users."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crossfoot.folders import job_folder
 from crossfoot.operators import deliveries
-from crossfoot.sinks.files import replace_csv, screen
-from crossfoot.sources import share
+from crossfoot.plans.inputs import load_ledger_records, load_manual_workbooks, load_rate_sheets
+from crossfoot.sinks.files import replace_csv
+from crossfoot.sources.share import read_ledger_files
 from crossfoot.sources.tables import Tables
 
 
-def _load(records: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    clean, _ = screen(records, F.isnull("problem"), job_folder(records.sparkSession, output_dir), name)
-    return share.valid(clean)
-
-
 def scan_ledger_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, paths: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    paths: str | None = None,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """Load the ledger's text files into ``ledger_records``, quarantining the records that do not fit.
 
-    ``paths`` may name files outside the warehouse instead, which can be of any size.
+    ``paths`` may name files outside the share instead.
     """
-    tables = Tables(spark, data_dir)
-    records = share.read_ledger_files(spark, paths) if paths else share.ledger_records(tables.share)
-    return _load(records, output_dir, "ledger_records")
+    tables = Tables(spark, data_dir, share_dir)
+    records = read_ledger_files(spark, paths) if paths else tables.share.ledger_records()
+    return load_ledger_records(records, output_dir)
 
 
-def scan_manual_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_manual_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share_dir: str | None = None
+) -> DataFrame:
     """Load the manual workbooks into ``manual_records``, quarantining bad rows and unreadable files."""
-    return _load(share.manual_records(Tables(spark, data_dir).share), output_dir, "manual_records")
+    return load_manual_workbooks(Tables(spark, data_dir, share_dir).share, output_dir)
 
 
-def scan_rate_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_rate_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share_dir: str | None = None
+) -> DataFrame:
     """Load the rate sheets into ``rate_records``, quarantining workbooks without a readable one."""
-    return _load(share.rate_records(Tables(spark, data_dir).share), output_dir, "rate_records")
+    return load_rate_sheets(Tables(spark, data_dir, share_dir).share, output_dir)
 
 
-def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_delivery_audit(spark: SparkSession, data_dir: str, *, share_dir: str | None = None) -> DataFrame:
     """Every delivered feed file with its loaded and rejected records, and the file that it copies."""
-    return deliveries.audit(Tables(spark, data_dir).share)
+    return deliveries.audit(Tables(spark, data_dir, share_dir).share)
 
 
-def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_file_records(spark: SparkSession, data_dir: str, *, share_dir: str | None = None) -> DataFrame:
     """What the sites have to repair: each record that cannot be loaded, with the reason and its text as typed."""
-    return deliveries.rejected_records(Tables(spark, data_dir).share)
+    return deliveries.rejected_records(Tables(spark, data_dir, share_dir).share)
 
 
-def scrub_amount_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrub_amount_text(spark: SparkSession, data_dir: str, *, share_dir: str | None = None) -> DataFrame:
     """The hand-typed net amounts of the ledger files beside the whole numbers that scrubbing leaves."""
-    return deliveries.scrubbed_amounts(Tables(spark, data_dir).share)
+    return deliveries.scrubbed_amounts(Tables(spark, data_dir, share_dir).share)
 
 
 def ledger_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

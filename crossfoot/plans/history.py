@@ -25,24 +25,24 @@ def _per_run(rows: DataFrame, run_dates: list[int], **measures: Column) -> DataF
     return runs.join(measured, "run_date", "left").fillna(0)
 
 
-def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_catalog(spark: SparkSession, data_dir: str, *, share_dir: str | None = None) -> DataFrame:
     """The anomaly snapshots on the share, newest first."""
-    catalog = history.snapshot_catalog(share.snapshot_files(Tables(spark, data_dir).share))
+    catalog = history.snapshot_catalog(share.snapshot_files(Tables(spark, data_dir, share_dir).share.files))
     return catalog.orderBy(F.asc_nulls_last("recency"), "file_path")
 
 
-def scan_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_latest_snapshots(spark: SparkSession, data_dir: str, *, share_dir: str | None = None) -> DataFrame:
     """The records of the newest snapshot on the share and of the one before it."""
-    files = Tables(spark, data_dir).share
+    files = Tables(spark, data_dir, share_dir).share.files
     latest = history.run_dates(share.snapshot_files(files))[-2:]
     snapshot = F.when(F.col("run_date").isin(latest[-1:]), "newest").otherwise("previous")
     records = share.snapshot_records(files, latest)
     return records.select(snapshot.alias("snapshot"), "run_date", *records.drop("run_date").columns)
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, data_dir: str, *, share_dir: str | None = None) -> DataFrame:
     """Which anomalies are new, resolved, changed or unchanged since the previous snapshot."""
-    return history.snapshot_changes(scan_latest_snapshots(spark, data_dir))
+    return history.snapshot_changes(scan_latest_snapshots(spark, data_dir, share_dir=share_dir))
 
 
 def write_snapshots(
@@ -62,10 +62,12 @@ def write_snapshots(
     )
 
 
-def append_history_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_history_once(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share_dir: str | None = None
+) -> DataFrame:
     """Catch ``history`` up from the share's snapshots; ``status`` is 1 for each day that it lacked."""
-    tables = Tables(spark, data_dir)
-    files = tables.share
+    tables = Tables(spark, data_dir, share_dir)
+    files = tables.share.files
     stored = History.starting_from(tables.history, job_folder(spark, output_dir) / "history")
     run_dates = history.run_dates(share.snapshot_files(files))
     missing = stored.missing(run_dates)

@@ -1,41 +1,66 @@
-"""The rows and rates that the checks start from."""
+"""The rows and rates that the checks start from. Loading files also writes their clean and quarantined records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.folders import materialise
+from crossfoot.folders import job_folder, materialise
+from crossfoot.operators import currency
 from crossfoot.operators.deliveries import repeated_deliveries
-from crossfoot.plans.currencies import upsert_rates
-from crossfoot.plans.files import scan_ledger_files, scan_manual_workbooks
+from crossfoot.operators.joins import require_unique
+from crossfoot.sinks.files import replace_table, screen
 from crossfoot.sources.feeds import LEDGER, MANUAL, stack
+from crossfoot.sources.share import Share, manual_records, rate_records, valid
 from crossfoot.sources.tables import Tables
 
 
+def _load(records: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    clean, _ = screen(records, F.isnull("problem"), job_folder(records.sparkSession, output_dir), name)
+    return valid(clean)
+
+
+def load_ledger_records(records: DataFrame, output_dir: str | None) -> DataFrame:
+    return _load(records, output_dir, "ledger_records")
+
+
+def load_manual_workbooks(share: Share, output_dir: str | None) -> DataFrame:
+    return _load(manual_records(share.files), output_dir, "manual_records")
+
+
+def load_rate_sheets(share: Share, output_dir: str | None) -> DataFrame:
+    return _load(rate_records(share.files), output_dir, "rate_records")
+
+
 def with_delivered_lines(
-    rows: DataFrame, data_dir: str, output_dir: str | None, *, dated: bool = False, once: bool = False
+    rows: DataFrame, share: Share, output_dir: str | None, *, dated: bool = False, once: bool = False
 ) -> DataFrame:
     """Add the valid records of the share's ledger files and manual workbooks to their feeds.
 
     They have a ``file_path`` and ``record_no`` in place of a line id. With ``dated``, a record counts as loaded when
     its file was last modified. With ``once``, a file counts only if no earlier one of its feed has the same bytes.
     """
-    spark = rows.sparkSession
-    share = Tables(spark, data_dir).share
     delivered = stack(
         {
-            LEDGER: scan_ledger_files(spark, data_dir, output_dir),
-            MANUAL: scan_manual_workbooks(spark, data_dir, output_dir).withColumnRenamed("row_no", "record_no"),
+            LEDGER: load_ledger_records(share.ledger_records(), output_dir),
+            MANUAL: load_manual_workbooks(share, output_dir).withColumnRenamed("row_no", "record_no"),
         }
     )
     if once:
         delivered = delivered.join(materialise(repeated_deliveries(share)), "file_path", "left_anti")
     if dated:
-        files = share.selectExpr("file_path", "modified_at AS loaded_at")
+        files = share.files.selectExpr("file_path", "modified_at AS loaded_at")
         delivered = delivered.drop("loaded_at").join(files, "file_path")
     return rows.unionByName(delivered, allowMissingColumns=True)
 
 
-def merged_rates(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The official rates with the share's rate sheets laid over them."""
+def upserted_rates(tables: Tables, output_dir: str | None) -> DataFrame:
+    """The official rates with the share's rate sheets laid over them, as written to ``rates``."""
+    stored, share = currency.official_rates(tables.rates), tables.share
+    merged = currency.merge_rates(stored, load_rate_sheets(share, output_dir), share.files)
+    # A second rate for a month would double every sale that is joined to it, so it fails the write.
+    return replace_table(require_unique(merged, currency.RATE_KEY), job_folder(tables.spark, output_dir), "rates")
+
+
+def merged_rates(tables: Tables, output_dir: str | None) -> DataFrame:
+    """The :func:`upserted_rates` in the form of the rate table."""
     # The merge leaves one rate for each month and currency, so their order of entry no longer matters.
-    return upsert_rates(spark, data_dir, output_dir).withColumn("rate_id", F.lit(0))
+    return upserted_rates(tables, output_dir).withColumn("rate_id", F.lit(0))

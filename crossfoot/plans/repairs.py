@@ -22,16 +22,18 @@ from crossfoot.sources.tables import Tables
 _LINE = ["file_path", "record_no", "company_code", "main_date", "net_amount"]
 
 
-def rebuild_export_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_export_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share_dir: str | None = None
+) -> DataFrame:
     """Rebuild the export report from all feeds, files and rate sheets, counting each delivery once.
 
     A release in ``rebuilt_report`` holds the ``report`` by month, the ``quarantine`` of unusable lines with their
     reasons, and the ``audit``, which shows for each month that these two account for every delivered line.
     """
-    tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
-    delivered = export_lines(with_delivered_lines(tables.rows(*FEEDS), data_dir, output.path, once=True))
+    tables, output = Tables(spark, data_dir, share_dir), job_folder(spark, output_dir)
+    delivered = export_lines(with_delivered_lines(tables.rows(*FEEDS), tables.share, output.path, once=True))
     lines = each_line_once(delivered, *_LINE, "year_month", "currency_label", "real_amount")
-    rates = merged_rates(spark, data_dir, output.path)
+    rates = merged_rates(tables, output.path)
     report, quarantine = rebuild.report_and_quarantine(lines, tables.aliases, rates)
 
     releases = Releases(output / "rebuilt_report")
@@ -47,16 +49,22 @@ def rebuild_export_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def repair_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = YEAR, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = YEAR,
+    as_of: date = AS_OF,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """Delete the dashboard's surplus lines from ``year`` on and insert the missing ones; returns the journal.
 
     The sources are all feeds and files, each delivery once. A release in ``repaired_dashboard`` holds the ``journal``
     and, as ``dashboard_facts.parquet``, a copy of the whole table with the journal applied.
     """
-    tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
+    tables, output = Tables(spark, data_dir, share_dir), job_folder(spark, output_dir)
     dashboard = tables.read("dashboard_facts")
-    delivered = export_lines(with_delivered_lines(tables.rows(*FEEDS), data_dir, output.path, once=True), year)
+    delivered = export_lines(with_delivered_lines(tables.rows(*FEEDS), tables.share, output.path, once=True), year)
     wanted = repair.sales(each_line_once(delivered, *_LINE)).groupBy(repair.SALE_KEY)
     wanted = materialise(wanted.agg(F.count("*").alias("row_count")))
 

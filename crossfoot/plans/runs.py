@@ -2,7 +2,8 @@
 
 Every step can be repeated, so the cure for a stopped run is to start it again with the same
 ``output_dir``. The message comes last, so a failed run never leaves an all-clear. It is addressed ``to``
-and ``cc`` whoever is given. ``with_files`` adds the share's ledger files and manual workbooks to their feeds.
+and ``cc`` whoever is given. ``with_files`` adds the share's ledger files and manual workbooks to their feeds,
+and so does naming a ``share_dir``.
 """
 
 from collections.abc import Sequence
@@ -34,6 +35,7 @@ def daily_reconciliation_run(
     threshold: int = MONTHLY_THRESHOLD,
     as_of: date = AS_OF,
     with_files: bool = False,
+    share_dir: str | None = None,
     url: str | None = None,
     to: Sequence[str] = (),
     cc: Sequence[str] = (),
@@ -44,13 +46,14 @@ def daily_reconciliation_run(
     rows come from the stored history, so they show what was kept even if a rerun on the same day finds
     something else. With a JDBC ``url``, the stored day is also appended to that database's ``anomaly_history``.
     """
-    tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
+    tables, output = Tables(spark, data_dir, share_dir), job_folder(spark, output_dir)
     earlier_runs, refresh_log = tables.history, tables.refresh_log
     run_date = jalali_day(as_of)
-    if with_files:
-        anomalies = reconcile_native_with_files(spark, data_dir, output.path, year=year, threshold=threshold)
+    check = {"year": year, "threshold": threshold}
+    if with_files or share_dir:
+        anomalies = reconcile_native_with_files(spark, data_dir, output.path, share_dir=share_dir, **check)
     else:
-        anomalies = reconcile_native(spark, data_dir, year=year, threshold=threshold)
+        anomalies = reconcile_native(spark, data_dir, **check)
 
     snapshots = Snapshots(output / "snapshots")
     snapshots.write(monthly.as_history_rows(anomalies, run_date), [run_date])
@@ -75,6 +78,7 @@ def net_alert_run(
     threshold: int = 1_000,
     as_of: date = AS_OF,
     with_files: bool = False,
+    share_dir: str | None = None,
     to: Sequence[str] = (),
     cc: Sequence[str] = (),
 ) -> DataFrame:
@@ -83,10 +87,10 @@ def net_alert_run(
     Ledger and manual totals are truncated to millions. It writes ``net_outbox``, and the flagged
     companies as the message's CSV attachment under ``attachments``.
     """
-    tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
+    tables, output = Tables(spark, data_dir, share_dir), job_folder(spark, output_dir)
     rows = tables.rows(*FEEDS, DASHBOARD)
-    if with_files:
-        rows = with_delivered_lines(rows, data_dir, output.path)
+    if with_files or share_dir:
+        rows = with_delivered_lines(rows, tables.share, output.path)
     totals = net.company_totals(rows, year, Rounding.TRUNCATE)
 
     attachments, name = output / "attachments", f"net_anomalies_{jalali_day(as_of)}.csv"
@@ -103,6 +107,7 @@ def net_alert_from_share(
     year: int = PREVIOUS_YEAR,
     threshold: int = 1_000,
     as_of: date = AS_OF,
+    share_dir: str | None = None,
     to: Sequence[str] = (),
     cc: Sequence[str] = (),
 ) -> DataFrame:
@@ -111,7 +116,7 @@ def net_alert_from_share(
     It returns what the stored message holds: a row for each flagged company, or a single one for an all-clear.
     """
     output = job_folder(spark, output_dir)
-    options = {"year": year, "threshold": threshold, "as_of": as_of, "to": to, "cc": cc}
+    options = {"year": year, "threshold": threshold, "as_of": as_of, "share_dir": share_dir, "to": to, "cc": cc}
     flagged = net_alert_run(spark, data_dir, output.path, with_files=True, **options)
     contents = Outbox(output / "net_outbox").contents(jalali_day(as_of), dict(flagged.dtypes))
     return contents.select("company_code", "company_name", "difference", "status", "recipient", "copies")
@@ -155,21 +160,22 @@ def backfill_history(
     as_of: date = AS_OF,
     days: int = 10,
     with_files: bool = False,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """Make up the runs that are missing in the ``days`` before ``as_of``, from the data as it then stood.
 
     It writes ``snapshots`` and ``history``, and returns the stored rows of the days that the
     ``anomaly_history`` table lacks. A file counts from the day on which it was last modified.
     """
-    tables, output = Tables(spark, data_dir), job_folder(spark, output_dir)
+    tables, output = Tables(spark, data_dir, share_dir), job_folder(spark, output_dir)
     rows, earlier_runs = tables.rows(*FEEDS, REPORT), tables.history
     period = (as_of - timedelta(days=back + 1) for back in range(days))
     calendar = {jalali_day(day): day for day in period}
 
     history = History.starting_from(earlier_runs, output / "history")
     if missing := history.missing(list(calendar)):
-        if with_files:
-            rows = with_delivered_lines(rows, data_dir, output.path, dated=True)
+        if with_files or share_dir:
+            rows = with_delivered_lines(rows, tables.share, output.path, dated=True)
         snapshots = Snapshots(output / "snapshots")
         runs = {run_date: calendar[run_date] for run_date in missing}
         snapshots.write(monthly.past_anomalies(rows, runs, year, threshold), missing)
@@ -190,7 +196,9 @@ def backfill_from_share(
     threshold: int = MONTHLY_THRESHOLD,
     first: date = AS_OF - timedelta(days=10),
     last: date = AS_OF - timedelta(days=1),
+    share_dir: str | None = None,
 ) -> DataFrame:
     """Make up the missing runs from ``first`` to ``last`` from the tables and the share's files as they then stood."""
     period = {"as_of": last + timedelta(days=1), "days": (last - first).days + 1}
-    return backfill_history(spark, data_dir, output_dir, year=year, threshold=threshold, with_files=True, **period)
+    options = {"year": year, "threshold": threshold, "share_dir": share_dir}
+    return backfill_history(spark, data_dir, output_dir, with_files=True, **period, **options)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crossfoot.folders import job_folder
 from crossfoot.plans.defaults import AS_OF, MONTHLY_THRESHOLD, NET_THRESHOLD, YEAR
 from crossfoot.sources.feeds import DASHBOARD, DIRECT, FEEDS, REPORT
+from crossfoot.sources.share import ledger_file_stream
 from crossfoot.sources.tables import Tables
 from crossfoot.streaming.checks import MonthlyCheck, NetCheck, OverdueLines
 from crossfoot.streaming.landing import InvoiceLanding, LedgerFileLanding
@@ -80,11 +81,18 @@ def stream_dedup_invoices(
 
 
 def stream_ledger_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = BATCHES,
+    share_dir: str | None = None,
 ) -> DataFrame:
     """Load ledger files as they land, skip double deliveries and keep monthly totals."""
-    job = LedgerFileLanding(job_folder(spark, output_dir) / "ledger_landing")
-    return job.catch_up(table_stream(Tables(spark, data_dir), "share_files", job.folder, batches))
+    tables, job = Tables(spark, data_dir), LedgerFileLanding(job_folder(spark, output_dir) / "ledger_landing")
+    if share_dir:
+        return job.catch_up(ledger_file_stream(spark, share_dir))
+    return job.catch_up(table_stream(tables, "share_files", job.folder, batches))
 
 
 def stream_feed_health(

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,6 +14,11 @@ from crossfoot.session import spread
 _ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.int64()})
 
 
+def scanned_path() -> Column:
+    """The path of the file that a scan is reading. Spark applies a filter on it to the listing, and opens no other."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _entries(folders: DataFrame, root_uri: str, kind: FileType) -> DataFrame:
     """The entries of one kind in each folder's ``path``, which starts at the root."""
 

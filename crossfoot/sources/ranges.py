@@ -6,40 +6,57 @@ as if it began outside and as if it began inside a quoted field. A running count
 every chunk's true state, and the number of records before it.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crossfoot.folders import materialise
 from crossfoot.operators.joins import lookup
 from crossfoot.session import spread
 from crossfoot.sources.delimited import RECORD, named_fields, with_layout
+from crossfoot.sources.listing import scanned_path
 
 CHUNK_LINES = 2_048
 
 # Lines in which every field that opens a quote also closes it. A quote within a field opens nothing.
 _ALL_CLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+[,\r\n])*+\z'
-_CHUNK = ["file_path", "range", "chunk"]
+_RANGE = ["file_path", "range"]
+_CHUNK = [*_RANGE, "chunk"]
 _SUMMARY = ["ends_inside", "begun"]
+_RANGE_DIGEST = pa.schema({"file_path": pa.string(), "range": pa.int64(), "digest": pa.string()})
 
 
 def _in_order(text: Column, *order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], "")
 
 
-def _chunks(spark: SparkSession, paths: str | list[str], chunk_lines: int) -> DataFrame:
-    """The ``text`` of each chunk, and the length of its ``head``: what it adds to an open record.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``text`` of every line, with its ``file_path``, the file's ``size`` and the start of its byte ``range``.
 
-    For a start outside and inside quotes, two arrays say whether it ``ends_inside`` and how many records it has
-    ``begun``. A start inside is a start after an opening quote.
+    Files that a filter on path or size excludes are not opened. Only the order of the rows shows that of the lines, so
+    pass them on without a shuffle.
     """
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
+    return spark.read.text(paths, lineSep="\n").select(
+        scanned_path().alias("file_path"),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("range"),
-        F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
+
+
+def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The ``text`` of each chunk, and the length of its ``head``: what it adds to an open record.
+
+    For a start outside and inside quotes, two arrays say whether it ``ends_inside`` and how many records it has
+    ``begun``. A start inside is a start after an opening quote.
+    """
+    lines = lines.select(*_RANGE, F.monotonically_increasing_id().alias("line"), "text")
     lines = spread(lines.withColumn("chunk", F.expr(f"line DIV {chunk_lines:d}")), *_CHUNK)
     chunks = lines.groupBy(_CHUNK).agg(_in_order(F.col("text"), "line").alias("text"))
 
@@ -72,15 +89,13 @@ def _states(chunks: DataFrame) -> DataFrame:
     )
 
 
-def read_records(
-    spark: SparkSession, paths: str | list[str], columns: Sequence[str], chunk_lines: int = CHUNK_LINES
-) -> DataFrame:
-    """What :func:`~crossfoot.sources.delimited.text_records` gives, for files where they lie and with their full paths.
+def split_records(lines: DataFrame, columns: Sequence[str], chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """What :func:`~crossfoot.sources.delimited.text_records` gives, for the files of :func:`read_lines`.
 
     No task holds more than a chunk and the rest of its last record. After a quote that is never closed, that is the
     rest of the file.
     """
-    chunks = materialise(_chunks(spark, paths, chunk_lines))
+    chunks = materialise(_chunks(lines, chunk_lines))
     texts, states = chunks.drop(*_SUMMARY), materialise(_states(chunks))
 
     continued = texts.join(states.where("inside = 1"), _CHUNK).groupBy("file_path", F.col("before").alias("until"))
@@ -94,3 +109,25 @@ def read_records(
     records = pieces.selectExpr("file_path", "before", "posexplode_outer(records) AS (place, record)")
     records = records.withColumn("record_no", F.expr("before + place")).where("record_no > 0")
     return named_fields(lookup(records, layouts, ["file_path"]), columns)
+
+
+def file_digests(lines: DataFrame) -> DataFrame:
+    """A ``digest`` for each file of :func:`read_lines`. Files of one size share it only if they have the same bytes.
+
+    Each task hashes the ranges that it reads, so no text moves, and a file's digest is that of its ranges' digests.
+    One scan cuts files of equal size at the same places; digests of different scans cannot be compared.
+    """
+
+    def digest_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        running = defaultdict(hashlib.sha256)
+        for batch in batches:
+            parts = pa.table(batch).group_by(_RANGE, use_threads=False).aggregate([("bytes", "list")])
+            places = zip(*(parts[name].to_pylist() for name in _RANGE))
+            for place, part in zip(places, pc.binary_join(parts["bytes_list"], b"")):
+                running[place].update(part.as_buffer())
+        digests = [(*place, digest.hexdigest()) for place, digest in running.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(digests, pa.struct(_RANGE_DIGEST)))
+
+    raw = lines.select(*_RANGE, F.col("text").cast("binary").alias("bytes"))
+    ranges = raw.mapInArrow(digest_ranges, from_arrow_schema(_RANGE_DIGEST))
+    return ranges.groupBy("file_path").agg(F.sha2(_in_order(F.col("digest"), "range"), 256).alias("digest"))

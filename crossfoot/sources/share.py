@@ -1,18 +1,24 @@
 """The file share: ledger text files, manual workbooks, rate workbooks and anomaly snapshots.
 
 A *share* is a table or stream with one row per file: ``file_path``, ``modified_at`` and ``file_bytes``.
-Readers return every record with a ``problem``, which is null for the valid ones.
+Readers return every record with a ``problem``, which is null for the valid ones. Jobs go through :class:`Share`, so
+that they run alike on such a table and on the real folder.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.folders import Folder
+from crossfoot.folders import Folder, materialise
 from crossfoot.functions.evaluation import computed_once
 from crossfoot.functions.parsing import parse
+from crossfoot.operators.joins import lookup
+from crossfoot.session import task_count
 from crossfoot.sources.delimited import text_records
-from crossfoot.sources.listing import list_files
-from crossfoot.sources.ranges import read_records
+from crossfoot.sources.listing import list_files, scanned_path
+from crossfoot.sources.ranges import file_digests, read_lines, split_records
 from crossfoot.sources.schemas import ANOMALY_HISTORY, LEDGER_FILE, MANUAL_WORKBOOK, RATE_SHEET, Schema
 from crossfoot.sources.workbooks import sheet_records
 
@@ -20,23 +26,50 @@ LEDGER_FOLDER = "ledger/"
 MANUAL_FOLDER = "manual/"
 # The tab of a rate workbook that holds the monthly dollar rates.
 RATE_SHEET_NAME = "CurrencyParityRate"
+WHOLE_FILE_BYTES = 32 << 20
+
+_SITES = "*/*"
+_DEPTH = 3
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _within_share(path: Column) -> Column:
+    return F.substring_index(path, "/", -_DEPTH).alias("file_path")
+
+
+def _file_columns(path: Column, modified_at: Column, content: Column, size: Column) -> list[Column]:
+    local_time = modified_at.cast("timestamp_ntz")
+    return [_within_share(path), local_time.alias("modified_at"), content.alias("file_bytes"), size.alias("size")]
+
+
+def _as_share(scan: DataFrame) -> DataFrame:
+    size = F.col("_metadata.file_size")
+    return scan.select(_file_columns(scanned_path(), F.col("modificationTime"), F.col("content"), size))
 
 
 def read_share_folder(spark: SparkSession, root: str, *, empty_files: bool = True) -> DataFrame:
-    """Open a real folder of ``<folder>/<site>/<name>`` files as a share.
+    """Open a real folder of ``<folder>/<site>/<name>`` files as a share, with the ``size`` of each.
 
     Spark reads no row from a file of zero bytes, so executors list the sites to find these ``empty_files``. Go without
     them on a store that Arrow cannot open.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/*/*").select("path", "modificationTime", "content")
-    if empty_files:
-        empty = list_files(Folder(spark, root), depth=3).where("size = 0")
-        files = files.union(empty.select("path", F.timestamp_millis("modified_at"), F.lit(b"")))
-    return files.selectExpr(
-        "substring_index(path, '/', -3) AS file_path",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
-    )
+    files = _as_share(spark.read.format("binaryFile").load(f"{root}/{_SITES}"))
+    if not empty_files:
+        return files
+    empty = materialise(list_files(Folder(spark, root), _DEPTH).where("size = 0"))
+    columns = _file_columns(F.col("path"), F.timestamp_millis("modified_at"), F.lit(b""), F.col("size"))
+    return files.union(empty.select(columns))
+
+
+def ledger_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger's text files as they land in a real folder, each whole and under its name once.
+
+    A site has to write a file under another ending and then rename it, or a half-written one may be taken.
+    """
+    options = {"pathGlobFilter": "*.txt", "maxBytesPerTrigger": WHOLE_FILE_BYTES * task_count(spark)}
+    # Spark would skip a file whose modification time is a week before the newest, as that of a copy often is.
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(maxFileAge="36500d", **options)
+    return _as_share(reader.load(f"{root}/{LEDGER_FOLDER}*"))
 
 
 def _is_file(folder: str, ending: str) -> Column:
@@ -51,6 +84,11 @@ def is_manual_workbook() -> Column:
     return _is_file(MANUAL_FOLDER, ".xlsx")
 
 
+def content_digest() -> Column:
+    """What identifies a file's bytes, so that double deliveries are found without moving the bytes."""
+    return F.sha2("file_bytes", 256).alias("digest")
+
+
 def _parsed(schema: Schema) -> dict[str, Column]:
     return {name: parse(F.col(name), kind) for name, kind in schema.items() if kind != "string"}
 
@@ -79,19 +117,9 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("problem"))
 
 
-def ledger_texts(share: DataFrame, columns: list[str]) -> DataFrame:
-    """The named fields of the ledger's text files as typed, numbered by ``record_no`` within each file."""
-    return text_records(share.where(is_ledger_file()), columns)
-
-
-def ledger_records(share: DataFrame) -> DataFrame:
-    """The typed records of the ledger's text files."""
-    return _validated(ledger_texts(share, list(LEDGER_FILE)), LEDGER_FILE)
-
-
 def read_ledger_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """:func:`ledger_records` for files where they lie, of any size: many tasks read each of them."""
-    return _validated(read_records(spark, paths, list(LEDGER_FILE)), LEDGER_FILE)
+    """The typed records of ledger files outside a share, of any size: many tasks read each of them."""
+    return _validated(split_records(read_lines(spark, paths), list(LEDGER_FILE)), LEDGER_FILE)
 
 
 def manual_records(share: DataFrame) -> DataFrame:
@@ -134,3 +162,52 @@ def snapshot_records(share: DataFrame, run_dates: list[int]) -> DataFrame:
         return F.when(is_damaged, error).otherwise(value).alias(name)
 
     return records.select(*map(typed, stored, stored.values()), snapshot_date(F.col("file_path")).alias("run_date"))
+
+
+class Share:
+    """A share whose ``files`` are the rows of a table, or of one batch of a stream."""
+
+    def __init__(self, files: DataFrame):
+        self.files = files
+
+    def ledger_texts(self, columns: Sequence[str]) -> DataFrame:
+        """The named fields of the ledger's text files as typed, numbered by ``record_no`` within each file."""
+        return text_records(self.files.where(is_ledger_file()), columns)
+
+    def ledger_records(self) -> DataFrame:
+        """The typed records of the ledger's text files."""
+        return _validated(self.ledger_texts(list(LEDGER_FILE)), LEDGER_FILE)
+
+    def deliveries(self, is_wanted: Column) -> DataFrame:
+        """The files that pass a test of ``file_path``, with ``size`` and a ``digest`` that only copies share."""
+        size = F.length("file_bytes").cast("bigint").alias("size")
+        return self.files.where(is_wanted).select("file_path", "modified_at", size, content_digest())
+
+
+class MountedShare(Share):
+    """A share that is read where it lies, as it was when it was opened: files that land later wait for the next job.
+
+    Ledger files are read in byte ranges, so they may have any size. Files of more than ``whole_file_bytes`` are also
+    compared in ranges, which finds the same copies. A folder without any site, such as a mount that has come loose, is
+    an error and not a share without files.
+    """
+
+    def __init__(self, root: Folder, whole_file_bytes: int = WHOLE_FILE_BYTES):
+        super().__init__(read_share_folder(root.spark, root.path))
+        self._root, self._is_large = root, F.col("size") > whole_file_bytes
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        lines = read_lines(self._root.spark, (self._root / _SITES).path)
+        return lines.withColumn("file_path", _within_share(F.col("file_path")))
+
+    def ledger_texts(self, columns: Sequence[str]) -> DataFrame:
+        listed = materialise(self.files.where(is_ledger_file()).select("file_path"))
+        return lookup(split_records(self._lines.where(is_ledger_file()), columns), listed, ["file_path"], "left_semi")
+
+    def deliveries(self, is_wanted: Column) -> DataFrame:
+        is_large = is_wanted & self._is_large
+        large = self.files.where(is_large).join(file_digests(self._lines.where(is_large)), "file_path")
+        # Lines show neither a byte-order mark nor whether the last one ends. The size tells both.
+        sized = large.select("file_path", "modified_at", "size", F.concat_ws(":", "size", "digest").alias("digest"))
+        return super().deliveries(is_wanted & ~self._is_large).unionByName(sized)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from crossfoot.session import adopt_session
 from crossfoot.sources.feeds import TABLE_NAMES, stack
 from crossfoot.sources.footers import missing_columns
 from crossfoot.sources.schemas import TABLES, SchemaMismatch, check_schema, ddl
+from crossfoot.sources.share import MountedShare, Share
 
 
 @lru_cache(maxsize=256)
@@ -23,10 +24,11 @@ def _stored_schema(table: Folder, modified_at: int) -> StructType:
 
 @dataclass(frozen=True)
 class Tables:
-    """Opens the input tables with their declared schemas."""
+    """Opens the input tables with their declared schemas, and the real share in ``share_dir`` if there is one."""
 
     spark: SparkSession
     data_dir: str
+    share_dir: str | None = None
 
     def __post_init__(self) -> None:
         adopt_session(self.spark)
@@ -86,6 +88,9 @@ class Tables:
     def refresh_log(self) -> DataFrame:
         return self.read("refresh_log")
 
-    @property
-    def share(self) -> DataFrame:
-        return self.read("share_files")
+    @cached_property
+    def share(self) -> Share:
+        """It is opened once, so that all steps of a job see the same files."""
+        if self.share_dir:
+            return MountedShare(Folder(self.spark, str(self.share_dir)))
+        return Share(self.read("share_files"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from crossfoot.folders import Folder
 from crossfoot.functions.bits import bit_of, block_of
-from crossfoot.operators.deliveries import content_digest
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import export_lines
 from crossfoot.operators.monthly import PAIR
@@ -65,11 +64,11 @@ class LedgerFileLanding(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lane = F.pmod(F.hash("file_path"), F.lit(self._LANES)).alias("lane")
-        files = stream.where(share.is_ledger_file()).select("*", content_digest(), lane)
+        files = stream.where(share.is_ledger_file()).select("*", share.content_digest(), lane)
         return files.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        records = share.ledger_records(batch).persist()
+        records = share.Share(batch).ledger_records().persist()
         try:
             self._records.append(share.valid(records), number)
             self._quarantine.append(share.rejected(records), number)

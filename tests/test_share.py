@@ -175,7 +175,7 @@ def test_a_real_folder_serves_as_a_share(spark, tmp_path):
     site = tmp_path / "ledger" / "site one"
     site.mkdir(parents=True)
     (site / "march (2).txt").write_text("net_amount,company_code\n12.5,3\n")
-    records = share.ledger_records(share.read_share_folder(spark, str(tmp_path)))
+    records = share.Share(share.read_share_folder(spark, str(tmp_path))).ledger_records()
     expected = [("ledger/site one/march (2).txt", 3, Decimal("12.5"))]
     assert_rows(records.select("file_path", "company_code", "net_amount"), expected)
 
@@ -191,7 +191,7 @@ def test_files_read_in_ranges_give_the_same_numbered_records(spark, awkward_dir,
         path.write_bytes(content)
     whole = [(f"file:{path}", content) for path, content in delivered.items()]
     expected = text_records(spark.createDataFrame(whole, "file_path string, file_bytes binary"), list(LEDGER_FILE))
-    assert_rows(ranges.read_records(spark, str(tmp_path), list(LEDGER_FILE), chunk_lines), expected)
+    assert_rows(ranges.split_records(ranges.read_lines(spark, str(tmp_path)), list(LEDGER_FILE), chunk_lines), expected)
 
 
 def test_many_tasks_read_one_quoted_file(spark, tmp_path):
@@ -199,7 +199,8 @@ def test_many_tasks_read_one_quoted_file(spark, tmp_path):
     with (tmp_path / "large.txt").open("w", newline="") as out:
         csv.writer(out).writerows([["company_code", "memo"], *enumerate(memos, start=1)])
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert ranges._chunks(spark, f"{tmp_path}/*.txt", ranges.CHUNK_LINES).select("range").distinct().count() > 10
+        chunks = ranges._chunks(ranges.read_lines(spark, f"{tmp_path}/*.txt"), ranges.CHUNK_LINES)
+        assert chunks.select("range").distinct().count() > 10
         loaded = files.scan_ledger_files(spark, "unused", paths=f"{tmp_path}/*.txt")
     expected = [(at, at, memo) for at, memo in enumerate(memos, start=1)]
     assert_rows(loaded.select("record_no", "company_code", "memo"), expected)
