@@ -45,7 +45,7 @@ def table_stream(tables: Tables, name: str, folder: Folder, batches: int) -> Dat
     spark, table, source = tables.spark, tables.read(name), tables.location(name)
     if source.is_file():
         source = _cut_up(table, source, folder / "landing", name, batches)
-    files = len(spark.read.schema(table.schema).parquet(source.path).inputFiles())
+    files = spark.read.format("binaryFile").load(source.path).count()
     per_batch = min(max(round(files / batches), 1), _FILES_PER_TASK * task_count(spark))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)
 
