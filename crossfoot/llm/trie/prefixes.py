@@ -24,6 +24,7 @@ from crossfoot.operators.joins import lookup
 _STRETCH_BITS = 12
 _DIGESTS_PER_BATCH = 10_000
 _PREFIX = ["depth", "key"]
+_ALONG_CONVERSATION = {"within": ["conv_id"], "pieces": ["stretch"]}
 
 
 def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,21 +68,27 @@ class Trie:
         )
 
 
+def in_turn_order(turns: DataFrame, *ties: str) -> DataFrame:
+    """Add each turn's ``offset`` in its conversation, by number, null first, and then by the columns ``ties``.
+
+    A task sorts one ``stretch`` of turn numbers, so many tasks share a very long conversation.
+    """
+    stretch = F.coalesce(F.shiftright(F.col("turn").cast("long"), _STRETCH_BITS), F.lit(-(2**63)))
+    return with_offset(turns.withColumn("stretch", stretch), F.lit(1), order=["turn", *ties], **_ALONG_CONVERSATION)
+
+
 def _steps(turns: DataFrame) -> DataFrame:
     """Each turn with its ``depth``, the ``key`` of the opening that it ends, and the ``parent_key``.
 
     A key is the sum of 93-bit hashes of the turns so far, each with its depth. Unlike a chain of hashes, a running
     sum can be taken in pieces, so no task needs the whole of a very long conversation.
     """
-    stretch = F.coalesce(F.shiftright(F.col("turn").cast("long"), _STRETCH_BITS), F.lit(-(2**63)))
-    along = {"within": ["conv_id"], "pieces": ["stretch"]}
-    ordered = with_offset(turns.withColumn("stretch", stretch), F.lit(1), order=["turn", "role", "digest"], **along)
-
+    ordered = in_turn_order(turns, "role", "digest")
     high, low = (F.xxhash64(F.lit(lane), "offset", "role", "digest") for lane in range(2))
     mark = F.shiftrightunsigned(high, 1).cast("decimal(19)") * 2**30 + F.shiftrightunsigned(low, 34)
     depth = (F.col("offset") + 1).alias("depth")
     marked = materialise(ordered.select("conv_id", "stretch", "tokens", depth, mark.cast("decimal(28)").alias("mark")))
-    summed = with_offset(marked, F.col("mark"), order=["depth"], **along)
+    summed = with_offset(marked, F.col("mark"), order=["depth"], **_ALONG_CONVERSATION)
     return summed.selectExpr("conv_id", "depth", "offset + mark AS key", "offset AS parent_key", "tokens")
 
 
