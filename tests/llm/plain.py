@@ -63,7 +63,7 @@ def base_counts(text: str | None) -> tuple[int, int, int, int, int, bool]:
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
