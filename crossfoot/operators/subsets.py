@@ -7,20 +7,24 @@ Every line opens a set. Step by step, a set looks up the one line that would clo
 a large line that still fits and goes on. So the work grows with the lines and not with their pairs. Every gap
 that one or two lines can close is closed. Longer sets are searched greedily, so a miss is reported as
 ``impossible`` only where the amounts prove it, and else as ``not_found``.
-"""
 
-from functools import reduce
+A set takes all its steps within the row of the line that opened it. It is stored once, and its earlier states are
+shuffled only where a line might close them.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.folders import materialise
+from crossfoot.functions.amounts import TOTAL
+from crossfoot.functions.evaluation import let
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.lines import each_line_once, signed
 from crossfoot.operators.monthly import PAIR
 from crossfoot.sources.feeds import REPORT, is_feed
 
 _RUNGS_PER_DOUBLING = 8
+_LINES_PER_SLICE = 1_000
 
 
 def _candidates(rows: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -35,36 +39,90 @@ def _candidates(rows: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
-def _extended(sets: DataFrame) -> DataFrame:
-    """Each set with the ``line`` beside it added, unless it already holds that line."""
-    return sets.where("NOT exists(chosen, held -> held.feed = line.feed AND held.line_id = line.line_id)").selectExpr(
-        *PAIR, "gap", "array_append(chosen, line) AS chosen", "residual - line.amount AS residual"
-    )
+def _holds(chosen: Column, line: Column) -> Column:
+    """Whether a set has a line already, with whichever fault."""
+    return F.exists(chosen, lambda held: (held.feed == line.feed) & (held.line_id == line.line_id))
+
+
+def _ends() -> Column:
+    """The least and the greatest ``line`` of a group."""
+    return F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends")
 
 
 def _rung(amount: Column) -> Column:
     return F.floor(F.log2(amount) * _RUNGS_PER_DOUBLING)
 
 
-def _ladder(lines: DataFrame, choices: int) -> DataFrame:
-    """For every ``rung`` of a logarithmic scale up to the gap, a few of the largest lines up to it: its ``offers``."""
-    rungs = (
-        lines.where("line.amount > 0 AND line.amount <= gap")
-        .groupBy(*PAIR, "gap", _rung(F.col("line.amount")).alias("rung"))
-        .agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
+def _ladders(lines: DataFrame) -> DataFrame:
+    """Per month, its ``line_count``, its ``least`` and ``greatest`` amount, and a logarithmic scale up to its gap.
+
+    ``rungs`` are those that have lines, in rising order, and ``offers`` holds up to two lines of each. The digits of
+    an amount bound their number, however many lines the month has.
+    """
+    amount = F.col("line.amount")
+    rung = F.when((amount > 0) & (amount <= F.col("gap")), _rung(amount))
+    by_rung = lines.groupBy(*PAIR, rung.alias("rung")).agg(_ends(), F.count("*").alias("line_count"))
+    upward = F.sort_array(F.collect_list(F.when(F.isnotnull("rung"), F.struct("rung", "ends"))))
+    return by_rung.groupBy(PAIR).agg(
+        F.sum("line_count").alias("line_count"),
+        F.min(F.array_min("ends.amount")).alias("least"),
+        F.max(F.array_max("ends.amount")).alias("greatest"),
+        upward["rung"].alias("rungs"),
+        upward["ends"].alias("offers"),
     )
-    upward = Window.partitionBy(PAIR).orderBy("rung")
-    offers = F.flatten(F.collect_list("ends").over(upward.rowsBetween(-choices, 0)))
-    reach = F.sequence("rung", F.coalesce(F.lead("rung").over(upward) - 1, _rung(F.col("gap"))))
-    spans = rungs.select(*PAIR, offers.alias("offers"), reach.alias("reach"))
-    return spans.select(*PAIR, "offers", F.explode("reach").alias("rung"))
 
 
-def _grown(sets: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Each set with the largest offered line that it lacks and has room for. Sets without one end here."""
-    fitting = "filter(offers, offer -> offer.amount < residual AND NOT array_contains(chosen, offer))"
-    offered = sets.withColumn("rung", _rung(F.least("residual", "gap"))).join(ladder, [*PAIR, "rung"])
-    return _extended(offered.withColumn("line", F.array_max(F.expr(fitting))).where(F.isnotnull("line")))
+def _with_ladders(lines: DataFrame) -> DataFrame:
+    """Each line beside its month's ladder. A large month is joined in slices, so that many tasks grow its sets."""
+    months = lines.groupBy(PAIR).agg(F.ceil(F.count("*") / _LINES_PER_SLICE).alias("slices"))
+    sliced = lookup(lines, months, PAIR).withColumn("slice", F.pmod(F.xxhash64("line"), F.col("slices")))
+    slices = F.sequence(F.lit(0), F.ceil(F.col("line_count") / _LINES_PER_SLICE) - 1)
+    return lookup(sliced, _ladders(lines).withColumn("slice", F.explode(slices)), [*PAIR, "slice"])
+
+
+def _next_line(chosen: Column, residual: Column, choices: int) -> Column:
+    """The largest line that a set lacks and has room for, from the last rung in reach and ``choices`` below it."""
+
+    def largest(reached: Column) -> Column:
+        near = F.slice("offers", F.greatest(reached - choices, F.lit(1)), F.least(reached, F.lit(choices + 1)))
+        fitting = F.filter(F.flatten(near), lambda offer: (offer.amount < residual) & ~F.array_contains(chosen, offer))
+        return F.array_max(fitting)
+
+    top = _rung(F.least(residual, F.col("gap")))
+    return let(let(top, lambda last: F.size(F.filter("rungs", lambda rung: rung <= last))), largest)
+
+
+def _grown(lines: DataFrame, tolerance: int, max_lines: int) -> DataFrame:
+    """The set that each line opens, grown until it closes its gap, is full, or is offered nothing that it can take."""
+
+    def state(chosen: Column, residual: Column) -> Column:
+        return F.struct(chosen.alias("chosen"), residual.cast(TOTAL).alias("residual"))
+
+    def step(held: Column, _: Column) -> Column:
+        def added(line: Column) -> Column:
+            longer = state(F.array_append(held.chosen, line), held.residual - line.amount)
+            return F.when(F.isnull(line) | _holds(held.chosen, line), held).otherwise(longer)
+
+        advanced = let(_next_line(held.chosen, held.residual, max_lines), added)
+        return F.when(held.residual > tolerance, advanced).otherwise(held)
+
+    opened = state(F.array("line"), F.col("gap") - F.col("line.amount"))
+    grown = F.aggregate(F.array_repeat(F.lit(0), max_lines - 1), opened, step)
+    return _with_ladders(lines).select(*PAIR, "gap", "least", "greatest", F.inline(F.array(grown)))
+
+
+def _closable(sets: DataFrame, tolerance: int, max_lines: int) -> DataFrame:
+    """The states that the sets went through, where one more line is allowed and might be of the amount they lack."""
+    sizes = F.sequence(F.lit(1), F.least(F.size("chosen"), F.lit(max_lines - 1)))
+
+    def state(size: Column) -> Column:
+        chosen = F.slice("chosen", 1, size)
+        residual = F.aggregate(chosen, F.col("gap").cast(TOTAL), lambda rest, line: (rest - line.amount).cast(TOTAL))
+        return F.struct(chosen.alias("chosen"), residual.alias("residual"))
+
+    states = sets.select(*PAIR, "gap", "least", "greatest", F.inline(F.transform(sizes, state)))
+    in_range = F.col("residual").between(F.col("least") - tolerance, F.col("greatest") + tolerance)
+    return states.where(in_range & (F.abs("residual") > tolerance)).drop("least", "greatest")
 
 
 def _hopeless(lines: DataFrame, tolerance: int, max_lines: int) -> DataFrame:
@@ -87,14 +145,20 @@ def _closed(sets: DataFrame, lines: DataFrame, tolerance: int) -> DataFrame:
     def band(amount: Column) -> Column:
         return F.floor(amount.cast("double") / (2 * tolerance))
 
+    # A range reaches into the band above its lower end. Lines are narrower than sets, so they are listed twice.
     closers = (
         lines.groupBy(*PAIR, band(F.col("line.amount")).alias("band"))
-        .agg(F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("ends"))
-        .select(*PAIR, "band", F.explode("ends").alias("line"))
+        .agg(_ends())
+        .withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    )
+    probes = sets.withColumn("band", band(F.col("residual") - tolerance))
+    return (
+        lookup(probes, closers, [*PAIR, "band"], "inner")
+        .withColumn("line", F.explode("ends"))
+        .where(~_holds(F.col("chosen"), F.col("line")))
+        .selectExpr(*PAIR, "gap", "array_append(chosen, line) AS chosen", "residual - line.amount AS residual")
+        .where(F.abs("residual") <= tolerance)
     )
-    lower = band(F.col("residual") - tolerance)
-    probes = sets.withColumn("band", F.explode(F.array(lower, lower + 1)))
-    return _extended(probes.join(closers, [*PAIR, "band"])).where(F.abs("residual") <= tolerance)
 
 
 def explain_gaps(anomalies: DataFrame, rows: DataFrame, tolerance: int, max_lines: int) -> DataFrame:
@@ -107,15 +171,14 @@ def explain_gaps(anomalies: DataFrame, rows: DataFrame, tolerance: int, max_line
         raise ValueError("tolerance must be positive and max_lines at least 2")
     gaps = materialise(anomalies.selectExpr(*PAIR, "difference AS gap"))
     lines = materialise(_candidates(rows, gaps))
-    ladder = materialise(_ladder(lines, max_lines))
-
-    sets = lines.selectExpr(*PAIR, "gap", "array(line) AS chosen", "gap - line.amount AS residual")
-    nothing = F.array().cast(sets.schema["chosen"].dataType)
-    tried = [gaps.withColumns({"chosen": nothing, "residual": F.col("gap")}), sets]
-    while len(tried) <= max_lines and not (sets := materialise(_grown(sets, ladder))).isEmpty():
-        tried.append(sets)
-    sets = reduce(DataFrame.unionByName, tried)
-    sets = sets.unionByName(_closed(sets.where(F.size("chosen") < max_lines), lines, tolerance))
+    grown = materialise(_grown(lines, tolerance, max_lines))
+
+    nothing = F.array().cast(grown.schema["chosen"].dataType)
+    sets = (
+        gaps.withColumns({"chosen": nothing, "residual": F.col("gap")})
+        .unionByName(grown.drop("least", "greatest"))
+        .unionByName(_closed(_closable(grown, tolerance, max_lines), lines, tolerance))
+    )
 
     distance = F.abs("residual")
     merit = F.struct(F.greatest(distance, F.lit(tolerance)), F.size("chosen"), distance, "chosen", "residual")

@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 from decimal import Decimal
 
+from crossfoot.folders import materialise
 from crossfoot.operators.ordered import medians, running_total, slice_by_line_id
 from crossfoot.plans import gaps, gaps_sql
 from crossfoot.plans.statistics import audit_sample
@@ -109,3 +110,19 @@ def test_any_line_may_open_a_set_and_only_proven_misses_are_impossible(spark, wa
     for company in {row.company_code for row in rows if row.outcome == "impossible"}:
         choices = itertools.product(*({0, amount, abs(amount)} for amount in amounts[company]))
         assert not any(abs(sum(some) - 1_000) <= 2 and sum(map(bool, some)) <= 5 for some in choices)
+
+
+def test_subset_search_stores_one_set_per_line_however_far_the_gap_is(spark, warehouse, monkeypatch):
+    stored = []
+
+    def recorded(frame):
+        stored.append(materialise(frame))
+        return stored[-1]
+
+    monkeypatch.setattr("crossfoot.operators.subsets.materialise", recorded)
+    amounts = [10 * 3**power for power in range(8)]
+    entries, report = [line(real_amount=amount) for amount in amounts], [line(real_amount=10**12)]
+    rows = gaps.gap_line_subsets(spark, warehouse(ledger_entries=entries, export_report=report)).collect()
+
+    assert sorted(row.amount for row in rows) == amounts[-5:]
+    assert sum(table.count() for table in stored) <= 1 + 2 * len(amounts)
