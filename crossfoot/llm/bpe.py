@@ -14,6 +14,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,22 +157,28 @@ def _encoder(lexicon: DataFrame, size: int, fold: Lookup) -> Iterator[Lookup]:
         yield lambda words: F.flatten(F.transform(words, lambda word: F.coalesce(known(word), fold(word))))
 
 
-@contextmanager
-def _packed_encoder(lexicon: DataFrame, size: int, fold: Lookup) -> Iterator[Lookup]:
-    """:func:`_encoder` with the ids kept as text until a document is complete."""
+def _ids_by_broadcast(words: Column, lexicon: DataFrame, fold: Lookup) -> Column:
+    """The ids that :func:`_encoder` gives, with the lexicon outside the plan, as a broadcast Arrow table."""
+    shared = lexicon.sparkSession.sparkContext.broadcast(lexicon.select("key", "value").toArrow())
 
-    def as_text(ids: Column) -> Column:
-        return F.array_join(ids.cast("array<string>"), ",")
+    @F.arrow_udf("array<struct<ids: array<int>, unknown: string>>")
+    def looked_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keys, ids = (column.combine_chunks() for column in shared.value.columns)
+        for texts in batches:
+            asked = texts.flatten()
+            places = pc.index_in(asked, value_set=keys)
+            unknown = pc.if_else(places.is_null(), asked, None)
+            entries = pa.StructArray.from_arrays([ids.take(places), unknown], ["ids", "unknown"])
+            yield pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), entries)
 
-    def of_word(word: Column) -> Column:
-        return let(known(word), lambda ids: F.when(ids != "", ids).otherwise(as_text(fold(word))))
+    return F.flatten(F.transform(looked_up(words), lambda word: F.coalesce(word.ids, fold(word.unknown))))
 
-    def of_words(words: Column) -> Column:
-        listed = F.split(F.array_join(F.transform(words, of_word), ","), ",").try_cast("array<int>")
-        return let(listed, lambda ids: F.nvl2(ids[0], ids, F.array()))
 
-    with packed_map(lexicon.withColumn("value", as_text(F.col("value"))), size + 1) as known:
-        yield of_words
+@contextmanager
+def _packed_merges(merges: DataFrame, buckets: int) -> Iterator[Lookup]:
+    """A function from a pair to its merge, or to null, in half the memory of a :func:`literal_map`."""
+    with packed_map(merges.withColumn("key", F.col("key").cast("string")), buckets) as known:
+        yield lambda pair: let(known(pair.cast("string")), lambda merge: F.when(merge != "", merge))
 
 
 def encode(
@@ -189,8 +196,9 @@ def encode(
     word is shuffled, and the two bounds change only the speed. A word of any length is encoded whole; a long
     one is folded in stretches that no token can join.
 
-    The lexicon is part of the plan, at about 90 bytes a word. ``packed`` more than halves that and takes about a
-    third longer, for an application that is short of memory.
+    The lexicon is part of the plan, at about 90 bytes a word, and Spark copies a plan several times to ship it.
+    ``packed`` is for an application that is short of memory: the plan then holds only the merges, in a denser form,
+    and the executors' Python workers look the words up in a broadcast.
     """
     spark = docs.sparkSession
     words = _words(whole_text(), pattern)
@@ -198,10 +206,13 @@ def encode(
     frequent = materialise(counts.orderBy(F.desc("count"), F.length("key"), "key").limit(lexicon_words))
 
     # Most pairs have no merge, which an empty bucket tells soonest.
-    with literal_map(spark.createDataFrame(vocabulary.merges), 2 * len(vocabulary.merges) + 1) as merge_of:
+    merges, buckets = spark.createDataFrame(vocabulary.merges), 2 * len(vocabulary.merges) + 1
+    with (_packed_merges if packed else literal_map)(merges, buckets) as merge_of:
         fold = partial(_fold_merges, vocabulary=vocabulary, merge_of=merge_of)
         lexicon = spread(frequent, "key").withColumn("value", fold(F.col("key")))
-        with (_packed_encoder if packed else _encoder)(lexicon, frequent.count(), fold) as ids_of:
+        if packed:
+            return docs.withColumn("token_ids", _ids_by_broadcast(words, lexicon, fold))
+        with _encoder(lexicon, frequent.count(), fold) as ids_of:
             return docs.withColumn("token_ids", ids_of(words))
 
 

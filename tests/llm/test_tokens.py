@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from crossfoot.llm import bpe, queries, token_counts
+from crossfoot.llm import bpe, literal_maps, queries, token_counts
 from crossfoot.llm.batches import byte_ranges
 from crossfoot.llm.vocabularies import vocabulary_path
 from tests.llm import plain
@@ -47,6 +47,22 @@ def test_words_outside_the_lexicon_and_very_long_ones_are_folded_alike(spark, pa
     assert [row.token_ids for row in encoded.collect()] == [encoding.encode_ordinary(text or "") for text in texts]
 
 
+def test_packed_encoding_keeps_the_lexicon_out_of_the_plan(spark, monkeypatch):
+    literal, constants = literal_maps.literal, []
+
+    def recorded(value):
+        constants.append(value.toDF("constant"))
+        return literal(value)
+
+    monkeypatch.setattr(literal_maps, "literal", recorded)
+    texts = [None, "a quizzical look", "", "quizzical quizzical"]
+    vocabulary = bpe.read_vocabulary(vocabulary_path(queries.BYTE_VOCABULARY))
+    encoded = bpe.encode(frame(spark, numbered(texts)), vocabulary, packed=True)
+    encoding = plain.byte_encoding(queries.BYTE_VOCABULARY)
+    assert [row.token_ids for row in encoded.collect()] == [encoding.encode_ordinary(text or "") for text in texts]
+    assert constants and all(value.where("contains(string(constant), 'quizzical')").isEmpty() for value in constants)
+
+
 def test_decoding_keeps_broken_characters_and_marks_unknown_ids(spark):
     half = plain.byte_encoding(queries.BYTE_VOCABULARY).encode_single_token(b"\xe4")
     lists = spark.createDataFrame([([half],), ([],), (None,), ([10**6],), ([-1],), ([None],)], "token_ids array<int>")
